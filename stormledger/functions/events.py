@@ -32,3 +32,8 @@ def local_year() -> Column:
 
 def local_decade() -> Column:
     return F.expr("year(occurred_at) - pmod(year(occurred_at), 10)")
+
+
+def in_local_years(first: int, last: int) -> str:
+    """A range on the stored column, which Parquet can skip by; it can't skip by ``year(occurred_at)``."""
+    return f"occurred_at >= TIMESTAMP_NTZ '{first:04d}-01-01' AND occurred_at < TIMESTAMP_NTZ '{last + 1:04d}-01-01'"

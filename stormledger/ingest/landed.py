@@ -33,10 +33,8 @@ def _header_problems(files: DataFrame, names: HeaderNames) -> DataFrame:
         f"IF(arrays_overlap(header, array{sql_list(spellings)}), NULL, {sql_text(field.upper())})"
         for field, spellings in names.items()
     )
-    problems = f"""stack(2,
-        'missing', array_compact(array({absent})),
-        'ignored', array_except(header, array{sql_list(known)})
-    ) AS (problem, names)"""
+    missing, ignored = f"array_compact(array({absent}))", f"array_except(header, array{sql_list(known)})"
+    problems = f"explode(map('missing', {missing}, 'ignored', {ignored})) AS (problem, names)"
     return csv_headers(files).selectExpr("file_id", problems).withColumn("header_name", F.explode("names"))
 
 

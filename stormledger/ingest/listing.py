@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.errors import MissingSourceYears
-from stormledger.functions.text import wholly
+from stormledger.functions.text import sql_list, wholly
 from stormledger.settings import Settings
 
 # The name of a yearly details file, with its year and its revision.
@@ -70,7 +70,8 @@ def require_past_files(picks: Picks, settings: Settings) -> None:
 
 def is_from(file_names: Iterable[str]) -> Column:
     """A literal list reaches the Parquet scan, which then skips the row groups of all other files."""
-    return F.col("file_name").isin(list(file_names))
+    names = list(file_names)
+    return F.expr(f"file_name IN {sql_list(names)}" if names else "false")
 
 
 def year_coverage(listing: DataFrame, settings: Settings) -> DataFrame:

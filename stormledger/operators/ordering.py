@@ -32,11 +32,13 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Add each row's position in ``order``, counted from 1 over the whole table."""
     sliced = _sorted_slices(rows, order)
-    sizes = sliced.groupBy("_slice").agg(F.count("*").alias("_rows"), F.max("_ordinal").alias("_last"))
-    shifts = sizes.select("_slice", (F.sum("_rows").over(Window.orderBy("_slice")) - F.col("_last")).alias("_shift"))
-    # There is one shift per shuffle partition, however many rows there are.
-    numbered = sliced.join(F.broadcast(shifts), "_slice")
-    return numbered.withColumn(name, F.expr("_ordinal + _shift")).drop("_slice", "_ordinal", "_shift")
+    sizes = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.max("_ordinal")).collect())
+    shifts, rows_so_far = [0] * (sizes[-1][0] + 1 if sizes else 1), 0
+    for index, size, last_ordinal in sizes:
+        rows_so_far += size
+        shifts[index] = rows_so_far - last_ordinal
+    position = F.expr(f"_ordinal + array({', '.join(map(str, shifts))})[_slice]")
+    return sliced.withColumn(name, position).drop("_slice", "_ordinal")
 
 
 def running_aggregate(
