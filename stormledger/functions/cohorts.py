@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormledger.functions.text import lookup, non_empty
+from stormledger.functions.text import lookup, non_empty, sql_list
 
 # The postal codes of the 13 cohort states.
 STATE_CODES = {
@@ -42,15 +42,22 @@ def state_code(state: Column | str, fold_case: bool = False) -> Column:
     return F.coalesce(lookup(STATE_CODES, upper), non_empty(upper if fold_case else state))
 
 
-def in_cohort(code: Column) -> Column:
-    return code.isin(*COHORT_STATES)
+def in_cohort(code: str) -> Column:
+    return F.expr(f"{code} IN {sql_list(COHORT_STATES)}")
 
 
-def cohort_flags(code: Column) -> dict[str, Column]:
+def is_cohort_state(state: str, fold_case: bool = False) -> Column:
+    """Whether ``state_code`` gives a cohort state; never null."""
+    code = f"upper({state})" if fold_case else state
+    return F.expr(f"(upper({state}) IN {sql_list(STATE_CODES)} OR {code} IN {sql_list(COHORT_STATES)}) IS TRUE")
+
+
+def cohort_flags(code: str) -> dict[str, Column]:
     """The three flag columns of a state code."""
-    return {flag: code.isin(*REGION_STATES[region]) for region, flag in REGION_FLAGS.items()}
+    return {flag: F.expr(f"{code} IN {sql_list(REGION_STATES[region])}") for region, flag in REGION_FLAGS.items()}
 
 
-def regions() -> Column:
-    """The regions whose flag is true on an event row."""
-    return F.array_compact(F.array(*(F.when(F.col(flag), region) for region, flag in REGION_FLAGS.items())))
+def region_slots() -> Column:
+    """For each region in turn, its name if its flag is true on an event row, and else null."""
+    names = (f"IF({flag}, '{region}', NULL)" for region, flag in REGION_FLAGS.items())
+    return F.expr(f"array({', '.join(names)})")

@@ -1,13 +1,13 @@
 """The time and zone spellings of the two feeds.
 
-A time is read in two steps: a pattern splits the text into an array of fields, and the fields become
-a timestamp. Keep the array in a column of its own, so that the pattern runs once per row.
+A time is read in two steps: a pattern rewrites the text in one standard order, and that is cast. Keep the
+rewritten text in a column of its own, so that the pattern runs once per row.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormledger.functions.text import lookup, strip, wholly
+from stormledger.functions.text import SPACE, lookup, non_empty, padded, strip
 
 # The fixed offsets of the confirmed feed's zone abbreviations, and the offset of any other label.
 ZONE_OFFSETS = {
@@ -24,89 +24,83 @@ ZONE_OFFSETS = {
     "HST": "-10:00",
 }
 DEFAULT_OFFSET = "-06:00"
-ZONE_WITH_HOURS = wholly(r"[A-Z]+([+-])(\d\d?)")
+ZONE_WITH_HOURS = padded(r"[A-Z]+([+-]\d\d?)")
 
-MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 
-# Spark would accept a year 0 and carry a 60th second over, so the patterns rule both out.
 _YEAR = r"(?!0000)\d{4}"
-_SECOND = r"[0-5]?\d"
-_GAP = r"\p{IsWhite_Space}+"
-_CLOCK = rf"{_GAP}\d\d?:\d\d?:{_SECOND}"
+_CLOCK = r"\d\d?:\d\d?:\d\d?"
+_ANYTHING_ELSE = r"(?s:.*)"
 
-LOCAL_TIME = wholly(rf"\d\d?-[A-Z]{{3}}-\d\d{_CLOCK}(?:{_GAP}(?:UTC|GMT))?|\d\d?/\d\d?/{_YEAR}{_CLOCK}")
+LOCAL_TIME = padded(
+    rf"(\d\d?)-([A-Z]{{3}})-(\d\d){SPACE}+({_CLOCK})(?:{SPACE}+(?:UTC|GMT))?"
+    rf"|(\d\d?)/(\d\d?)/({_YEAR}){SPACE}+({_CLOCK})"
+    rf"|{_ANYTHING_ELSE}"
+)
 
 _ISO_TIME = (
     rf"(?<year>{_YEAR})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
     r"(?:[T ](?<hour>\d\d)"
-    r"(?:(?<colon>:?)(?<minute>\d\d)(?:\k<colon>(?<second>[0-5]\d)(?:[.,](?<fraction>\d{1,6})\d*)?)?)?"
-    r"(?:Z|(?<sign>[+-])(?<zoneHours>\d\d)(?::?(?<zoneMinutes>\d\d))?)?)?"
+    r"(?:(?<colon>:?)(?<minute>\d\d)(?:\k<colon>(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?)?"
+    r"(?:Z|(?<zoneHours>[+-]\d\d)(?::?(?<zoneMinutes>\d\d))?)?)?"
 )
 
-# Each spelling of a report time, and how it is rewritten as year, month, day, hour, minute, second,
-# zone hours and zone minutes. A leading 0 stands in for a field that was left out.
+# Each spelling of a report time, and how it is rewritten as "<offset>|<date> <clock>".
 REPORT_TIMES = {
-    rf"({_YEAR})(\d\d)(\d\d)(\d\d)(\d\d)": "$1 $2 $3 $4 $5 0 0 0",
-    _ISO_TIME: "${year} ${month} ${day} 0${hour} 0${minute} 0${second}.${fraction}0 "
-    "${sign}0${zoneHours} ${sign}0${zoneMinutes}",
-    rf"({_YEAR})/(\d\d?)/(\d\d?) (\d\d?):(\d\d?)(?::({_SECOND}))?": "$1 $2 $3 $4 $5 0$6 0 0",
-    rf"({_YEAR})-(\d\d?)-(\d\d?) (\d\d?):(\d\d?):({_SECOND})": "$1 $2 $3 $4 $5 $6 0 0",
+    rf"({_YEAR})(\d\d)(\d\d)(\d\d)(\d\d)": "|$1-$2-$3 $4:$5",
+    rf"({_YEAR})/(\d\d?)/(\d\d? \d\d?:\d\d?(?::\d\d?)?)": "|$1-$2-$3",
+    rf"({_YEAR}-\d\d?-\d\d? {_CLOCK})": "|$1",
+    _ISO_TIME: "${zoneHours}${zoneMinutes}|${year}-${month}-${day} ${hour}:${minute}:${second}.${fraction}",
 }
 
 
-def zone_offset(label: Column | str, default: str = DEFAULT_OFFSET) -> Column:
+def zone_offset(label: str, default: str = DEFAULT_OFFSET) -> Column:
     """The ``±hh:00`` offset of a label such as ``CST`` or ``EST-5``. Digits win over the letters."""
-    zone = F.upper(strip(label))
-    sign, hours = (F.regexp_extract(zone, ZONE_WITH_HOURS, group) for group in (1, 2))
-    explicit = F.when(zone.rlike(ZONE_WITH_HOURS), F.concat(sign, F.lpad(hours, 2, "0"), F.lit(":00")))
-    return F.coalesce(lookup(ZONE_OFFSETS, zone), explicit, F.lit(default))
+    hours = non_empty(F.regexp_extract(F.upper(label), ZONE_WITH_HOURS, 1))
+    explicit = F.concat(F.substring(hours, 1, 1), F.lpad(F.substring(hours, 2, 2), 2, "0"), F.lit(":00"))
+    return F.coalesce(explicit, lookup(ZONE_OFFSETS, F.upper(strip(label))), F.lit(default))
 
 
-def zone_basis(label: Column | str) -> Column:
+def zone_basis(label: str) -> Column:
     """Where ``zone_offset`` takes its answer from: ``explicit``, ``abbreviation`` or ``default``."""
-    zone = F.upper(strip(label))
     return (
-        F.when(zone.rlike(ZONE_WITH_HOURS), "explicit")
-        .when(zone.isin(*ZONE_OFFSETS), "abbreviation")
+        F.when(F.upper(strip(label)).isin(*ZONE_OFFSETS), "abbreviation")
+        .when(F.upper(label).rlike(ZONE_WITH_HOURS), "explicit")
         .otherwise("default")
     )
 
 
-def local_time_fields(text: Column | str) -> Column:
-    """The fields of ``07-APR-68 14:05:00`` or ``04/07/1968 14:05:00``; null for other forms."""
-    spelled = F.upper(strip(text))
-    return F.when(spelled.rlike(LOCAL_TIME), F.split(spelled, "[^0-9A-Z]+"))
-
-
-def local_clock(fields: Column, current_year: int) -> Column:
-    """The wall clock that ``local_time_fields`` found; null if no such date or time exists.
-
-    Two-digit years run from 1969 to 2068. An event can't lie in the future, so any year after
-    ``current_year`` is a century late.
-    """
-    first, second, written_year, *clock = (fields[index].try_cast("int") for index in range(6))
-    month_is_named = F.length(fields[1]) == 3
-    month = F.when(month_is_named, F.find_in_set(fields[1], F.lit(",".join(MONTHS)))).otherwise(first)
-    day = F.when(month_is_named, first).otherwise(second)
-    year = F.when(month_is_named, F.pmod(written_year - 69, F.lit(100)) + 1969).otherwise(written_year)
-    as_written = F.try_make_timestamp_ntz(year, month, day, *clock)
-    century_earlier = F.try_make_timestamp_ntz(year - 100, month, day, *clock)
-    return F.when(year <= current_year, as_written).when(as_written.isNotNull(), century_earlier)
-
-
-def report_time_fields(text: Column | str) -> Column:
-    """The eight fields of a report time in any spelling of ``REPORT_TIMES``; null for other forms."""
-    spelled = strip(text)
-    rewritten = [
-        F.when(spelled.rlike(wholly(pattern)), F.regexp_replace(spelled, wholly(pattern), fields))
-        for pattern, fields in REPORT_TIMES.items()
-    ]
-    return F.split(F.coalesce(*rewritten), " ")
-
-
-def report_instant(fields: Column) -> Column:
-    """The UTC instant that ``report_time_fields`` found; null if it, or its offset, is impossible."""
-    *down_to_minute, zone_hours, zone_minutes = (fields[index].try_cast("int") for index in (0, 1, 2, 3, 4, 6, 7))
-    clock = F.try_make_timestamp_ntz(*down_to_minute, fields[5].try_cast("decimal(16,6)"))
-    offset_minutes = zone_hours * 60 + zone_minutes
-    return F.when(F.abs(offset_minutes) < 24 * 60, clock - F.make_dt_interval(mins=offset_minutes))
+def rewritten_local_time(column: str) -> Column:
+    """``07-APR-68 14:05:00`` or ``04/07/1968 14:05:00`` in the order year, month, day; other text loses its content."""
+    return F.regexp_replace(F.upper(column), LOCAL_TIME, "$3$7-$2$5-$1$6 $4$8")
+
+
+def written_clock(rewritten: str) -> Column:
+    """The wall clock in a ``rewritten_local_time``; null if it is impossible. Two-digit years run from 1969 to 2068."""
+    month = f"find_in_set(substring({rewritten}, 4, 3), '{MONTHS}')"
+    in_full = f"concat(IF({rewritten} < '69', '20', '19'), left({rewritten}, 3), {month}, substring({rewritten}, 7))"
+    return F.expr(f"try_cast(IF(substring({rewritten}, 3, 1) = '-', {in_full}, {rewritten}) AS TIMESTAMP_NTZ)")
+
+
+def not_in_future(clock: str, current_year: int) -> Column:
+    """An event can't lie in the future, so any year after the current one is a century late."""
+    return F.expr(f"IF(year({clock}) > {current_year}, {clock} - INTERVAL 100 YEARS, {clock})")
+
+
+def rewritten_report_time(column: str) -> Column:
+    """A report time in any spelling of ``REPORT_TIMES``, rewritten; null for other text."""
+    text = F.col(column)
+    return F.coalesce(
+        *(F.when(text.rlike(padded(form)), F.regexp_replace(text, padded(form), order)) for form, order in REPORT_TIMES.items())
+    )
+
+
+def report_instant(rewritten: str) -> Column:
+    """The UTC instant of a ``rewritten_report_time``; null if the time or its offset is impossible."""
+    clock = f"try_cast(trim(TRAILING ' :.' FROM substring_index({rewritten}, '|', -1)) AS TIMESTAMP_NTZ)"
+    hhmm = f"try_cast(rpad(substring_index({rewritten}, '|', 1), 5, '0') AS INT)"
+    minutes = f"int({hhmm} div 100) * 60 + {hhmm} % 100"
+    return F.expr(f"""{clock} - CASE
+        WHEN {rewritten} LIKE '|%' THEN INTERVAL 0 MINUTES
+        WHEN abs({minutes}) < 24 * 60 THEN INTERVAL 1 MINUTE * ({minutes})
+    END""")

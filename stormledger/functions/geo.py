@@ -32,7 +32,7 @@ def miles_between(start: Point, end: Point) -> Column:
     """The great-circle distance, by the haversine formula."""
     (lat1, lon1), (lat2, lon2) = start.radians(), end.radians()
     haversine = F.sin((lat2 - lat1) / 2) ** 2 + F.cos(lat1) * F.cos(lat2) * F.sin((lon2 - lon1) / 2) ** 2
-    return F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine))) * (2 * EARTH_RADIUS_MILES)
+    return F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine))) * (2 * EARTH_RADIUS_MILES)
 
 
 def bearing_degrees(start: Point, end: Point) -> Column:

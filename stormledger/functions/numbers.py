@@ -1,44 +1,42 @@
 """Numbers from untrusted text, and guards for untrusted numbers."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormledger.functions.text import lookup, non_empty, strip, wholly
+from stormledger.functions.text import SPACE, lookup, padded, strip, wholly
 
 # Spark's own cast would also accept "NaN", "1d" and hexadecimal floats.
 DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-PADDING = r"\p{IsWhite_Space}*+"
 
 # The suffixes of damage amounts.
 DOLLAR_UNITS = {"K": 1_000, "M": 1_000_000, "B": 1_000_000_000}
 
 
 def _without_infinity(number: Column) -> Column:
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
-
+    """Infinity minus itself is NaN, which becomes null.
 
-def _leading_number(text: Column | str, suffix: str = "") -> Column:
-    digits = F.regexp_extract(text, wholly(f"{PADDING}({DECIMAL}){PADDING}{suffix}"), 1)
-    return non_empty(digits).try_cast("double")
+    Naming ``number`` several times also makes Spark compile it once, as a method of its own. Inlined, the
+    numbers of a wide row add up to a method that is too long for the JVM to optimize, at three times the cost.
+    """
+    return F.nanvl(number - (number - number), F.lit(None))
 
 
-def decimal_number(text: Column | str) -> Column:
+def decimal_number(column: str) -> Column:
     """A finite double from plain decimal text with an optional exponent; null for anything else."""
-    return _without_infinity(_leading_number(text))
+    return _without_infinity(F.when(F.rlike(column, F.lit(padded(DECIMAL))), strip(column).try_cast("double")))
 
 
-def whole_number(text: Column | str) -> Column:
+def whole_number(column: str) -> Column:
     """The nearest 32-bit integer to decimal text, halves going away from zero; null if there is none."""
-    return F.round(_leading_number(text)).try_cast("int")
+    return F.round(decimal_number(column)).try_cast("int")
 
 
-def dollars(text: Column | str) -> Column:
+def dollars(column: str) -> Column:
     """Dollars from amounts such as ``12.5K``, ``1,250k`` or ``1.3 B``; null if unknown or unreadable."""
-    amount = F.replace(F.upper(strip(text)), F.lit(","))
+    amount = F.replace(F.upper(strip(column)), F.lit(","))
+    form = wholly(f"{SPACE}*+({DECIMAL}){SPACE}*+[{''.join(DOLLAR_UNITS)}]?")
     unit = F.coalesce(lookup(DOLLAR_UNITS, F.substring(amount, -1, 1)), F.lit(1))
-    return _without_infinity(_leading_number(amount, f"[{''.join(DOLLAR_UNITS)}]?") * unit)
+    return _without_infinity(unit * F.when(amount.rlike(form), F.regexp_extract(amount, form, 1).try_cast("double")))
 
 
 def finite(column: str) -> Column:

@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 )
+SPACE = r"\p{IsWhite_Space}"
 
 
-def strip(text: Column | str) -> Column:
-    """Trim all Unicode white space; SQL's ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(column: str) -> Column:
+    """Trim all Unicode white space; SQL's ``trim`` removes only spaces.
+
+    Trimming by a long list is slow, so text with printable ASCII at both ends skips it.
+    """
+    unpadded = f"{column} BETWEEN '!' AND '~' AND substring({column}, -1) >= '!' AND substring({column}, -1) <= '~'"
+    return F.expr(f"IF({unpadded}, {column}, btrim({column}, {sql_text(WHITE_SPACE)}))")
 
 
 def non_empty(text: Column | str) -> Column:
@@ -31,6 +36,11 @@ def wholly(pattern: str) -> str:
     return rf"\A(?:{pattern})\z"
 
 
+def padded(pattern: str) -> str:
+    """A pattern for the whole text, apart from white space around it."""
+    return wholly(f"{SPACE}*+(?:{pattern}){SPACE}*+")
+
+
 def lookup(mapping: Mapping, key: Column) -> Column:
     """The value of ``key`` in a small constant mapping of texts or integers, or null."""
     entries = (sql_text(item) if isinstance(item, str) else repr(item) for pair in mapping.items() for item in pair)
@@ -38,8 +48,8 @@ def lookup(mapping: Mapping, key: Column) -> Column:
 
 
 def sql_text(value: str) -> str:
-    """``value`` as a Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``value`` as a Spark SQL string literal. Spark would take ``${...}`` for a variable."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def sql_list(values: Iterable[str]) -> str:

@@ -56,8 +56,8 @@ def to_utc(clock: Column, offset: Column) -> Column:
 def iso_text(clock: Column, offset: Column) -> Column:
     """``YYYY-MM-DDThh:mm:ss``, six fraction digits unless they are zero, and the offset if there is one."""
     text = F.replace(clock.cast("string"), F.lit(" "), F.lit("T"))
-    padded = F.when(text.contains("."), F.rpad(text, len("YYYY-MM-DDThh:mm:ss.ffffff"), "0")).otherwise(text)
-    return F.concat(padded, F.coalesce(offset, F.lit("")))
+    missing_zeros = (len("YYYY-MM-DDThh:mm:ss.ffffff") - F.length(text)) * text.contains(".").cast("int")
+    return F.concat(text, F.repeat(F.lit("0"), missing_zeros), F.coalesce(offset, F.lit("")))
 
 
 def split_iso_text(text: Column) -> tuple[Column, Column]:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.functions.cohorts import in_cohort, state_code
-from stormledger.functions.feed_times import local_clock, local_time_fields, zone_offset
+from stormledger.functions.cohorts import is_cohort_state, state_code
+from stormledger.functions.feed_times import not_in_future, rewritten_local_time, written_clock, zone_offset
 from stormledger.functions.numbers import dollars
 from stormledger.functions.times import iso_text
 from stormledger.ingest.listing import Picks, is_from, pick_files
@@ -21,25 +21,19 @@ def is_tornado() -> Column:
     return F.col("event_type") == EVENT_TYPE
 
 
-def is_cohort_state(fold_case: bool = False) -> Column:
-    """Never null."""
-    return F.coalesce(in_cohort(state_code("state", fold_case)), F.lit(False))
-
-
 def cohort_tornadoes(source: DataFrame, fold_case: bool = False) -> DataFrame:
     """The source records, unchanged, that are tornadoes in a cohort state."""
-    return source.where(is_tornado() & is_cohort_state(fold_case))
+    return source.where(is_tornado() & is_cohort_state("state", fold_case))
 
 
 def with_local_time(source: DataFrame, current_year: int) -> DataFrame:
     """Add ``local_clock``, ``utc_offset`` and ``occurred_at``, which is both as ISO text."""
-    fields = with_costly_column(source, "_fields", local_time_fields("begin_date_time"))
+    written = source.withColumn("_time", rewritten_local_time("begin_date_time")).withColumn("_time", written_clock("_time"))
     return (
-        fields.withColumns(
-            {"local_clock": local_clock(F.col("_fields"), current_year), "utc_offset": zone_offset("cz_timezone")}
-        )
+        with_costly_column(written, "local_clock", not_in_future("_time", current_year))
+        .withColumn("utc_offset", zone_offset("cz_timezone"))
         .withColumn("occurred_at", iso_text(F.col("local_clock"), F.col("utc_offset")))
-        .drop("_fields")
+        .drop("_time")
     )
 
 
@@ -74,8 +68,8 @@ def row_outcomes(details: DataFrame, picks: Picks, current_year: int) -> DataFra
     outcome = (
         F.when(~is_from(picks.values()), "unused_file")
         .when(~F.coalesce(is_tornado(), F.lit(False)), "other_type")
-        .when(~is_cohort_state(fold_case=True), "other_state")
-        .when(~is_cohort_state(), "state_spelling")
+        .when(~is_cohort_state("state", fold_case=True), "other_state")
+        .when(~is_cohort_state("state"), "state_spelling")
         .when(F.expr("coalesce(event_id, '') = ''"), "loaded_without_id")
     )
     # Only rows that get this far need their time read.

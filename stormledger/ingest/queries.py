@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.errors import OverlappingYears
-from stormledger.functions.cohorts import state_code
+from stormledger.functions.cohorts import is_cohort_state, state_code
 from stormledger.functions.feed_times import zone_basis, zone_offset
 from stormledger.functions.numbers import dollars
 from stormledger.functions.times import to_utc
@@ -57,8 +57,8 @@ def normalize_states(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_id",
         state_code("state").alias("load_state"),
         state_code("state", fold_case=True).alias("extract_state"),
-        confirmed.is_cohort_state().alias("load_keeps"),
-        confirmed.is_cohort_state(fold_case=True).alias("extract_keeps"),
+        is_cohort_state("state").alias("load_keeps"),
+        is_cohort_state("state", fold_case=True).alias("extract_keeps"),
     )
 
 

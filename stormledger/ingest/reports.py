@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.cohorts import in_cohort
-from stormledger.functions.feed_times import report_instant, report_time_fields
+from stormledger.functions.feed_times import report_instant, rewritten_report_time
 from stormledger.functions.numbers import decimal_number
 from stormledger.functions.text import strip
 from stormledger.functions.times import UTC_OFFSET, iso_text, seconds_between, timestamp
@@ -55,7 +55,7 @@ class ReportWindow(NamedTuple):
 
 def cohort_tornado_reports(feed: DataFrame) -> DataFrame:
     """The feed's rows, unchanged, that report a tornado in a cohort state."""
-    return feed.where((F.upper("typetext") == REPORT_TYPE) & in_cohort(F.upper("state")))
+    return feed.where((F.upper("typetext") == REPORT_TYPE) & in_cohort("upper(state)"))
 
 
 def identity_values(fields: Sequence[str] = IDENTITY_FIELDS) -> Column:
@@ -70,8 +70,8 @@ def report_id() -> Column:
 
 def with_report_time(feed: DataFrame) -> DataFrame:
     """Add ``valid_at``, the report's UTC time, or null if it is unreadable."""
-    fields = feed.withColumn("_fields", report_time_fields("valid"))
-    return with_costly_column(fields, "valid_at", report_instant(F.col("_fields"))).drop("_fields")
+    rewritten = feed.withColumn("_time", rewritten_report_time("valid"))
+    return with_costly_column(rewritten, "valid_at", report_instant("_time")).drop("_time")
 
 
 def report_arrivals(feed: DataFrame, **derived: Column) -> DataFrame:

@@ -12,19 +12,23 @@ from stormledger.analytics.counties import COUNTY, with_county_key
 from stormledger.functions.events import IS_CONFIRMED
 from stormledger.functions.geo import BEGIN, END, Point, miles_between
 from stormledger.functions.numbers import positive
+from stormledger.operators.concurrency import run_together
 from stormledger.operators.ordering import number_rows
+from stormledger.operators.percentiles import binned_percentiles
 from stormledger.sources.scratch import materialize
 
 # A normal distribution has its median and one standard deviation to either side at these quantiles.
-NORM_QUANTILES = [0.16, 0.5, 0.84]
-SKETCH_ACCURACY = 1000
-# Spreads are in logarithms. The floor keeps peers that all agree from making any difference look huge.
-SMALLEST_SPREAD = 0.5
+NORM_QUANTILES = {"low": 0.16, "median": 0.5, "high": 0.84}
+NORM_RESOLUTION = 0.02
+# Spreads are in logarithms. The floors keep peers that nearly all agree, as most do on having no
+# casualties, from making any difference look huge.
+SMALLEST_SPREADS = {"path_length": 0.5, "path_width": 0.5, "endpoints": 0.5, "damage": 0.5, "casualties": 1.0}
+POSITION_SPREAD = 0.5
 COUNTY_RADIUS_MILES = 25.0
-CENTRE = Point("centre_latitude", "centre_longitude")
+CENTRE = Point(*(f"{coordinate}_norm.median" for coordinate in BEGIN))
 
 
-def _rated_measures() -> dict[str, Column]:
+def _logarithms() -> dict[str, Column]:
     length = positive("path_length_miles")
     line = F.when(BEGIN.is_usable() & END.is_usable(), miles_between(BEGIN, END))
     return {
@@ -36,9 +40,22 @@ def _rated_measures() -> dict[str, Column]:
     }
 
 
-def _deviation(name: str) -> Column:
-    low, median, high = (f"{name}_norm[{index}]" for index in range(len(NORM_QUANTILES)))
-    return F.expr(f"({name} - {median}) / greatest(({high} - {low}) / 2, {SMALLEST_SPREAD}D)")
+def _norms(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """One row per key, with the quantiles of each column as ``<column>_norm``."""
+    values = rows.unpivot(keys, columns, "measure", "value")
+    quantiles = binned_percentiles(values, [*keys, "measure"], "value", NORM_RESOLUTION, **NORM_QUANTILES)
+    norm = f"struct({', '.join(NORM_QUANTILES)})"
+    by_column = (F.expr(f"max({norm}) FILTER (WHERE measure = '{name}') AS {name}_norm") for name in columns)
+    return materialize(quantiles.groupBy(keys).agg(*by_column))
+
+
+def _signals() -> dict[str, Column]:
+    deviations = {
+        name: F.expr(f"({name} - {name}_norm.median) / greatest(({name}_norm.high - {name}_norm.low) / 2, {floor}D)")
+        for name, floor in SMALLEST_SPREADS.items()
+    }
+    radii_away = F.when(BEGIN.is_usable(), miles_between(BEGIN, CENTRE)) / COUNTY_RADIUS_MILES
+    return deviations | {"position": F.log1p(radii_away) / POSITION_SPREAD}
 
 
 def suspect_scores(events: DataFrame) -> DataFrame:
@@ -46,33 +63,28 @@ def suspect_scores(events: DataFrame) -> DataFrame:
 
     The score is the length of the vector of signals. A signal is null, and adds nothing, if a value is missing.
     """
-    measures = _rated_measures()
     peers = F.expr("IF(rating_value BETWEEN 0 AND 5, rating_value, -1)")
-    rows = with_county_key(events.where(IS_CONFIRMED)).withColumns({"peers": peers, **measures})
-    norms = rows.groupBy("peers").agg(
-        *(F.percentile_approx(name, NORM_QUANTILES, SKETCH_ACCURACY).alias(f"{name}_norm") for name in measures)
+    measured = with_county_key(events.where(IS_CONFIRMED)).withColumns({"peers": peers, **_logarithms()})
+    rows = materialize(measured.select("event_key", "rating_code", "peers", *COUNTY, *BEGIN, *SMALLEST_SPREADS))
+    by_rating, by_county = run_together(
+        events.sparkSession,
+        lambda: _norms(rows, ["peers"], list(SMALLEST_SPREADS)),
+        lambda: _norms(rows.where(BEGIN.is_usable()), COUNTY, list(BEGIN)),
     )
-    centres = (
-        rows.where(BEGIN.is_usable())
-        .groupBy(COUNTY)
-        .agg(*(F.percentile_approx(own, 0.5, SKETCH_ACCURACY).alias(centre) for own, centre in zip(BEGIN, CENTRE, strict=True)))
-    )
-    radii_away = F.when(BEGIN.is_usable(), miles_between(BEGIN, CENTRE)) / COUNTY_RADIUS_MILES
-    signals = {name: _deviation(name) for name in measures} | {"position": F.log1p(radii_away) / SMALLEST_SPREAD}
-    # There are seven groups of peers: the six ratings and the unrated.
+    signals = {f"{name}_signal": signal for name, signal in _signals().items()}
+    sizes = {name.removesuffix("_signal"): f"coalesce(abs({name}), 0)" for name in signals}
+    named_sizes = ", ".join(f"struct({size} AS size, '{name}' AS name)" for name, size in sizes.items())
     scored = (
-        rows.join(F.broadcast(norms), "peers")
-        .join(materialize(centres), COUNTY, "left")
-        .select("event_key", "rating_code", *(signal.alias(f"{name}_signal") for name, signal in signals.items()))
-    )
-    sizes = {name: f"coalesce(abs({name}_signal), 0)" for name in signals}
-    labelled_sizes = ", ".join(f"struct({size} AS size, '{name}' AS name)" for name, size in sizes.items())
-    summarized = scored.selectExpr(
-        "event_key",
-        "rating_code",
-        f"sqrt({' + '.join(f'pow({size}, 2)' for size in sizes.values())}) AS score",
-        f"greatest({labelled_sizes}).name AS main_signal",
-        *(f"{name}_signal" for name in signals),
+        rows.join(by_rating, "peers")
+        .join(by_county, COUNTY, "left")
+        .withColumns(signals)
+        .selectExpr(
+            "event_key",
+            "rating_code",
+            f"sqrt({' + '.join(f'pow({size}, 2)' for size in sizes.values())}) AS score",
+            f"greatest({named_sizes}).name AS main_signal",
+            *signals,
+        )
     )
-    ranked = number_rows(summarized, [F.desc("score"), F.asc_nulls_last("event_key")], "suspect_rank")
-    return ranked.select("suspect_rank", *summarized.columns)
+    ranked = number_rows(scored, [F.desc("score"), F.asc_nulls_last("event_key")], "suspect_rank")
+    return ranked.select("suspect_rank", *scored.columns)

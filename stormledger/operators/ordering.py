@@ -14,19 +14,22 @@ from stormledger.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 
+def range_slices(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Partition ``rows`` into consecutive ranges of ``order``, numbered in column ``name``.
+
+    The input partition breaks ties, so even equal rows spread over several slices.
+    """
+    ranged = rows.withColumn(name, F.spark_partition_id()).repartitionByRange(*order, name)
+    return ranged.withColumn(name, F.spark_partition_id())
+
+
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """``rows`` with their ``_slice`` and an ``_ordinal`` that counts up within it.
 
-    The input partition breaks ties, so even equal rows spread over slices. The result is stored because
-    the slice bounds come from a sample, and a recomputation could choose other ones.
+    The result is stored because the slice bounds come from a sample, and another run could choose others.
     """
-    return materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), "_ordinal": F.monotonically_increasing_id()})
-        .drop("_origin")
-    )
+    in_order = range_slices(rows, order, "_slice").sortWithinPartitions(*order)
+    return materialize(in_order.withColumn("_ordinal", F.monotonically_increasing_id()))
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Exact percentiles that never hold a group's values in one task, as the built-in ``percentile`` does."""
+"""Percentiles that never hold a group's values in one task, as the built-in ``percentile`` does."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.operators.ordering import running_aggregate
@@ -33,3 +33,19 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **fracti
         .groupBy(*keys)
         .agg(*(_interpolated(fraction).alias(name) for name, fraction in fractions.items()))
     )
+
+
+def binned_percentiles(rows: DataFrame, keys: Sequence[str], value: str, step: float, **fractions: float) -> DataFrame:
+    """One column per fraction, to the nearest ``step``, for values of a known range such as logarithms or degrees.
+
+    A key has one row per occupied step, so its window is small, and unlike a sketch's the result doesn't
+    depend on the order of the rows.
+    """
+    centre = F.expr(f"floor({value} / {step}D + 0.5D) * {step}D AS value")
+    histogram = rows.where(F.isnotnull(value)).groupBy(*keys, centre).count()
+    group = Window.partitionBy(*keys)
+    return (
+        histogram.withColumn("share", F.sum("count").over(group.orderBy("value")) / F.sum("count").over(group))
+        .groupBy(*keys)
+        .agg(*(F.expr(f"min(IF(share >= {fraction}D, value, NULL)) AS {name}") for name, fraction in fractions.items()))
+    )

@@ -1,9 +1,10 @@
 """Exact clusters of points that are chained together by closeness in time and place.
 
-Crowded points are never paired. They go into cells so small that everything in one cell is linked, which
-leaves one question for each two neighbouring cells: is there any link between them? Bounding boxes can
-answer no, and one likely pair of points can answer yes. Where neither does, the two cells are split and
-the question is put to their parts, until those hold few enough positions to compare directly.
+Points are never paired. They go into cells so small that everything in one cell is linked, which leaves one
+question for each two neighbouring cells: is there any link between them? A cell answers it from the boxes
+around its parts, of which it has at most 64 however many points it holds. Two boxes wholly within reach
+prove a link, and boxes wholly out of reach rule it out. In the rare case between, the same question is put
+to those two parts and their own parts.
 """
 
 import math
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.geo import Point, cartesian, chord_miles
@@ -20,17 +21,17 @@ from stormledger.operators.components import connected_components
 from stormledger.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
-PAIRS_TO_COMPARE = 1024
-SPLIT_FACTOR = 4
-# After this many splits a cell is finer than the spacing of double-precision coordinates.
+ADDRESS = ["slot", *(f"cell_{axis}" for axis in AXES)]
+PARTS_PER_SIDE = 4
+# Cells of this level are finer than double-precision coordinates, so their boxes are points.
 FINEST_LEVEL = 21
 
 
 @dataclass(frozen=True)
 class _Grid:
-    """The cells and tests for one link rule. Tests compare two cell summaries named ``a`` and ``b``."""
+    """The cells for one link rule, and SQL tests on two boxes of which the first is not in a later slot."""
 
-    gap: timedelta
+    gap_micros: int
     chord: float
 
     @property
@@ -38,113 +39,100 @@ class _Grid:
         """Just short enough that opposite corners of a cell are within reach of each other."""
         return 0.999 * self.chord / math.sqrt(3)
 
-    def cell(self, level: int) -> Column:
-        indexes = (f"floor({axis} / {self.side}D * {SPLIT_FACTOR**level}L) AS {axis}" for axis in AXES)
-        return F.expr(f"struct(slot, {', '.join(indexes)})")
+    def addressed(self, points: DataFrame, level: int) -> DataFrame:
+        scale = PARTS_PER_SIDE**level
+        return points.withColumns({f"cell_{v}": F.expr(f"floor({v} / {self.side}D * {scale}L)") for v in AXES})
 
-    def may_link(self) -> Column:
-        apart = (f"pow(greatest(a.low_{v} - b.high_{v}, b.low_{v} - a.high_{v}, 0), 2)" for v in AXES)
-        in_time = f"b.earliest.micros - a.latest.micros <= {self.gap // MICROSECOND}L"
-        return F.expr(f"{in_time} AND {' + '.join(apart)} <= {self.chord**2}D")
+    def may_link(self, a: str, b: str) -> str:
+        return self._in_reach(a, b, "greatest({a}.low_{v} - {b}.high_{v}, {b}.low_{v} - {a}.high_{v}, 0)")
 
-    def surely_links(self) -> Column:
-        """Given ``may_link``: whether the two points that are closest in time are close enough in space."""
-        apart = (f"pow(a.latest.{axis} - b.earliest.{axis}, 2)" for axis in AXES)
-        return F.expr(f"{' + '.join(apart)} <= {self.chord**2}D")
+    def must_link(self, a: str, b: str) -> str:
+        return self._in_reach(a, b, "greatest({a}.high_{v} - {b}.low_{v}, {b}.high_{v} - {a}.low_{v})")
 
+    def _in_reach(self, a: str, b: str, apart: str) -> str:
+        squares = " + ".join(f"pow({apart.format(a=a, b=b, v=axis)}, 2)" for axis in AXES)
+        return f"{b}.low_micros - {a}.high_micros <= {self.gap_micros}L AND {squares} <= {self.chord**2}D"
 
-def _summary() -> Column:
-    """A group's box and extreme points. The estimate of its positions only picks between exact methods."""
-    box = ", ".join(f"min({axis}) AS low_{axis}, max({axis}) AS high_{axis}" for axis in AXES)
-    return F.expr(f"""struct(
-        min(id) AS id, {box},
-        min(struct(micros, x, y, z)) AS earliest, max(struct(micros, x, y, z)) AS latest,
-        approx_count_distinct(xxhash64(x, y, z), 0.3) AS positions
-    )""")
 
+def proximity_clusters(points: DataFrame, gap: timedelta, miles: float) -> DataFrame:
+    """``id``, ``cluster_id`` (the smallest id), ``cluster_size`` and ``cluster_started_at`` of each point.
 
-def _neighbours(cells: DataFrame, grid: _Grid) -> DataFrame:
-    """Each two cells that may be linked, once, the earlier as ``a``. A block holds a few hundred cells at most."""
-    block, step = 4 * grid.chord, grid.gap // MICROSECOND
-    at_home = cells.selectExpr("summary AS b", "cell.slot", *(f"floor(summary.low_{v} / {block}D) AS {v}" for v in AXES))
-    visiting = cells.selectExpr("summary AS a", f"explode(array(cell.slot, cell.slot + {step}L)) AS slot")
-    for axis in AXES:
-        first = f"floor((a.low_{axis} - {grid.chord + grid.side}D) / {block}D)"
-        last = f"floor((a.high_{axis} + {grid.chord}D) / {block}D)"
-        visiting = visiting.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}")
-    return (
-        visiting.join(at_home, ["slot", *AXES])
-        .where(F.expr("a.cell.slot < b.cell.slot OR a.id < b.id") & grid.may_link())
-        .selectExpr("a.id AS from_id", "b.id AS to_id", "a", "b")
+    ``points`` has a unique ``id``, a ``time`` and a usable ``latitude`` and ``longitude``, and is read
+    several times. Two points are linked if they are at most ``gap`` and ``miles`` apart.
+    """
+    grid = _Grid(gap // MICROSECOND, chord_miles(miles))
+    placed = points.withColumns({"micros": epoch_micros(F.col("time")), **cartesian(Point())})
+    placed = placed.withColumn("slot", time_slot(F.col("micros"), gap))
+    cells = materialize(_cells(placed, grid, 0).withColumn("node", F.monotonically_increasing_id()))
+    labelled = cells.join(connected_components(_cell_links(cells, placed, grid)), "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    clusters = labelled.groupBy("component").agg(
+        F.min("id").alias("cluster_id"), F.sum("size").alias("cluster_size"), F.min("time").alias("cluster_started_at")
     )
+    cluster_of_cell = labelled.select(*ADDRESS, "component").join(materialize(clusters), "component")
+    return grid.addressed(placed, 0).join(cluster_of_cell, ADDRESS).select("id", *clusters.columns[1:])
 
 
-def _split(pairs: DataFrame, points: DataFrame, grid: _Grid, level: int, part: Column) -> DataFrame:
-    """Replace pairs of cells at ``level`` by the pairs of their parts that may be linked."""
-    parents = materialize(pairs.selectExpr("explode(array(a.cell, b.cell)) AS parent").distinct())
-    parts = (
-        points.withColumns({"parent": grid.cell(level), "cell": part})
-        .join(parents, "parent", "left_semi")
-        .groupBy("parent", "cell")
-        .agg(_summary().alias("summary"))
-        .select("parent", F.col("summary").withField("cell", F.col("cell")))
-    )
+def _cells(points: DataFrame, grid: _Grid, level: int) -> DataFrame:
+    """The occupied cells of a level, each with its ``box``, its ``parts`` and the totals of its points."""
+    edges = [(f"{edge}_{v}", pick, v) for v in ("micros", *AXES) for edge, pick in (("low", "min"), ("high", "max"))]
+    firsts = [F.min("id").alias("id"), F.min("time").alias("time")]
+    part_box = ", ".join(f"{pick}({value}) AS {name}" for name, pick, value in edges)
+    cell_box = ", ".join(f"{pick}(part.{name}) AS {name}" for name, pick, _ in edges)
+    enclosing = (F.expr(f"({name} - pmod({name}, {PARTS_PER_SIDE})) div {PARTS_PER_SIDE} AS {name}") for name in ADDRESS[1:])
     return (
-        pairs.selectExpr("from_id", "to_id", "a.cell AS parent_a", "b.cell AS parent_b")
-        .join(parts.toDF("parent_a", "a"), "parent_a")
-        .join(parts.toDF("parent_b", "b"), "parent_b")
-        .where(grid.may_link())
-        .select("from_id", "to_id", "a", "b")
+        grid.addressed(points, level + 1)
+        .groupBy(ADDRESS)
+        .agg(F.expr(f"struct({', '.join(ADDRESS)}, {part_box}) AS part"), F.count("*").alias("size"), *firsts)
+        .groupBy("slot", *enclosing)
+        .agg(
+            F.expr(f"struct({cell_box}) AS box"),
+            F.collect_list("part").alias("parts"),
+            F.sum("size").alias("size"),
+            *firsts,
+        )
     )
 
 
-def _cell_links(cells: DataFrame, points: DataFrame, grid: _Grid, pairs_to_compare: int) -> DataFrame:
-    ends, links = ["from_id", "to_id"], []
-    pairs = _neighbours(cells, grid)
-    for level in range(FINEST_LEVEL + 1):
-        small = F.expr(f"a.positions <= {pairs_to_compare} / b.positions OR {level == FINEST_LEVEL}")
-        step = F.when(grid.surely_links(), "linked").when(small, "compare").otherwise("split")
-        pairs = materialize(pairs.withColumn("step", step))
-        steps = {row.step for row in pairs.select("step").distinct().collect()}
-        links.append(pairs.where("step = 'linked'").select(ends))
-        undecided = pairs.join(links[-1], ends, "left_anti") if level else pairs
-        if "compare" in steps:
-            positions = _split(undecided.where("step = 'compare'"), points, grid, level, F.struct(*AXES))
-            links.append(positions.select(ends))
-        if "split" not in steps:
-            break
-        pairs = _split(undecided.where("step = 'split'"), points, grid, level, grid.cell(level + 1))
-    return reduce(DataFrame.union, links).distinct().toDF("a", "b")
-
-
-def proximity_clusters(
-    points: DataFrame, gap: timedelta, miles: float, pairs_to_compare: int = PAIRS_TO_COMPARE
-) -> DataFrame:
-    """``id``, ``cluster_id`` (the smallest id), ``cluster_size`` and ``cluster_started_at`` of each point.
-
-    ``points`` has a unique ``id``, a ``time`` and a usable ``latitude`` and ``longitude``, and is read
-    several times. Two points are linked if they are at most ``gap`` and ``miles`` apart.
-    """
-    grid = _Grid(gap, chord_miles(miles))
-    placed = (
-        points.withColumns({"micros": epoch_micros(F.col("time")), **cartesian(Point())})
-        .withColumn("slot", time_slot(F.col("micros"), gap))
-        .withColumn("cell", grid.cell(0))
-    )
-    cells = materialize(
-        placed.groupBy("cell")
-        .agg(_summary().alias("summary"), F.count("*").alias("size"), F.min("time").alias("time"))
-        .withColumn("summary", F.col("summary").withField("cell", F.col("cell")))
-    )
-    labelled = (
-        cells.selectExpr("cell", "summary.id AS node", "size", "time")
-        .join(connected_components(_cell_links(cells, placed, grid, pairs_to_compare)), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    clusters = labelled.groupBy("component").agg(
-        F.min("node").alias("cluster_id"),
-        F.sum("size").alias("cluster_size"),
-        F.min("time").alias("cluster_started_at"),
+def _neighbours(cells: DataFrame, grid: _Grid) -> DataFrame:
+    """Each two cells that may be linked, once. They meet in blocks, which have room for a few hundred cells."""
+    block = 4 * grid.chord
+    at_home = cells.selectExpr(
+        "node AS b", "box AS box_b", "parts AS parts_b", "slot", *(f"floor(box.low_{v} / {block}D) AS {v}" for v in AXES)
     )
-    cluster_of_cell = labelled.select("cell", "component").join(materialize(clusters), "component")
-    return placed.join(cluster_of_cell, "cell").select("id", "cluster_id", "cluster_size", "cluster_started_at")
+    slots = f"posexplode(array(slot, slot + {grid.gap_micros}L)) AS (slots_ahead, slot)"
+    visiting = cells.selectExpr("node AS a", "box AS box_a", "parts AS parts_a", slots)
+    for axis in AXES:
+        first = f"floor((box_a.low_{axis} - {grid.chord + grid.side}D) / {block}D)"
+        last = f"floor((box_a.high_{axis} + {grid.chord}D) / {block}D)"
+        visiting = visiting.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}")
+    return visiting.join(at_home, ["slot", *AXES]).where(f"(slots_ahead > 0 OR a < b) AND {grid.may_link('box_a', 'box_b')}")
+
+
+def _cell_links(cells: DataFrame, points: DataFrame, grid: _Grid) -> DataFrame:
+    """The edges ``a``-``b`` between linked cells."""
+    pairs, links = _neighbours(cells, grid), []
+    for level in range(1, FINEST_LEVEL + 1):
+        proof = grid.must_link if level < FINEST_LEVEL else grid.may_link
+        candidates = f"transform(filter(parts_b, q -> {grid.may_link('p', 'q')}), q -> named_struct('p', p, 'q', q))"
+        judged = materialize(
+            pairs.withColumn("linked", F.expr(f"exists(parts_a, p -> exists(parts_b, q -> {proof('p', 'q')}))"))
+            .selectExpr("a", "b", "linked", f"IF(linked, array(), flatten(transform(parts_a, p -> {candidates}))) AS open")
+        )
+        links.append(judged.where("linked").select("a", "b"))
+        undecided = judged.where("size(open) > 0")
+        if undecided.isEmpty():
+            break
+        pairs = _part_pairs(undecided.join(links[-1], ["a", "b"], "left_anti"), points, grid, level)
+    return reduce(DataFrame.union, links)
+
+
+def _part_pairs(undecided: DataFrame, points: DataFrame, grid: _Grid, level: int) -> DataFrame:
+    """The open pairs of parts, now as cells of ``level`` with parts of their own."""
+    pairs = undecided.selectExpr("a", "b", "inline(open)")
+    wanted = materialize(pairs.selectExpr("inline(array(p, q))").select(ADDRESS).distinct())
+    cells = _cells(grid.addressed(points, level).join(wanted, ADDRESS, "left_semi"), grid, level)
+    for part, parts in (("p", "parts_a"), ("q", "parts_b")):
+        located = pairs.selectExpr("*", *(f"{part}.{name}" for name in ADDRESS))
+        pairs = located.join(cells.selectExpr(*ADDRESS, f"parts AS {parts}"), ADDRESS).drop(*ADDRESS)
+    return pairs

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stormledger.functions.cohorts import REGION_FLAGS, regions
+from stormledger.functions.cohorts import REGION_FLAGS, region_slots
 from stormledger.functions.events import SOURCE_SYSTEMS, local_year
 from stormledger.functions.numbers import finite
 from stormledger.functions.times import iso_text
@@ -45,7 +45,7 @@ def shown_time() -> Column:
 
 def payload() -> Column:
     """An event row as compact JSON. Nulls are written out, and JSON has no NaN or infinity."""
-    values = {"region_ids": regions(), "occurred_at": shown_time()}
+    values = {"region_ids": F.array_compact(region_slots()), "occurred_at": shown_time()}
     values |= {name: finite(name) for name, kind in PAYLOAD_TYPES.items() if kind == DOUBLE}
     fields = (
         values[name].alias(camel_case(name)) if name in values else F.expr(f"{name} AS {camel_case(name)}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.errors import ReleaseRefused
-from stormledger.functions.cohorts import regions
+from stormledger.functions.cohorts import region_slots
 from stormledger.functions.events import IS_CONFIRMED
 from stormledger.publishing import audit, documents, index, shards
 from stormledger.publishing.payloads import IS_PUBLISHABLE, PAYLOAD_RULES, camel_case, export_json_lines, payload, shown_time
@@ -19,6 +19,8 @@ from stormledger.sources.inputs import read_input
 from stormledger.sources.literals import literal_table
 from stormledger.sources.scratch import scratch_folder
 
+ORDER_COLUMNS = ("event_key", "occurred_at", "occurred_at_utc")
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "stored_events")
@@ -35,7 +37,7 @@ def render_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each combination of regions that events are published under, by state, with its number of events."""
-    memberships = _events(spark, data_dir).groupBy("state", F.array_join(regions(), ",").alias("region_ids"))
+    memberships = _events(spark, data_dir).groupBy("state", F.array_join(region_slots(), ",").alias("region_ids"))
     return memberships.agg(F.count("*").alias("event_count"))
 
 
@@ -45,7 +47,7 @@ def event_payloads(spark: SparkSession, data_dir: str, output_dir: str | None =
     export_json_lines(events, output_dir or scratch_folder(spark, "payloads"))
     return events.select(
         "event_key",
-        F.array_join(regions(), ",").alias("region_ids"),
+        F.array_join(region_slots(), ",").alias("region_ids"),
         shown_time().alias("occurred_at"),
         payload().alias("payload"),
     )
@@ -63,7 +65,7 @@ def event_year_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publication_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each publishable event would stand in its year's document, without writing anything."""
-    events = _publishable(spark, data_dir).select("event_key", "occurred_at", "occurred_at_utc")
+    events = _publishable(spark, data_dir).select(*ORDER_COLUMNS)
     ordered = shards.in_publication_order(events, shards.year_counts(events))
     return ordered.select("year", "position", "event_key", "occurred_at_utc")
 
@@ -98,12 +100,12 @@ def publish_year_shards(
     """
     events = _events(spark, data_dir) if strict else _publishable(spark, data_dir)
     try:
-        ordered = Site(spark, output_dir or scratch_folder(spark, "site")).release(events, settings.clock, budget)
+        counts = Site(spark, output_dir or scratch_folder(spark, "site")).release(events, settings.clock, budget)
     except ReleaseRefused as refusal:
         if strict or refusal.outcome != "no_events":
             raise
-        ordered = shards.in_publication_order(events, {})
-    return ordered.select("year", "position", "event_key")
+        counts = {}
+    return shards.in_publication_order(events.select(*ORDER_COLUMNS), counts).select("year", "position", "event_key")
 
 
 def publish_index(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:

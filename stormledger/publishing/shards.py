@@ -1,43 +1,47 @@
 """Year documents: ``events/<year>.json`` holds all events of one local year, newest first.
 
 No document is ever held in memory. Each event becomes its own fragment of the text, and Spark's text
-writer lays the fragments down in order. A year that is too large for one task is sorted and written in
-pieces by many, and the finished pieces are then streamed into one file.
+writer lays the fragments down in order. If a year has too many events for one task, many tasks sort and
+write it in pieces, and only the finished bytes are streamed into one file.
 """
 
-import shutil
 from collections.abc import Iterator
 from itertools import accumulate
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from stormledger.functions.events import count_where, local_year
 from stormledger.functions.text import lookup
-from stormledger.operators.ordering import number_rows
+from stormledger.operators.ordering import number_rows, range_slices
 from stormledger.publishing.payloads import IS_PUBLISHABLE, SCHEMA_VERSION, payload
-from stormledger.schemas import INT, STRING, struct
+from stormledger.schemas import INT, struct
 from stormledger.sources.files import Folder
 from stormledger.sources.literals import literal_table
 
 EVENTS_PER_TASK = 250_000
 SHARD_FOLDER = "events"
+OPENING = f'{{"schemaVersion":"{SCHEMA_VERSION}","year":%s,"events":['
 CLOSING = "]}"
 COPY_BUFFER_BYTES = 8 * 1024 * 1024
+ONE_PLAIN_FILE = {"maxRecordsPerFile": 0, "compression": "none"}
 
 YearCounts = dict[int, int]
 
 
-def _opening() -> Column:
-    return F.concat(F.lit(f'{{"schemaVersion":"{SCHEMA_VERSION}","year":'), F.col("year").cast("string"), F.lit(',"events":['))
+def _newest_first() -> list[Column]:
+    return [F.desc_nulls_last("occurred_at_utc"), F.asc_nulls_last("event_key")]
+
+
+def _fits_one_task(counts: YearCounts, events_per_task: int) -> bool:
+    return all(count <= events_per_task for count in counts.values())
 
 
 def year_totals(events: DataFrame) -> DataFrame:
-    """Each local ``year`` with its ``event_count``, its ``invalid_count`` and the exact ``shard_bytes`` of its document.
+    """Each local ``year`` with its ``event_count``, ``invalid_count`` and the exact ``shard_bytes`` of its document.
 
     Payloads are only rendered if ``shard_bytes`` is selected.
     """
@@ -47,7 +51,8 @@ def year_totals(events: DataFrame) -> DataFrame:
         F.sum(F.octet_length(payload())).alias("shard_bytes"),
     )
     commas = F.col("event_count") - 1
-    return totals.withColumn("shard_bytes", F.col("shard_bytes") + commas + F.octet_length(_opening()) + len(CLOSING))
+    envelope = F.octet_length(F.format_string(OPENING + CLOSING, "year"))
+    return totals.withColumn("shard_bytes", F.col("shard_bytes") + commas + envelope)
 
 
 def year_counts(events: DataFrame) -> YearCounts:
@@ -56,67 +61,73 @@ def year_counts(events: DataFrame) -> YearCounts:
 
 def in_publication_order(events: DataFrame, counts: YearCounts, events_per_task: int = EVENTS_PER_TASK) -> DataFrame:
     """Add each dated event's local ``year`` and its ``position`` in that year's document."""
-    order = [F.desc_nulls_last("occurred_at_utc"), F.asc_nulls_last("event_key")]
     dated = events.withColumn("year", local_year())
-    if max(counts.values(), default=0) <= events_per_task:
-        return dated.withColumn("position", F.row_number().over(Window.partitionBy("year").orderBy(order)).cast("bigint"))
+    if _fits_one_task(counts, events_per_task):
+        position = F.row_number().over(Window.partitionBy("year").orderBy(_newest_first()))
+        return dated.withColumn("position", position.cast("bigint"))
     years = sorted(counts)
     in_earlier_years = dict(zip(years, accumulate(map(counts.get, years), initial=0), strict=False))
-    numbered = number_rows(dated, ["year", *order], "position")
+    numbered = number_rows(dated, ["year", *_newest_first()], "position")
     return numbered.withColumn("position", F.col("position") - lookup(in_earlier_years, F.col("year")))
 
 
 def write_shards(
-    ordered: DataFrame, counts: YearCounts, folder: Folder, release: str, events_per_task: int = EVENTS_PER_TASK
+    events: DataFrame, counts: YearCounts, folder: Folder, release: str, events_per_task: int = EVENTS_PER_TASK
 ) -> None:
-    """Write the documents of ``in_publication_order`` rows to the new subfolder ``release``.
+    """Write the documents to the new subfolder ``release``. They are built beside it and renamed when complete."""
+    drafts = f"{release}-drafts"
+    if _fits_one_task(counts, events_per_task):
+        documents = _write_whole(in_publication_order(events, counts, events_per_task), counts, folder, drafts)
+    else:
+        documents = _write_in_pieces(events, counts, folder, drafts)
+    folder.make(f"{release}/{SHARD_FOLDER}")
+    for year, name in documents.items():
+        folder.move(name, f"{release}/{SHARD_FOLDER}/{year}.json")
 
-    They are built next to it and renamed into it when complete.
-    """
-    drafts, position = f"{release}-drafts", F.col("position")
+
+def _write_whole(ordered: DataFrame, counts: YearCounts, folder: Folder, drafts: str) -> dict[int, str]:
+    position = F.col("position")
     fragment = F.concat(
-        F.when(position == 1, _opening()).otherwise(","),
+        F.when(position == 1, F.format_string(OPENING, "year")).otherwise(","),
         payload(),
         F.when(position == lookup(counts, F.col("year")), CLOSING).otherwise(""),
     )
-    pieces = ordered.withColumn("piece", F.expr(f"(position - 1) div {events_per_task}"))
-    if max(counts.values()) > events_per_task:
-        pieces = pieces.repartition("year", "piece")
-    # The writer must put a separator after each row. Every fragment ends in a brace, so that serves as one.
-    lines = (
-        pieces.sortWithinPartitions("year", "piece", "position")
-        .select("year", "piece", fragment.alias("text"))
-        .selectExpr("year", "piece", "left(text, length(text) - 1) AS value")
-    )
-    options = {"lineSep": "}", "maxRecordsPerFile": 0, "compression": "none"}
-    lines.write.partitionBy("year", "piece").options(**options).text(folder / drafts)
-
-    def piece_files(year: int) -> list[str]:
-        folders = (f"{drafts}/year={year}/piece={start // events_per_task}" for start in range(0, counts[year], events_per_task))
-        return [f"{piece}/{name}" for piece in folders for name in folder.names(piece)]
-
-    files = {year: piece_files(year) for year in counts}
-    documents = {year: names[0] for year, names in files.items()}
-    if split := {year: names for year, names in files.items() if len(names) > 1}:
-        documents |= _join_pieces(ordered.sparkSession, folder, split)
-    folder.make(f"{release}/{SHARD_FOLDER}")
-    for year, name in documents.items():
-        folder.move(name, f"{release}/{SHARD_FOLDER}/{year}.json")
+    # The writer must put a separator after each row. Every fragment ends in one brace, so that serves as one.
+    lines = ordered.sortWithinPartitions("year", "position").select("year", fragment.alias("text"))
+    lines = lines.selectExpr("year", "string(substring(binary(text), 1, octet_length(text) - 1)) AS value")
+    lines.write.partitionBy("year").options(lineSep="}", **ONE_PLAIN_FILE).text(folder / drafts)
+    return {year: f"{drafts}/year={year}/{name}" for year in counts for name in folder.names(f"{drafts}/year={year}")}
 
 
-def _join_pieces(spark: SparkSession, folder: Folder, pieces: dict[int, list[str]]) -> dict[int, str]:
-    """Stream each year's pieces into one file, on the executors. Every task attempt writes a file of its own."""
+def _write_in_pieces(events: DataFrame, counts: YearCounts, folder: Folder, drafts: str) -> dict[int, str]:
+    lines = (
+        range_slices(events.withColumn("year", local_year()), ["year", *_newest_first()], "piece")
+        .sortWithinPartitions("year", "piece", *_newest_first())
+        .select("year", "piece", payload())
+    )
+    lines.write.partitionBy("year", "piece").options(lineSep=",", **ONE_PLAIN_FILE).text(folder / drafts)
     address = folder.address()
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(address)
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            joined = f"{row['names'][0]}.{uuid4().hex}"
-            with system.open_output_stream(f"{root}/{joined}") as target:
-                for name in row["names"]:
-                    with system.open_input_stream(f"{root}/{name}") as source:
-                        shutil.copyfileobj(source, target, COPY_BUFFER_BYTES)
-            yield pa.record_batch({"year": [row["year"]], "name": [joined]})
-
-    work = literal_table(spark, pieces.items(), struct(year=INT, names=ArrayType(STRING)))
-    return dict(work.mapInArrow(join, "year bigint, name string").collect())
+        for year in (year for batch in batches for year in batch["year"].to_pylist()):
+            name = _join_pieces(system, f"{root}/{drafts}/year={year}", year)
+            yield pa.record_batch({"year": [year], "name": [f"{drafts}/year={year}/{name}"]})
+
+    years = literal_table(events.sparkSession, zip(counts), struct(year=INT))
+    return dict(years.mapInArrow(join, "year bigint, name string").collect())
+
+
+def _join_pieces(system: FileSystem, path: str, year: int) -> str:
+    """Stream a year's pieces, less the last comma, into one file. Each task attempt makes a file of its own."""
+    pieces = [info for info in system.get_file_info(FileSelector(path, recursive=True)) if info.extension == "txt"]
+    pieces.sort(key=lambda piece: int(piece.path.split("/")[-2].removeprefix("piece=")))
+    name, remaining = f"{uuid4().hex}.json", sum(piece.size for piece in pieces) - 1
+    with system.open_output_stream(f"{path}/{name}") as document:
+        document.write((OPENING % year).encode())
+        for piece in pieces:
+            with system.open_input_stream(piece.path) as source:
+                while remaining and (block := source.read(min(remaining, COPY_BUFFER_BYTES))):
+                    remaining -= document.write(block)
+        document.write(CLOSING.encode())
+    return name

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stormledger.errors import NothingStored, ReleaseRefused
 from stormledger.operators.concurrency import run_together
 from stormledger.publishing.index import INDEX_FILE, index_document
-from stormledger.publishing.shards import EVENTS_PER_TASK, YearCounts, in_publication_order, write_shards, year_totals
+from stormledger.publishing.shards import EVENTS_PER_TASK, YearCounts, write_shards, year_totals
 from stormledger.settings import SHARD_BUDGET_BYTES
 from stormledger.sources.commits import VersionedFolder
 from stormledger.sources.files import Folder
@@ -35,21 +35,18 @@ class Site:
         self.spark, self.events_per_task = spark, events_per_task
         self.folder = VersionedFolder(spark, path)
 
-    def release(self, events: DataFrame, clock: datetime, budget: int | None = SHARD_BUDGET_BYTES) -> DataFrame:
-        """Publish all of ``events`` or raise ``ReleaseRefused``; a document is never split or trimmed to fit.
-
-        Returns the events with the ``year`` and ``position`` at which they were published.
-        """
+    def release(self, events: DataFrame, clock: datetime, budget: int | None = SHARD_BUDGET_BYTES) -> YearCounts:
+        """Publish all of ``events`` or raise ``ReleaseRefused``; a document is never split or trimmed to fit."""
         base, counts = self.folder.latest(), validated_counts(events, budget)
-        ordered, release = in_publication_order(events, counts, self.events_per_task), self.folder.new_data_folder()
+        release = self.folder.new_data_folder()
         index, _ = run_together(
             self.spark,
             lambda: index_document(events, counts, clock),
-            lambda: write_shards(ordered, counts, self.folder, release, self.events_per_task),
+            lambda: write_shards(events, counts, self.folder, release, self.events_per_task),
         )
         self.folder.write_text(f"{release}/{INDEX_FILE}", index)
         self.folder.commit({"release": release}, base)
-        return ordered
+        return counts
 
     def has_release(self) -> bool:
         return bool(self.folder.latest().version)

@@ -35,10 +35,6 @@ class Settings:
     def years(self) -> range:
         return year_range(self.first_year, self.current_year)
 
-    @property
-    def baseline_years(self) -> range:
-        return year_range(self.first_year, self.last_baseline_year)
-
 
 def year_range(first: int, last: int) -> range:
     """The years from ``first`` to ``last``, both included."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stormledger.schemas import conform
-from stormledger.sources.commits import Commit, VersionedFolder
+from stormledger.sources.commits import DATA, Commit, VersionedFolder
 from stormledger.sources.literals import literal_table
 
 WHOLE_TABLE = "*"
@@ -52,6 +52,17 @@ class Table:
         partitions = self.folder.latest().record.get("partitions", {})
         return {value: [self.folder / name for name in names] for value, names in partitions.items()}
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only older versions or stopped writes use.
+
+        Nothing here deletes them. They may go once no job is writing, or still reading an older version.
+        """
+        written = [f"{DATA}/{name}" for name in self.folder.names(DATA)]
+        if self.layout:
+            written = [f"{parent}/{name}" for parent in written for name in self.folder.names(parent)]
+        live = {path for paths in self.locations().values() for path in paths}
+        return [self.folder / name for name in written if self.folder / name not in live]
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as of now, or those of some partitions. Later writes don't affect the result."""
         locations = self.locations()

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.functions.cohorts import REGION_FLAGS
+from stormledger.functions.cohorts import REGION_FLAGS, region_slots
 from stormledger.functions.events import IS_CONFIRMED, local_year, status_counts
 
 
 def by_region(events: DataFrame) -> DataFrame:
     """One row per event and ``region`` that it belongs to, from a single scan."""
-    memberships = ", ".join(f"IF({flag}, '{region}', NULL)" for region, flag in REGION_FLAGS.items())
-    return events.selectExpr("*", f"explode(array({memberships})) AS region").where("region IS NOT NULL")
+    return events.withColumn("region", F.explode(region_slots())).where("region IS NOT NULL")
 
 
 def annual_counts(events: DataFrame, region: str = "alabama") -> DataFrame:

@@ -89,7 +89,7 @@ def staged_preliminary(raw: DataFrame) -> DataFrame:
 
 
 def with_cohort_flags(staged: DataFrame) -> DataFrame:
-    return staged.withColumns(cohort_flags(F.col("state")))
+    return staged.withColumns(cohort_flags("state"))
 
 
 def latest_instant() -> Column:
