@@ -24,7 +24,8 @@ NORMAL_YEARS = 30
 def annual_trends(events: DataFrame) -> DataFrame:
     """Each region's confirmed counts for every year of the record, with their change and moving mean."""
     per_region = ", ".join(
-        f"struct('{region}' AS region, count_if({flag}) AS confirmed, count_if({flag} AND {IS_SIGNIFICANT}) AS significant)"
+        f"struct('{region}' AS region, count_if({flag}) AS confirmed,"
+        f" count_if({flag} AND {IS_SIGNIFICANT}) AS significant)"
         for region, flag in REGION_FLAGS.items()
     )
     counted = (
@@ -34,7 +35,9 @@ def annual_trends(events: DataFrame) -> DataFrame:
         .selectExpr("counted_year", "inline(regions)")
     )
     gapless = (
-        counted.withColumn("next_year", F.lead("counted_year").over(Window.partitionBy("region").orderBy("counted_year")))
+        counted.withColumn(
+            "next_year", F.lead("counted_year").over(Window.partitionBy("region").orderBy("counted_year"))
+        )
         .selectExpr("*", "explode(sequence(counted_year, coalesce(next_year - 1, counted_year))) AS year")
         .selectExpr(
             "region",

@@ -56,7 +56,8 @@ def segment_chains(events: DataFrame, gap: timedelta = SEGMENT_GAP) -> DataFrame
     unique = rows_with_unique_key(events, "event_key", dated, time=F.col("occurred_at_utc"), **columns)
     segments = materialize(unique.withColumnRenamed("event_key", "node"))
     ends, beginnings = (
-        segments.where(point.is_usable()).select("node", "time", *point).toDF("node", "time", *Point()) for point in (END, BEGIN)
+        segments.where(point.is_usable()).select("node", "time", *point).toDF("node", "time", *Point())
+        for point in (END, BEGIN)
     )
     return (
         segments.join(connected_components(handoff_edges(ends, beginnings, Point(), gap)), "node")

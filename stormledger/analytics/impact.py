@@ -77,7 +77,9 @@ def intensity_profile(events: DataFrame, ratings: DataFrame) -> DataFrame:
     return (
         ratings.join(confirmed.groupBy("rating_code").count(), "rating_code", "left")
         .selectExpr("rating_code", "scale_system", "coalesce(count, 0) AS tornadoes")
-        .withColumn("share_of_scale", F.try_divide("tornadoes", F.sum("tornadoes").over(Window.partitionBy("scale_system"))))
+        .withColumn(
+            "share_of_scale", F.try_divide("tornadoes", F.sum("tornadoes").over(Window.partitionBy("scale_system")))
+        )
         .join(percentiles, "rating_code", "left")
     )
 

@@ -52,7 +52,9 @@ def density_tiles(events: DataFrame, sizes: Sequence[int] = CELL_MILLIDEGREES) -
         .groupBy(*grid_cell(BEGIN, smallest / 1000))
         .agg(*status_counts(), F.expr(f"max(rating_value) FILTER (WHERE {IS_CONFIRMED}) AS max_rating_value"))
     )
-    enclosing = (F.expr(f"int(floor({axis} / (cell_millidegrees / {smallest}))) AS {axis}") for axis in ("cell_row", "cell_col"))
+    enclosing = (
+        F.expr(f"int(floor({axis} / (cell_millidegrees / {smallest}))) AS {axis}") for axis in ("cell_row", "cell_col")
+    )
     return (
         finest.withColumn("cell_millidegrees", F.explode(F.lit(list(sizes))))
         .groupBy("cell_millidegrees", *enclosing)
@@ -73,7 +75,9 @@ def hotspot_regions(events: DataFrame, density: float = HOTSPOT_DENSITY) -> Data
     occupied, total = cells.selectExpr("count(*)", "coalesce(sum(tornadoes), 0)").first()
     # Rows are numbered far enough apart that the grid doesn't wrap around.
     row = 2 * int(360 / HOTSPOT_CELL_DEGREES)
-    dense = cells.where(F.col("tornadoes") * occupied >= density * total).selectExpr("*", f"cell_row * {row} + cell_col AS node")
+    dense = cells.where(F.col("tornadoes") * occupied >= density * total).selectExpr(
+        "*", f"cell_row * {row} + cell_col AS node"
+    )
     touching = dense.selectExpr("node AS a", f"explode(array(1, {row - 1}, {row}, {row + 1})) AS step").join(
         dense.selectExpr("node AS b"), F.expr("a + step = b")
     )

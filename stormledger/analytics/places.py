@@ -29,7 +29,10 @@ def distinct_places(events: DataFrame) -> DataFrame:
             *(F.hll_sketch_agg(value, SKETCH_LOG_REGISTERS).alias(name) for name, value in counted.items()),
         )
         .cube("state", "decade")
-        .agg(F.sum("tornadoes").alias("tornadoes"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
+        .agg(
+            F.sum("tornadoes").alias("tornadoes"),
+            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+        )
     )
 
 

@@ -35,5 +35,8 @@ def find_events(events: DataFrame, search: Search) -> DataFrame:
         .where(F.col("rating_value") >= search.minimum_rating)
         .where(reduce(or_, (F.lower(column).contains(text) for column in SEARCHED_COLUMNS)))
     )
-    order = [F.desc_nulls_last("occurred_at_utc"), *(F.asc_nulls_last(name) for name in SHOWN_COLUMNS if name != "occurred_at_utc")]
+    order = [
+        F.desc_nulls_last("occurred_at_utc"),
+        *(F.asc_nulls_last(name) for name in SHOWN_COLUMNS if name != "occurred_at_utc"),
+    ]
     return number_rows(matches.select(*SHOWN_COLUMNS), order, "position").select("position", *SHOWN_COLUMNS)

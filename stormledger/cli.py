@@ -14,6 +14,7 @@ from stormledger.ingest.confirmed import raw_confirmed
 from stormledger.ingest.landed import confirmed_records
 from stormledger.jobs import all_jobs
 from stormledger.plans.daily import refresh
+from stormledger.plans.landing import land
 from stormledger.publishing.audit import audit_releases, index_disagreements
 from stormledger.publishing.documents import read_release_folder
 from stormledger.quality.checks import require_none
@@ -24,10 +25,17 @@ from stormledger.sources.inputs import Feeds, read_inputs
 from stormledger.warehouse.store import Warehouse
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn folders of downloaded CSV files into a new data folder."""
+    land(spark, args.input, args.reports, args.output, args.clock)
+    print(f"landed in {args.output}")
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild all tables, test them, and publish the site if they are sound."""
     settings = Settings(clock=args.clock, shard_budget=args.shard_budget or None)
-    result = refresh(Feeds.read(spark, args.input), Warehouse(spark, args.output), settings, strict=not args.allow_gaps)
+    feeds, extract = Feeds.read(spark, args.input), args.baseline and BaselineExtract(spark, args.baseline)
+    result = refresh(feeds, Warehouse(spark, args.output), settings, strict=not args.allow_gaps, extract=extract)
     if result.held_back:
         raise Refusal(f"the tables were rebuilt, but not published: {result.held_back}")
     print(f"published {result.site.live().path}")
@@ -64,7 +72,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any job by name, and show or save its result."""
     job = all_jobs()[args.job]
     offered = {"settings": Settings(clock=args.clock), "output_dir": args.output}
-    result = job(spark, args.input, **{name: offered[name] for name in inspect.signature(job).parameters if name in offered})
+    result = job(
+        spark, args.input, **{name: offered[name] for name in inspect.signature(job).parameters if name in offered}
+    )
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -84,16 +94,23 @@ def _parser() -> argparse.ArgumentParser:
         "output": {"help": "the folder to write to"},
         "--output": {"help": "where the job stores its tables or files (default: new scratch space)"},
         "--clock": {"type": _utc_clock, "default": now, "help": "the run's time, ISO 8601 (default: now)"},
+        "--reports": {"help": "the folder of report files, whose names sort in their order of arrival"},
+        "--baseline": {"help": "an extract written by the baseline command, to take its years from"},
         "--allow-gaps": {"action": "store_true", "help": "go on although a past year has no file"},
         "--append": {"action": "store_true", "help": "add to what is stored instead of replacing it"},
         "--first-year": {"type": int, "default": DEFAULTS.first_year},
         "--last-year": {"type": int, "default": DEFAULTS.last_baseline_year},
-        "--shard-budget": {"type": int, "default": DEFAULTS.shard_budget, "help": "bytes per year document; 0 for no limit"},
+        "--shard-budget": {
+            "type": int,
+            "default": DEFAULTS.shard_budget,
+            "help": "bytes per year document; 0 for no limit",
+        },
         "--save": {"help": "write the whole result as Parquet to this new folder"},
         "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
     }
     commands = {
-        _refresh: ("input", "output", "--clock", "--allow-gaps", "--shard-budget"),
+        _land: ("input", "output", "--clock", "--reports"),
+        _refresh: ("input", "output", "--clock", "--baseline", "--allow-gaps", "--shard-budget"),
         _baseline: ("input", "output", "--clock", "--allow-gaps", "--append", "--first-year", "--last-year"),
         _load: ("input", "output", "--clock", "--append"),
         _audit: ("input", "--shard-budget"),

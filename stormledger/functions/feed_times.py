@@ -91,7 +91,10 @@ def rewritten_report_time(column: str) -> Column:
     """A report time in any spelling of ``REPORT_TIMES``, rewritten; null for other text."""
     text = F.col(column)
     return F.coalesce(
-        *(F.when(text.rlike(padded(form)), F.regexp_replace(text, padded(form), order)) for form, order in REPORT_TIMES.items())
+        *(
+            F.when(text.rlike(padded(form)), F.regexp_replace(text, padded(form), order))
+            for form, order in REPORT_TIMES.items()
+        )
     )
 
 

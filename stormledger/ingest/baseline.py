@@ -9,7 +9,7 @@ from stormledger.errors import NothingStored, OverlappingYears
 from stormledger.functions.cohorts import COHORT_STATES
 from stormledger.functions.times import UTC_OFFSET
 from stormledger.ingest.confirmed import EVENT_TYPE, cohort_tornadoes
-from stormledger.ingest.listing import file_year, is_from, pick_files, require_files
+from stormledger.ingest.listing import Picks, file_year, is_from, pick_files, require_files
 from stormledger.operators.concurrency import run_together
 from stormledger.schemas import BIGINT, CONFIRMED_FIELDS, INT, STRING, struct, texts
 from stormledger.settings import year_range
@@ -19,10 +19,11 @@ from stormledger.sources.literals import literal_table
 HEADERS = [field.upper() for field in CONFIRMED_FIELDS]
 
 # Standard CSV that gives every value back unchanged. By default Spark would trim values, escape with a
-# backslash and rewrite the line breaks inside them.
+# backslash, rewrite the line breaks inside values and drop NUL characters.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
@@ -57,6 +58,10 @@ class BaselineExtract:
     def manifest(self) -> dict:
         return self._committed().record
 
+    def files(self) -> Picks:
+        """The source file of each year that had one."""
+        return {int(year): name for year, name in self.manifest()["filesByYear"].items()}
+
     def manifest_rows(self) -> DataFrame:
         """One row per recorded year: its file, the rows kept from it, and the total of all years."""
         manifest = self.manifest()
@@ -83,7 +88,14 @@ class BaselineExtract:
         return latest
 
     def _add_years(
-        self, listing: DataFrame, details: DataFrame, years: range, clock: datetime, strict: bool, base: Commit, kept: dict
+        self,
+        listing: DataFrame,
+        details: DataFrame,
+        years: range,
+        clock: datetime,
+        strict: bool,
+        base: Commit,
+        kept: dict,
     ) -> None:
         picks = pick_files(listing, years)
         if strict:

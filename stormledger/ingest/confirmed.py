@@ -28,7 +28,8 @@ def cohort_tornadoes(source: DataFrame, fold_case: bool = False) -> DataFrame:
 
 def with_local_time(source: DataFrame, current_year: int) -> DataFrame:
     """Add ``local_clock``, ``utc_offset`` and ``occurred_at``, which is both as ISO text."""
-    written = source.withColumn("_time", rewritten_local_time("begin_date_time")).withColumn("_time", written_clock("_time"))
+    rewritten = source.withColumn("_time", rewritten_local_time("begin_date_time"))
+    written = rewritten.withColumn("_time", written_clock("_time"))
     return (
         with_costly_column(written, "local_clock", not_in_future("_time", current_year))
         .withColumn("utc_offset", zone_offset("cz_timezone"))
@@ -54,7 +55,9 @@ def raw_confirmed(source: DataFrame, settings: Settings, keep: Sequence[str] = (
     return (
         with_local_time(cohort_tornadoes(source), settings.current_year)
         .withColumns(derived)
-        .selectExpr(*keep, *(name if name in ready else f"nullif({name}, '') AS {name}" for name in RAW_CONFIRMED.names))
+        .selectExpr(
+            *keep, *(name if name in ready else f"nullif({name}, '') AS {name}" for name in RAW_CONFIRMED.names)
+        )
     )
 
 

@@ -1,16 +1,21 @@
 """Landed CSV files of both feeds: their records, and how their headers have drifted."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.text import sql_list, sql_text
-from stormledger.schemas import CONFIRMED_FIELDS, REPORT_FIELDS
+from stormledger.functions.times import timestamp
+from stormledger.operators.ordering import number_rows
+from stormledger.schemas import CONFIRMED_FIELDS, REPORT_FIELDS, STORM_DETAILS, STORM_REPORTS
 from stormledger.sources.csv_files import HeaderNames, csv_headers, csv_records, header_names
 
 FEED_HEADERS = {
     "confirmed": header_names(CONFIRMED_FIELDS),
     "preliminary": header_names(REPORT_FIELDS, older_names={"qualifier": "qualify"}),
 }
+RECORD_NUMBER_BITS = 36
 
 
 def files_of_feed(landed: DataFrame, feed: str) -> DataFrame:
@@ -19,12 +24,30 @@ def files_of_feed(landed: DataFrame, feed: str) -> DataFrame:
 
 def confirmed_records(files: DataFrame) -> DataFrame:
     """``file_id`` and the 20 source fields of every record in confirmed-feed files."""
-    return csv_records(files, FEED_HEADERS["confirmed"])
+    return csv_records(files, FEED_HEADERS["confirmed"]).drop("record_number")
 
 
 def report_records(files: DataFrame) -> DataFrame:
     """``file_id`` and the 12 source fields of every record in report files."""
-    return csv_records(files, FEED_HEADERS["preliminary"])
+    return csv_records(files, FEED_HEADERS["preliminary"]).drop("record_number")
+
+
+def _sequenced_records(files: DataFrame, feed: str, file_order: str, name: str) -> DataFrame:
+    """Records with their ``file_name``, and a unique number that rises with ``file_order`` and within a file."""
+    numbered = number_rows(files.select("file_id", "file_name"), [file_order], "file_number")
+    records = csv_records(files, FEED_HEADERS[feed]).join(numbered, "file_id")
+    return records.withColumn(name, F.expr(f"shiftleft(file_number, {RECORD_NUMBER_BITS}) + record_number"))
+
+
+def as_storm_details(files: DataFrame, file_order: str = "file_name") -> DataFrame:
+    """Confirmed-feed files as the input table ``storm_details``."""
+    return _sequenced_records(files, "confirmed", file_order, "row_id").select(STORM_DETAILS.names)
+
+
+def as_storm_reports(files: DataFrame, fetched_at: datetime, file_order: str = "file_name") -> DataFrame:
+    """Report files as the input table ``storm_reports``; a later file, or line, counts as a later arrival."""
+    records = _sequenced_records(files, "preliminary", file_order, "arrival_seq")
+    return records.withColumn("fetched_at", timestamp(fetched_at)).select(STORM_REPORTS.names)
 
 
 def _header_problems(files: DataFrame, names: HeaderNames) -> DataFrame:

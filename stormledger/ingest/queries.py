@@ -1,6 +1,7 @@
 """Ingestion jobs over a data folder. Jobs that store something use ``output_dir``, or else new scratch space."""
 
 from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,19 @@ def resolve_source_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.report_records(landed.files_of_feed(read_input(spark, data_dir, "landed_files"), "preliminary"))
 
 
+def land_confirmed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed confirmed-feed files as rows of ``storm_details``, numbered in their order of landing."""
+    files = landed.files_of_feed(read_input(spark, data_dir, "landed_files"), "confirmed")
+    return landed.as_storm_details(files, "file_id")
+
+
+def ingest_landed_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Raw report rows, up to the clock, straight from the landed report files; a report's last line wins."""
+    files = landed.files_of_feed(read_input(spark, data_dir, "landed_files"), "preliminary")
+    feed = landed.as_storm_reports(files, settings.clock, "file_id")
+    return reports.raw_preliminary(feed, reports.ReportWindow(datetime.min, settings.clock), settings)
+
+
 def source_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected columns that landed files lack, and the columns of theirs that are ignored."""
     return landed.header_drift(read_input(spark, data_dir, "landed_files"))
@@ -131,21 +145,27 @@ def ingest_confirmed(
 ) -> DataFrame:
     """Replace the raw confirmed table with the cohort tornadoes of each year's newest file."""
     table = Warehouse(spark, output_dir).raw_confirmed
-    table.replace(confirmed.current_raw_confirmed(*read_inputs(spark, data_dir, "bulk_files", "storm_details"), settings))
+    table.replace(
+        confirmed.current_raw_confirmed(*read_inputs(spark, data_dir, "bulk_files", "storm_details"), settings)
+    )
     return table.read()
 
 
 def ingest_preliminary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    start: datetime | None = None,
 ) -> DataFrame:
-    """Replace the raw report table with the reports after the raw confirmed table's cutoff.
+    """Replace the raw report table with the reports from ``start``, or after the raw confirmed table's cutoff.
 
-    A warehouse that has no raw confirmed table yet gets one first.
+    A warehouse that has no raw confirmed table to take the cutoff from gets one first.
     """
     warehouse = Warehouse(spark, output_dir)
-    if not warehouse.raw_confirmed.version():
+    if not start and not warehouse.raw_confirmed.version():
         ingest_confirmed(spark, data_dir, warehouse.path, settings)
-    warehouse.load_reports(read_input(spark, data_dir, "storm_reports"), settings)
+    warehouse.load_reports(read_input(spark, data_dir, "storm_reports"), settings, start)
     return warehouse.raw_preliminary.read()
 
 
@@ -160,7 +180,9 @@ def raw_table_load(
     table = Warehouse(spark, output_dir).raw_confirmed
     files = landed.files_of_feed(read_input(spark, data_dir, "landed_files"), "confirmed")
     first_file = files.where(F.col("file_id") == files.agg(F.min("file_id")).first()[0])
-    first_rows, all_rows = (confirmed.raw_confirmed(landed.confirmed_records(some), settings) for some in (first_file, files))
+    first_rows, all_rows = (
+        confirmed.raw_confirmed(landed.confirmed_records(some), settings) for some in (first_file, files)
+    )
     table.replace(first_rows)
     table.replace(first_rows)
     table.append(all_rows)
@@ -196,8 +218,17 @@ def baseline_manifest(
     """Build the baseline and return the headline of its manifest: source, retrieval time, years and totals."""
     manifest = _built_baseline(spark, data_dir, output_dir, settings).manifest()
     years = manifest["years"]
-    row = (manifest["source"], manifest["retrievedAt"], years[0], years[-1], len(manifest["filesByYear"]), manifest["eventCount"])
-    schema = struct(source=STRING, retrieved_at=STRING, first_year=INT, last_year=INT, file_count=INT, event_count=BIGINT)
+    row = (
+        manifest["source"],
+        manifest["retrievedAt"],
+        years[0],
+        years[-1],
+        len(manifest["filesByYear"]),
+        manifest["eventCount"],
+    )
+    schema = struct(
+        source=STRING, retrieved_at=STRING, first_year=INT, last_year=INT, file_count=INT, event_count=BIGINT
+    )
     return literal_table(spark, [row], schema)
 
 

@@ -103,7 +103,19 @@ def latest_reports(arrivals: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(wanted, ["report_id"], "arrival_seq", copies=F.count("*"))
 
 
-RAW_INPUTS = ("valid_at", "state", "county", "city", "source", "remark", "latitude", "longitude", "wfo", "mag", "qualifier")
+RAW_INPUTS = (
+    "valid_at",
+    "state",
+    "county",
+    "city",
+    "source",
+    "remark",
+    "latitude",
+    "longitude",
+    "wfo",
+    "mag",
+    "qualifier",
+)
 
 
 def as_raw_preliminary(reports: DataFrame, settings: Settings) -> DataFrame:
@@ -126,7 +138,9 @@ def raw_preliminary(feed: DataFrame, window: ReportWindow, settings: Settings) -
     return as_raw_preliminary(latest_reports(arrivals, *RAW_INPUTS), settings)
 
 
-def window_spans(feed: DataFrame, cutoff: datetime | None, clock: datetime, span: timedelta = REQUEST_SPAN) -> DataFrame:
+def window_spans(
+    feed: DataFrame, cutoff: datetime | None, clock: datetime, span: timedelta = REQUEST_SPAN
+) -> DataFrame:
     """The window after ``cutoff`` as consecutive requests, with the reports and arrivals that each brings."""
     window = ReportWindow.after(cutoff, clock)
     spans = [(number, cutoff, *bounds) for number, bounds in enumerate(window.spans(span), start=1)]

@@ -28,4 +28,9 @@ def _is_job(function: Callable) -> bool:
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     modules = [import_module(f"stormledger.{name}") for name in MODULES]
-    return {name: item for module in modules for name, item in vars(module).items() if inspect.isfunction(item) and _is_job(item)}
+    return {
+        name: item
+        for module in modules
+        for name, item in vars(module).items()
+        if inspect.isfunction(item) and _is_job(item)
+    }

@@ -40,7 +40,9 @@ def narrative_classes(events: DataFrame) -> DataFrame:
     if len(seen) < 2 or not counter.vocabulary:
         return scoring.select("event_key", "actual_class", F.lit([*seen, *CLASSES][0]).alias("predicted_class"))
     predicted = NaiveBayes().fit(counter.transform(training)).transform(counter.transform(scoring))
-    return predicted.select("event_key", "actual_class", F.get(F.lit(seen), F.expr("int(prediction)")).alias("predicted_class"))
+    return predicted.select(
+        "event_key", "actual_class", F.get(F.lit(seen), F.expr("int(prediction)")).alias("predicted_class")
+    )
 
 
 def damage_estimates(events: DataFrame) -> DataFrame:
@@ -48,7 +50,9 @@ def damage_estimates(events: DataFrame) -> DataFrame:
     ratings = [F.col("rating_value").eqNullSafe(value).cast("double") for value in range(6)]
     inputs = F.array(*magnitudes(PATH_AND_CASUALTIES), *ratings, F.expr("(year(occurred_at) - 2000) / 50"))
     usable = "property_damage_usd IS NULL OR property_damage_usd > 0 AND property_damage_usd < double('inf')"
-    split = training_and_scoring(events, usable, F.log("property_damage_usd"), inputs=inputs, stored=F.col("property_damage_usd"))
+    split = training_and_scoring(
+        events, usable, F.log("property_damage_usd"), inputs=inputs, stored=F.col("property_damage_usd")
+    )
     training, scoring = (rows.withColumn("features", array_to_vector(F.col("inputs"))) for rows in split)
 
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
@@ -58,4 +62,6 @@ def damage_estimates(events: DataFrame) -> DataFrame:
         predicted = LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(scoring.drop("label"))
     floor, ceiling = map(F.lit, LOG_DAMAGE_RANGE)
     estimate = F.exp(F.least(F.greatest("prediction", floor), ceiling))
-    return predicted.select("event_key", F.col("stored").alias("property_damage_usd"), estimate.alias("estimated_damage_usd"))
+    return predicted.select(
+        "event_key", F.col("stored").alias("property_damage_usd"), estimate.alias("estimated_damage_usd")
+    )

@@ -16,7 +16,9 @@ from stormledger.sources.scratch import materialize
 HOLD_OUT_EVERY = 5
 
 
-def training_and_scoring(events: DataFrame, usable: str, label: Column, **inputs: Column) -> tuple[DataFrame, DataFrame]:
+def training_and_scoring(
+    events: DataFrame, usable: str, label: Column, **inputs: Column
+) -> tuple[DataFrame, DataFrame]:
     """Dated confirmed events with a key of their own: the labelled ones of the training years, and all others."""
     keep = F.expr(f"{IS_DATED_CONFIRMED} AND ({usable})")
     trains = label.isNotNull() & (local_year() % HOLD_OUT_EVERY != 0)
@@ -43,7 +45,9 @@ def with_probability(training: DataFrame, scoring: DataFrame, regularization: fl
     rows, positives = training.selectExpr("count(*)", "count_if(label)").first()
     if positives in (0, rows):
         return scoring.withColumn("probability", F.lit((positives + 1) / (rows + 2)))
-    model = LogisticRegression(regParam=regularization, tol=1e-4).fit(training.withColumn("label", F.expr("double(label)")))
+    model = LogisticRegression(regParam=regularization, tol=1e-4).fit(
+        training.withColumn("label", F.expr("double(label)"))
+    )
     return model.transform(scoring.withColumnRenamed("label", "_label")).select(
         *(F.col("_label").alias(name) if name == "label" else name for name in scoring.columns),
         vector_to_array(F.col("probability"))[1].alias("probability"),

@@ -25,8 +25,12 @@ def _with_traits(reports: DataFrame) -> DataFrame:
     cell = F.when(Point().is_usable(), F.xxhash64(slot, *grid_cell(Point(), NEIGHBOURHOOD_DEGREES)))
     placed = materialize(reports.withColumn("cell", F.coalesce(cell, F.xxhash64("report_id"))))
     company = materialize(placed.groupBy("cell").agg(F.expr("least(ceil(log2(count(*))), 6) AS company")))
-    tags = F.array(F.concat_ws("=", F.lit("observer"), name_key("source")), F.concat_ws("=", F.lit("company"), "company"))
-    return placed.join(company, "cell").select("report_id", "valid_at", *Point(), F.concat(words("remark"), tags).alias("traits"))
+    tags = F.array(
+        F.concat_ws("=", F.lit("observer"), name_key("source")), F.concat_ws("=", F.lit("company"), "company")
+    )
+    return placed.join(company, "cell").select(
+        "report_id", "valid_at", *Point(), F.concat(words("remark"), tags).alias("traits")
+    )
 
 
 def confirmation_chances(feed: DataFrame, confirmed: DataFrame, score_from: datetime) -> DataFrame:

@@ -48,12 +48,13 @@ def monthly_forecast(events: DataFrame, training_years: range, forecast_years: r
             "pooled_season": F.avg(known).over(Window.partitionBy("month_number")),
         }
     )
-    own, pooled = (F.coalesce(F.try_divide(name, F.avg(name).over(state)), F.lit(1.0)) for name in ("own_season", "pooled_season"))
+    own, pooled = (
+        F.coalesce(F.try_divide(name, F.avg(name).over(state)), F.lit(1.0)) for name in ("own_season", "pooled_season")
+    )
     trend = F.col("level") + F.col("slope") * (year - (training_years[0] + training_years[-1]) / 2)
     expected = F.greatest(trend, F.lit(0.0)) * (own * (1 - pooled_weight) + pooled * pooled_weight)
-    return learned.select("state", "year", "month_number", "actual_tornadoes", expected.alias("expected_tornadoes")).where(
-        year.between(forecast_years[0], forecast_years[-1])
-    )
+    forecast = learned.select(*months.columns, expected.alias("expected_tornadoes"))
+    return forecast.where(year.between(forecast_years[0], forecast_years[-1]))
 
 
 def season_clusters(events: DataFrame, clusters: int = SEASON_CLUSTERS, at_least: int = 3) -> DataFrame:
@@ -69,8 +70,13 @@ def season_clusters(events: DataFrame, clusters: int = SEASON_CLUSTERS, at_least
     if profiles.isEmpty():
         return profiles.selectExpr(*COUNTY, "tornadoes", "0 AS cluster", "0D AS distance")
 
-    assigned = KMeans(k=clusters, seed=1, tol=0.0, maxIter=100, predictionCol="cluster").fit(profiles).transform(profiles)
-    means = assigned.groupBy("cluster").agg(F.array(*(F.expr(f"avg(profile[{month - 1}])") for month in MONTHS)).alias("mean"))
+    model = KMeans(k=clusters, seed=1, tol=0.0, maxIter=100, predictionCol="cluster").fit(profiles)
+    assigned = model.transform(profiles)
+    means = assigned.groupBy("cluster").agg(
+        F.array(*(F.expr(f"avg(profile[{month - 1}])") for month in MONTHS)).alias("mean")
+    )
     distance = "sqrt(aggregate(zip_with(profile, mean, (a, b) -> pow(a - b, 2)), 0D, (sum, square) -> sum + square))"
     # There is one mean per cluster.
-    return assigned.join(F.broadcast(means), "cluster").selectExpr(*COUNTY, "tornadoes", "cluster", f"{distance} AS distance")
+    return assigned.join(F.broadcast(means), "cluster").selectExpr(
+        *COUNTY, "tornadoes", "cluster", f"{distance} AS distance"
+    )

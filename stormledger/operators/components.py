@@ -48,7 +48,8 @@ def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
     moved = edges.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
-    return moved.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    undirected = moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+    return undirected.where("a != b").distinct()
 
 
 def _label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -121,7 +121,9 @@ def _match_both_ways(rows: pd.DataFrame, gap_micros: int, chord: float) -> pd.Da
         targets = rows[~rows.is_probe].sort_values(["micros", "target_id"], ascending=[direction > 0, True])
         ties = np.cumsum(~targets.duplicated(["micros", "target_id"]).to_numpy())
         times, target_times = direction * probes.micros.to_numpy(), direction * targets.micros.to_numpy()
-        spans = np.column_stack([target_times.searchsorted(times), target_times.searchsorted(times + gap_micros, "right")])
+        spans = np.column_stack(
+            [target_times.searchsorted(times), target_times.searchsorted(times + gap_micros, "right")]
+        )
         best, distance = _search(probes[AXES].to_numpy(), spans, targets[AXES].to_numpy(), ties, chord)
         hit = best >= 0
         found.append(

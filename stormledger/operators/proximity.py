@@ -79,7 +79,9 @@ def _cells(points: DataFrame, grid: _Grid, level: int) -> DataFrame:
     firsts = [F.min("id").alias("id"), F.min("time").alias("time")]
     part_box = ", ".join(f"{pick}({value}) AS {name}" for name, pick, value in edges)
     cell_box = ", ".join(f"{pick}(part.{name}) AS {name}" for name, pick, _ in edges)
-    enclosing = (F.expr(f"({name} - pmod({name}, {PARTS_PER_SIDE})) div {PARTS_PER_SIDE} AS {name}") for name in ADDRESS[1:])
+    enclosing = (
+        F.expr(f"({name} - pmod({name}, {PARTS_PER_SIDE})) div {PARTS_PER_SIDE} AS {name}") for name in ADDRESS[1:]
+    )
     return (
         grid.addressed(points, level + 1)
         .groupBy(ADDRESS)
@@ -98,7 +100,9 @@ def _neighbours(cells: DataFrame, grid: _Grid) -> DataFrame:
     """Each two cells that may be linked, once. They meet in blocks, which have room for a few hundred cells."""
     block = 4 * grid.chord
     at_home = cells.selectExpr(
-        "node AS b", "box AS box_b", "parts AS parts_b", "slot", *(f"floor(box.low_{v} / {block}D) AS {v}" for v in AXES)
+        "node AS b", "box AS box_b", "parts AS parts_b", "slot", *(
+            f"floor(box.low_{v} / {block}D) AS {v}" for v in AXES
+        )
     )
     slots = f"posexplode(array(slot, slot + {grid.gap_micros}L)) AS (slots_ahead, slot)"
     visiting = cells.selectExpr("node AS a", "box AS box_a", "parts AS parts_a", slots)
@@ -106,7 +110,9 @@ def _neighbours(cells: DataFrame, grid: _Grid) -> DataFrame:
         first = f"floor((box_a.low_{axis} - {grid.chord + grid.side}D) / {block}D)"
         last = f"floor((box_a.high_{axis} + {grid.chord}D) / {block}D)"
         visiting = visiting.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}")
-    return visiting.join(at_home, ["slot", *AXES]).where(f"(slots_ahead > 0 OR a < b) AND {grid.may_link('box_a', 'box_b')}")
+    return visiting.join(at_home, ["slot", *AXES]).where(
+        f"(slots_ahead > 0 OR a < b) AND {grid.may_link('box_a', 'box_b')}"
+    )
 
 
 def _cell_links(cells: DataFrame, points: DataFrame, grid: _Grid) -> DataFrame:
@@ -117,7 +123,9 @@ def _cell_links(cells: DataFrame, points: DataFrame, grid: _Grid) -> DataFrame:
         candidates = f"transform(filter(parts_b, q -> {grid.may_link('p', 'q')}), q -> named_struct('p', p, 'q', q))"
         judged = materialize(
             pairs.withColumn("linked", F.expr(f"exists(parts_a, p -> exists(parts_b, q -> {proof('p', 'q')}))"))
-            .selectExpr("a", "b", "linked", f"IF(linked, array(), flatten(transform(parts_a, p -> {candidates}))) AS open")
+            .selectExpr(
+                "a", "b", "linked", f"IF(linked, array(), flatten(transform(parts_a, p -> {candidates}))) AS open"
+            )
         )
         links.append(judged.where("linked").select("a", "b"))
         undecided = judged.where("size(open) > 0")

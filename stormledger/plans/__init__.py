@@ -1 +1 @@
-"""The end-to-end runs: the full daily rebuild, and the incremental refresh of the fact."""
+"""The end-to-end runs: landing downloaded files, the full daily rebuild, and the incremental refresh."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.errors import CheckFailed, ReleaseRefused
+from stormledger.ingest.baseline import BaselineExtract
 from stormledger.ingest.confirmed import raw_confirmed
 from stormledger.ingest.listing import is_from, pick_files, require_past_files
 from stormledger.publishing.site import Site
@@ -23,20 +24,33 @@ class Refresh(NamedTuple):
     held_back: str | None
 
 
-def refresh(feeds: Feeds, warehouse: Warehouse, settings: Settings, strict: bool = False) -> Refresh:
+def _confirmed_sources(
+    feeds: Feeds, settings: Settings, strict: bool, extract: BaselineExtract | None
+) -> tuple[DataFrame, DataFrame]:
+    """The source records of the baseline years, and those of all other years."""
+    picks = pick_files(feeds.listing, settings.years)
+    if extract:
+        baseline = extract.files()
+    else:
+        baseline = {year: name for year, name in picks.items() if year <= settings.last_baseline_year}
+    if strict:
+        require_past_files(picks | baseline, settings)
+    others = feeds.details.where(is_from(name for year, name in picks.items() if year not in baseline))
+    return extract.read() if extract else feeds.details.where(is_from(baseline.values())), others
+
+
+def refresh(
+    feeds: Feeds, warehouse: Warehouse, settings: Settings, strict: bool = False, extract: BaselineExtract | None = None
+) -> Refresh:
     """Run all steps in order. Failed tests stop publication, not the tables.
 
     The first step replaces the raw confirmed table, so a run that follows a stop at any point starts
-    clean. ``strict`` refuses to start if a past year has no file.
+    clean. ``strict`` refuses to start if a past year has no file. With an ``extract``, the years that it
+    holds come from it, and their national files needn't be kept.
     """
-    picks = pick_files(feeds.listing, settings.years)
-    if strict:
-        require_past_files(picks, settings)
-    baseline = [name for year, name in picks.items() if year <= settings.last_baseline_year]
-    later = [name for year, name in picks.items() if year > settings.last_baseline_year]
-    raw = raw_confirmed(feeds.details, settings, keep=["file_name"])
-    warehouse.raw_confirmed.replace(raw.where(is_from(baseline)).drop("file_name"))
-    warehouse.raw_confirmed.append(raw.where(is_from(later)).drop("file_name"))
+    baseline, later_years = _confirmed_sources(feeds, settings, strict, extract)
+    warehouse.raw_confirmed.replace(raw_confirmed(baseline, settings))
+    warehouse.raw_confirmed.append(raw_confirmed(later_years, settings))
     warehouse.load_reports(feeds.reports, settings)
     warehouse.build_marts(feeds.ratings)
 
@@ -51,7 +65,11 @@ def refresh(feeds: Feeds, warehouse: Warehouse, settings: Settings, strict: bool
 
 
 def daily_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    strict: bool = False,
 ) -> DataFrame:
     """Rebuild, test and publish; returns Alabama's yearly counts and whether the site was updated."""
     result = refresh(Feeds.read(spark, data_dir), Warehouse(spark, output_dir), settings, strict)

@@ -43,10 +43,14 @@ class IncrementalFact:
         raw = raw_confirmed(feeds.details.where(is_from(due.values())), settings, keep=["file_name"])
         latest = dict(raw.groupBy("file_name").agg(latest_instant().cast("string")).collect())
         years |= {year: {"file": name, "latest": latest.get(name)} for year, name in due.items()}
-        cutoff = max((datetime.fromisoformat(entry["latest"]) for entry in years.values() if entry["latest"]), default=None)
+        cutoff = max(
+            (datetime.fromisoformat(entry["latest"]) for entry in years.values() if entry["latest"]), default=None
+        )
 
         staged = staged_confirmed(raw.withColumn("origin", file_year().cast("string")), "origin")
-        reports = staged_preliminary(raw_preliminary(feeds.reports, ReportWindow.after(cutoff, settings.clock), settings))
+        reports = staged_preliminary(
+            raw_preliminary(feeds.reports, ReportWindow.after(cutoff, settings.clock), settings)
+        )
         rows = confirmed_events(staged, feeds.ratings, "origin").unionByName(
             preliminary_events(reports, cutoff).withColumn("origin", F.lit(REPORTS))
         )
@@ -57,7 +61,9 @@ class IncrementalFact:
 def seen_before(feeds: Feeds, clock: datetime) -> Feeds:
     """The feeds as a run at a past clock found them."""
     return feeds._replace(
-        listing=released_before(feeds.listing, clock), reports=feeds.reports.where(F.col("fetched_at") < timestamp(clock))
+        listing=released_before(feeds.listing, clock), reports=feeds.reports.where(
+            F.col("fetched_at") < timestamp(clock)
+        )
     )
 
 

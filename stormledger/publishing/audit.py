@@ -31,7 +31,8 @@ SHARD_RULES = DOCUMENT_RULES | {
 
 def _findings(files: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     counts = ", ".join(f"'{rule}', bigint({failures})" for rule, failures in rules.items())
-    return files.selectExpr("release_id", "file_path", f"stack({len(rules)}, {counts}) AS (rule, failures)").where("failures > 0")
+    per_rule = files.selectExpr("release_id", "file_path", f"stack({len(rules)}, {counts}) AS (rule, failures)")
+    return per_rule.where("failures > 0")
 
 
 def audit_releases(files: DataFrame, budget: int | None = SHARD_BUDGET_BYTES) -> DataFrame:
@@ -48,7 +49,9 @@ def audit_releases(files: DataFrame, budget: int | None = SHARD_BUDGET_BYTES) ->
         _findings(shards, SHARD_RULES | size_rule)
         .join(indexes.select("release_id"), "release_id", "left_semi")
         .unionByName(_findings(with_document(indexes, "eventYearIndex", YEAR_ENTRY), INDEX_RULES))
-        .unionByName(_findings(releases, {"index_missing": "NOT has_index", "no_shards": "has_index AND NOT has_shards"}))
+        .unionByName(
+            _findings(releases, {"index_missing": "NOT has_index", "no_shards": "has_index AND NOT has_shards"})
+        )
     )
 
 

@@ -18,7 +18,8 @@ PAYLOAD_RULES = {
     "empty_event_key": "coalesce(event_key, '') = ''",
     "empty_event_id": "coalesce(event_id, '') = ''",
     "bad_source_pair": " AND ".join(
-        f"(record_status = '{status}' AND source_system = '{system}') IS NOT TRUE" for status, system in SOURCE_SYSTEMS.items()
+        f"(record_status = '{status}' AND source_system = '{system}') IS NOT TRUE"
+        for status, system in SOURCE_SYSTEMS.items()
     ),
     "surveyed_track": "is_surveyed_track IS NOT FALSE",
 }

@@ -9,7 +9,14 @@ from stormledger.errors import ReleaseRefused
 from stormledger.functions.cohorts import region_slots
 from stormledger.functions.events import IS_CONFIRMED
 from stormledger.publishing import audit, documents, index, shards
-from stormledger.publishing.payloads import IS_PUBLISHABLE, PAYLOAD_RULES, camel_case, export_json_lines, payload, shown_time
+from stormledger.publishing.payloads import (
+    IS_PUBLISHABLE,
+    PAYLOAD_RULES,
+    camel_case,
+    export_json_lines,
+    payload,
+    shown_time,
+)
 from stormledger.publishing.site import Site
 from stormledger.quality.checks import require_none, violations
 from stormledger.schemas import BIGINT, INT, STRING, struct
@@ -76,7 +83,9 @@ def check_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.groupBy("event_key", "rule").agg(F.count("*").alias("row_count"))
 
 
-def check_shard_budget(spark: SparkSession, data_dir: str, budget: int = SHARD_BUDGET_BYTES, strict: bool = False) -> DataFrame:
+def check_shard_budget(
+    spark: SparkSession, data_dir: str, budget: int = SHARD_BUDGET_BYTES, strict: bool = False
+) -> DataFrame:
     """The exact size that each year's document would have. ``strict`` fails if any is over the budget."""
     sizes = shards.year_totals(_publishable(spark, data_dir)).select(
         "year", "event_count", "shard_bytes", (F.col("shard_bytes") > budget).alias("over_budget")
@@ -108,7 +117,9 @@ def publish_year_shards(
     return shards.in_publication_order(events.select(*ORDER_COLUMNS), counts).select("year", "position", "event_key")
 
 
-def publish_index(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def publish_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write the index of the publishable events to a folder that has none, and read it back by year."""
     events, folder = _publishable(spark, data_dir), Folder(spark, output_dir or scratch_folder(spark, "index"))
     folder.write_text(index.INDEX_FILE, index.index_document(events, shards.year_counts(events), settings.clock))
@@ -136,7 +147,9 @@ def _live_totals(site: Site) -> tuple[int, int]:
     return sum(entry["count"] for entry in entries), len(live.names(shards.SHARD_FOLDER))
 
 
-def gated_release(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def gated_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A release drill: two sound offers with two unsound ones between them, and what is live after each."""
     events, publishable = _events(spark, data_dir), _publishable(spark, data_dir)
     site = Site(spark, output_dir or scratch_folder(spark, "site"))
@@ -152,7 +165,9 @@ def gated_release(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return literal_table(spark, attempts, struct(attempt=INT, outcome=STRING, live_events=BIGINT, live_years=INT))
 
 
-def audit_published_output(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, strict: bool = False) -> DataFrame:
+def audit_published_output(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, strict: bool = False
+) -> DataFrame:
     """Missing files, wrong versions, oversized documents and unusable events. ``strict`` fails if there are any."""
     findings = audit.audit_releases(read_input(spark, data_dir, "published_files"), settings.shard_budget)
     if strict:

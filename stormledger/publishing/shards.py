@@ -40,6 +40,10 @@ def _fits_one_task(counts: YearCounts, events_per_task: int) -> bool:
     return all(count <= events_per_task for count in counts.values())
 
 
+def _position_in_small_year() -> Column:
+    return F.row_number().over(Window.partitionBy("year").orderBy(_newest_first())).cast("bigint")
+
+
 def year_totals(events: DataFrame) -> DataFrame:
     """Each local ``year`` with its ``event_count``, ``invalid_count`` and the exact ``shard_bytes`` of its document.
 
@@ -63,8 +67,7 @@ def in_publication_order(events: DataFrame, counts: YearCounts, events_per_task:
     """Add each dated event's local ``year`` and its ``position`` in that year's document."""
     dated = events.withColumn("year", local_year())
     if _fits_one_task(counts, events_per_task):
-        position = F.row_number().over(Window.partitionBy("year").orderBy(_newest_first()))
-        return dated.withColumn("position", position.cast("bigint"))
+        return dated.withColumn("position", _position_in_small_year())
     years = sorted(counts)
     in_earlier_years = dict(zip(years, accumulate(map(counts.get, years), initial=0), strict=False))
     numbered = number_rows(dated, ["year", *_newest_first()], "position")
@@ -75,18 +78,15 @@ def write_shards(
     events: DataFrame, counts: YearCounts, folder: Folder, release: str, events_per_task: int = EVENTS_PER_TASK
 ) -> None:
     """Write the documents to the new subfolder ``release``. They are built beside it and renamed when complete."""
-    drafts = f"{release}-drafts"
-    if _fits_one_task(counts, events_per_task):
-        documents = _write_whole(in_publication_order(events, counts, events_per_task), counts, folder, drafts)
-    else:
-        documents = _write_in_pieces(events, counts, folder, drafts)
+    write = _write_whole if _fits_one_task(counts, events_per_task) else _write_in_pieces
     folder.make(f"{release}/{SHARD_FOLDER}")
-    for year, name in documents.items():
-        folder.move(name, f"{release}/{SHARD_FOLDER}/{year}.json")
+    with folder.drafts() as drafts:
+        for year, name in write(events.withColumn("year", local_year()), counts, folder, f"{drafts}/text").items():
+            folder.move(name, f"{release}/{SHARD_FOLDER}/{year}.json")
 
 
-def _write_whole(ordered: DataFrame, counts: YearCounts, folder: Folder, drafts: str) -> dict[int, str]:
-    position = F.col("position")
+def _write_whole(events: DataFrame, counts: YearCounts, folder: Folder, drafts: str) -> dict[int, str]:
+    ordered, position = events.withColumn("position", _position_in_small_year()), F.col("position")
     fragment = F.concat(
         F.when(position == 1, F.format_string(OPENING, "year")).otherwise(","),
         payload(),
@@ -101,7 +101,7 @@ def _write_whole(ordered: DataFrame, counts: YearCounts, folder: Folder, drafts:
 
 def _write_in_pieces(events: DataFrame, counts: YearCounts, folder: Folder, drafts: str) -> dict[int, str]:
     lines = (
-        range_slices(events.withColumn("year", local_year()), ["year", *_newest_first()], "piece")
+        range_slices(events, ["year", *_newest_first()], "piece")
         .sortWithinPartitions("year", "piece", *_newest_first())
         .select("year", "piece", payload())
     )

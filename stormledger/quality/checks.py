@@ -63,7 +63,9 @@ def unexpected_values(rows: DataFrame, allowed: Mapping[str, Sequence[str]]) ->
 
 def _with_bad_value(rows: DataFrame, rules_by_column: Rules) -> DataFrame:
     cases = " ".join(f"WHEN {sql_text(column)} THEN {column}" for column in rules_by_column)
-    return violations(rows, rules_by_column, "column_name").withColumn("bad_value", F.expr(f"CASE column_name {cases} END"))
+    return violations(rows, rules_by_column, "column_name").withColumn(
+        "bad_value", F.expr(f"CASE column_name {cases} END")
+    )
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -112,7 +114,7 @@ def freshness(
     warn_after: timedelta = WARN_AFTER,
     error_after: timedelta = ERROR_AFTER,
 ) -> DataFrame:
-    """The age of the newest ``fetched_at`` at each check time: ``pass``, ``warn``, or ``error``, also if there is none."""
+    """The age of the newest ``fetched_at`` at each check time, and its status. No rows at all is an error."""
     age = F.col("age_seconds")
     status = F.when(age <= warn_after.total_seconds(), "pass").when(age <= error_after.total_seconds(), "warn")
     return (

@@ -57,7 +57,9 @@ UNSET_RULES = {column: f"{IS_PRELIMINARY} AND {column} IS NOT NULL" for column i
 def displaced_reports(events: DataFrame) -> DataFrame:
     """The reports at or before the table's last confirmed instant, which is added as ``confirmed_through``."""
     cutoff = events.where(IS_CONFIRMED).agg(F.max("occurred_at_utc")).scalar()
-    return events.where(IS_PRELIMINARY).withColumn("confirmed_through", cutoff).where("occurred_at_utc <= confirmed_through")
+    return events.where(IS_PRELIMINARY).withColumn("confirmed_through", cutoff).where(
+        "occurred_at_utc <= confirmed_through"
+    )
 
 
 def contradictions(events: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -20,7 +20,9 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "stored_events")
 
 
-def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def quality_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Build the warehouse, run all its data tests, and return the stored outcomes."""
     report = QualityReport(built_warehouse(spark, data_dir, output_dir, settings))
     report.run(read_input(spark, data_dir, "intensity_ratings"))
@@ -40,10 +42,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses, source systems and rating scales that are not on their lists."""
-    events, ratings = (
-        checks.unexpected_values(read_input(spark, data_dir, table), allowed).select(F.lit(table).alias("table_name"), "*")
-        for table, allowed in (("stored_events", event_rules.EVENT_VALUES), ("intensity_ratings", event_rules.RATING_VALUES))
-    )
+    allowed = {"stored_events": event_rules.EVENT_VALUES, "intensity_ratings": event_rules.RATING_VALUES}
+    found = {table: checks.unexpected_values(read_input(spark, data_dir, table), allowed[table]) for table in allowed}
+    events, ratings = (rows.select(F.lit(table).alias("table_name"), "*") for table, rows in found.items())
     return events.unionByName(ratings)
 
 

@@ -72,7 +72,12 @@ WAREHOUSE_TESTS = (
     *accepted_values("intensity_ratings", **rules.RATING_VALUES),
     *primary_key("dim_intensities", "rating_code"),
     DataTest("dim_intensities", "is_invalid", condition=any_broken(DEFINITION_RULES)),
-    DataTest("dim_intensities", "is_missing", condition="is_missing", derive=lambda t: checked_dimension(t["dim_intensities"])),
+    DataTest(
+        "dim_intensities",
+        "is_missing",
+        condition="is_missing",
+        derive=lambda t: checked_dimension(t["dim_intensities"]),
+    ),
     *primary_key("fct_events", "event_key"),
     *not_null("fct_events", "event_id", *rules.TIME_COLUMNS, "state"),
     *accepted_values("fct_events", **rules.EVENT_VALUES),
@@ -82,7 +87,9 @@ WAREHOUSE_TESTS = (
     DataTest("fct_events", "preliminary_cutoff", derive=lambda t: rules.displaced_reports(t["fct_events"])),
     *primary_key("agg_annual", "year"),
     *non_negative("agg_annual", *COUNT_COLUMNS),
-    DataTest("agg_annual", "annual_reconciles", derive=lambda t: rules.annual_disagreements(t["agg_annual"], t["fct_events"])),
+    DataTest(
+        "agg_annual", "annual_reconciles", derive=lambda t: rules.annual_disagreements(t["agg_annual"], t["fct_events"])
+    ),
     *not_null("agg_county", "state"),
     *non_negative("agg_county", *COUNT_COLUMNS, "injuries"),
     DataTest("agg_county", "unique_grain", value="to_json(struct(state, county))", allowed=1),
@@ -104,7 +111,9 @@ class Outcome(NamedTuple):
 def _marks(rows: DataFrame, numbered_tests: Sequence[tuple[int, DataTest]]) -> DataFrame:
     """One mark for each row and each test whose condition it meets."""
     marks = ", ".join(
-        f"IF({test.condition}, struct({number} AS test, {test.allowed} AS allowed, string({test.value}) AS value), NULL)"
+        f"""CASE WHEN {test.condition}
+            THEN struct({number} AS test, {test.allowed} AS allowed, string({test.value}) AS value)
+        END"""
         for number, test in numbered_tests
     )
     return rows.selectExpr(f"explode(array({marks})) AS mark").where("mark IS NOT NULL").select("mark.*")
@@ -150,4 +159,6 @@ class QualityReport:
         if not totals:
             raise CheckFailed("the data tests have not been run")
         if totals["failed"]:
-            raise CheckFailed(f"{len(totals['failed'])} of {totals['tests']} tests failed: {', '.join(totals['failed'])}")
+            raise CheckFailed(
+                f"{len(totals['failed'])} of {totals['tests']} tests failed: {', '.join(totals['failed'])}"
+            )

@@ -51,9 +51,9 @@ def past_coverage(
     runs = [(day, *held.get(revision_on(day), (None, 0))) for day in run_dates]
 
     def admitted_on(day: date, cutoff: datetime | None) -> str:
-        start, clock = ReportWindow.after(cutoff, datetime.combine(day, time()))
-        seen = f"fetched_at < TIMESTAMP_NTZ '{clock}' AND valid_at BETWEEN TIMESTAMP_NTZ '{start}' AND TIMESTAMP_NTZ '{clock}'"
-        return f"IF({seen if cutoff else 'false'}, DATE '{day}', NULL)"
+        start, clock = (f"TIMESTAMP_NTZ '{end}'" for end in ReportWindow.after(cutoff, datetime.combine(day, time())))
+        admitted = f"fetched_at < {clock} AND valid_at BETWEEN {start} AND {clock}" if cutoff else "false"
+        return f"IF({admitted}, DATE '{day}', NULL)"
 
     reports = (
         report_arrivals(feed)
@@ -92,5 +92,12 @@ def blind_spots(raw: DataFrame, feed: DataFrame) -> DataFrame:
         states.join(counts, "state", "full")
         .fillna(0)
         .withColumn("global_cutoff", overall)
-        .selectExpr("state", "state_cutoff", "global_cutoff", "admitted", "superseded", "reports - admitted - superseded AS hidden")
+        .selectExpr(
+            "state",
+            "state_cutoff",
+            "global_cutoff",
+            "admitted",
+            "superseded",
+            "reports - admitted - superseded AS hidden",
+        )
     )

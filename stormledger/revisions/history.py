@@ -22,7 +22,9 @@ def revision_sequence(listing: DataFrame) -> DataFrame:
     return (
         listed_revisions(listing)
         .distinct()
-        .withColumns({"age": F.row_number().over(newest_first) - 1, "next_revision": F.lag("revision").over(newest_first)})
+        .withColumns(
+            {"age": F.row_number().over(newest_first) - 1, "next_revision": F.lag("revision").over(newest_first)}
+        )
     )
 
 
@@ -49,7 +51,9 @@ def latest_changes(listing: DataFrame, details: DataFrame) -> DataFrame:
         .groupBy(file_year().alias("file_year"), "event_id")
         .agg(standing(is_old, "old"), standing(is_new, "new"))
         .where("old IS DISTINCT FROM new")
-        .withColumn("change", F.expr("CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"))
+        .withColumn(
+            "change", F.expr("CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END")
+        )
         .selectExpr(
             "file_year",
             "event_id",
@@ -68,7 +72,9 @@ def version_history(listing: DataFrame, details: DataFrame) -> DataFrame:
     version. Repeats are dropped first, so a window holds at most one row per revision of one year.
     """
     files = revision_sequence(listing)
-    standing = latest_per_key(identified_rows(details).join(files, "file_name").drop("file_name"), ["file_year", "event_id", "age"], "row_id")
+    standing = latest_per_key(
+        identified_rows(details).join(files, "file_name").drop("file_name"), ["file_year", "event_id", "age"], "row_id"
+    )
     in_order = Window.partitionBy("file_year", "event_id").orderBy(F.desc("age"))
 
     def breaks_at(step: int) -> Column:

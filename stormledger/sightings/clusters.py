@@ -21,5 +21,8 @@ def report_clusters(feed: DataFrame, gap: timedelta = LINK_GAP, miles: float = L
     # Time and position are part of the id, so any arrival of a report has the same ones.
     reports = materialize(report_arrivals(feed).selectExpr("report_id AS id", "valid_at AS time", *Point()).distinct())
     is_placed = Point().is_usable().eqNullSafe(True)
-    alone = reports.where(~is_placed).selectExpr("id", "id AS cluster_id", "1L AS cluster_size", "time AS cluster_started_at")
-    return proximity_clusters(reports.where(is_placed), gap, miles).unionByName(alone).withColumnRenamed("id", "report_id")
+    alone = reports.where(~is_placed).selectExpr(
+        "id", "id AS cluster_id", "1L AS cluster_size", "time AS cluster_started_at"
+    )
+    clustered = proximity_clusters(reports.where(is_placed), gap, miles)
+    return clustered.unionByName(alone).withColumnRenamed("id", "report_id")

@@ -16,7 +16,9 @@ MATCH_GAP = timedelta(minutes=30)
 MATCH_MILES = 10.0
 
 
-def match_reports(reports: DataFrame, confirmed: DataFrame, gap: timedelta = MATCH_GAP, miles: float = MATCH_MILES) -> DataFrame:
+def match_reports(
+    reports: DataFrame, confirmed: DataFrame, gap: timedelta = MATCH_GAP, miles: float = MATCH_MILES
+) -> DataFrame:
     """The deduplicated reports that can be checked, with ``event_id``, ``seconds_apart`` and ``miles_apart``.
 
     A report can be checked if it has a position and the confirmed data reaches its time. Its match is the

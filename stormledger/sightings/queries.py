@@ -12,7 +12,9 @@ from stormledger.warehouse.queries import stage_confirmed
 
 
 def _matches(spark: SparkSession, data_dir: str, settings: Settings, *columns: str) -> DataFrame:
-    reports = latest_reports(report_arrivals(read_input(spark, data_dir, "storm_reports")), "valid_at", *Point(), *columns)
+    reports = latest_reports(
+        report_arrivals(read_input(spark, data_dir, "storm_reports")), "valid_at", *Point(), *columns
+    )
     return matching.match_reports(reports.drop("arrival_seq", "copies"), stage_confirmed(spark, data_dir, settings))
 
 

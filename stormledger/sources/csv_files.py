@@ -10,14 +10,14 @@ import csv
 import gzip
 import io
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from stormledger.schemas import BIGINT, STRING, struct, texts
 
@@ -63,7 +63,7 @@ def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[str],
             yield file_id.as_py(), next(records, []), records
 
 
-def _decode(files: DataFrame, rows_of, schema) -> DataFrame:
+def _decode(files: DataFrame, rows_of: Callable[..., Iterable[tuple]], schema: StructType) -> DataFrame:
     """Run ``rows_of(file_id, header, records)`` over every file."""
     arrow_schema = to_arrow_schema(schema)
 
@@ -83,26 +83,26 @@ def csv_headers(files: DataFrame) -> DataFrame:
 
 
 def csv_records(files: DataFrame, names: HeaderNames) -> DataFrame:
-    """``file_id`` and one text column per field, for every record of every file.
+    """``file_id``, ``record_number`` and one text column per field, for every record of every file.
 
     A field is the first non-empty value under its header names, or null. Short and long records are
     tolerated, and invalid UTF-8 is replaced; a file that can't be unpacked fails the job.
     """
 
-    def rows_of(file_id: int, header: list[str], records: Iterator[list[str]]) -> Iterator[list]:
+    def rows_of(file_id: int, header: list[str], records: Iterator[list[str]]) -> Iterator[tuple]:
         best_last = [
             (slot, position)
-            for slot, spellings in enumerate(names.values(), start=1)
+            for slot, spellings in enumerate(names.values())
             for spelling in spellings
             for position, name in enumerate(header)
             if name == spelling
         ][::-1]
-        for record in records:
+        for number, record in enumerate(records, start=1):
             record += [""] * (len(header) - len(record))
-            row = [file_id] + [None] * len(names)
+            values = [None] * len(names)
             for slot, position in best_last:
                 if record[position]:
-                    row[slot] = record[position]
-            yield row
+                    values[slot] = record[position]
+            yield file_id, number, *values
 
-    return _decode(files, rows_of, struct(file_id=BIGINT, **texts(*names)))
+    return _decode(files, rows_of, struct(file_id=BIGINT, record_number=BIGINT, **texts(*names)))

@@ -1,5 +1,7 @@
 """Names and small documents on whatever file system Spark writes to. Table rows never pass through here."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -37,6 +39,23 @@ class Folder:
     def make(self, name: str) -> None:
         self._system.mkdirs(self._at(name))
 
+    @contextmanager
+    def drafts(self) -> Iterator[str]:
+        """The name of a new subfolder for work in progress, which is removed again afterwards."""
+        name = f"drafts-{uuid4().hex}"
+        self.make(name)
+        try:
+            yield name
+        finally:
+            self._system.delete(self._at(name), True)
+
+    def make_temporary(self) -> str:
+        """The path of a new subfolder that is removed when the application ends."""
+        name = f"temporary-{uuid4().hex}"
+        self.make(name)
+        self._system.deleteOnExit(self._at(name))
+        return self / name
+
     def move(self, source: str, target: str) -> None:
         """Rename to a name that is still free; nothing is ever overwritten."""
         if self.exists(target):

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stormledger.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,14 +30,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid4().hex}"
 
 
+@cache
+def _steps_folder(spark: SparkSession, root: str) -> str:
+    return Folder(spark, root).make_temporary()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+    """Write ``rows`` to the shared folder, where they stay until the application ends, and read them back.
 
     This cuts the lineage in a way that survives lost executors, and computes rows that are used twice
     only once. It also makes a join on a hot key safe: Spark broadcasts the result if its measured size
     is under the threshold, and otherwise can split the skewed partitions, which it can't do for a join
     that sits directly on an aggregate.
     """
-    path = scratch_folder(rows.sparkSession, "step")
+    spark = rows.sparkSession
+    path = f"{_steps_folder(spark, scratch_root(spark))}/{uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -30,7 +30,9 @@ def backfill(job: StreamJob, data_dir: str, *tables: str, deliveries: int = DELI
     """
     spark, folder = job.spark, Folder(job.spark, job.path)
     packing = (
-        partial(_pack, read_input(spark, data_dir, table), ARRIVAL_ORDER[table], deliveries, folder / f"history/{table}")
+        partial(
+            _pack, read_input(spark, data_dir, table), ARRIVAL_ORDER[table], deliveries, folder / f"history/{table}"
+        )
         for table in tables
     )
     run_together(spark, *packing)

@@ -1,7 +1,8 @@
 """What all streaming jobs share: a folder with their checkpoint, and exactly-once table updates."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +10,27 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stormledger.sources.inputs import INPUT_SCHEMAS
 from stormledger.sources.tables import Table
 
+# For state that grows with the feed: keep it on disk instead of the heap, and save only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they needn't stay set."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 def read_landing(spark: SparkSession, folder: str, table: str, **options) -> DataFrame:
     """The Parquet files that land anywhere under ``folder``, as a stream with the columns of an input table."""
@@ -18,6 +40,8 @@ def read_landing(spark: SparkSession, folder: str, table: str, **options) -> Dat
 class StreamJob(ABC):
     """A stored result that follows some streams. Its checkpoint is in its folder, so the two stay together."""
 
+    preferred_settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
@@ -31,7 +55,9 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume, with a trigger such as ``processingTime="1 minute"``."""
-        return self.writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger).start()
+        writer = self.writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger)
+        with _unless_configured(self.spark, self.preferred_settings):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Resume, process everything that has landed, and stop."""

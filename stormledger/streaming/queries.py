@@ -30,7 +30,9 @@ def stream_current_events(
     listing, ratings = read_inputs(spark, data_dir, "bulk_files", "intensity_ratings")
     job = CurrentEvents(spark, _folder(spark, output_dir), listing, ratings, settings)
     shown = ("state", "county", "rating_code", "injuries", "source_attribution", "record_status")
-    return backfill(job, data_dir, "storm_details", "storm_reports").select("event_key", "occurred_at", "occurred_at_utc", *shown)
+    return backfill(job, data_dir, "storm_details", "storm_reports").select(
+        "event_key", "occurred_at", "occurred_at_utc", *shown
+    )
 
 
 def stream_upsert_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from stormledger.operators.keyed import latest_per_key
 from stormledger.operators.runs import summarize_slots, total_runs
 from stormledger.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, struct, texts
 from stormledger.sources.tables import Layout, Table
-from stormledger.streaming.jobs import StreamJob, each_batch, merge_batch
+from stormledger.streaming.jobs import STATE_ON_DISK, StreamJob, each_batch, merge_batch
 
 BURST_GAP = timedelta(minutes=30)
 BURST_REPORTS = 3
@@ -52,7 +52,9 @@ class CurrentReports(StreamJob):
             "first_fetched_at": F.min("first_fetched_at"),
             "last_fetched_at": F.max("last_fetched_at"),
         }
-        merge_batch(self.table, batch, batch_id, lambda rows: latest_per_key(rows, ["report_id"], "arrival_seq", **totals))
+        merge_batch(
+            self.table, batch, batch_id, lambda rows: latest_per_key(rows, ["report_id"], "arrival_seq", **totals)
+        )
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -65,6 +67,7 @@ class HourlyReports(StreamJob):
     """
 
     SCHEMA = struct(state=STRING, hour_start=TIMESTAMP, reports=BIGINT, arrivals=BIGINT)
+    preferred_settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -93,6 +96,7 @@ class ReportBursts(StreamJob):
 
     SLOTS = struct(wfo=STRING, state=STRING, slot=BIGINT, first_at=TIMESTAMP, last_at=TIMESTAMP, reports=BIGINT)
     SCHEMA = struct(wfo=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, reports=BIGINT, state_count=BIGINT)
+    preferred_settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -100,7 +104,9 @@ class ReportBursts(StreamJob):
         self.table = Table(spark, f"{path}/bursts", self.SCHEMA)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        arrivals = report_arrivals(feed).select("report_id", non_empty(F.upper(strip("wfo"))).alias("wfo"), "state", "valid_at")
+        arrivals = report_arrivals(feed).select(
+            "report_id", non_empty(F.upper(strip("wfo"))).alias("wfo"), "state", "valid_at"
+        )
         return each_batch(arrivals.where("wfo IS NOT NULL").dropDuplicates(["report_id"]), self.store)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -108,7 +114,9 @@ class ReportBursts(StreamJob):
         merged = (F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), reports)
         new_slots = summarize_slots(batch, ["wfo", "state"], "valid_at", BURST_GAP, F.count("*").alias("reports"))
         merge_batch(self.slots, new_slots, batch_id, lambda rows: rows.groupBy("wfo", "state", "slot").agg(*merged))
-        runs = total_runs(self.slots.read(), ["wfo"], BURST_GAP, reports, F.count_distinct("state").alias("state_count"))
+        runs = total_runs(
+            self.slots.read(), ["wfo"], BURST_GAP, reports, F.count_distinct("state").alias("state_count")
+        )
         self.table.replace(runs.where(F.col("reports") >= BURST_REPORTS))
 
     def read(self) -> DataFrame:

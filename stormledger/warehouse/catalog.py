@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stormledger.errors import Refusal
 from stormledger.functions.text import sql_text
-from stormledger.sources.tables import NULL_PARTITION, Table
+from stormledger.sources.tables import NULL_PARTITION, WHOLE_TABLE, Table
 from stormledger.warehouse.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTIONS
 from stormledger.warehouse.store import Warehouse
 
@@ -39,18 +39,17 @@ def _register_table(spark: SparkSession, name: str, table: Table, description: s
     rows = table.read([])
     if table.layout:
         rows = rows.withColumn(table.layout.name, F.expr(table.layout.expression))
-    columns = ", ".join(f"{column} {kind} COMMENT {sql_text(COLUMN_DESCRIPTIONS[column])}" for column, kind in rows.dtypes)
+    columns = ", ".join(
+        f"{column} {kind} COMMENT {sql_text(COLUMN_DESCRIPTIONS[column])}" for column, kind in rows.dtypes
+    )
     create = f"CREATE TABLE {name} ({columns}) USING parquet COMMENT {sql_text(description)}"
     folders = {value: sql_text(folder) for value, (folder,) in table.locations().items()}
     if not table.layout:
-        spark.sql(f"{create} LOCATION {''.join(folders.values())}")
+        spark.sql(f"{create} LOCATION {folders[WHOLE_TABLE]}")
         return
     spark.sql(f"{create} PARTITIONED BY ({table.layout.name}) LOCATION {sql_text(table.folder.path)}")
-    if folders:
-        partitions = (
-            f"PARTITION ({table.layout.name} = {'NULL' if value == NULL_PARTITION else sql_text(value)}) LOCATION {folder}"
-            for value, folder in folders.items()
-        )
+    values = {"NULL" if value == NULL_PARTITION else sql_text(value): folder for value, folder in folders.items()}
+    if partitions := [f"PARTITION ({table.layout.name} = {value}) LOCATION {path}" for value, path in values.items()]:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
 
 

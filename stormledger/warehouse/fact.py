@@ -49,6 +49,8 @@ def preliminary_events(staged: DataFrame, cutoff: datetime | None) -> DataFrame:
     return select_event_columns(events.withColumns(unrated), *EVENTS.names)
 
 
-def event_fact(confirmed: DataFrame, preliminary: DataFrame, dimension: DataFrame, cutoff: datetime | None) -> DataFrame:
+def event_fact(
+    confirmed: DataFrame, preliminary: DataFrame, dimension: DataFrame, cutoff: datetime | None
+) -> DataFrame:
     """The 36-column fact from the two staged feeds. Neither feed is shuffled."""
     return confirmed_events(confirmed, dimension).unionByName(preliminary_events(preliminary, cutoff))

@@ -1,6 +1,6 @@
 """Damage ratings. The F scale and the EF scale that replaced it are never converted into each other."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.text import sql_list
@@ -12,6 +12,13 @@ SCALES = ("F", "EF")
 RATED_CODES = tuple(f"{scale}{value}" for scale in SCALES for value in range(6))
 RATING_CODES = (*RATED_CODES, UNRATED)
 
+# The published wind bands in miles per hour, and the classes, of steps 0 to 5.
+WIND_BANDS = {
+    "F": ((40, 72), (73, 112), (113, 157), (158, 206), (207, 260), (260, 318)),
+    "EF": ((65, 85), (86, 110), (111, 135), (136, 165), (166, 200), (201, None)),
+}
+STEP_CLASSES = ("Weak", "Weak", "Strong", "Strong", "Violent", "Violent")
+
 # What makes a rating's definition invalid. Wind bands may overlap, and null breaks no rule.
 DEFINITION_RULES = {
     "value_off_scale": f"scale_system IN {sql_list(SCALES)} AND rating_value NOT BETWEEN 0 AND 5",
@@ -21,6 +28,17 @@ DEFINITION_RULES = {
 }
 
 
+def standard_ratings(spark: SparkSession) -> DataFrame:
+    """The rating lookup that a new data folder starts with."""
+    rated = [
+        (f"{scale}{step}", scale, step, STEP_CLASSES[step], *band, f"{scale}-scale winds are inferred from damage.")
+        for scale, bands in WIND_BANDS.items()
+        for step, band in enumerate(bands)
+    ]
+    unrated = (UNRATED, UNRATED, None, UNRATED, None, None, "Without a rating there is no wind estimate.")
+    return literal_table(spark, [*rated, unrated], INTENSITIES)
+
+
 def normalized_rating(column: str) -> Column:
     """One of the twelve rated codes, or ``Unknown`` for anything else, null included."""
     code = f"upper(trim({column}))"

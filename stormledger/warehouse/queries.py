@@ -22,7 +22,9 @@ def _staged_reports(spark: SparkSession, data_dir: str, window: ReportWindow, se
     return staging.staged_preliminary(raw_preliminary(read_input(spark, data_dir, "storm_reports"), window, settings))
 
 
-def _staged_feeds(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame, datetime | None]:
+def _staged_feeds(
+    spark: SparkSession, data_dir: str, settings: Settings
+) -> tuple[DataFrame, DataFrame, datetime | None]:
     """Both staged feeds and the cutoff between them, straight from the landed data."""
     raw = _raw_confirmed(spark, data_dir, settings)
     cutoff = staging.confirmed_cutoff(raw)
@@ -102,7 +104,9 @@ def tag_provenance(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
-def event_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def event_fact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Replace the 36-column event table, stored by local year, and read it back."""
     confirmed, reports, cutoff = _staged_feeds(spark, data_dir, settings)
     table = Warehouse(spark, output_dir).fct_events

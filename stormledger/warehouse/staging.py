@@ -63,7 +63,10 @@ def select_event_columns(rows: DataFrame, *names: str) -> DataFrame:
     """The named columns; an event column that ``rows`` lacks is unknown, and so null."""
     present = set(rows.columns)
     return rows.selectExpr(
-        *(name if name in present else f"CAST(NULL AS {EVENTS[name].dataType.simpleString()}) AS {name}" for name in names)
+        *(
+            name if name in present else f"CAST(NULL AS {EVENTS[name].dataType.simpleString()}) AS {name}"
+            for name in names
+        )
     )
 
 

@@ -25,7 +25,12 @@ def file_name(year, revision="20270101"):
 
 def rating(code):
     if code == "Unknown":
-        return {"rating_code": code, "scale_system": code, "intensity_class": code, "wind_estimate_note": "No estimate."}
+        return {
+            "rating_code": code,
+            "scale_system": code,
+            "intensity_class": code,
+            "wind_estimate_note": "No estimate.",
+        }
     value = int(code[-1])
     return {
         "rating_code": code,

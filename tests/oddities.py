@@ -12,8 +12,42 @@ from datetime import timedelta
 from stormledger.schemas import CONFIRMED_FIELDS, EVENTS, REPORT_FIELDS
 from tests.builders import RATINGS, at, detail, event, file_name, report
 
-NUMBERS = ["12.5", "-12.5", " 7 ", "\t8\xa0", ".5", "5.", "+3", "1e2", "1E400", "NaN", "inf", "1d", "1_0", "1,200", "3e9", "-", "٣"]
-AMOUNTS = ["1,250k", "2.5 K", " 4.10M\n", "1.3B", "0", "-5K", "UNK", "K", "5H", "$900", "5KK", "1e308B", "NaN", ", 5", "1e3"]
+NUMBERS = [
+    "12.5",
+    "-12.5",
+    " 7 ",
+    "\t8\xa0",
+    ".5",
+    "5.",
+    "+3",
+    "1e2",
+    "1E400",
+    "NaN",
+    "inf",
+    "1d",
+    "1_0",
+    "1,200",
+    "3e9",
+    "-",
+    "٣",
+]
+AMOUNTS = [
+    "1,250k",
+    "2.5 K",
+    " 4.10M\n",
+    "1.3B",
+    "0",
+    "-5K",
+    "UNK",
+    "K",
+    "5H",
+    "$900",
+    "5KK",
+    "1e308B",
+    "NaN",
+    ", 5",
+    "1e3",
+]
 
 DETAIL_VALUES = {
     "event_type": ["Hail", "tornado", "Tornado "],
@@ -42,7 +76,17 @@ DETAIL_VALUES = {
     "begin_lat": ["95", "90", "x"],
     "begin_lon": ["-186.5", "86.5"],
     **dict.fromkeys(["damage_property", "damage_crops"], AMOUNTS),
-    "event_narrative": ['said "roof", twice', "a\\", 'a\\"b', "one\r\ntwo\nthree\r", " padded ", "naïve 🌪", "#1", '""', "\n"],
+    "event_narrative": [
+        'said "roof", twice',
+        "a\\",
+        'a\\"b',
+        "one\r\ntwo\nthree\r",
+        " padded ",
+        "naïve 🌪",
+        "#1",
+        '""',
+        "\n",
+    ],
 }
 
 REPORT_VALUES = {
@@ -173,45 +217,97 @@ def _events(dice):
 def _landed():
     confirmed = b"EVENT_ID,EVENT_TYPE,STATE,BEGIN_DATE_TIME,DAMAGE_PROPERTY\n"
     contents = [
-        ("confirmed", "a.csv", confirmed + b"1,Tornado,AL,01-JAN-20 10:00:00,1K\n\n1,Tornado,Texas\n,Tornado,TX,x,2M,more\n"),
+        (
+            "confirmed",
+            "a.csv",
+            confirmed + b"1,Tornado,AL,01-JAN-20 10:00:00,1K\n\n1,Tornado,Texas\n,Tornado,TX,x,2M,more\n",
+        ),
         ("confirmed", "b.csv.gz", gzip.compress(confirmed) + gzip.compress(b"2,Tornado,al\r\n3,Tornado,GA")),
-        ("confirmed", "c.csv", b'state,STATE,Event_Id,event_narrative,X,X\r\nMS,,4,"a ""b"",\r\nc\\"\r\nTN,GA,5,\xff\xe2\x82!\r\n'),
+        (
+            "confirmed",
+            "c.csv",
+            b'state,STATE,Event_Id,event_narrative,X,X\r\nMS,,4,"a ""b"",\r\nc\\"\r\nTN,GA,5,\xff\xe2\x82!\r\n',
+        ),
         ("confirmed", "d.csv", b""),
         ("confirmed", "e.csv", confirmed),
         ("preliminary", "f.csv", b"VALID,QUALIFIER,qualify, LAT\n1,,E,2\n3, ,M,4\n"),
         ("other", "g.csv.gz", b"not gzip"),
     ]
-    return [dict(zip(("file_id", "feed", "file_name", "file_bytes"), (n, *row), strict=True)) for n, row in enumerate(contents)]
+    return [
+        dict(zip(("file_id", "feed", "file_name", "file_bytes"), (n, *row), strict=True))
+        for n, row in enumerate(contents)
+    ]
 
 
 def _published(dice):
-    times = ["2020-01-01T10:00:00-06:00", "2020-01-01T10:00:00.25Z", "2020-01-01T10:00:00", "2020-02-30T10:00:00Z", "noon", None]
+    times = [
+        "2020-01-01T10:00:00-06:00",
+        "2020-01-01T10:00:00.25Z",
+        "2020-01-01T10:00:00",
+        "2020-02-30T10:00:00Z",
+        "noon",
+        None,
+    ]
 
     def shard():
         events = [
-            {"eventKey": dice.choice(["k", "", None]), "occurredAt": dice.choice(times), "regionIds": ["alabama", "dixie"]}
-            | dice.choice([{}, {"injuries": 3, "narrative": 'a "b"\n🌪', "new": [1]}, {"injuries": "many", "pathLengthMiles": 2}])
+            {
+                "eventKey": dice.choice(["k", "", None]),
+                "occurredAt": dice.choice(times),
+                "regionIds": ["alabama", "dixie"],
+            }
+            | dice.choice(
+                [{}, {"injuries": 3, "narrative": 'a "b"\n🌪', "new": [1]}, {"injuries": "many", "pathLengthMiles": 2}]
+            )
             for _ in range(dice.randrange(4))
         ]
         return {"year": 1, "events": dice.choice([events, events, events, [*events, None, 7], None, {"eventKey": "k"}])}
 
     def index():
-        entries = [dice.choice([{"year": year, "count": dice.randrange(3)}, {"year": year}, {"count": 1}]) for year in (2019, 2020, 2020)]
-        keys = dict.fromkeys(dice.sample(["sourceMode", "generatedAt", "sourceCoverage", "eventCoverage"], dice.choice([2, 4])))
+        entries = [
+            dice.choice([{"year": year, "count": dice.randrange(3)}, {"year": year}, {"count": 1}])
+            for year in (2019, 2020, 2020)
+        ]
+        keys = dict.fromkeys(
+            dice.sample(["sourceMode", "generatedAt", "sourceCoverage", "eventCoverage"], dice.choice([2, 4]))
+        )
         return keys | dice.choice([{"eventYearIndex": entries}] * 4 + [{"eventYearIndex": []}, {}])
 
     for release in range(60):
-        for path in dice.sample(["index.json", "events/2019.json", "events/2020.json", "events/x.json", "events/2020.json.tmp"], dice.choice([1, 4, 5])):
-            version = dice.choice([{"schemaVersion": "2.0"}] * 6 + [{"schemaVersion": 2.0}, {"schemaVersion": None}, {}])
+        for path in dice.sample(
+            ["index.json", "events/2019.json", "events/2020.json", "events/x.json", "events/2020.json.tmp"],
+            dice.choice([1, 4, 5]),
+        ):
+            version = dice.choice(
+                [{"schemaVersion": "2.0"}] * 6 + [{"schemaVersion": 2.0}, {"schemaVersion": None}, {}]
+            )
             text = json.dumps(version | (index() if path == "index.json" else shard()))
-            damaged = [text[:-1], text[:-2], text + "x", text + text, f"[{text}]", text.replace('"', "'"), "", "null", "{}"]
-            yield {"release_id": release, "file_path": path, "file_text": dice.choice([text, f" {text}\n", text, dice.choice(damaged)])}
+            damaged = [
+                text[:-1],
+                text[:-2],
+                text + "x",
+                text + text,
+                f"[{text}]",
+                text.replace('"', "'"),
+                "",
+                "null",
+                "{}",
+            ]
+            yield {
+                "release_id": release,
+                "file_path": path,
+                "file_text": dice.choice([text, f" {text}\n", text, dice.choice(damaged)]),
+            }
 
 
 def odd_tables(seed=7):
     dice = random.Random(seed)
     details = list(_details(dice))
-    faulty_ratings = [RATINGS[1] | {"rating_value": 7}, {"rating_code": "F9", "scale_system": "f"}, {"rating_code": "ef1"}]
+    faulty_ratings = [
+        RATINGS[1] | {"rating_value": 7},
+        {"rating_code": "F9", "scale_system": "f"},
+        {"rating_code": "ef1"},
+    ]
     return {
         "storm_details": details,
         "bulk_files": _listing(details),

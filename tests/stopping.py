@@ -18,5 +18,7 @@ def stopped_before_commit(folder_name, after=0):
             raise RuntimeError("stopped for the test")
         commit(folder, record, base)
 
-    with patch.object(VersionedFolder, "commit", commit_or_stop), pytest.raises(Exception, match="stopped for the test"):
+    with patch.object(VersionedFolder, "commit", commit_or_stop), pytest.raises(
+        Exception, match="stopped for the test"
+    ):
         yield

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import shutil
+from itertools import product
 
 import pytest
 
@@ -41,6 +42,14 @@ def test_the_files_are_standard_gzip_csv_and_values_are_unchanged(extract, feed,
     assert tuples(extract.read(), "state", "event_narrative") == [("al", STORY)]
 
 
+def test_every_short_text_of_special_characters_comes_back(spark, extract):
+    texts = ["".join(letters) for size in (1, 2, 3) for letters in product('"\\,\n\r\0 #a\ufeff', repeat=size)]
+    details = [detail(event_id=text, event_narrative=text) for text in texts]
+    source = frame(spark, "storm_details", details)
+    extract.build(frame(spark, "bulk_files", listing_of(details)), source, 2020, 2020, CLOCK)
+    assert tuples(extract.read(), "event_id", "event_narrative") == tuples(source, "event_id", "event_narrative")
+
+
 def test_the_manifest_records_empty_and_missing_years(extract, feed):
     extract.build(*feed, 2000, 2001, CLOCK)
     earlier_files = set(extract.read().inputFiles())

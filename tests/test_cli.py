@@ -1,9 +1,13 @@
 """The commands and their exit statuses."""
 
+import gzip
+
 import pytest
 
 from stormledger.cli import main
-from tests.builders import detail, report, write_inputs
+from stormledger.warehouse.store import Warehouse
+from tests.builders import detail, file_name, report, write_inputs
+from tests.comparing import tuples
 
 
 @pytest.fixture
@@ -32,6 +36,32 @@ def test_refresh_then_audit(run, data_dir, tmp_path):
     assert status == 1 and "oversized" in message
 
 
+def test_from_downloads_to_a_site_with_the_old_years_kept_only_as_an_extract(spark, run, tmp_path):
+    def download(folder, name, text):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / name).write_bytes(gzip.compress(text.encode()))
+
+    header = "EVENT_ID,EVENT_TYPE,STATE,BEGIN_DATE_TIME,TOR_F_SCALE\n"
+    download("old", file_name(1974), header + "1,Tornado,ALABAMA,03-APR-74 20:50:00,F5\n")
+    download("new", file_name(2026), header + "2,Tornado,KANSAS,01-JUN-26 18:00:00,EF5\n")
+    download("reports", "1.csv.gz", "VALID,TYPETEXT,STATE,SOURCE\n202607010000,TORNADO,AL,first\n")
+    download("reports", "2.csv.gz", "SOURCE,STATE,TYPETEXT,VALID\nsecond,AL,TORNADO,202607010000\n")
+    for command, *folders_and_options in (
+        ("land", "old", "old data"),
+        ("baseline", "old data", "extract", "--allow-gaps"),
+        ("land", "new", "new data", "--reports", "reports"),
+        ("refresh", "new data", "out", "--baseline", "extract", "--allow-gaps"),
+    ):
+        arguments = (item if item.startswith("--") else tmp_path / item for item in folders_and_options)
+        assert run(command, *arguments, "--clock", "2027-01-05")[0] == 0
+    events = Warehouse(spark, str(tmp_path / "out")).fct_events.read()
+    assert tuples(events, "rating_code", "wind_estimate_low_mph", "wind_estimate_high_mph", "source_attribution") == [
+        ("EF5", 201, None, None),
+        ("F5", 260, 318, None),
+        (None, None, None, "second"),
+    ]
+
+
 def test_baseline_and_its_append(run, data_dir, tmp_path):
     baseline = ("baseline", data_dir, tmp_path / "out", "--first-year", 2020, "--last-year", 2020)
     assert run(*baseline) == (0, "the extract holds 1 events\n")

@@ -27,8 +27,12 @@ EXACT_DISTINCT_COUNTS = """
 def crowded_dir(tmp_path_factory):
     """Enough different values in one state that the sketches can no longer hold them all."""
     dice = random.Random(3)
-    days = [f"{dice.randrange(1950, 2020)}-{dice.randrange(1, 13):02d}-{dice.randrange(1, 29):02d}" for _ in range(60_000)]
-    events = [event(day, begin_location=str(dice.randrange(40_000)), path_length_miles=dice.expovariate()) for day in days]
+    days = [
+        f"{dice.randrange(1950, 2020)}-{dice.randrange(1, 13):02d}-{dice.randrange(1, 29):02d}" for _ in range(60_000)
+    ]
+    events = [
+        event(day, begin_location=str(dice.randrange(40_000)), path_length_miles=dice.expovariate()) for day in days
+    ]
     return write_inputs(tmp_path_factory.mktemp("crowded"), stored_events=events)
 
 

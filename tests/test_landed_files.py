@@ -12,16 +12,18 @@ from stormledger.ingest.landed import confirmed_records
 from stormledger.schemas import CONFIRMED_FIELDS, REPORT_FIELDS
 from stormledger.sources.csv_files import RECORDS_PER_BATCH, read_csv_folder
 from stormledger.statements import statement
-from tests.builders import detail, write_inputs
+from tests.builders import detail, report, write_inputs
 from tests.comparing import assert_matches_sql, assert_same_rows, stored_rows, tuples
 
 
 def plain_records(data_dir, feed, fields):
-    for file in stored_rows(data_dir, "landed_files"):
+    for file in sorted(stored_rows(data_dir, "landed_files"), key=lambda row: row["file_id"]):
         if file["feed"] == feed:
             content = gzip.decompress(file["file_bytes"]) if file["file_name"].endswith(".gz") else file["file_bytes"]
             for record in csv.DictReader(io.StringIO(content.decode(errors="replace"), newline="")):
-                values = {field: record.get(field.upper()) or record.get(field) or None for field in (*fields, "qualify")}
+                values = {
+                    field: record.get(field.upper()) or record.get(field) or None for field in (*fields, "qualify")
+                }
                 values["qualifier"] = values.get("qualifier") or values["qualify"]
                 yield file["file_id"], *(values[field] for field in fields)
 
@@ -29,11 +31,27 @@ def plain_records(data_dir, feed, fields):
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_records_equal_a_plain_reading(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same_rows(queries.csv_scan(spark, data_dir).collect(), plain_records(data_dir, "confirmed", CONFIRMED_FIELDS))
+    assert_same_rows(
+        queries.csv_scan(spark, data_dir).collect(), plain_records(data_dir, "confirmed", CONFIRMED_FIELDS)
+    )
     reports = queries.resolve_source_fields(spark, data_dir).collect()
     assert_same_rows(reports, plain_records(data_dir, "preliminary", REPORT_FIELDS))
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_landed_rows_are_numbered_in_file_and_line_order(spark, request, tmp_path, folder):
+    data_dir = request.getfixturevalue(folder)
+    details = sorted(queries.land_confirmed_files(spark, data_dir).collect())
+    assert len({row.row_id for row in details}) == len(details)
+    assert [row[2:] for row in details] == [row[1:] for row in plain_records(data_dir, "confirmed", CONFIRMED_FIELDS)]
+
+    records = plain_records(data_dir, "preliminary", REPORT_FIELDS)
+    feed = [report(**dict(zip(REPORT_FIELDS, record[1:], strict=True))) for record in records]
+    ancient_cutoff = [detail(begin_date_time="01/01/0100 00:00:00")]
+    as_tables = write_inputs(tmp_path, storm_reports=feed, storm_details=ancient_cutoff)
+    assert_matches_sql(queries.ingest_landed_reports(spark, data_dir), as_tables, statement("ingest_preliminary"))
+
+
 def test_quotes_bad_bytes_and_competing_headers(spark, odd_dir):
     records = queries.csv_scan(spark, odd_dir).where("file_id = 2")
     expected = [("GA", None, "��!"), ("MS", None, 'a "b",\r\nc\\')]
@@ -63,7 +81,9 @@ def test_a_folder_of_files_with_many_records_and_a_huge_field(spark, tmp_path):
     assert Counter(tuples(records, "event_id", "event_narrative")) == {("7", None): count, (None, story): 1}
 
 
-@pytest.mark.parametrize("content", [b"EVENT_ID\n1\n", gzip.compress(b"EVENT_ID\n" + b"1\n" * 999)[:-9]], ids=["plain", "cut"])
+@pytest.mark.parametrize(
+    "content", [b"EVENT_ID\n1\n", gzip.compress(b"EVENT_ID\n" + b"1\n" * 999)[:-9]], ids=["plain", "cut"]
+)
 def test_a_file_that_cannot_be_unpacked_fails_the_run(spark, tmp_path, content):
     (tmp_path / "broken.csv.gz").write_bytes(content)
     with pytest.raises(Exception, match="broken.csv.gz can't be unpacked"):

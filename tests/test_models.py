@@ -13,7 +13,8 @@ from tests.comparing import assert_matches_sql, duckdb_table, stored_rows
 
 MODELLED = """(
     SELECT *, year(occurred_at) % 5 = 0 AS held_out FROM stored_events
-    QUALIFY count(event_key) OVER (PARTITION BY event_key) = 1 AND record_status = 'confirmed' AND occurred_at IS NOT NULL
+    QUALIFY count(event_key) OVER (PARTITION BY event_key) = 1
+        AND record_status = 'confirmed' AND occurred_at IS NOT NULL
 )"""
 
 
@@ -34,7 +35,8 @@ def test_significance_is_predicted_well(spark, sample_dir):
     rated = table(queries.predict_significant(spark, sample_dir)).dropna().astype({"is_significant": float})
     share = value_of(sample_dir, f"SELECT avg((rating_value >= 2)::INT) FROM {MODELLED} WHERE NOT held_out")
     assert area_under_roc(rated.is_significant, rated.probability) >= 0.9
-    assert ((rated.is_significant - rated.probability) ** 2).mean() <= 0.6 * ((rated.is_significant - share) ** 2).mean()
+    error, base_error = (((rated.is_significant - guess) ** 2).mean() for guess in (rated.probability, share))
+    assert error <= 0.6 * base_error
 
 
 def test_narratives_tell_all_three_classes(spark, sample_dir):
@@ -62,19 +64,22 @@ def test_confirmation_is_predicted_better_than_chance(spark, sample_dir):
         (
             queries.predict_significant,
             "probability BETWEEN 0 AND 1",
-            f"SELECT event_key, rating_value >= 2 AS is_significant FROM {MODELLED} WHERE held_out OR rating_value IS NULL",
+            f"""SELECT event_key, rating_value >= 2 AS is_significant
+            FROM {MODELLED} WHERE held_out OR rating_value IS NULL""",
         ),
         (
             queries.rate_from_narrative,
             "predicted_class IN ('Weak', 'Strong', 'Violent')",
-            rf"""SELECT event_key, IF(intensity_class IN ('Weak', 'Strong', 'Violent'), intensity_class, NULL) AS actual_class
+            rf"""SELECT event_key,
+                IF(intensity_class IN ('Weak', 'Strong', 'Violent'), intensity_class, NULL) AS actual_class
             FROM {MODELLED} WHERE regexp_matches(narrative, '[^\s\pZ]') AND (held_out OR actual_class IS NULL)""",
         ),
         (
             queries.estimate_property_damage,
             "estimated_damage_usd > 0 AND estimated_damage_usd < double('inf')",
             f"""SELECT event_key, property_damage_usd FROM {MODELLED}
-            WHERE property_damage_usd IS NULL OR held_out AND property_damage_usd > 0 AND isfinite(property_damage_usd)""",
+            WHERE property_damage_usd IS NULL
+                OR held_out AND property_damage_usd > 0 AND isfinite(property_damage_usd)""",
         ),
         (
             queries.predict_report_confirmation,
@@ -106,14 +111,20 @@ def test_the_forecast_keeps_up_with_the_normals_and_never_sees_later_years(spark
     month = ["state", "year", "month_number"]
     forecast = table(queries.forecast_monthly_counts(spark, sample_dir)).set_index(month).sort_index()
     events = pd.DataFrame(stored_rows(sample_dir, "stored_events")).query("record_status == 'confirmed'")
-    counts = events.assign(year=events.occurred_at.dt.year, month_number=events.occurred_at.dt.month).groupby(month).size()
+    counts = events.groupby([events.state, events.occurred_at.dt.year, events.occurred_at.dt.month]).size()
     assert len(forecast) == 780 and list(forecast.actual_tornadoes) == [counts.get(key, 0) for key in forecast.index]
     known = counts.to_dict()
-    normals = [np.mean([known.get((state, year, m), 0) for year in range(1991, 2021)]) for state, _, m in forecast.index]
+    normals = [
+        np.mean([known.get((state, year, m), 0) for year in range(1991, 2021)]) for state, _, m in forecast.index
+    ]
     errors = [((forecast.actual_tornadoes - guess) ** 2).mean() for guess in (forecast.expected_tornadoes, normals)]
     assert errors[0] <= 1.1 * errors[1] and (forecast.expected_tornadoes >= 0).all()
 
-    past = [row for row in stored_rows(sample_dir, "stored_events") if row["occurred_at"] and row["occurred_at"].year <= 2020]
+    past = [
+        row
+        for row in stored_rows(sample_dir, "stored_events")
+        if row["occurred_at"] and row["occurred_at"].year <= 2020
+    ]
     blind = table(queries.forecast_monthly_counts(spark, write_inputs(tmp_path, stored_events=past)))
     assert np.allclose(blind.set_index(month).sort_index().expected_tornadoes, forecast.expected_tornadoes)
 
@@ -125,7 +136,9 @@ def test_season_clusters_are_settled_and_tighter_than_one_group(spark, sample_di
         FROM ({statement("classified_events")}) WHERE confirmed AND year IS NOT NULL AND state_key || county_key != ''
         GROUP BY 1, 2 HAVING count(*) >= 3
     """
-    expected, found = duckdb_table(sample_dir, counties).to_pandas(), table(queries.county_season_clusters(spark, sample_dir))
+    expected, found = duckdb_table(sample_dir, counties).to_pandas(), table(
+        queries.county_season_clusters(spark, sample_dir)
+    )
     both = found.merge(expected)
     assert len(both) == len(found) == len(expected) and set(both.cluster) == {0, 1, 2, 3}
     profiles = np.stack(both.profile)
@@ -161,4 +174,6 @@ def test_planted_entry_errors_rank_first(spark, tmp_path):
 
 def test_every_odd_confirmed_row_gets_a_finite_score(spark, odd_dir):
     scores = table(queries.suspect_event_scores(spark, odd_dir)).score
-    assert np.isfinite(scores).sum() == value_of(odd_dir, "SELECT count(*) FROM stored_events WHERE record_status = 'confirmed'")
+    assert np.isfinite(scores).sum() == value_of(
+        odd_dir, "SELECT count(*) FROM stored_events WHERE record_status = 'confirmed'"
+    )

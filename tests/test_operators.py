@@ -59,7 +59,9 @@ def miles(a, b):
 
 def scattered(dice, centre, degrees):
     stretch = min(1 / math.cos(math.radians(centre[0])), 180 / degrees)
-    latitude, longitude = (value + dice.uniform(-degrees, degrees) * by for value, by in zip(centre, (1, stretch), strict=True))
+    latitude, longitude = (
+        value + dice.uniform(-degrees, degrees) * by for value, by in zip(centre, (1, stretch), strict=True)
+    )
     return min(latitude, 90.0), (longitude + 180) % 360 - 180
 
 
@@ -105,14 +107,18 @@ def test_percentiles(spark, dice):
 def test_previous_record_is_strictly_earlier_and_ties_go_to_the_smallest_label(spark, dice):
     def some_rows(count):
         times = [None, *(START + MINUTE * step for step in range(0, 300, 5))]
-        return [(dice.choice([None, *[skewed_key(dice)] * 9]), dice.choice(times), dice.choice("Zaé")) for _ in range(count)]
+        return [
+            (dice.choice([None, *[skewed_key(dice)] * 9]), dice.choice(times), dice.choice("Zaé")) for _ in range(count)
+        ]
 
     def previous(key, time):
         earlier = [record for record in records if key and time and record[0] == key and record[1] and record[1] < time]
         return min(earlier, key=lambda record: (time - record[1], record[2]))[1:] if earlier else (None, None)
 
     rows, records, schema = some_rows(500), some_rows(60), struct(key=STRING, time=TIMESTAMP, label=STRING)
-    found = with_previous(literal_table(spark, rows, schema), literal_table(spark, records, schema), ["key"], "time", "label")
+    found = with_previous(
+        literal_table(spark, rows, schema), literal_table(spark, records, schema), ["key"], "time", "label"
+    )
     expected = [(*row, *previous(*row[:2])) for row in rows]
     assert_same_rows(found.select(*schema.names, "previous.time", "previous.label").collect(), expected)
 
@@ -138,13 +144,16 @@ def test_components_of_a_chain_a_star_and_scraps(spark, dice, edges_per_task):
     table = literal_table(spark, [*edges, *edges[:20], ("self", "self")], struct(a=STRING, b=STRING))
     labels = connected_components(table, edges_per_task).collect()
     assert groups_of(labels) == groups_of(edges)
-    assert len(labels) == sum(map(len, groups_of(edges))) and len({label for _, label in labels}) == len(groups_of(edges))
+    assert len(labels) == sum(map(len, groups_of(edges)))
+    assert len({label for _, label in labels}) == len(groups_of(edges))
 
 
 @pytest.mark.parametrize("steps", [12, 150, 1500])
 def test_handoff_edges_connect_what_all_pairs_would(spark, dice, steps):
     gap, places = 60 * MINUTE, [0, 0, 0, *range(12)]
-    rows = [(n, START + 15 * MINUTE * dice.randrange(steps), dice.choice(places), dice.choice(places)) for n in range(400)]
+    rows = [
+        (n, START + 15 * MINUTE * dice.randrange(steps), dice.choice(places), dice.choice(places)) for n in range(400)
+    ]
     table = literal_table(spark, rows, struct(node=INT, time=TIMESTAMP, begin=INT, end=INT))
     ends, beginnings = (table.selectExpr("node", "time", f"{side} AS place") for side in ("end", "begin"))
     edges = handoff_edges(ends, beginnings, ["place"], gap).collect()
@@ -157,7 +166,9 @@ def assert_clusters_match_all_pairs(spark, spots):
     gap, points = 10 * MINUTE, [(f"p{n}", *spot) for n, spot in enumerate(spots)]
     links = [(a, b) for a, b in combinations(points, 2) if abs(a[1] - b[1]) <= gap and miles(a, b) <= 3]
     clusters = groups_of([*links, *zip(points, points, strict=True)])
-    expected = [(p[0], min(cluster)[0], len(cluster), min(q[1] for q in cluster)) for cluster in clusters for p in cluster]
+    expected = [
+        (p[0], min(cluster)[0], len(cluster), min(q[1] for q in cluster)) for cluster in clusters for p in cluster
+    ]
     assert_same_rows(proximity_clusters(points_table(spark, points, "id"), gap, 3).collect(), expected)
     return len(clusters)
 
@@ -186,7 +197,9 @@ def test_nearest_target_in_time_within_reach(spark, dice, place, rows_per_task):
 
     crowd = [(dice.choice(["same", f"crowd{n}"]), *spot) for n, spot in enumerate(spots(700, 0.02, 2))]
     targets = [(dice.choice("Zaé"), *spot) for spot in spots(80, 0.5, 30)] + crowd + crowd[:50]
-    probes = [(f"p{n}", *spot) for n, spot in enumerate(spots(200, 0.5, 30) + spots(150, 0.25, 4) + spots(1, 0.1, 1) * 100)]
+    probes = [
+        (f"p{n}", *spot) for n, spot in enumerate(spots(200, 0.5, 30) + spots(150, 0.25, 4) + spots(1, 0.1, 1) * 100)
+    ]
 
     def nearest(probe):
         options = [(abs(probe[1] - target[1]), target[0], miles(probe, target)) for target in targets]
@@ -194,5 +207,7 @@ def test_nearest_target_in_time_within_reach(spark, dice, place, rows_per_task):
         return (best[1], best[0].total_seconds(), best[2]) if best else (None, None, None)
 
     tables = points_table(spark, probes, "probe"), points_table(spark, targets, "target_id")
-    found = nearest_in_time(*tables, gap, 10, rows_per_task).select("probe", "target_id", "seconds_apart", "miles_apart")
+    found = nearest_in_time(*tables, gap, 10, rows_per_task).select(
+        "probe", "target_id", "seconds_apart", "miles_apart"
+    )
     assert_same_rows(found.collect(), [(probe[0], *nearest(probe)) for probe in probes])

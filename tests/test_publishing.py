@@ -57,10 +57,19 @@ def test_payloads_hold_the_rows_values_and_are_exported_by_year(spark, request,
     assert len(expected[0]) == 31
     assert_same_rows(
         [(*row[:3], json.dumps(json.loads(row.payload))) for row in returned],
-        [(record["eventKey"], ",".join(record["regionIds"]), record["occurredAt"], json.dumps(record)) for record in expected],
+        [
+            (record["eventKey"], ",".join(record["regionIds"]), record["occurredAt"], json.dumps(record))
+            for record in expected
+        ],
+    )
+    lines = [
+        (path.parent.name, line.decode())
+        for path in tmp_path.rglob("part-*")
+        for line in path.read_bytes().splitlines()
+    ]
+    assert_same_rows(
+        lines, [(f"year={row.occurred_at[:4] if row.occurred_at else 'undated'}", row.payload) for row in returned]
     )
-    lines = [(path.parent.name, line.decode()) for path in tmp_path.rglob("part-*") for line in path.read_bytes().splitlines()]
-    assert_same_rows(lines, [(f"year={row.occurred_at[:4] if row.occurred_at else 'undated'}", row.payload) for row in returned])
 
 
 @pytest.mark.usefixtures("many_tasks")
@@ -73,7 +82,9 @@ def test_documents_have_the_measured_size_and_the_stated_order(spark, request, t
 
     files = {name: content for name, content in live_files(site).items() if name != "index.json"}
     sizes = queries.check_shard_budget(spark, data_dir).collect()
-    assert {name: len(text) for name, text in files.items()} == {f"events/{row.year}.json": row.shard_bytes for row in sizes}
+    assert {name: len(text) for name, text in files.items()} == {
+        f"events/{row.year}.json": row.shard_bytes for row in sizes
+    }
     documents = [json.loads(content) for content in files.values()]
     assert all(list(document) == ["schemaVersion", "year", "events"] for document in documents)
     written = [(doc["year"], position, record) for doc in documents for position, record in enumerate(doc["events"], 1)]
@@ -87,7 +98,9 @@ def test_documents_have_the_measured_size_and_the_stated_order(spark, request, t
 
 
 def test_a_release_passes_its_own_audit_and_reads_back(spark, site, events):
-    rows = events(event("2019-12-31 23:30", narrative='"é"\n\\'), event("2021-03-14 02:30:00.250", path_length_miles=1e-7))
+    rows = events(
+        event("2019-12-31 23:30", narrative='"é"\n\\'), event("2021-03-14 02:30:00.250", path_length_miles=1e-7)
+    )
     site.release(rows, CLOCK)
     files = read_release_folder(spark, site.live().path)
     assert tuples(files, "file_path") == [("events/2019.json",), ("events/2021.json",), ("index.json",)]

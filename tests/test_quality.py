@@ -41,7 +41,8 @@ def offenders_sql(table, test, column):
         "is_missing": f"FROM ({statement('intensity_dimension')}) WHERE is_missing",
         "is_invalid": f"FROM ({statement('intensity_dimension')}) WHERE is_invalid",
         "annual_reconciles": f"""
-            SELECT 1 FROM {table} AS mart FULL JOIN ({statement("annual_counts")}) AS recount ON mart.year = recount.year
+            SELECT 1 FROM {table} AS mart
+            FULL JOIN ({statement("annual_counts")}) AS recount ON mart.year = recount.year
             WHERE mart IS DISTINCT FROM recount
         """,
     }[test]
@@ -105,4 +106,10 @@ def test_freshness_limits_are_exclusive(spark):
     tick = timedelta(microseconds=1)
     ages = [-tick, timedelta(days=2), timedelta(days=2) + tick, timedelta(days=7), timedelta(days=7) + tick]
     found = checks.freshness(frame(spark, "storm_reports", [report(fetched_at=CLOCK)]), [CLOCK + age for age in ages])
-    assert [status for _, status in sorted(tuples(found, "checked_at", "status"))] == ["pass", "pass", "warn", "warn", "error"]
+    assert [status for _, status in sorted(tuples(found, "checked_at", "status"))] == [
+        "pass",
+        "pass",
+        "warn",
+        "warn",
+        "error",
+    ]

@@ -45,7 +45,13 @@ def test_sound_feeds_are_published_and_faulty_ones_only_rebuild_the_tables(spark
 
 def test_a_run_after_stops_at_each_step_gives_the_same_tables(spark, sound_dir):
     warehouse = Warehouse(spark)
-    for folder, after in (("raw_confirmed", 1), ("raw_preliminary", 0), ("fct_events", 0), ("agg_county", 0), ("site", 0)):
+    for folder, after in (
+        ("raw_confirmed", 1),
+        ("raw_preliminary", 0),
+        ("fct_events", 0),
+        ("agg_county", 0),
+        ("site", 0),
+    ):
         with stopped_before_commit(folder, after):
             daily_refresh(spark, sound_dir, warehouse.path)
     assert daily_refresh(spark, sound_dir, warehouse.path).collect() == [(*year, True) for year in YEARS]
@@ -83,7 +89,11 @@ def test_only_changed_years_are_reloaded_and_the_cutoff_moves_both_ways(spark, s
 
     revised = [*DETAILS, detail(file_name=file_name(2026, "20261215"), begin_date_time="30-NOV-26 10:00:00")]
     withdrawn = listing_of(revised, file_name(2026, "20261231"))
-    for name, listing, reports in (("later", listing_of(revised), 1), ("emptied", withdrawn, 3), ("gone", withdrawn[:1], 3)):
+    for name, listing, reports in (
+        ("later", listing_of(revised), 1),
+        ("emptied", withdrawn, 3),
+        ("gone", withdrawn[:1], 3),
+    ):
         data_dir = write_inputs(tmp_path / name, storm_details=revised, storm_reports=REPORTS, bulk_files=listing)
         with stopped_before_commit("fact"):
             fact.refresh(Feeds.read(spark, data_dir), DEFAULTS)

@@ -86,6 +86,8 @@ def test_a_late_report_joins_two_bursts_in_a_running_query(spark, tmp_path, feed
     finally:
         query.stop()
     assert tuples(job.read()) == [("QAA", at("2026-10-01 10:00"), at("2026-10-01 11:40"), 7, 2)]
+    assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_the_raw_log_adds_nothing_without_new_files(spark, tmp_path, confirmed):
@@ -104,7 +106,9 @@ def test_the_fact_is_right_after_every_batch(spark, tmp_path, confirmed, feed):
     def observers():
         job.catch_up(confirmed.stream, feed.stream)
         received = {"storm_details": confirmed.rows, "storm_reports": feed.rows, "bulk_files": listing}
-        assert_matches_sql(job.read(), write_inputs(tmp_path / f"step{next(steps)}", **received), statement("event_fact"))
+        assert_matches_sql(
+            job.read(), write_inputs(tmp_path / f"step{next(steps)}", **received), statement("event_fact")
+        )
         return [name for (name,) in tuples(job.read(), "source_attribution") if name]
 
     feed.land(report(valid="202605010000", source="may"), report(valid="202607010000", source="july"))
