@@ -7,8 +7,8 @@ through time and stops at the first target that is close enough.
 """
 
 import math
-from collections.abc import Iterator
 from datetime import timedelta
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,8 +23,9 @@ AXES = ["x", "y", "z"]
 SPOT = ["micros", "latitude", "longitude"]
 ROWS_PER_TASK = 200_000
 TILE_REACHES = 4
-STEPS_BEFORE_SPLIT = 64
-COMPARISONS_AT_ONCE = 1_000_000
+# Most probes stop within their first few targets. Few probes take longer strides, to keep NumPy busy.
+STRIDES = (1, 4, 16)
+FEWEST_COMPARISONS = 8192
 
 
 def nearest_in_time(
@@ -40,7 +41,8 @@ def nearest_in_time(
     points = materialize(_tiled_points(timed_probes, timed_targets, gap_micros, chord))
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
-        return _match_both_ways(rows, gap_micros, chord)
+        rows["id_order"] = pd.factorize(rows.target_id, sort=True)[0]
+        return pd.concat([_match_one_way(rows, direction, gap_micros, chord) for direction in (1, -1)])
 
     columns = "micros bigint, latitude double, longitude double, apart bigint, target_id string, chord double"
     nearest = (
@@ -114,66 +116,74 @@ def _assign_tasks(points: DataFrame, rows_per_task: int) -> DataFrame:
     )
 
 
-def _match_both_ways(rows: pd.DataFrame, gap_micros: int, chord: float) -> pd.DataFrame:
-    """Each probe's best target at or after it, and its best at or before it."""
-    probes, found = rows[rows.is_probe], []
-    for direction in (1, -1):
-        targets = rows[~rows.is_probe].sort_values(["micros", "target_id"], ascending=[direction > 0, True])
-        ties = np.cumsum(~targets.duplicated(["micros", "target_id"]).to_numpy())
-        times, target_times = direction * probes.micros.to_numpy(), direction * targets.micros.to_numpy()
-        spans = np.column_stack(
-            [target_times.searchsorted(times), target_times.searchsorted(times + gap_micros, "right")]
-        )
-        best, distance = _search(probes[AXES].to_numpy(), spans, targets[AXES].to_numpy(), ties, chord)
-        hit = best >= 0
-        found.append(
-            probes.loc[hit, SPOT].assign(
-                apart=target_times[best[hit]] - times[hit],
-                target_id=targets.target_id.to_numpy()[best[hit]],
-                chord=distance[hit],
-            )
-        )
-    return pd.concat(found)
+def _match_one_way(rows: pd.DataFrame, direction: int, gap_micros: int, chord: float) -> pd.DataFrame:
+    """Each probe's best target at or after it (direction 1), or at or before it (direction -1)."""
+    probes = rows[rows.is_probe]
+    targets = rows[~rows.is_probe].sort_values(["micros", "id_order"], ascending=[direction > 0, True])
+    times, target_times = direction * probes.micros.to_numpy(), direction * targets.micros.to_numpy()
+    walk = _Walk(
+        probes=probes[AXES].to_numpy(),
+        targets=targets[AXES].to_numpy(),
+        preference=np.cumsum(~targets.duplicated(["micros", "id_order"]).to_numpy()),
+        cursor=target_times.searchsorted(times),
+        stop=target_times.searchsorted(times + gap_micros, "right"),
+        best=np.full(len(probes), -1),
+        reach=np.full(len(probes), chord),
+    )
+    walk.finish()
+    hit = walk.best >= 0
+    best = walk.best[hit]
+    return probes.loc[hit, SPOT].assign(
+        apart=target_times[best] - times[hit], target_id=targets.target_id.to_numpy()[best], chord=walk.reach[hit]
+    )
 
 
-def _search(
-    probes: np.ndarray, spans: np.ndarray, targets: np.ndarray, ties: np.ndarray, chord: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first target in each probe's span that is within ``chord`` (the closest of tied ones), or -1.
+class _Walk(NamedTuple):
+    """Probes stepping through a list of targets in order of ``preference``, which is equal for tied targets.
 
-    Probes that pass many targets in vain are halved by position. Each half goes on with only the targets
-    near its own box, so a crowd just out of reach is dropped at once instead of being walked through.
+    A probe has still to try the targets from its ``cursor`` to its ``stop``. A target within its ``reach``
+    becomes its ``best``, after which only a tied and closer target can take that place.
     """
-    best, distance = np.full(len(probes), -1), np.full(len(probes), np.inf)
-    work = [(np.flatnonzero(spans[:, 0] < spans[:, 1]), np.arange(len(targets)))]
-    while work:
-        active, near = work.pop()
-        if not len(active):
-            continue
-        low, high = probes[active].min(axis=0), probes[active].max(axis=0)
-        near = near[np.linalg.norm(targets[near] - targets[near].clip(low, high), axis=1) <= chord]
-        for width in _strides(len(active)):
-            start, stop = near.searchsorted(spans[active]).T
-            active, start, stop = (column[start < stop] for column in (active, start, stop))
+
+    probes: np.ndarray
+    targets: np.ndarray
+    preference: np.ndarray
+    cursor: np.ndarray
+    stop: np.ndarray
+    best: np.ndarray
+    reach: np.ndarray
+
+    def finish(self) -> None:
+        """Probes that pass many targets in vain are halved by position, and each half goes on with only the
+        targets near its own box. So a crowd just out of reach is dropped instead of being walked through."""
+        work = [(np.arange(len(self.probes)), np.arange(len(self.targets)))]
+        while work:
+            active, near = work.pop()
             if not len(active):
-                break
-            tried = near[np.minimum(start[:, None] + np.arange(min(width, (stop - start).max())), stop[:, None] - 1)]
-            apart = np.linalg.norm(targets[tried] - probes[active, None], axis=2)
-            first = np.where(apart <= chord, ties[tried], ties[-1]).min(axis=1)
-            apart[(apart > chord) | (ties[tried] > first[:, None])] = np.inf
-            closer = apart.min(axis=1) < distance[active]
-            best[active[closer]] = tried[closer, apart[closer].argmin(axis=1)]
-            distance[active[closer]] = apart[closer].min(axis=1)
-            spans[active, 0] = tried[:, -1] + 1
-            spans[active, 1] = np.minimum(spans[active, 1], ties.searchsorted(first, "right"))
-        by_position = active[probes[active, (high - low).argmax()].argsort()]
-        work += [(half, near) for half in np.array_split(by_position, 2)]
-    return best, distance
-
-
-def _strides(probes: int) -> Iterator[int]:
-    """How many targets to try next: doubling, since most probes stop within the first few."""
-    width = 1
-    while width < STEPS_BEFORE_SPLIT or (probes == 1 and width < COMPARISONS_AT_ONCE):
-        yield width
-        width *= 2
+                continue
+            points, box = self.targets[near], (self.probes[active].min(axis=0), self.probes[active].max(axis=0))
+            near = near[np.linalg.norm(points - points.clip(*box), axis=1) <= self.reach[active].max()]
+            for stride in STRIDES:
+                active = self._advance(active, near, stride)
+            by_position = active[self.probes[active, np.ptp(box, axis=0).argmax()].argsort()]
+            work += [(half, near) for half in np.array_split(by_position, 2)]
+
+    def _advance(self, active: np.ndarray, near: np.ndarray, stride: int) -> np.ndarray:
+        """Try the next few ``near`` targets of each active probe, and return the probes that had any left."""
+        start, stop = near.searchsorted(self.cursor[active]), near.searchsorted(self.stop[active])
+        active, start, stop = (values[start < stop] for values in (active, start, stop))
+        if not len(active):
+            return active
+        width = min(max(stride, FEWEST_COMPARISONS // len(active)), (stop - start).max())
+        tried = near[np.minimum(start[:, None] + np.arange(width), stop[:, None] - 1)]
+        self.cursor[active] = tried[:, -1] + 1
+
+        apart = np.linalg.norm(self.targets[tried] - self.probes[active, None], axis=2)
+        preference = np.where(apart <= self.reach[active, None], self.preference[tried], np.inf)
+        first = preference.min(axis=1)
+        hit = np.isfinite(first)
+        closest = np.where(preference[hit] == first[hit, None], apart[hit], np.inf).argmin(axis=1)
+        found = active[hit]
+        self.best[found], self.reach[found] = tried[hit, closest], apart[hit, closest]
+        self.stop[found] = self.preference.searchsorted(self.preference[self.best[found]], "right")
+        return active

@@ -36,7 +36,7 @@ DOMAIN_RULES = {
 }
 
 # The values that only a damage survey can give, and that a report therefore can't have.
-SURVEY_COLUMNS = (
+CONFIRMED_ONLY_COLUMNS = (
     "rating_code",
     "scale_system",
     "rating_value",
@@ -51,7 +51,7 @@ SURVEY_COLUMNS = (
     "property_damage_usd",
     "crop_damage_usd",
 )
-UNSET_RULES = {column: f"{IS_PRELIMINARY} AND {column} IS NOT NULL" for column in SURVEY_COLUMNS}
+UNSET_RULES = {column: f"{IS_PRELIMINARY} AND {column} IS NOT NULL" for column in CONFIRMED_ONLY_COLUMNS}
 
 
 def displaced_reports(events: DataFrame) -> DataFrame:

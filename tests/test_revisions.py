@@ -8,38 +8,38 @@ from tests.builders import detail, file_name, frame
 from tests.comparing import tuples
 from tests.stopping import stopped_before_commit
 
-R1, R2, R3, R4, R5 = (f"2021010{day}" for day in range(1, 6))
+JAN, FEB, MAR, APR, MAY = (f"20210{month}01" for month in range(1, 6))
 
 
 @pytest.fixture
 def details(spark):
-    ratings = [(R1, "EF1"), (R2, "EF0"), (R2, "EF1"), (R4, "EF1"), (R5, "EF2")]
+    ratings = [(JAN, "EF1"), (FEB, "EF0"), (FEB, "EF1"), (APR, "EF1"), (MAY, "EF2")]
     rows = [detail(file_name=file_name(2020, revision), event_id="7", tor_f_scale=code) for revision, code in ratings]
-    return frame(spark, "storm_details", [*rows, detail(file_name=file_name(2019, R1), event_id="7")])
+    return frame(spark, "storm_details", [*rows, detail(file_name=file_name(2019, JAN), event_id="7")])
 
 
 @pytest.fixture
 def listing(spark):
     def with_revisions(*revisions):
-        names = [file_name(2019, R1), *(file_name(2020, revision) for revision in revisions)]
+        names = [file_name(2019, JAN), *(file_name(2020, revision) for revision in revisions)]
         return frame(spark, "bulk_files", [{"file_name": name} for name in names])
 
     return with_revisions
 
 
 def test_a_return_starts_a_new_version(listing, details):
-    history = version_history(listing(R1, R2, R3, R4, R5), details).where("file_year = 2020")
-    expected = [(1, R1, R3, "EF1"), (2, R4, R5, "EF1"), (3, R5, None, "EF2")]
+    history = version_history(listing(JAN, FEB, MAR, APR, MAY), details).where("file_year = 2020")
+    expected = [(1, JAN, MAR, "EF1"), (2, APR, MAY, "EF1"), (3, MAY, None, "EF2")]
     assert tuples(history, "version", "valid_from", "valid_to", "tor_f_scale") == expected
 
 
 @pytest.mark.parametrize(
     ("revisions", "expected"),
     [
-        ((R1, R2), []),
-        ((R1, R2, R3), [("removed", None, "EF1", None)]),
-        ((R3, R4), [("added", None, None, "EF1")]),
-        ((R4, R5), [("changed", "tor_f_scale", "EF1", "EF2")]),
+        ((JAN, FEB), []),
+        ((JAN, FEB, MAR), [("removed", None, "EF1", None)]),
+        ((MAR, APR), [("added", None, None, "EF1")]),
+        ((APR, MAY), [("changed", "tor_f_scale", "EF1", "EF2")]),
     ],
 )
 def test_changes_between_the_last_two_releases(listing, details, revisions, expected):
@@ -48,14 +48,14 @@ def test_changes_between_the_last_two_releases(listing, details, revisions, expe
 
 def test_merging_is_repeatable_and_leaves_other_years_alone(spark, tmp_path, listing, details):
     events = MergedEvents(spark, str(tmp_path / "merged"))
-    events.catch_up(listing(R1, R2), details)
-    assert tuples(events.table.read([2020]), "inserted_in", "changed_in") == [(R1, R1)]
+    events.catch_up(listing(JAN, FEB), details)
+    assert tuples(events.table.read([2020]), "inserted_in", "changed_in") == [(JAN, JAN)]
     other_year = events.table.read([2019]).inputFiles()
 
     with stopped_before_commit("merged", after=1):
-        events.catch_up(listing(R3, R4, R5), details)
-    assert events.applied_revisions() == {"2019": R1, "2020": R3} and events.table.read([2020]).isEmpty()
-    events.catch_up(listing(R3, R4, R5), details)
-    assert tuples(events.table.read([2020]), "inserted_in", "changed_in", "tor_f_scale") == [(R4, R5, "EF2")]
+        events.catch_up(listing(MAR, APR, MAY), details)
+    assert events.applied_revisions() == {"2019": JAN, "2020": MAR} and events.table.read([2020]).isEmpty()
+    events.catch_up(listing(MAR, APR, MAY), details)
+    assert tuples(events.table.read([2020]), "inserted_in", "changed_in", "tor_f_scale") == [(APR, MAY, "EF2")]
     assert events.table.read([2019]).inputFiles() == other_year
-    assert events.merge_next(listing(R1, R5), details) == []
+    assert events.merge_next(listing(JAN, MAY), details) == []

@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what its statement returns: on sample data, on odd rows and on none."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stormledger.jobs import all_jobs
@@ -8,16 +10,37 @@ from tests.comparing import assert_matches_sql
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in statement_names()]
+JOBS_AT_ONCE = 4
+
+
+@pytest.fixture(scope="class", params=["sample_dir", "odd_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The selected comparisons for one folder. They share the session several at a time, which saves minutes."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement(name))
 
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
-def test_job_matches_its_statement(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement(name))
+
+class TestStatedJobs:
+    @pytest.mark.parametrize("name", STATED)
+    def test_job_matches_its_statement(self, comparisons, name):
+        comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
 def test_other_jobs_keep_their_columns_on_odd_and_empty_input(spark, odd_dir, empty_dir, name):
     odd, empty = (JOBS[name](spark, data_dir).toArrow().schema for data_dir in (odd_dir, empty_dir))
     assert (odd.names, odd.types) == (empty.names, empty.types)
+
+
+@pytest.mark.parametrize("wrong", ["SELECT 2 AS n", "SELECT 1::BIGINT AS n", "SELECT unnest([1, 1]) AS n"])
+def test_the_comparison_notices_values_types_and_repeats(spark, empty_dir, wrong):
+    with pytest.raises(AssertionError):
+        assert_matches_sql(spark.sql("SELECT 1 AS n"), empty_dir, wrong)
