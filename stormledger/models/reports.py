@@ -11,6 +11,7 @@ from stormledger.functions.text import name_key
 from stormledger.functions.times import epoch_micros, time_slot, timestamp
 from stormledger.ingest.reports import latest_reports, report_arrivals
 from stormledger.models.features import with_probability, words
+from stormledger.operators.keyed import with_group_totals
 from stormledger.sightings.matching import match_reports
 from stormledger.sources.scratch import materialize
 
@@ -24,13 +25,10 @@ def _with_traits(reports: DataFrame) -> DataFrame:
     slot = time_slot(epoch_micros(F.col("valid_at")), NEIGHBOURHOOD_PERIOD)
     cell = F.when(Point().is_usable(), F.xxhash64(slot, *grid_cell(Point(), NEIGHBOURHOOD_DEGREES)))
     placed = materialize(reports.withColumn("cell", F.coalesce(cell, F.xxhash64("report_id"))))
-    company = materialize(placed.groupBy("cell").agg(F.expr("least(ceil(log2(count(*))), 6) AS company")))
-    tags = F.array(
-        F.concat_ws("=", F.lit("observer"), name_key("source")), F.concat_ws("=", F.lit("company"), "company")
-    )
-    return placed.join(company, "cell").select(
-        "report_id", "valid_at", *Point(), F.concat(words("remark"), tags).alias("traits")
-    )
+    counted = with_group_totals(placed, ["cell"], company=F.expr("least(ceil(log2(count(*))), 6)"))
+    tags = {"observer": name_key("source"), "company": F.col("company")}
+    traits = F.concat(words("remark"), F.array(*(F.concat_ws("=", F.lit(name), tag) for name, tag in tags.items())))
+    return counted.select("report_id", "valid_at", *Point(), traits.alias("traits"))
 
 
 def confirmation_chances(feed: DataFrame, confirmed: DataFrame, score_from: datetime) -> DataFrame:

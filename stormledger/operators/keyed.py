@@ -1,10 +1,12 @@
-"""One row per key. These are aggregates rather than windows, so a hot key shrinks before the shuffle."""
+"""Work per key, done with aggregates rather than windows, so that a hot key shrinks before the shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormledger.sources.scratch import materialize
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str, **totals: Column) -> DataFrame:
     """Each key's row with the greatest ``order``. ``totals`` add or replace columns with aggregates."""
@@ -23,3 +25,15 @@ def rows_with_unique_key(rows: DataFrame, key: str, keep: Column, **columns: Col
         .agg(F.count("*").alias("_rows"), F.count_if(keep).alias("_kept"), *values)
     )
     return grouped.where("_rows = 1 AND _kept = 1").drop("_rows", "_kept")
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], having: str = "true", **totals: Column) -> DataFrame:
+    """Add each group's ``totals`` to its rows, for the groups whose totals satisfy ``having``. Reads ``rows`` twice.
+
+    Unlike a window this lets Spark split a hot group. It does so only where that costs no further shuffle, which
+    the null-safe condition ensures: no later step can rely on this join's partitioning.
+    """
+    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items())).where(having)
+    group_keys = {key: f"_group_{key}" for key in keys}
+    same_group = F.expr(" AND ".join(f"{key} <=> {group_key}" for key, group_key in group_keys.items()))
+    return rows.join(materialize(groups.withColumnsRenamed(group_keys)), same_group).drop(*group_keys.values())

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stormledger.operators.keyed import with_group_totals
 from stormledger.operators.ordering import running_aggregate
 from stormledger.sources.scratch import materialize
 
@@ -22,17 +23,13 @@ def _interpolated(fraction: float) -> Column:
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **fractions: float) -> DataFrame:
     """One column per fraction, interpolated at ``fraction * (n - 1)`` among each key's non-null values.
 
-    Keys must not be null. Keys without a value get no row.
+    Keys without a value get no row.
     """
     values = rows.select(*keys, F.col(value).cast("double").alias("value")).where("value IS NOT NULL")
     histogram = materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("copies")))
-    totals = materialize(histogram.groupBy(*keys).agg(F.sum("copies").alias("total")))
-    ranked = running_aggregate(histogram.withColumn("through", F.col("copies")), keys, ["value"], "through", F.sum)
-    return (
-        ranked.join(totals, list(keys))
-        .groupBy(*keys)
-        .agg(*(_interpolated(fraction).alias(name) for name, fraction in fractions.items()))
-    )
+    counted = with_group_totals(histogram, keys, total=F.sum("copies")).withColumn("through", F.col("copies"))
+    ranked = running_aggregate(counted, keys, ["value"], "through", F.sum)
+    return ranked.groupBy(*keys).agg(*(_interpolated(fraction).alias(name) for name, fraction in fractions.items()))
 
 
 def binned_percentiles(rows: DataFrame, keys: Sequence[str], value: str, step: float, **fractions: float) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stormledger.errors import CheckFailed
 from stormledger.functions.text import sql_list, sql_text
 from stormledger.functions.times import seconds_between, timestamp
-from stormledger.sources.scratch import materialize
+from stormledger.operators.keyed import with_group_totals
 
 Rules = Mapping[str, str]
 
@@ -73,15 +73,8 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
     Repeats are found on the key column alone; whole rows are compared only for the keys that repeat.
     """
-    keyed = rows.where(F.col(key).isNotNull())
-    repeated = materialize(keyed.groupBy(key).count().where("count > 1").select(key))
-    return (
-        keyed.join(repeated, key, "left_semi")
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(key)
-        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("version_count"))
-    )
+    repeated = with_group_totals(rows.where(F.isnotnull(key)), [key], "row_count > 1", row_count=F.count("*"))
+    return repeated.distinct().groupBy(key, "row_count").agg(F.count("*").alias("version_count"))
 
 
 def repeated_grain(rows: DataFrame, grain: Sequence[str], key: str) -> DataFrame:

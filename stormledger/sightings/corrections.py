@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.ingest.reports import IDENTITY_FIELDS, identity_values, report_arrivals
+from stormledger.operators.keyed import with_group_totals
 from stormledger.operators.ordering import running_aggregate
 from stormledger.sources.scratch import materialize
 
@@ -19,12 +20,9 @@ def corrections(feed: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("arrival_seq", "fetched_at", "family")).alias("first"))
         .select("report_id", "first.*")
     )
-    corrected = materialize(
-        first_arrivals.groupBy("family")
-        .agg(F.count("*").alias("version_count"), F.max_by("report_id", "arrival_seq").alias("current_report_id"))
-        .where("version_count > 1")
-    )
-    versions = first_arrivals.join(corrected, "family").withColumn("version", F.lit(1))
+    totals = {"version_count": F.count("*"), "current_report_id": F.max_by("report_id", "arrival_seq")}
+    versions = with_group_totals(first_arrivals, ["family"], "version_count > 1", **totals)
+    versions = versions.withColumn("version", F.lit(1))
     return running_aggregate(versions, ["family"], ["arrival_seq"], "version", F.sum).selectExpr(
         "report_id",
         "current_report_id",

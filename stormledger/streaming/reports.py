@@ -19,6 +19,16 @@ from stormledger.streaming.jobs import STATE_ON_DISK, StreamJob, each_batch, mer
 BURST_GAP = timedelta(minutes=30)
 BURST_REPORTS = 3
 LATE_AFTER = timedelta(days=2)
+DEDUPLICATION_SALTS = 1024
+
+
+def new_reports(arrivals: DataFrame) -> DataFrame:
+    """One row per report id, in the batch that first brings it.
+
+    Streaming deduplication shuffles every copy, so a salted pass thins out a much-resent report first.
+    """
+    salted = arrivals.withColumn("salt", F.pmod(F.xxhash64("arrival_seq"), F.lit(DEDUPLICATION_SALTS)))
+    return salted.dropDuplicates(["report_id", "salt"]).dropDuplicates(["report_id"]).drop("salt")
 
 
 class CurrentReports(StreamJob):
@@ -74,9 +84,10 @@ class HourlyReports(StreamJob):
         self.table = Table(spark, f"{path}/hours", self.SCHEMA, Layout("year", "year(hour_start)"))
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        arrivals = report_arrivals(feed).select("report_id", "state", hour_start(F.col("valid_at")).alias("hour_start"))
-        new_reports = arrivals.dropDuplicates(["report_id"]).selectExpr("state", "hour_start", "1L", "0L")
-        increments = new_reports.union(arrivals.selectExpr("state", "hour_start", "0L", "1L"))
+        arrivals = report_arrivals(feed).select("report_id", "arrival_seq", "state", "valid_at")
+        hour, one, zero = hour_start(F.col("valid_at")), F.expr("1L"), F.expr("0L")
+        firsts = new_reports(arrivals).select("state", hour, one, zero)
+        increments = firsts.union(arrivals.select("state", hour, zero, one))
         return each_batch(increments.toDF(*self.SCHEMA.names), self.store)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -104,10 +115,9 @@ class ReportBursts(StreamJob):
         self.table = Table(spark, f"{path}/bursts", self.SCHEMA)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        arrivals = report_arrivals(feed).select(
-            "report_id", non_empty(F.upper(strip("wfo"))).alias("wfo"), "state", "valid_at"
-        )
-        return each_batch(arrivals.where("wfo IS NOT NULL").dropDuplicates(["report_id"]), self.store)
+        office = non_empty(F.upper(strip("wfo"))).alias("wfo")
+        arrivals = report_arrivals(feed).select("report_id", "arrival_seq", office, "state", "valid_at")
+        return each_batch(new_reports(arrivals.where("wfo IS NOT NULL")), self.store)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         reports = F.sum("reports").alias("reports")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormledger.jobs import all_jobs
-from stormledger.sources.scratch import materialize
+from stormledger.quality.checks import repeated_keys
 
 JOBS = all_jobs()
 LONGEST_OPTIMIZED_METHOD = 8000
@@ -77,7 +77,7 @@ def test_generated_code_is_short_enough_to_be_optimized(plan_of, configure, job)
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_a_hot_key_is_split_when_joined_to_its_stored_totals(spark, plan_of, configure):
+def test_a_hot_key_is_split_when_joined_to_its_totals(spark, plan_of, configure):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -85,6 +85,6 @@ def test_a_hot_key_is_split_when_joined_to_its_stored_totals(spark, plan_of, con
         }
     )
     rows = spark.range(0, 100_000, 1, 8).select("id", F.expr("IF(id % 20 = 0, id, 1) AS key"))
-    joined = rows.join(materialize(rows.groupBy("key").count()), "key")
-    joined.collect()
-    assert "skew=true" in plan_of(joined)
+    repeats = repeated_keys(rows, "key")
+    assert repeats.collect() == [(1, 95_000, 95_000)]
+    assert "skew=true" in plan_of(repeats)

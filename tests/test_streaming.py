@@ -86,7 +86,7 @@ def test_a_late_report_joins_two_bursts_in_a_running_query(spark, tmp_path, feed
     finally:
         query.stop()
     assert tuples(job.read()) == [("QAA", at("2026-10-01 10:00"), at("2026-10-01 11:40"), 7, 2)]
-    assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert "rocksdbPutCount" in query.lastProgress["stateOperators"][-1]["customMetrics"]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
