@@ -3,7 +3,11 @@ WITH years AS (
     SELECT unnest(generate_series(min(year), max(year)))::INT AS year FROM classified_events WHERE confirmed
 ),
 counts AS (
-    SELECT region, year, count(*) FILTER (confirmed) AS confirmed_tornadoes, count(*) FILTER (significant) AS significant_tornadoes
+    SELECT
+        region,
+        year,
+        count(*) FILTER (confirmed) AS confirmed_tornadoes,
+        count(*) FILTER (significant) AS significant_tornadoes
     FROM (SELECT year, unnest(['alabama', 'dixie', 'tornado']) AS region FROM years)
     LEFT JOIN regional_events USING (region, year)
     GROUP BY ALL

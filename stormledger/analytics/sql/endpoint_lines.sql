@@ -2,7 +2,9 @@
 WITH lines AS (
     SELECT
         event_key, path_length_miles,
-        radians(begin_latitude) AS a, radians(end_latitude) AS b, radians(end_longitude) - radians(begin_longitude) AS east
+        radians(begin_latitude) AS a,
+        radians(end_latitude) AS b,
+        radians(end_longitude) - radians(begin_longitude) AS east
     FROM classified_events
     WHERE confirmed AND has_begin AND has_end
 )

@@ -1,6 +1,9 @@
 -- uses: classified_events
 WITH RECURSIVE cells AS (
-    SELECT floor(4 * begin_latitude)::INT AS cell_row, floor(4 * begin_longitude)::INT AS cell_col, count(*) AS tornadoes
+    SELECT
+        floor(4 * begin_latitude)::INT AS cell_row,
+        floor(4 * begin_longitude)::INT AS cell_col,
+        count(*) AS tornadoes
     FROM classified_events
     WHERE confirmed AND has_begin
     GROUP BY ALL

@@ -2,7 +2,8 @@ WITH profiles AS (
     SELECT
         rating_code,
         count(*) AS events,
-        quantile_cont(path_length_miles, [0.5, 0.9]) FILTER (path_length_miles > 0 AND isfinite(path_length_miles)) AS lengths,
+        quantile_cont(path_length_miles, [0.5, 0.9])
+            FILTER (path_length_miles > 0 AND isfinite(path_length_miles)) AS lengths,
         quantile_cont(path_width_yards::DOUBLE, 0.5) FILTER (path_width_yards > 0) AS median_width_yards
     FROM stored_events
     WHERE record_status = 'confirmed'

@@ -6,7 +6,9 @@ links AS (
     SELECT unnest([a.event_key, b.event_key]) AS event_key, unnest([b.event_key, a.event_key]) AS neighbour
     FROM segments AS a
     JOIN segments AS b ON a.end_latitude = b.begin_latitude AND a.end_longitude = b.begin_longitude
-    WHERE a.has_end AND b.occurred_at_utc > a.occurred_at_utc AND b.occurred_at_utc <= a.occurred_at_utc + INTERVAL 1 HOUR
+    WHERE a.has_end
+        AND b.occurred_at_utc > a.occurred_at_utc
+        AND b.occurred_at_utc <= a.occurred_at_utc + INTERVAL 1 HOUR
 ),
 reached AS (
     SELECT event_key, event_key AS origin FROM links

@@ -45,10 +45,6 @@ def with_probability(training: DataFrame, scoring: DataFrame, regularization: fl
     rows, positives = training.selectExpr("count(*)", "count_if(label)").first()
     if positives in (0, rows):
         return scoring.withColumn("probability", F.lit((positives + 1) / (rows + 2)))
-    model = LogisticRegression(regParam=regularization, tol=1e-4).fit(
-        training.withColumn("label", F.expr("double(label)"))
-    )
-    return model.transform(scoring.withColumnRenamed("label", "_label")).select(
-        *(F.col("_label").alias(name) if name == "label" else name for name in scoring.columns),
-        vector_to_array(F.col("probability"))[1].alias("probability"),
-    )
+    regression = LogisticRegression(labelCol="outcome", regParam=regularization, tol=1e-4)
+    scored = regression.fit(training.selectExpr("features", "double(label) AS outcome")).transform(scoring)
+    return scored.select(*scoring.columns, vector_to_array(F.col("probability"))[1].alias("probability"))

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,18 @@ from stormledger.sources.inputs import Feeds
 from stormledger.sources.scratch import scratch_folder
 from stormledger.sources.tables import Layout, Table
 from stormledger.warehouse.fact import confirmed_events, preliminary_events
+from stormledger.warehouse.intensity import usable_definitions
 from stormledger.warehouse.staging import latest_instant, staged_confirmed, staged_preliminary
 
 REPORTS = "reports"
 
 
+def _rules_digest(ratings: DataFrame, settings: Settings) -> str:
+    """Stands for everything besides its file that a year's rows depend on. If it changes, all years are due."""
+    definitions = sorted(map(repr, usable_definitions(ratings).collect()))
+    return sha256(repr((definitions, settings.current_year, settings.confirmed_url)).encode()).hexdigest()
+
+
 class IncrementalFact:
     """The fact, stored by where its rows came from: one partition per file year, and one for the reports.
 
@@ -34,25 +42,22 @@ class IncrementalFact:
 
     def refresh(self, feeds: Feeds, settings: Settings) -> list[int]:
         """Bring the fact up to date, and return the years that were loaded, reloaded or dropped."""
-        loaded = self.table.notes().get("years", {})
+        loaded, rules = self.table.notes().get("years", {}), _rules_digest(feeds.ratings, settings)
         picks = {str(year): name for year, name in pick_files(feeds.listing, settings.years).items()}
-        years = {year: entry for year, entry in loaded.items() if entry["file"] == picks.get(year)}
-        due = {year: name for year, name in picks.items() if year not in years}
-        outdated = sorted((loaded.keys() | due.keys()) - years.keys())
+        kept = {year: was for year, was in loaded.items() if (was["file"], was["rules"]) == (picks.get(year), rules)}
+        due = {year: name for year, name in picks.items() if year not in kept}
+        outdated = sorted((loaded.keys() | due.keys()) - kept.keys())
 
         raw = raw_confirmed(feeds.details.where(is_from(due.values())), settings, keep=["file_name"])
         latest = dict(raw.groupBy("file_name").agg(latest_instant().cast("string")).collect())
-        years |= {year: {"file": name, "latest": latest.get(name)} for year, name in due.items()}
-        cutoff = max(
-            (datetime.fromisoformat(entry["latest"]) for entry in years.values() if entry["latest"]), default=None
-        )
+        years = kept | {year: {"file": name, "rules": rules, "latest": latest.get(name)} for year, name in due.items()}
+        instants = filter(None, (entry["latest"] for entry in years.values()))
+        cutoff = max(map(datetime.fromisoformat, instants), default=None)
 
         staged = staged_confirmed(raw.withColumn("origin", file_year().cast("string")), "origin")
-        reports = staged_preliminary(
-            raw_preliminary(feeds.reports, ReportWindow.after(cutoff, settings.clock), settings)
-        )
+        reports = raw_preliminary(feeds.reports, ReportWindow.after(cutoff, settings.clock), settings)
         rows = confirmed_events(staged, feeds.ratings, "origin").unionByName(
-            preliminary_events(reports, cutoff).withColumn("origin", F.lit(REPORTS))
+            preliminary_events(staged_preliminary(reports), cutoff).withColumn("origin", F.lit(REPORTS))
         )
         self.table.replace_partitions(rows, [*outdated, REPORTS], {"years": dict(sorted(years.items()))})
         return list(map(int, outdated))

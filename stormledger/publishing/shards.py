@@ -5,6 +5,7 @@ writer lays the fragments down in order. If a year has too many events for one t
 write it in pieces, and only the finished bytes are streamed into one file.
 """
 
+import warnings
 from collections.abc import Iterator
 from itertools import accumulate
 from uuid import uuid4
@@ -78,13 +79,25 @@ def write_shards(
     events: DataFrame, counts: YearCounts, folder: Folder, release: str, events_per_task: int = EVENTS_PER_TASK
 ) -> None:
     """Write the documents to the new subfolder ``release``. They are built beside it and renamed when complete."""
-    write = _write_whole if _fits_one_task(counts, events_per_task) else _write_in_pieces
     folder.make(f"{release}/{SHARD_FOLDER}")
+    in_pieces = not _fits_one_task(counts, events_per_task) and _can_join_pieces(folder)
+    write = _write_in_pieces if in_pieces else _write_whole
     with folder.drafts() as drafts:
         for year, name in write(events.withColumn("year", local_year()), counts, folder, f"{drafts}/text").items():
             folder.move(name, f"{release}/{SHARD_FOLDER}/{year}.json")
 
 
+def _can_join_pieces(folder: Folder) -> bool:
+    """Tasks join pieces through Arrow, which knows fewer file systems than Spark does."""
+    try:
+        system, root = FileSystem.from_uri(folder.address())
+        system.get_file_info(FileSelector(root))
+    except (pa.ArrowException, OSError) as error:
+        warnings.warn(f"each year is sorted on disk by one task, as Arrow can't open the site: {error}", stacklevel=2)
+        return False
+    return True
+
+
 def _write_whole(events: DataFrame, counts: YearCounts, folder: Folder, drafts: str) -> dict[int, str]:
     ordered, position = events.withColumn("position", _position_in_small_year()), F.col("position")
     fragment = F.concat(

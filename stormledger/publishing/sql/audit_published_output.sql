@@ -6,7 +6,8 @@ events AS (
     SELECT release_id, file_path, unnest(json_extract(document, '$.events[*]')) AS event FROM indexed WHERE is_shard
 ),
 findings (release_id, file_path, rule, failures) AS (
-    SELECT release_id, 'index.json', 'index_missing', 1 FROM published_documents GROUP BY release_id HAVING NOT bool_or(is_index)
+    SELECT release_id, 'index.json', 'index_missing', 1
+    FROM published_documents GROUP BY release_id HAVING NOT bool_or(is_index)
     UNION ALL
     SELECT release_id, 'index.json', 'no_shards', 1 FROM indexed GROUP BY release_id HAVING NOT bool_or(is_shard)
     UNION ALL
@@ -14,7 +15,8 @@ findings (release_id, file_path, rule, failures) AS (
     FROM indexed WHERE (is_index OR is_shard) AND NOT current_version
     UNION ALL
     SELECT release_id, file_path, 'missing_keys', 6 - len(list_intersect(
-        json_keys(document), ['schemaVersion', 'sourceMode', 'generatedAt', 'sourceCoverage', 'eventCoverage', 'eventYearIndex']
+        json_keys(document),
+        ['schemaVersion', 'sourceMode', 'generatedAt', 'sourceCoverage', 'eventCoverage', 'eventYearIndex']
     ))
     FROM indexed WHERE is_index AND document IS NOT NULL
     UNION ALL

@@ -15,7 +15,9 @@ found AS (
     SELECT
         release_id,
         shard_year AS year,
-        IF(json_type(document, '$.events') = 'ARRAY', json_array_length(document, '$.events'), NULL)::BIGINT AS shard_count
+        CASE json_type(document, '$.events')
+            WHEN 'ARRAY' THEN json_array_length(document, '$.events')::BIGINT
+        END AS shard_count
     FROM published_documents
     WHERE shard_year IS NOT NULL AND release_id IN (SELECT release_id FROM indexes)
 )

@@ -1,7 +1,9 @@
 -- No document with an event fits into the second attempt's 100 bytes.
 -- uses: shown_events
 WITH offered AS (
-    SELECT *, unnest(list_where([1, 2, 3, 4], [publishable, publishable, true, publishable AND record_status = 'confirmed'])) AS attempt
+    SELECT *, unnest(list_where(
+        [1, 2, 3, 4], [publishable, publishable, true, publishable AND record_status = 'confirmed']
+    )) AS attempt
     FROM shown_events
 ),
 attempts AS (
@@ -22,6 +24,7 @@ attempts AS (
 SELECT
     attempt,
     outcome,
-    coalesce(last_value(IF(outcome = 'published', events, NULL) IGNORE NULLS) OVER (ORDER BY attempt), 0) AS live_events,
-    coalesce(last_value(IF(outcome = 'published', years, NULL) IGNORE NULLS) OVER (ORDER BY attempt), 0) AS live_years
+    coalesce(last_value(IF(outcome = 'published', events, NULL) IGNORE NULLS) OVER so_far, 0) AS live_events,
+    coalesce(last_value(IF(outcome = 'published', years, NULL) IGNORE NULLS) OVER so_far, 0) AS live_years
 FROM attempts
+WINDOW so_far AS (ORDER BY attempt)

@@ -6,7 +6,9 @@ WITH events AS (
 ),
 timed AS (
     SELECT *, regexp_extract(
-        event ->> '$.occurredAt', '^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d+)?)(Z|[+-]\d\d:\d\d)?$', ['clock', 'zone']
+        event ->> '$.occurredAt',
+        '^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d+)?)(Z|[+-]\d\d:\d\d)?$',
+        ['clock', 'zone']
     ) AS shown
     FROM events
 )

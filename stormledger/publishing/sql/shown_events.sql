@@ -1,8 +1,14 @@
 -- The stored events with their published time and regions, and the publisher's rules that they break.
 SELECT
     *,
-    replace(strftime(occurred_at, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') || coalesce(occurred_at_utc_offset, '') AS shown,
-    concat_ws(',', IF(is_alabama, 'alabama', NULL), IF(is_dixie_cohort, 'dixie', NULL), IF(is_tornado_cohort, 'tornado', NULL)) AS region_ids,
+    replace(strftime(occurred_at, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '')
+        || coalesce(occurred_at_utc_offset, '') AS shown,
+    concat_ws(
+        ',',
+        IF(is_alabama, 'alabama', NULL),
+        IF(is_dixie_cohort, 'dixie', NULL),
+        IF(is_tornado_cohort, 'tornado', NULL)
+    ) AS region_ids,
     list_where(['empty_event_key', 'empty_event_id', 'bad_source_pair', 'surveyed_track'], [
         (event_key != '') IS NOT TRUE,
         (event_id != '') IS NOT TRUE,

@@ -19,5 +19,6 @@ UNION ALL
 SELECT event_key, 'rating'
 FROM stored_events
 WHERE record_status = 'confirmed' AND to_json(struct_pack(
-    rating_code, scale_system, rating_value, intensity_class, wind_estimate_low_mph, wind_estimate_high_mph, wind_estimate_note
+    rating_code, scale_system, rating_value, intensity_class,
+    wind_estimate_low_mph, wind_estimate_high_mph, wind_estimate_note
 )) NOT IN (SELECT to_json(intensity_ratings) FROM intensity_ratings)

@@ -8,6 +8,8 @@ WITH reports AS (
 )
 SELECT
     event_key,
-    array_to_string(list_filter(json_keys(findings), lambda name: json_type(findings, name) != 'NULL'), ',') AS set_columns
+    array_to_string(
+        list_filter(json_keys(findings), lambda name: json_type(findings, name) != 'NULL'), ','
+    ) AS set_columns
 FROM reports
 WHERE set_columns != ''

@@ -1,4 +1,4 @@
-"""The warehouse's data tests, run as one job: one scan of each table and one shuffle for all tests."""
+"""The warehouse's data tests, run as one query in which the tests of a table share a scan."""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
@@ -147,18 +147,20 @@ class QualityReport:
         self.warehouse = warehouse
         self.table = warehouse.table("test_outcomes", OUTCOMES)
 
+    def _versions(self) -> dict[str, int]:
+        return {name: table.version() for name, table in self.warehouse.tables().items()}
+
     def run(self, ratings: DataFrame) -> None:
+        versions = self._versions()
         outcomes = run_tests({**self.warehouse.relations(), "intensity_ratings": ratings})
         failed = [".".join(outcome[:3]) for outcome in outcomes if outcome.failures]
-        totals = {"tests": len(outcomes), "passed": len(outcomes) - len(failed), "failed": failed}
-        self.table.replace(literal_table(self.warehouse.spark, outcomes, OUTCOMES).coalesce(1), totals)
+        notes = {"tests": len(outcomes), "passed": len(outcomes) - len(failed), "failed": failed, "tested": versions}
+        self.table.replace(literal_table(self.warehouse.spark, outcomes, OUTCOMES).coalesce(1), notes)
 
     def require_pass(self) -> None:
-        """The verdict that publication waits for."""
-        totals = self.table.notes()
-        if not totals:
-            raise CheckFailed("the data tests have not been run")
-        if totals["failed"]:
-            raise CheckFailed(
-                f"{len(totals['failed'])} of {totals['tests']} tests failed: {', '.join(totals['failed'])}"
-            )
+        """The verdict that publication waits for. It lapses when any tested table is written again."""
+        notes = self.table.notes()
+        if notes.get("tested") != self._versions():
+            raise CheckFailed("the data tests have not been run on the current tables")
+        if failed := notes["failed"]:
+            raise CheckFailed(f"{len(failed)} of {notes['tests']} tests failed: {', '.join(failed)}")

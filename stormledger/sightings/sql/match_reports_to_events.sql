@@ -20,5 +20,8 @@ candidates AS (
 SELECT report_id, event_id, seconds_apart, miles_apart
 FROM checked
 LEFT JOIN (
-    SELECT DISTINCT ON (report_id) * FROM candidates WHERE miles_apart <= 10 ORDER BY seconds_apart, event_id, miles_apart
+    SELECT DISTINCT ON (report_id) *
+    FROM candidates
+    WHERE miles_apart <= 10
+    ORDER BY seconds_apart, event_id, miles_apart
 ) USING (report_id)

@@ -45,12 +45,15 @@ def normalized_rating(column: str) -> Column:
     return F.expr(f"IF({code} IN {sql_list(RATED_CODES)}, {code}, '{UNRATED}')")
 
 
+def usable_definitions(dimension: DataFrame) -> DataFrame:
+    """The rows that a normalized rating can match: at most 13, however large the dimension is."""
+    return dimension.where(f"rating_code IN {sql_list(RATING_CODES)}").selectExpr(*INTENSITIES.names)
+
+
 def with_intensity(events: DataFrame, dimension: DataFrame, rating: str = "rating_code") -> DataFrame:
     """Replace the ``rating`` column by the dimension's seven columns, all null if it lacks the code."""
-    # Only the 13 normalized codes can match, so the broadcast holds at most 13 rows.
-    definitions = dimension.where(f"rating_code IN {sql_list(RATING_CODES)}").selectExpr(*INTENSITIES.names)
     coded = events.withColumn("_code", normalized_rating(rating)).drop(rating)
-    return coded.join(F.broadcast(definitions), F.expr("_code = rating_code"), "left").drop("_code")
+    return coded.join(F.broadcast(usable_definitions(dimension)), F.expr("_code = rating_code"), "left").drop("_code")
 
 
 def checked_dimension(dimension: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ WITH feeds AS (
         'ncei_storm_events' AS source_system
     FROM stage_confirmed AS staged
     LEFT JOIN intensity_ratings AS ratings
-        ON ratings.rating_code = coalesce(nullif(regexp_extract(staged.rating_code, '^ *(E?F[0-5]) *$', 1), ''), 'Unknown')
+        ON ratings.rating_code
+            = coalesce(nullif(regexp_extract(staged.rating_code, '^ *(E?F[0-5]) *$', 1), ''), 'Unknown')
     UNION ALL BY NAME
     SELECT
         * EXCLUDE (fetched_at),

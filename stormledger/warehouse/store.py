@@ -3,13 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stormledger import schemas
 from stormledger.ingest.reports import ReportWindow, raw_preliminary
 from stormledger.operators.concurrency import run_together
 from stormledger.settings import Settings
 from stormledger.sources.scratch import scratch_folder
-from stormledger.sources.tables import BY_LOCAL_YEAR, Table
+from stormledger.sources.tables import BY_LOCAL_YEAR, Layout, Table
 from stormledger.warehouse import marts
 from stormledger.warehouse.fact import event_fact
 from stormledger.warehouse.staging import confirmed_cutoff, staged_confirmed, staged_preliminary
@@ -29,8 +30,8 @@ class Warehouse:
         self.agg_county = self.table("agg_county", schemas.COUNTY)
         self.agg_monthly = self.table("agg_monthly", schemas.MONTHLY)
 
-    def table(self, name: str, *schema_and_layout) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", *schema_and_layout)
+    def table(self, name: str, schema: StructType, layout: Layout | None = None) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", schema, layout)
 
     def mart_tables(self) -> dict[str, Table]:
         return {
@@ -41,6 +42,9 @@ class Warehouse:
             "agg_monthly": self.agg_monthly,
         }
 
+    def tables(self) -> dict[str, Table]:
+        return {"raw_confirmed": self.raw_confirmed, "raw_preliminary": self.raw_preliminary, **self.mart_tables()}
+
     def staging_views(self) -> dict[str, DataFrame]:
         return {
             "stg_confirmed": staged_confirmed(self.raw_confirmed.read()),
@@ -49,8 +53,7 @@ class Warehouse:
 
     def relations(self) -> dict[str, DataFrame]:
         """The current rows of every table and view, by name."""
-        tables = {"raw_confirmed": self.raw_confirmed, "raw_preliminary": self.raw_preliminary, **self.mart_tables()}
-        return {name: table.read() for name, table in tables.items()} | self.staging_views()
+        return {name: table.read() for name, table in self.tables().items()} | self.staging_views()
 
     def cutoff(self) -> datetime | None:
         return confirmed_cutoff(self.raw_confirmed.read())

@@ -41,7 +41,7 @@ def live_files(site):
 
 @pytest.fixture
 def site(spark, tmp_path):
-    return Site(spark, str(tmp_path / "site"))
+    return Site(spark, str(tmp_path / "public site"))
 
 
 @pytest.fixture
@@ -110,6 +110,14 @@ def test_a_release_passes_its_own_audit_and_reads_back(spark, site, events):
     assert tuples(published_events(files), *columns) == tuples(rows, *columns)
 
 
+def test_large_years_are_published_on_a_file_system_that_only_spark_knows(spark, tmp_path, events):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.sites.link./all", tmp_path.as_uri())
+    site = Site(spark, "viewfs://sites/all/site", events_per_task=1)
+    with pytest.warns(UserWarning, match="one task"):
+        site.release(events(event(), event()), CLOCK)
+    assert len(json.loads(site.live().read_text("events/2020.json"))["events"]) == 2
+
+
 def test_a_document_of_exactly_the_budget_is_published(site, events):
     rows = events(event(narrative="é"), event())
     site.release(rows, CLOCK)

@@ -15,7 +15,7 @@ from stormledger.sources.inputs import read_input
 from stormledger.sources.literals import literal_table
 from stormledger.statements import statement
 from stormledger.warehouse.store import Warehouse
-from tests.builders import CLOCK, RATINGS, event, frame, report
+from tests.builders import CLOCK, RATINGS, detail, event, frame, report, write_inputs
 from tests.comparing import tuples
 
 ALLOWED = {
@@ -97,9 +97,15 @@ def test_every_test_can_fail(spark):
     assert failures["dim_intensities", "is_missing", "*"] == 12
 
 
-def test_an_untested_warehouse_does_not_pass(spark):
+def test_a_verdict_holds_only_for_the_tables_that_were_tested(spark, tmp_path):
+    warehouse = Warehouse(spark)
     with pytest.raises(CheckFailed, match="have not been run"):
-        QualityReport(Warehouse(spark)).require_pass()
+        QualityReport(warehouse).require_pass()
+    quality_report(spark, write_inputs(tmp_path, storm_details=[detail()]), warehouse.path)
+    QualityReport(warehouse).require_pass()
+    warehouse.fct_events.append(frame(spark, "stored_events", [event()]))
+    with pytest.raises(CheckFailed, match="have not been run"):
+        QualityReport(warehouse).require_pass()
 
 
 def test_freshness_limits_are_exclusive(spark):

@@ -12,7 +12,7 @@ from stormledger.settings import DEFAULTS, Settings
 from stormledger.sources.inputs import Feeds
 from stormledger.statements import statement
 from stormledger.warehouse.store import Warehouse
-from tests.builders import detail, file_name, listing_of, report, write_inputs
+from tests.builders import RATINGS, detail, file_name, listing_of, report, write_inputs
 from tests.comparing import assert_matches_sql, tuples
 from tests.stopping import stopped_before_commit
 
@@ -103,6 +103,15 @@ def test_only_changed_years_are_reloaded_and_the_cutoff_moves_both_ways(spark, s
     assert fact.table.read([1974]).inputFiles() == history
 
 
+def test_a_changed_rating_definition_reloads_every_year(spark, sound_dir, tmp_path):
+    fact = IncrementalFact(spark, str(tmp_path / "fact"))
+    fact.refresh(Feeds.read(spark, sound_dir), DEFAULTS)
+    ratings = [rating | {"wind_estimate_note": "Reworded."} for rating in RATINGS]
+    data_dir = write_inputs(tmp_path / "reworded", storm_details=DETAILS, intensity_ratings=ratings)
+    assert fact.refresh(Feeds.read(spark, data_dir), DEFAULTS) == [1974, 2026]
+    assert_matches_sql(fact.table.read(), data_dir, statement("event_fact"))
+
+
 def test_refreshing_equals_rebuilding_and_a_further_run_changes_nothing(spark, odd_dir, tmp_path):
     incremental_refresh(spark, odd_dir, str(tmp_path))
     again = incremental_refresh(spark, odd_dir, str(tmp_path))
