@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from stormledger.functions.events import IS_CONFIRMED, IS_DATED_CONFIRMED, local_decade
 from stormledger.functions.numbers import positive
 from stormledger.operators.percentiles import exact_percentiles
+from stormledger.sources.scratch import materialize
 
 LOSSES = ("injuries", "fatalities", "property_damage_usd", "crop_damage_usd")
 SEVERITY = ("fatalities", "injuries", "property_damage_usd")
+BUCKETS_PER_RANK = 4
 SIZE_MEASURES = ("property_damage_usd", "path_length_miles", "path_width_yards")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A sketched quantile is off by at most one in this many ranks.
@@ -34,20 +36,38 @@ def impact_cube(events: DataFrame) -> DataFrame:
     return finest.cube(*axes).agg(*(F.sum(name).alias(name) for name in sums))
 
 
+def _deadly_enough(rows: DataFrame, group: list[str], count: int) -> DataFrame:
+    """Leave out rows that provably can't be among their group's ``count`` worst keys.
+
+    Keys are hashed into buckets. If ``count`` buckets each have a row with some number of deaths, so do
+    ``count`` different keys, and no row with fewer deaths can rank before them.
+    """
+    deaths = F.expr("coalesce(double(fatalities), double('-inf'))")
+    bucket = F.pmod(F.xxhash64("event_key"), F.lit(BUCKETS_PER_RANK * count))
+    bars = (
+        rows.groupBy(*group, bucket)
+        .agg(F.max(deaths).alias("deaths"))
+        .groupBy(group)
+        .agg(F.get(F.sort_array(F.collect_list("deaths"), asc=False), count - 1).alias("bar"))
+    )
+    return rows.join(materialize(bars), group).where(F.isnull("bar") | (deaths >= F.col("bar")))
+
+
 def worst_events(events: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` worst keys of each state and decade, by deaths, then injuries, then damage.
 
     Spark applies the rank limit in each task before the window's shuffle, so no group travels whole.
     """
-    worst_first = [*map(F.desc_nulls_last, SEVERITY), "event_key"]
+    group, worst_first = ["state", "decade"], [*map(F.desc_nulls_last, SEVERITY), "event_key"]
+    rows = events.where(f"{IS_DATED_CONFIRMED} AND state IS NOT NULL AND event_key IS NOT NULL")
     return (
-        events.where(f"{IS_DATED_CONFIRMED} AND state IS NOT NULL AND event_key IS NOT NULL")
-        .groupBy("state", local_decade().alias("decade"), "event_key")
+        _deadly_enough(rows.withColumn("decade", local_decade()), group, count)
+        .groupBy(*group, "event_key")
         .agg(F.max(F.struct(*SEVERITY)).alias("worst"))
-        .select("state", "decade", "event_key", "worst.*")
-        .withColumn("impact_rank", F.row_number().over(Window.partitionBy("state", "decade").orderBy(worst_first)))
+        .select(*group, "event_key", "worst.*")
+        .withColumn("impact_rank", F.row_number().over(Window.partitionBy(group).orderBy(worst_first)))
         .where(F.col("impact_rank") <= count)
-        .select("state", "decade", "impact_rank", "event_key", *SEVERITY)
+        .select(*group, "impact_rank", "event_key", *SEVERITY)
     )
 
 

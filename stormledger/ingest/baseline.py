@@ -62,6 +62,14 @@ class BaselineExtract:
         """The source file of each year that had one."""
         return {int(year): name for year, name in self.manifest()["filesByYear"].items()}
 
+    def manifest_headline(self) -> DataFrame:
+        """One row: the source, the retrieval time, the span of years, and the numbers of files and rows."""
+        manifest = self.manifest()
+        origin, years = (manifest["source"], manifest["retrievedAt"]), manifest["years"]
+        row = (*origin, years[0], years[-1], len(manifest["filesByYear"]), manifest["eventCount"])
+        numbers = {"first_year": INT, "last_year": INT, "file_count": INT, "event_count": BIGINT}
+        return literal_table(self.spark, [row], struct(**texts("source", "retrieved_at"), **numbers))
+
     def manifest_rows(self) -> DataFrame:
         """One row per recorded year: its file, the rows kept from it, and the total of all years."""
         manifest = self.manifest()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.cohorts import is_cohort_state, state_code
@@ -13,6 +13,7 @@ from stormledger.ingest.listing import Picks, is_from, pick_files
 from stormledger.operators.columns import with_costly_column
 from stormledger.schemas import RAW_CONFIRMED
 from stormledger.settings import Settings
+from stormledger.sources.inputs import read_inputs
 
 EVENT_TYPE = "Tornado"
 
@@ -61,8 +62,9 @@ def raw_confirmed(source: DataFrame, settings: Settings, keep: Sequence[str] = (
     )
 
 
-def current_raw_confirmed(listing: DataFrame, details: DataFrame, settings: Settings) -> DataFrame:
-    """The raw rows of each year's newest file. An older revision never fills in for a newer one."""
+def read_raw_confirmed(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The raw rows of each year's newest file in a data folder. An older revision never fills in for a newer one."""
+    listing, details = read_inputs(spark, data_dir, "bulk_files", "storm_details")
     return raw_confirmed(details.where(is_from(pick_files(listing, settings.years).values())), settings)
 
 

@@ -1,6 +1,6 @@
 """Ingestion jobs over a data folder. Jobs that store something use ``output_dir``, or else new scratch space."""
 
-from contextlib import suppress
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,34 +13,38 @@ from stormledger.functions.numbers import dollars
 from stormledger.functions.times import to_utc
 from stormledger.ingest import confirmed, landed, listing, reports
 from stormledger.ingest.baseline import BaselineExtract
-from stormledger.schemas import BIGINT, INT, STRING, struct
 from stormledger.settings import DEFAULTS, Settings
 from stormledger.sources.inputs import read_input, read_inputs
-from stormledger.sources.literals import literal_table
 from stormledger.sources.scratch import scratch_folder
 from stormledger.warehouse.staging import confirmed_cutoff
 from stormledger.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
+
+def _files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    return landed.files_of_feed(read_input(spark, data_dir, "landed_files"), feed)
+
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the landed confirmed-feed files, plain or gzip, as the 20 text source fields."""
-    return landed.confirmed_records(landed.files_of_feed(read_input(spark, data_dir, "landed_files"), "confirmed"))
+    return landed.confirmed_records(_files(spark, data_dir, "confirmed"))
 
 
 def resolve_source_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the landed report files as the 12 source fields, under current or older headers."""
-    return landed.report_records(landed.files_of_feed(read_input(spark, data_dir, "landed_files"), "preliminary"))
+    return landed.report_records(_files(spark, data_dir, "preliminary"))
 
 
 def land_confirmed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed confirmed-feed files as rows of ``storm_details``, numbered in their order of landing."""
-    files = landed.files_of_feed(read_input(spark, data_dir, "landed_files"), "confirmed")
+    files = _files(spark, data_dir, "confirmed")
     return landed.as_storm_details(files, "file_id")
 
 
 def ingest_landed_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Raw report rows, up to the clock, straight from the landed report files; a report's last line wins."""
-    files = landed.files_of_feed(read_input(spark, data_dir, "landed_files"), "preliminary")
+    files = _files(spark, data_dir, "preliminary")
     feed = landed.as_storm_reports(files, settings.clock, "file_id")
     return reports.raw_preliminary(feed, reports.ReportWindow(datetime.min, settings.clock), settings)
 
@@ -135,9 +139,8 @@ def source_row_accounting(spark: SparkSession, data_dir: str, settings: Settings
 
 def incremental_report_window(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 31-day requests that cover the time since the confirmed cutoff, and what each brings."""
-    files, details, feed = read_inputs(spark, data_dir, "bulk_files", "storm_details", "storm_reports")
-    cutoff = confirmed_cutoff(confirmed.current_raw_confirmed(files, details, settings))
-    return reports.window_spans(feed, cutoff, settings.clock)
+    cutoff = confirmed_cutoff(confirmed.read_raw_confirmed(spark, data_dir, settings))
+    return reports.window_spans(read_input(spark, data_dir, "storm_reports"), cutoff, settings.clock)
 
 
 def ingest_confirmed(
@@ -145,9 +148,7 @@ def ingest_confirmed(
 ) -> DataFrame:
     """Replace the raw confirmed table with the cohort tornadoes of each year's newest file."""
     table = Warehouse(spark, output_dir).raw_confirmed
-    table.replace(
-        confirmed.current_raw_confirmed(*read_inputs(spark, data_dir, "bulk_files", "storm_details"), settings)
-    )
+    table.replace(confirmed.read_raw_confirmed(spark, data_dir, settings))
     return table.read()
 
 
@@ -160,11 +161,12 @@ def ingest_preliminary(
 ) -> DataFrame:
     """Replace the raw report table with the reports from ``start``, or after the raw confirmed table's cutoff.
 
-    A warehouse that has no raw confirmed table to take the cutoff from gets one first.
+    If that table has not been loaded yet, the cutoff comes from the rows that it would hold.
     """
     warehouse = Warehouse(spark, output_dir)
     if not start and not warehouse.raw_confirmed.version():
-        ingest_confirmed(spark, data_dir, warehouse.path, settings)
+        cutoff = confirmed_cutoff(confirmed.read_raw_confirmed(spark, data_dir, settings))
+        start = reports.ReportWindow.after(cutoff, settings.clock).start
     warehouse.load_reports(read_input(spark, data_dir, "storm_reports"), settings, start)
     return warehouse.raw_preliminary.read()
 
@@ -178,7 +180,7 @@ def raw_table_load(
     which adds it again: appending never removes repeats.
     """
     table = Warehouse(spark, output_dir).raw_confirmed
-    files = landed.files_of_feed(read_input(spark, data_dir, "landed_files"), "confirmed")
+    files = _files(spark, data_dir, "confirmed")
     first_file = files.where(F.col("file_id") == files.agg(F.min("file_id")).first()[0])
     first_rows, all_rows = (
         confirmed.raw_confirmed(landed.confirmed_records(some), settings) for some in (first_file, files)
@@ -216,20 +218,7 @@ def baseline_manifest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build the baseline and return the headline of its manifest: source, retrieval time, years and totals."""
-    manifest = _built_baseline(spark, data_dir, output_dir, settings).manifest()
-    years = manifest["years"]
-    row = (
-        manifest["source"],
-        manifest["retrievedAt"],
-        years[0],
-        years[-1],
-        len(manifest["filesByYear"]),
-        manifest["eventCount"],
-    )
-    schema = struct(
-        source=STRING, retrieved_at=STRING, first_year=INT, last_year=INT, file_count=INT, event_count=BIGINT
-    )
-    return literal_table(spark, [row], schema)
+    return _built_baseline(spark, data_dir, output_dir, settings).manifest_headline()
 
 
 def baseline_append(
@@ -247,6 +236,8 @@ def baseline_append(
     files, details = read_inputs(spark, data_dir, "bulk_files", "storm_details")
     extract.build(files, details, *stages[0], settings.clock)
     for first, last in stages[1:]:
-        with suppress(OverlappingYears):
+        try:
             extract.append(files, details, first, last, settings.clock)
+        except OverlappingYears as refusal:
+            log.warning("refused %d-%d: %s", first, last, refusal)
     return extract.manifest_rows()

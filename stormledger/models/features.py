@@ -1,4 +1,4 @@
-"""Inputs shared by the models, and the split between what they learn from and what they are judged on."""
+"""Inputs shared by the models, and the split between what they learn from and what they are measured on."""
 
 from collections.abc import Sequence
 

@@ -1,4 +1,4 @@
-"""How likely a report is to be confirmed, judged only by what the report feed itself says."""
+"""How likely a report is to be confirmed, going only by what the report feed itself says."""
 
 from datetime import datetime, timedelta
 

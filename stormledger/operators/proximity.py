@@ -74,7 +74,7 @@ def proximity_clusters(points: DataFrame, gap: timedelta, miles: float) -> DataF
 
 
 def _cells(points: DataFrame, grid: _Grid, level: int) -> DataFrame:
-    """The occupied cells of a level, each with its ``box``, its ``parts`` and the totals of its points."""
+    """The occupied cells of a level, each with its ``box``, its at most 64 ``parts`` and the totals of its points."""
     edges = [(f"{edge}_{v}", pick, v) for v in ("micros", *AXES) for edge, pick in (("low", "min"), ("high", "max"))]
     firsts = [F.min("id").alias("id"), F.min("time").alias("time")]
     part_box = ", ".join(f"{pick}({value}) AS {name}" for name, pick, value in edges)
@@ -99,19 +99,27 @@ def _cells(points: DataFrame, grid: _Grid, level: int) -> DataFrame:
 def _neighbours(cells: DataFrame, grid: _Grid) -> DataFrame:
     """Each two cells that may be linked, once. They meet in blocks, which have room for a few hundred cells."""
     block = 4 * grid.chord
-    at_home = cells.selectExpr(
-        "node AS b", "box AS box_b", "parts AS parts_b", "slot", *(
-            f"floor(box.low_{v} / {block}D) AS {v}" for v in AXES
-        )
-    )
+    home = (f"floor(box.low_{axis} / {block}D) AS {axis}" for axis in AXES)
+    at_home = cells.selectExpr("node AS b", "box AS box_b", "parts AS parts_b", "slot", *home)
     slots = f"posexplode(array(slot, slot + {grid.gap_micros}L)) AS (slots_ahead, slot)"
     visiting = cells.selectExpr("node AS a", "box AS box_a", "parts AS parts_a", slots)
     for axis in AXES:
         first = f"floor((box_a.low_{axis} - {grid.chord + grid.side}D) / {block}D)"
         last = f"floor((box_a.high_{axis} + {grid.chord}D) / {block}D)"
         visiting = visiting.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}")
-    return visiting.join(at_home, ["slot", *AXES]).where(
-        f"(slots_ahead > 0 OR a < b) AND {grid.may_link('box_a', 'box_b')}"
+    met = visiting.join(at_home, ["slot", *AXES]).where("slots_ahead > 0 OR a < b")
+    return met.where(grid.may_link("box_a", "box_b"))
+
+
+def _compared(pairs: DataFrame, grid: _Grid, level: int) -> DataFrame:
+    """Whether each pair of cells is ``linked``, and if that isn't proven, its ``open`` pairs of parts."""
+    possible = grid.may_link("p", "q")
+    proven = grid.must_link("p", "q") if level < FINEST_LEVEL else possible
+    open_for_p = f"transform(filter(parts_b, q -> {possible}), q -> named_struct('p', p, 'q', q))"
+    return (
+        pairs.withColumn("linked", F.expr(f"exists(parts_a, p -> exists(parts_b, q -> {proven}))"))
+        .withColumn("open", F.expr(f"IF(linked, array(), flatten(transform(parts_a, p -> {open_for_p})))"))
+        .select("a", "b", "linked", "open")
     )
 
 
@@ -119,16 +127,9 @@ def _cell_links(cells: DataFrame, points: DataFrame, grid: _Grid) -> DataFrame:
     """The edges ``a``-``b`` between linked cells."""
     pairs, links = _neighbours(cells, grid), []
     for level in range(1, FINEST_LEVEL + 1):
-        proof = grid.must_link if level < FINEST_LEVEL else grid.may_link
-        candidates = f"transform(filter(parts_b, q -> {grid.may_link('p', 'q')}), q -> named_struct('p', p, 'q', q))"
-        judged = materialize(
-            pairs.withColumn("linked", F.expr(f"exists(parts_a, p -> exists(parts_b, q -> {proof('p', 'q')}))"))
-            .selectExpr(
-                "a", "b", "linked", f"IF(linked, array(), flatten(transform(parts_a, p -> {candidates}))) AS open"
-            )
-        )
-        links.append(judged.where("linked").select("a", "b"))
-        undecided = judged.where("size(open) > 0")
+        compared = materialize(_compared(pairs, grid, level))
+        links.append(compared.where("linked").select("a", "b"))
+        undecided = compared.where("size(open) > 0")
         if undecided.isEmpty():
             break
         pairs = _part_pairs(undecided.join(links[-1], ["a", "b"], "left_anti"), points, grid, level)

@@ -38,7 +38,7 @@ class IncrementalFact:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, EVENTS, Layout("origin", "origin"))
+        self.table = Table(spark, path, EVENTS, Layout("origin"))
 
     def refresh(self, feeds: Feeds, settings: Settings) -> list[int]:
         """Bring the fact up to date, and return the years that were loaded, reloaded or dropped."""

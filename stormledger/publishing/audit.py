@@ -18,6 +18,7 @@ IS_SHARD = "file_path RLIKE " + sql_text(wholly(rf"{SHARD_FOLDER}/[^/]*\.json"))
 ENDS_IN_OFFSET = sql_text(rf"(Z|{OFFSET})\z")
 
 # For each rule, the number of times that a file breaks it; true counts as once.
+RELEASE_RULES = {"index_missing": "NOT has_index", "no_shards": "has_index AND NOT has_shards"}
 DOCUMENT_RULES = {"unreadable": "NOT readable", "wrong_version": "readable AND NOT current_version"}
 INDEX_RULES = DOCUMENT_RULES | {
     "missing_keys": f"IF(readable, size(array_except(array{sql_list(INDEX.names)}, json_object_keys(file_text))), 0)",
@@ -49,9 +50,7 @@ def audit_releases(files: DataFrame, budget: int | None = SHARD_BUDGET_BYTES) ->
         _findings(shards, SHARD_RULES | size_rule)
         .join(indexes.select("release_id"), "release_id", "left_semi")
         .unionByName(_findings(with_document(indexes, "eventYearIndex", YEAR_ENTRY), INDEX_RULES))
-        .unionByName(
-            _findings(releases, {"index_missing": "NOT has_index", "no_shards": "has_index AND NOT has_shards"})
-        )
+        .unionByName(_findings(releases, RELEASE_RULES))
     )
 
 

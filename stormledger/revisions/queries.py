@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormledger.ingest.confirmed import current_raw_confirmed
+from stormledger.ingest.confirmed import read_raw_confirmed
 from stormledger.revisions import cutoffs, history
 from stormledger.revisions.merge import MergedEvents
 from stormledger.settings import DEFAULTS, Settings
@@ -49,5 +49,5 @@ def coverage_backfill(
 
 def cutoff_blind_spots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """By state, the reports that the single cutoff hides although no confirmed data replaces them yet."""
-    raw = current_raw_confirmed(*_confirmed_feed(spark, data_dir), settings)
+    raw = read_raw_confirmed(spark, data_dir, settings)
     return cutoffs.blind_spots(raw, read_input(spark, data_dir, "storm_reports"))

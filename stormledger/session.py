@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond this many groups a task sorts its rows to build sketches. States times decades exceed the default.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording a Python call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,3 +28,8 @@ def build_session(local_cores: int | None = None, overrides: dict[str, str] | No
         settings |= LOCAL_SETTINGS
         settings |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
     return SparkSession.builder.appName("stormledger").config(map=settings | (overrides or {})).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -16,10 +16,13 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Layout(NamedTuple):
-    """Splits a table into folders ``<name>=<value>`` by an SQL expression with few, plain values."""
+    """Splits a table into folders ``<name>=<value>`` by an SQL expression with few, plain values.
+
+    Without an expression, the rows bring their value in a further column called ``name``.
+    """
 
     name: str
-    expression: str
+    expression: str | None = None
 
 
 BY_LOCAL_YEAR = Layout("year", "year(occurred_at)")
@@ -74,7 +77,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into."""
-        return [row[0] for row in rows.selectExpr(self.layout.expression).distinct().collect()]
+        return [row[0] for row in rows.selectExpr(self.layout.expression or self.layout.name).distinct().collect()]
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
         self._write(rows, self.folder.latest(), {}, notes or {})
@@ -101,7 +104,10 @@ class Table:
             conform(rows, self.schema).write.parquet(self.folder / target)
             return {WHOLE_TABLE: target}
         name, expression = self.layout
+        if expression:
+            placed = conform(rows, self.schema).withColumn(name, F.expr(expression))
+        else:
+            placed = conform(rows, self.schema, name)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = conform(rows.withColumn(name, F.expr(expression)), self.schema, name).hint("rebalance", name)
-        balanced.write.partitionBy(name).parquet(self.folder / target)
+        placed.hint("rebalance", name).write.partitionBy(name).parquet(self.folder / target)
         return {entry.removeprefix(f"{name}="): f"{target}/{entry}" for entry in self.folder.names(target)}

@@ -1,6 +1,8 @@
 """Filling a streaming job from stored history, which is landed delivery by delivery in its order of arrival."""
 
+from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,34 +16,42 @@ ARRIVAL_ORDER = {"storm_details": "row_id", "storm_reports": "arrival_seq"}
 DELIVERIES = 3
 
 
-def _pack(rows: DataFrame, order: str, deliveries: int, path: str) -> None:
-    """Write all rows, unchanged, as consecutive deliveries of about equal size."""
-    fractions = [number / deliveries for number in range(1, deliveries + 1)]
-    limits = rows.agg(F.percentile_approx(order, fractions, 100)).first()[0] or []
-    delivery = sum(((F.col(order) > limit).cast("int") for limit in limits[:-1]), F.lit(0))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(path)
+def _deliveries(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """All rows, unchanged, in ``count`` consecutive ranges of ``order`` of about equal size."""
+    fractions = [number / count for number in range(count)]
+    starts = (rows.agg(F.percentile_approx(order, fractions, 100)).first()[0] or [0] * count)[1:]
+    has_started = [F.lit(True), *(F.col(order) >= start for start in starts), F.lit(False)]
+    return [rows.where(this & ~following) for this, following in pairwise(has_started)]
+
+
+def _pack(job: StreamJob, data_dir: str, tables: Sequence[str], deliveries: int) -> None:
+    """Write ``history/<table>/<delivery>`` in the job's folder, all of it or nothing."""
+    folder = Folder(job.spark, job.path)
+    with folder.drafts() as drafts:
+        writes = []
+        for table in tables:
+            parts = _deliveries(read_input(job.spark, data_dir, table), ARRIVAL_ORDER[table], deliveries)
+            for number, rows in enumerate(parts):
+                writes.append(partial(rows.write.parquet, folder / f"{drafts}/history/{table}/{number}"))
+        run_together(job.spark, *writes)
+        folder.move(f"{drafts}/history", "history")
 
 
 def backfill(job: StreamJob, data_dir: str, *tables: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed the named input tables to a new job, and return its result.
+    """Feed the named input tables to a job once, and return its result. A second call resumes where it stopped.
 
-    The job stops after each delivery and resumes from its checkpoint, as it does on a daily schedule. Later
+    The job stops after each delivery and restarts from its checkpoint, as it does on a daily schedule. Later
     files for it go to ``landing/<table>`` in its folder.
     """
-    spark, folder = job.spark, Folder(job.spark, job.path)
-    packing = (
-        partial(
-            _pack, read_input(spark, data_dir, table), ARRIVAL_ORDER[table], deliveries, folder / f"history/{table}"
-        )
-        for table in tables
-    )
-    run_together(spark, *packing)
+    folder = Folder(job.spark, job.path)
+    if not folder.exists("history"):
+        _pack(job, data_dir, tables, deliveries)
     for table in tables:
         folder.make(f"landing/{table}")
-    streams = [read_landing(spark, folder / f"landing/{table}", table) for table in tables]
+    streams = [read_landing(job.spark, folder / f"landing/{table}", table) for table in tables]
     for number in range(deliveries):
         for table in tables:
-            if folder.exists(packed := f"history/{table}/delivery={number}"):
+            if folder.exists(packed := f"history/{table}/{number}"):
                 folder.move(packed, f"landing/{table}/history-{number}")
         job.catch_up(*streams)
     return job.read()

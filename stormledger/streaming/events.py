@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stormledger.errors import Refusal
 from stormledger.functions.times import timestamp
 from stormledger.ingest.confirmed import raw_confirmed
 from stormledger.ingest.listing import is_from, pick_files
@@ -51,12 +52,14 @@ class CurrentEvents(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, listing: DataFrame, ratings: DataFrame, settings: Settings):
         super().__init__(spark, path)
-        self.picks, self.ratings, self.settings = pick_files(listing, settings.years), ratings, settings
+        self.files, self.ratings, self.settings = list(pick_files(listing, settings.years).values()), ratings, settings
         self.waiting = Table(spark, f"{path}/waiting_reports", self.WAITING)
         self.table = Table(spark, f"{path}/events", EVENTS, Layout("status", "record_status"))
+        if self.table.notes().get("files", self.files) != self.files:
+            raise Refusal(f"{path} was built from other yearly files; revised years need the incremental refresh")
 
     def writer(self, details: DataFrame, feed: DataFrame) -> DataStreamWriter:
-        raw = raw_confirmed(details.where(is_from(self.picks.values())), self.settings)
+        raw = raw_confirmed(details.where(is_from(self.files)), self.settings)
         events = confirmed_events(staged_confirmed(raw), self.ratings).select(F.struct("*").alias("event"))
         reports = report_arrivals(feed).select(F.struct(*self.WAITING.names).alias("report"))
         return each_batch(events.unionByName(reports, allowMissingColumns=True), self.store)
@@ -75,7 +78,7 @@ class CurrentEvents(StreamJob):
 
         admitted = self.waiting.read().where(ReportWindow.after(cutoff, self.settings.clock).holds("valid_at"))
         reports = preliminary_events(staged_preliminary(as_raw_preliminary(admitted, self.settings)), cutoff)
-        notes = {"batch": batch_id, "cutoff": cutoff and cutoff.isoformat()}
+        notes = {"batch": batch_id, "cutoff": cutoff and cutoff.isoformat(), "files": self.files}
         self.table.replace_partitions(reports.unionByName(events), ["preliminary"], notes)
 
     def _cutoff_with(self, events: DataFrame) -> datetime | None:

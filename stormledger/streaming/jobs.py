@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stormledger.session import is_local
 from stormledger.sources.inputs import INPUT_SCHEMAS
 from stormledger.sources.tables import Table
 
@@ -56,7 +57,11 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume, with a trigger such as ``processingTime="1 minute"``."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger)
-        with _unless_configured(self.spark, self.preferred_settings):
+        settings = dict(self.preferred_settings)
+        if is_local(self.spark):
+            # State partitions are never coalesced, and Spark's default of 200 is far too many for one machine.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _unless_configured(self.spark, settings):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""The streaming jobs, filled from the history in a data folder. ``output_dir`` must be new; it defaults to scratch."""
+"""The streaming jobs, filled from the history in a data folder. They resume in ``output_dir``, or start in scratch."""
 
 from pyspark.sql import DataFrame, SparkSession
 

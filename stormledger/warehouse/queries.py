@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.cohorts import REGION_FLAGS
-from stormledger.ingest.confirmed import current_raw_confirmed, is_tornado
+from stormledger.ingest.confirmed import is_tornado, read_raw_confirmed
 from stormledger.ingest.reports import ReportWindow, raw_preliminary
 from stormledger.settings import DEFAULTS, Settings
 from stormledger.sources.inputs import read_input, read_inputs
@@ -14,10 +14,6 @@ from stormledger.warehouse import catalog, fact, intensity, marts, staging
 from stormledger.warehouse.store import Warehouse
 
 
-def _raw_confirmed(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return current_raw_confirmed(*read_inputs(spark, data_dir, "bulk_files", "storm_details"), settings)
-
-
 def _staged_reports(spark: SparkSession, data_dir: str, window: ReportWindow, settings: Settings) -> DataFrame:
     return staging.staged_preliminary(raw_preliminary(read_input(spark, data_dir, "storm_reports"), window, settings))
 
@@ -26,7 +22,7 @@ def _staged_feeds(
     spark: SparkSession, data_dir: str, settings: Settings
 ) -> tuple[DataFrame, DataFrame, datetime | None]:
     """Both staged feeds and the cutoff between them, straight from the landed data."""
-    raw = _raw_confirmed(spark, data_dir, settings)
+    raw = read_raw_confirmed(spark, data_dir, settings)
     cutoff = staging.confirmed_cutoff(raw)
     reports = _staged_reports(spark, data_dir, ReportWindow.after(cutoff, settings.clock), settings)
     return staging.staged_confirmed(raw), reports, cutoff
@@ -35,7 +31,7 @@ def _staged_feeds(
 def built_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings) -> Warehouse:
     """A warehouse with both raw tables loaded and all marts built."""
     warehouse = Warehouse(spark, output_dir)
-    warehouse.raw_confirmed.replace(_raw_confirmed(spark, data_dir, settings))
+    warehouse.raw_confirmed.replace(read_raw_confirmed(spark, data_dir, settings))
     warehouse.load_reports(read_input(spark, data_dir, "storm_reports"), settings)
     warehouse.build_marts(read_input(spark, data_dir, "intensity_ratings"))
     return warehouse
@@ -69,29 +65,29 @@ def intensity_dimension(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def split_event_times(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each raw confirmed event's time text, split into local clock, UTC instant and offset."""
-    raw = _raw_confirmed(spark, data_dir, settings).selectExpr("event_id", "occurred_at AS time_text")
+    raw = read_raw_confirmed(spark, data_dir, settings).selectExpr("event_id", "occurred_at AS time_text")
     return raw.withColumns(staging.event_times("time_text"))
 
 
 def confirmed_cutoff(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The latest confirmed UTC instant in any state, as one row."""
-    return _raw_confirmed(spark, data_dir, settings).agg(staging.latest_instant().alias("cutoff"))
+    return read_raw_confirmed(spark, data_dir, settings).agg(staging.latest_instant().alias("cutoff"))
 
 
 def stage_confirmed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The current confirmed tornadoes, typed and flagged by cohort."""
-    return staging.with_cohort_flags(staging.staged_confirmed(_raw_confirmed(spark, data_dir, settings)))
+    return staging.with_cohort_flags(staging.staged_confirmed(read_raw_confirmed(spark, data_dir, settings)))
 
 
 def stage_preliminary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The reports since the confirmed cutoff, in the event shape and flagged by cohort."""
-    window = ReportWindow.after(staging.confirmed_cutoff(_raw_confirmed(spark, data_dir, settings)), settings.clock)
+    window = ReportWindow.after(staging.confirmed_cutoff(read_raw_confirmed(spark, data_dir, settings)), settings.clock)
     return staging.with_cohort_flags(_staged_reports(spark, data_dir, window, settings))
 
 
 def preliminary_after_cutoff(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Of all reports ever received, those that the fact's cutoff would admit, even if dated in the future."""
-    cutoff = staging.confirmed_cutoff(_raw_confirmed(spark, data_dir, settings))
+    cutoff = staging.confirmed_cutoff(read_raw_confirmed(spark, data_dir, settings))
     reports = _staged_reports(spark, data_dir, ReportWindow(cutoff or datetime.max, datetime.max), settings)
     return fact.after_cutoff(reports, cutoff).select("event_id", "occurred_at_utc", "state", "county")
 

@@ -29,6 +29,7 @@ class Warehouse:
         self.agg_annual = self.table("agg_annual", schemas.ANNUAL)
         self.agg_county = self.table("agg_county", schemas.COUNTY)
         self.agg_monthly = self.table("agg_monthly", schemas.MONTHLY)
+        self._cutoffs: dict[int, datetime | None] = {}
 
     def table(self, name: str, schema: StructType, layout: Layout | None = None) -> Table:
         return Table(self.spark, f"{self.path}/{name}", schema, layout)
@@ -56,7 +57,11 @@ class Warehouse:
         return {name: table.read() for name, table in self.tables().items()} | self.staging_views()
 
     def cutoff(self) -> datetime | None:
-        return confirmed_cutoff(self.raw_confirmed.read())
+        """The raw confirmed table's latest instant, read once per version of that table."""
+        version = self.raw_confirmed.version()
+        if version not in self._cutoffs:
+            self._cutoffs[version] = confirmed_cutoff(self.raw_confirmed.read())
+        return self._cutoffs[version]
 
     def load_reports(self, feed: DataFrame, settings: Settings, start: datetime | None = None) -> None:
         """Replace the raw reports with those from ``start``, or from just after the cutoff, up to the clock."""

@@ -39,7 +39,7 @@ def rating(code):
         "intensity_class": ("Weak", "Strong", "Violent")[value // 2],
         "wind_estimate_low_mph": 60 + 30 * value,
         "wind_estimate_high_mph": 89 + 30 * value,
-        "wind_estimate_note": "Judged from damage.",
+        "wind_estimate_note": "Inferred from damage.",
     }
 
 

@@ -7,6 +7,8 @@ import pytest
 
 from stormledger.sources.commits import VersionedFolder
 
+STOPPED = "stopped for the test"
+
 
 @contextmanager
 def stopped_before_commit(folder_name, after=0):
@@ -15,10 +17,8 @@ def stopped_before_commit(folder_name, after=0):
 
     def commit_or_stop(folder, record, base):
         if folder.path.endswith(folder_name) and next(passes, None) is None:
-            raise RuntimeError("stopped for the test")
+            raise RuntimeError(STOPPED)
         commit(folder, record, base)
 
-    with patch.object(VersionedFolder, "commit", commit_or_stop), pytest.raises(
-        Exception, match="stopped for the test"
-    ):
+    with patch.object(VersionedFolder, "commit", commit_or_stop), pytest.raises(Exception, match=STOPPED):
         yield

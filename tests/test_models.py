@@ -1,4 +1,4 @@
-"""The models are judged on rows that they didn't train on, and score every row however odd it is."""
+"""The models are measured on rows that they didn't train on, and score every row however odd it is."""
 
 import random
 
@@ -136,9 +136,8 @@ def test_season_clusters_are_settled_and_tighter_than_one_group(spark, sample_di
         FROM ({statement("classified_events")}) WHERE confirmed AND year IS NOT NULL AND state_key || county_key != ''
         GROUP BY 1, 2 HAVING count(*) >= 3
     """
-    expected, found = duckdb_table(sample_dir, counties).to_pandas(), table(
-        queries.county_season_clusters(spark, sample_dir)
-    )
+    expected = duckdb_table(sample_dir, counties).to_pandas()
+    found = table(queries.county_season_clusters(spark, sample_dir))
     both = found.merge(expected)
     assert len(both) == len(found) == len(expected) and set(both.cluster) == {0, 1, 2, 3}
     profiles = np.stack(both.profile)

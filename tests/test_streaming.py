@@ -5,15 +5,17 @@ from unittest.mock import patch
 
 import pytest
 
+from stormledger.errors import Refusal
 from stormledger.settings import DEFAULTS
 from stormledger.sources.inputs import read_inputs
 from stormledger.statements import statement
 from stormledger.streaming.events import CurrentEvents, RawConfirmedLog
 from stormledger.streaming.jobs import read_landing
+from stormledger.streaming.queries import stream_upsert_reports
 from stormledger.streaming.reports import CurrentReports, FeedLateness, HourlyReports, ReportBursts
 from tests.builders import at, detail, file_name, frame, report, write_inputs
 from tests.comparing import assert_matches_sql, stored_rows, tuples
-from tests.stopping import stopped_before_commit
+from tests.stopping import STOPPED, stopped_before_commit
 
 
 class Landing:
@@ -44,9 +46,9 @@ def stop_after_storing(job, *streams):
 
     def store_and_stop(batch, batch_id):
         store(batch, batch_id)
-        raise RuntimeError("stopped for the test")
+        raise RuntimeError(STOPPED)
 
-    with patch.object(job, "store", store_and_stop), pytest.raises(Exception, match="stopped for the test"):
+    with patch.object(job, "store", store_and_stop), pytest.raises(Exception, match=STOPPED):
         job.catch_up(*streams)
 
 
@@ -122,3 +124,14 @@ def test_the_fact_is_right_after_every_batch(spark, tmp_path, confirmed, feed):
     with stopped_before_commit("events"):
         job.catch_up(confirmed.stream, feed.stream)
     assert observers() == ["resent"]
+
+    revised = frame(spark, "bulk_files", [{"file_name": file_name(2020, "20270202")}])
+    with pytest.raises(Refusal, match="other yearly files"):
+        CurrentEvents(spark, job.path, revised, job.ratings, DEFAULTS)
+
+
+def test_a_stopped_backfill_resumes(spark, tmp_path, odd_dir):
+    with stopped_before_commit("reports", after=1):
+        stream_upsert_reports(spark, odd_dir, str(tmp_path))
+    resumed = stream_upsert_reports(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(resumed, odd_dir, statement("stream_upsert_reports"))

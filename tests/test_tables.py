@@ -53,8 +53,8 @@ def test_a_failed_write_changes_neither_rows_nor_notes(spark, table, rows):
 def test_a_write_names_all_faulty_columns_and_accepts_any_order(table, rows):
     table.replace(rows((1, "a")).select("name", "size"))
     with pytest.raises(SchemaMismatch) as refused:
-        table.replace(rows((2, "b")).select(F.col("size").cast("bigint"), F.lit(1).alias("more")))
-    assert refused.value.faults == {"name": "missing", "size": "wrong_type", "more": "extra"}
+        table.replace(rows((2, "b")).select(F.col("size").cast("bigint"), F.lit(1).alias("bucket")))
+    assert refused.value.faults == {"name": "missing", "size": "wrong_type", "bucket": "extra"}
     assert table.read().columns == SCHEMA.names and tuples(table.read()) == [(1, "a")]
 
 
