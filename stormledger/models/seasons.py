@@ -67,7 +67,7 @@ def season_clusters(events: DataFrame, clusters: int = SEASON_CLUSTERS, at_least
         .where(F.col("tornadoes") >= at_least)
         .sortWithinPartitions(COUNTY)
     ).withColumn("features", array_to_vector(F.col("profile")))
-    if profiles.isEmpty():
+    if len(profiles.select("profile").distinct().take(2)) < 2:
         return profiles.selectExpr(*COUNTY, "tornadoes", "0 AS cluster", "0D AS distance")
 
     model = KMeans(k=clusters, seed=1, tol=0.0, maxIter=100, predictionCol="cluster").fit(profiles)

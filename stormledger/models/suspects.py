@@ -2,7 +2,8 @@
 
 Each signal says how many typical spreads an event lies from its peers: events of the same rating for path,
 damage and casualties, and of the same county for position. Medians and quantiles set the norms, so that the
-errors being sought can't shift them.
+errors being sought can't shift them. An unrated event is compared with the rating that it fits best, so it is
+suspect only if it fits none.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -49,12 +50,23 @@ def _norms(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     return materialize(quantiles.groupBy(keys).agg(*by_column))
 
 
+def _deviation(name: str, norms: str) -> str:
+    """SQL for a measure's distance from its median, in spreads, by the struct column ``norms``."""
+    norm = f"{norms}.{name}_norm"
+    return f"({name} - {norm}.median) / greatest(({norm}.high - {norm}.low) / 2, {SMALLEST_SPREADS[name]}D)"
+
+
+def _with_peers(rows: DataFrame, by_rating: DataFrame) -> DataFrame:
+    """Add as ``peers`` the norms of the row's rating, or of the best fitting one. There are at most six."""
+    misfit = " + ".join(f"coalesce(pow({_deviation(name, 'norms')}, 2), 0)" for name in SMALLEST_SPREADS)
+    allowed = "filter(all_norms, norms -> step IS NULL OR norms.step = step)"
+    best = F.expr(f"array_min(transform({allowed}, norms -> named_struct('misfit', {misfit}, 'norms', norms))).norms")
+    return rows.withColumn("all_norms", by_rating.agg(F.collect_list(F.struct("*"))).scalar()).withColumn("peers", best)
+
+
 def _signals() -> dict[str, Column]:
-    deviations = {
-        name: F.expr(f"({name} - {name}_norm.median) / greatest(({name}_norm.high - {name}_norm.low) / 2, {floor}D)")
-        for name, floor in SMALLEST_SPREADS.items()
-    }
     radii_away = F.when(BEGIN.is_usable(), miles_between(BEGIN, CENTRE)) / COUNTY_RADIUS_MILES
+    deviations = {name: F.expr(_deviation(name, "peers")) for name in SMALLEST_SPREADS}
     return deviations | {"position": F.log1p(radii_away) / POSITION_SPREAD}
 
 
@@ -63,19 +75,19 @@ def suspect_scores(events: DataFrame) -> DataFrame:
 
     The score is the length of the vector of signals. A signal is null, and adds nothing, if a value is missing.
     """
-    peers = F.expr("IF(rating_value BETWEEN 0 AND 5, rating_value, -1)")
-    measured = with_county_key(events.where(IS_CONFIRMED)).withColumns({"peers": peers, **_logarithms()})
-    rows = materialize(measured.select("event_key", "rating_code", "peers", *COUNTY, *BEGIN, *SMALLEST_SPREADS))
+    step = F.expr("IF(rating_value BETWEEN 0 AND 5, rating_value, NULL)")
+    measured = with_county_key(events.where(IS_CONFIRMED)).withColumns({"step": step, **_logarithms()})
+    rows = materialize(measured.select("event_key", "rating_code", "step", *COUNTY, *BEGIN, *SMALLEST_SPREADS))
     by_rating, by_county = run_together(
         events.sparkSession,
-        lambda: _norms(rows, ["peers"], list(SMALLEST_SPREADS)),
+        lambda: _norms(rows.where("step IS NOT NULL"), ["step"], list(SMALLEST_SPREADS)),
         lambda: _norms(rows.where(BEGIN.is_usable()), COUNTY, list(BEGIN)),
     )
     signals = {f"{name}_signal": signal for name, signal in _signals().items()}
     sizes = {name.removesuffix("_signal"): f"coalesce(abs({name}), 0)" for name in signals}
     named_sizes = ", ".join(f"struct({size} AS size, '{name}' AS name)" for name, size in sizes.items())
     scored = (
-        rows.join(by_rating, "peers")
+        _with_peers(rows, by_rating)
         .join(by_county, COUNTY, "left")
         .withColumns(signals)
         .selectExpr(

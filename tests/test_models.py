@@ -9,7 +9,7 @@ import pytest
 from stormledger.models import queries
 from stormledger.statements import statement
 from tests.builders import event, write_inputs
-from tests.comparing import assert_matches_sql, duckdb_table, stored_rows
+from tests.comparing import assert_matches_sql, duckdb_table, stored_rows, tuples
 
 MODELLED = """(
     SELECT *, year(occurred_at) % 5 = 0 AS held_out FROM stored_events
@@ -148,6 +148,11 @@ def test_season_clusters_are_settled_and_tighter_than_one_group(spark, sample_di
     assert (both.distance**2).sum() <= 0.85 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_counties_with_one_and_the_same_season_form_one_cluster(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, stored_events=[event(county=name) for name in ["ASHGROVE", "OXLEY"] * 3])
+    assert tuples(queries.county_season_clusters(spark, data_dir), "cluster", "distance") == [(0, 0.0)] * 2
+
+
 def test_planted_entry_errors_rank_first(spark, tmp_path):
     dice = random.Random(5)
 
@@ -165,10 +170,13 @@ def test_planted_entry_errors_rank_first(spark, tmp_path):
         typical(2, event_key="position", begin_longitude=86.5, end_longitude=86.5),
         typical(1, event_key="endpoints", end_latitude=3.25),
     ]
-    data_dir = write_inputs(tmp_path, stored_events=[typical(dice.randrange(6)) for _ in range(1500)] + planted)
+    rated = [typical(dice.randrange(6)) for _ in range(1400)]
+    unrated = [typical(value, rating_value=None) for value in [0] * 99 + [5]]
+    data_dir = write_inputs(tmp_path, stored_events=rated + unrated + planted)
     ranked = table(queries.suspect_event_scores(spark, data_dir)).sort_values("suspect_rank")
     assert list(ranked.event_key[:5]) == list(ranked.main_signal[:5])
     assert list(ranked.suspect_rank) == list(range(1, 1506)) and ranked.score.is_monotonic_decreasing
+    assert ranked.set_index("event_key").score[unrated[-1]["event_key"]] < 4
 
 
 def test_every_odd_confirmed_row_gets_a_finite_score(spark, odd_dir):
