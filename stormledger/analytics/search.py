@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stormledger.functions.cohorts import REGION_FLAGS
 from stormledger.functions.events import IS_CONFIRMED, in_local_years
 from stormledger.operators.ordering import number_rows
+from stormledger.sources.scratch import materialize
 
 SEARCHED_COLUMNS = ("county", "begin_location", "end_location", "narrative")
 SHOWN_COLUMNS = ("event_key", "occurred_at", "occurred_at_utc", "state", "county", "rating_code")
@@ -35,8 +36,8 @@ def find_events(events: DataFrame, search: Search) -> DataFrame:
         .where(F.col("rating_value") >= search.minimum_rating)
         .where(reduce(or_, (F.lower(column).contains(text) for column in SEARCHED_COLUMNS)))
     )
-    order = [
-        F.desc_nulls_last("occurred_at_utc"),
-        *(F.asc_nulls_last(name) for name in SHOWN_COLUMNS if name != "occurred_at_utc"),
-    ]
-    return number_rows(matches.select(*SHOWN_COLUMNS), order, "position").select("position", *SHOWN_COLUMNS)
+    tie_breakers = (F.asc_nulls_last(name) for name in SHOWN_COLUMNS if name != "occurred_at_utc")
+    # Numbering samples its input first, and the narratives should be searched only once.
+    found = materialize(matches.select(*SHOWN_COLUMNS))
+    numbered = number_rows(found, [F.desc_nulls_last("occurred_at_utc"), *tie_breakers], "position")
+    return numbered.select("position", *SHOWN_COLUMNS)

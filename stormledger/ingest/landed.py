@@ -50,15 +50,15 @@ def as_storm_reports(files: DataFrame, fetched_at: datetime, file_order: str = "
     return records.withColumn("fetched_at", timestamp(fetched_at)).select(STORM_REPORTS.names)
 
 
-def _header_problems(files: DataFrame, names: HeaderNames) -> DataFrame:
+def _header_problems(names: HeaderNames) -> str:
+    """SQL for a map from each kind of problem to the names that a file's ``header`` has it with."""
     known = [spelling for spellings in names.values() for spelling in spellings]
     absent = ", ".join(
         f"IF(arrays_overlap(header, array{sql_list(spellings)}), NULL, {sql_text(field.upper())})"
         for field, spellings in names.items()
     )
     missing, ignored = f"array_compact(array({absent}))", f"array_except(header, array{sql_list(known)})"
-    problems = f"explode(map('missing', {missing}, 'ignored', {ignored})) AS (problem, names)"
-    return csv_headers(files).selectExpr("file_id", problems).withColumn("header_name", F.explode("names"))
+    return f"map('missing', {missing}, 'ignored', {ignored})"
 
 
 def header_drift(landed: DataFrame) -> DataFrame:
@@ -66,12 +66,11 @@ def header_drift(landed: DataFrame) -> DataFrame:
 
     The loaders read an absent column as null without complaint, so this is where a renamed one shows.
     """
-    confirmed, preliminary = (
-        _header_problems(files_of_feed(landed, feed), names).withColumn("feed", F.lit(feed))
-        for feed, names in FEED_HEADERS.items()
-    )
+    by_feed = " ".join(f"WHEN '{feed}' THEN {_header_problems(names)}" for feed, names in FEED_HEADERS.items())
     return (
-        confirmed.unionByName(preliminary)
+        csv_headers(landed.where(F.col("feed").isin(*FEED_HEADERS)), "feed", "file_id")
+        .selectExpr("feed", "file_id", f"explode(CASE feed {by_feed} END) AS (problem, names)")
+        .withColumn("header_name", F.explode("names"))
         .groupBy("feed", "problem", "header_name")
         .agg(F.count("*").alias("file_count"), F.min("file_id").alias("first_file_id"))
     )

@@ -1,13 +1,13 @@
-"""Audits of releases as a consumer finds them, whoever wrote them. Only findings and counts are shuffled."""
+"""Audits of releases as a consumer finds them, whoever wrote them. Texts are read once and never shuffled."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.text import sql_list, sql_text, wholly
 from stormledger.functions.times import OFFSET
-from stormledger.publishing.documents import with_document, year_shards
+from stormledger.publishing.documents import shard_year, with_document
 from stormledger.publishing.index import INDEX, INDEX_FILE, YEAR_ENTRY
 from stormledger.publishing.shards import SHARD_FOLDER
 from stormledger.schemas import STRING, struct
@@ -20,16 +20,25 @@ ENDS_IN_OFFSET = sql_text(rf"(Z|{OFFSET})\z")
 # For each rule, the number of times that a file breaks it; true counts as once.
 RELEASE_RULES = {"index_missing": "NOT has_index", "no_shards": "has_index AND NOT has_shards"}
 DOCUMENT_RULES = {"unreadable": "NOT readable", "wrong_version": "readable AND NOT current_version"}
-INDEX_RULES = DOCUMENT_RULES | {
-    "missing_keys": f"IF(readable, size(array_except(array{sql_list(INDEX.names)}, json_object_keys(file_text))), 0)",
-    "zero_events": "readable AND coalesce(aggregate(entries, 0L, (total, e) -> total + coalesce(e.count, 0)), 0) = 0",
+INDEX_RULES = {
+    "missing_keys": f"size(array_except(array{sql_list(INDEX.names)}, json_object_keys(file_text)))",
+    "zero_events": "coalesce(aggregate(eventYearIndex, 0D, (total, e) -> total + coalesce(e.count, 0)), 0) = 0",
 }
-SHARD_RULES = DOCUMENT_RULES | {
-    "missing_event_key": "array_size(filter(entries, e -> coalesce(e.eventKey, '') = ''))",
-    "missing_offset": f"array_size(filter(entries, e -> (e.occurredAt RLIKE {ENDS_IN_OFFSET}) IS NOT TRUE))",
+SHARD_RULES = {
+    "missing_event_key": "array_size(filter(events, e -> coalesce(e.eventKey, '') = ''))",
+    "missing_offset": f"array_size(filter(events, e -> (e.occurredAt RLIKE {ENDS_IN_OFFSET}) IS NOT TRUE))",
 }
 
 
+def _only_where(condition: str, rules: Mapping[str, str]) -> dict[str, str]:
+    return {rule: f"IF({condition}, {failures}, NULL)" for rule, failures in rules.items()}
+
+
+def _documents(files: DataFrame) -> DataFrame:
+    event = struct(eventKey=STRING, occurredAt=STRING)
+    return with_document(files.where(f"{IS_INDEX} OR {IS_SHARD}"), eventYearIndex=YEAR_ENTRY, events=event)
+
+
 def _findings(files: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     counts = ", ".join(f"'{rule}', bigint({failures})" for rule, failures in rules.items())
     per_rule = files.selectExpr("release_id", "file_path", f"stack({len(rules)}, {counts}) AS (rule, failures)")
@@ -38,38 +47,37 @@ def _findings(files: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 
 def audit_releases(files: DataFrame, budget: int | None = SHARD_BUDGET_BYTES) -> DataFrame:
     """Each ``rule`` that a file of a release breaks, and its ``failures``. Without an index nothing else is checked."""
-    indexes = files.where(IS_INDEX)
-    shards = with_document(files.where(IS_SHARD), "events", struct(eventKey=STRING, occurredAt=STRING))
     size_rule = {} if budget is None else {"oversized": f"octet_length(file_text) > {budget}"}
+    rules = DOCUMENT_RULES | _only_where(f"{IS_INDEX} AND readable", INDEX_RULES)
+    rules |= _only_where(IS_SHARD, SHARD_RULES | size_rule)
     releases = (
         files.groupBy("release_id")
         .agg(F.expr(f"any({IS_INDEX}) AS has_index"), F.expr(f"any({IS_SHARD}) AS has_shards"))
         .withColumn("file_path", F.lit(INDEX_FILE))
     )
     return (
-        _findings(shards, SHARD_RULES | size_rule)
-        .join(indexes.select("release_id"), "release_id", "left_semi")
-        .unionByName(_findings(with_document(indexes, "eventYearIndex", YEAR_ENTRY), INDEX_RULES))
+        _findings(_documents(files), rules)
+        .join(files.where(IS_INDEX).select("release_id"), "release_id", "left_semi")
         .unionByName(_findings(releases, RELEASE_RULES))
     )
 
 
 def index_disagreements(files: DataFrame) -> DataFrame:
     """The years for which a release's readable index and its documents give different numbers of events."""
-    indexes = with_document(files.where(IS_INDEX), "eventYearIndex", YEAR_ENTRY).where("readable")
-    listed = (
-        indexes.selectExpr("release_id", "inline_outer(entries)")
-        .where("year IS NOT NULL")
-        .selectExpr("release_id", "year", "coalesce(count, 0) AS index_count")
-    )
-    found = (
-        with_document(year_shards(files), "events", struct(eventKey=STRING))
-        .selectExpr("release_id", "shard_year AS year", "array_size(entries) AS shard_count")
-        .join(indexes.select("release_id"), "release_id", "left_semi")
+    # A row without a year stands for the index itself. The window holds one row per year of one release.
+    counts = (
+        _documents(files)
+        .where("readable")
+        .withColumn("shard_year", shard_year())
+        .selectExpr("*", f"explode_outer(IF({IS_INDEX}, eventYearIndex, NULL)) AS entry")
+        .groupBy("release_id", F.expr("coalesce(shard_year, entry.year) AS year"))
+        .agg(
+            F.expr(f"sum(IF({IS_INDEX}, coalesce(entry.count, 0), NULL)) AS index_count"),
+            F.expr(f"sum(IF({IS_INDEX}, NULL, array_size(events))) AS shard_count"),
+        )
     )
     return (
-        listed.unionByName(found, allowMissingColumns=True)
-        .groupBy("release_id", "year")
-        .agg(F.sum("index_count").alias("index_count"), F.sum("shard_count").alias("shard_count"))
-        .where("index_count IS DISTINCT FROM shard_count")
+        counts.withColumn("has_index", F.count("index_count").over(Window.partitionBy("release_id")) > 0)
+        .where("has_index AND year IS NOT NULL AND index_count IS DISTINCT FROM shard_count")
+        .drop("has_index")
     )

@@ -59,30 +59,33 @@ def _json_object(**fields: DataType) -> Column:
     return F.transform(F.array(F.from_json(wrapped, schema, STRICT_JSON)), unwrap)[0]
 
 
-def with_document(files: DataFrame, list_key: str, entry: StructType) -> DataFrame:
-    """Add ``readable``, ``current_version`` and the document's ``entries``: its list under ``list_key``, or null.
+def with_document(files: DataFrame, **lists: StructType) -> DataFrame:
+    """Add ``readable``, ``current_version``, and the document's named ``lists``, each null if it has none.
 
     A sound document is parsed once. One with a value of the wrong type is read again entry by entry, so
     that the value becomes null without taking its neighbours with it.
     """
-    typed = with_costly_column(files, "_typed", _json_object(**{list_key: ArrayType(entry)}))
+
+    def entries(key: str) -> Column:
+        texts = _json_object(**{key: ArrayType(STRING)})[key]
+        one_by_one = F.transform(texts, lambda text: F.from_json(text, lists[key]))
+        return F.when(F.isnotnull("_untyped"), one_by_one).otherwise(F.col("_typed")[key])
+
+    typed = with_costly_column(files, "_typed", _json_object(**{key: ArrayType(lists[key]) for key in lists}))
     parsed = with_costly_column(typed, "_untyped", F.when(F.isnull("_typed"), _json_object()))
-    entry_texts = _json_object(**{list_key: ArrayType(STRING)})[list_key]
-    one_by_one = F.transform(entry_texts, lambda text: F.from_json(text, entry))
     version = F.to_json(F.coalesce("_typed.schemaVersion", "_untyped.schemaVersion"))
     return parsed.withColumns(
         {
             "readable": F.expr("_typed IS NOT NULL OR _untyped IS NOT NULL"),
             "current_version": version.eqNullSafe(f'"{SCHEMA_VERSION}"'),
-            "entries": F.when(F.isnotnull("_untyped"), one_by_one).otherwise(F.col("_typed")[list_key]),
+            **{key: entries(key) for key in lists},
         }
     ).drop("_typed", "_untyped")
 
 
-def year_shards(files: DataFrame) -> DataFrame:
-    """The files that are named like a year document, with that ``shard_year``."""
-    year = F.regexp_extract("file_path", YEAR_SHARD, 1).try_cast("int")
-    return files.where(F.col("file_path").rlike(YEAR_SHARD)).withColumn("shard_year", year)
+def shard_year() -> Column:
+    """The year of a file that is named like a year document, else null."""
+    return F.regexp_extract("file_path", YEAR_SHARD, 1).try_cast("int")
 
 
 def published_events(files: DataFrame, columns: tuple[str, ...] = CONSUMER_COLUMNS) -> DataFrame:
@@ -91,9 +94,9 @@ def published_events(files: DataFrame, columns: tuple[str, ...] = CONSUMER_COLUM
     clock_text, zone = (F.regexp_extract("event.occurredAt", SHOWN_TIME, group) for group in (1, 2))
     clock = clock_text.try_cast("timestamp_ntz")
     return (
-        with_document(year_shards(files), "events", entry)
+        with_document(files.withColumn("shard_year", shard_year()).where("shard_year IS NOT NULL"), events=entry)
         .where("current_version")
-        .selectExpr("release_id", "shard_year", "posexplode_outer(entries) AS (index, event)")
+        .selectExpr("release_id", "shard_year", "posexplode_outer(events) AS (index, event)")
         .where("index IS NOT NULL")
         .select(
             "release_id",

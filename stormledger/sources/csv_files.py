@@ -11,13 +11,13 @@ import gzip
 import io
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import islice
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType
 
 from stormledger.schemas import BIGINT, STRING, struct, texts
 
@@ -25,6 +25,7 @@ RECORDS_PER_BATCH = 4096
 MAX_FIELD_CHARACTERS = 2**31 - 1
 
 HeaderNames = Mapping[str, Sequence[str]]
+FileReader = Callable[[list[str], Iterator[list[str]]], Iterable[tuple]]
 
 
 def header_names(fields: Sequence[str], older_names: Mapping[str, str] | None = None) -> HeaderNames:
@@ -55,31 +56,27 @@ def _records(name: str, content: pa.Buffer) -> Iterator[list[str]]:
         raise ValueError(f"{name} can't be unpacked: {error}") from error
 
 
-def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[str], Iterator[list[str]]]]:
-    """Each file's id, header and remaining records."""
-    for batch in batches:
-        for file_id, name, content in zip(*batch.columns, strict=True):
-            records = _records(name.as_py(), content.as_buffer())
-            yield file_id.as_py(), next(records, []), records
-
-
-def _decode(files: DataFrame, rows_of: Callable[..., Iterable[tuple]], schema: StructType) -> DataFrame:
-    """Run ``rows_of(file_id, header, records)`` over every file."""
+def _decode(files: DataFrame, keep: Sequence[str], read: FileReader, **columns: DataType) -> DataFrame:
+    """The ``keep`` columns of each file, followed by each row of ``columns`` that ``read`` makes of it."""
+    schema = struct(**{name: files.schema[name].dataType for name in keep}, **columns)
     arrow_schema = to_arrow_schema(schema)
 
+    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for name, content, *kept in zip(*batch.columns, strict=True):
+            records, kept = _records(name.as_py(), content.as_buffer()), [value.as_py() for value in kept]
+            for row in read(next(records, []), records):
+                yield *kept, *row
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for file in _files(batches) for row in rows_of(*file))
-        while chunk := list(islice(rows, RECORDS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk, strict=True)), schema=arrow_schema)
+        for rows in batched(chain.from_iterable(map(rows_of, batches)), RECORDS_PER_BATCH):
+            yield pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_schema)
 
-    return files.select("file_id", "file_name", "file_bytes").mapInArrow(decode, schema)
+    return files.select("file_name", "file_bytes", *keep).mapInArrow(decode, schema)
 
 
-def csv_headers(files: DataFrame) -> DataFrame:
-    """``file_id`` and the ``header`` names of each file; only the start of a file is unpacked."""
-    return _decode(
-        files, lambda file_id, header, _: [(file_id, header)], struct(file_id=BIGINT, header=ArrayType(STRING))
-    )
+def csv_headers(files: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns and the ``header`` names of each file; only the start of a file is unpacked."""
+    return _decode(files, keep, lambda header, _: [(header,)], header=ArrayType(STRING))
 
 
 def csv_records(files: DataFrame, names: HeaderNames) -> DataFrame:
@@ -89,7 +86,7 @@ def csv_records(files: DataFrame, names: HeaderNames) -> DataFrame:
     tolerated, and invalid UTF-8 is replaced; a file that can't be unpacked fails the job.
     """
 
-    def rows_of(file_id: int, header: list[str], records: Iterator[list[str]]) -> Iterator[tuple]:
+    def read(header: list[str], records: Iterator[list[str]]) -> Iterator[tuple]:
         best_last = [
             (slot, position)
             for slot, spellings in enumerate(names.values())
@@ -103,6 +100,6 @@ def csv_records(files: DataFrame, names: HeaderNames) -> DataFrame:
             for slot, position in best_last:
                 if record[position]:
                     values[slot] = record[position]
-            yield file_id, number, *values
+            yield number, *values
 
-    return _decode(files, rows_of, struct(file_id=BIGINT, record_number=BIGINT, **texts(*names)))
+    return _decode(files, ["file_id"], read, record_number=BIGINT, **texts(*names))

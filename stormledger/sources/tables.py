@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stormledger.errors import Refusal
 from stormledger.schemas import conform
 from stormledger.sources.commits import DATA, Commit, VersionedFolder
 from stormledger.sources.literals import literal_table
@@ -89,14 +90,19 @@ class Table:
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, notes: dict | None = None) -> None:
         """Empty the given partitions and add ``rows``. The files of other partitions are left as they are."""
         base = self.folder.latest()
+        if any(base.record.get(name, value) != value for name, value in self._definition().items()):
+            raise Refusal(f"{self.folder.path} has other columns or partitions, so it can only be replaced whole")
         emptied = _partition_names(partitions)
         kept = {value: names for value, names in base.record.get("partitions", {}).items() if value not in emptied}
         self._write(rows, base, kept, base.record.get("notes", {}) | (notes or {}))
 
+    def _definition(self) -> dict:
+        return {"columns": self.schema.simpleString(), "layout": self.layout and self.layout.name}
+
     def _write(self, rows: DataFrame, base: Commit, kept: dict[str, list[str]], notes: dict) -> None:
         added = self._write_files(rows)
         partitions = kept | {value: [*kept.get(value, []), name] for value, name in added.items()}
-        self.folder.commit({"columns": self.schema.simpleString(), "partitions": partitions, "notes": notes}, base)
+        self.folder.commit({**self._definition(), "partitions": partitions, "notes": notes}, base)
 
     def _write_files(self, rows: DataFrame) -> dict[str, str]:
         target = self.folder.new_data_folder()

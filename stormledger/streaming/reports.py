@@ -16,6 +16,8 @@ from stormledger.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, struct,
 from stormledger.sources.tables import Layout, Table
 from stormledger.streaming.jobs import STATE_ON_DISK, StreamJob, each_batch, merge_batch
 
+BY_MONTH = Layout("month", "left(string(valid_at), 7)")
+BY_DAY = Layout("day", "string(date(valid_at))")
 BURST_GAP = timedelta(minutes=30)
 BURST_REPORTS = 3
 LATE_AFTER = timedelta(days=2)
@@ -34,8 +36,8 @@ def new_reports(arrivals: DataFrame) -> DataFrame:
 class CurrentReports(StreamJob):
     """One row per report, with the values of its last arrival, whichever batch that came in.
 
-    A report's time is part of its id, so its copies all fall into one month, and a batch rewrites only the
-    months that it has reports for.
+    A report's time is part of its id, so its copies all fall into one partition, and a batch rewrites only
+    the partitions that it has reports for. Choose ``BY_DAY`` for a feed whose months are large.
     """
 
     SCHEMA = struct(
@@ -48,9 +50,9 @@ class CurrentReports(StreamJob):
         last_fetched_at=TIMESTAMP,
     )
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = BY_MONTH):
         super().__init__(spark, path)
-        self.table = Table(spark, f"{path}/reports", self.SCHEMA, Layout("month", "left(string(valid_at), 7)"))
+        self.table = Table(spark, f"{path}/reports", self.SCHEMA, layout)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         once = {"copies": F.expr("1L"), "first_fetched_at": F.col("fetched_at"), "last_fetched_at": F.col("fetched_at")}

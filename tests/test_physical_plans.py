@@ -61,6 +61,17 @@ def test_only_the_needed_columns_are_read(plan_of, job, columns):
     assert set(re.findall(r"(\w+):", schema)) == columns
 
 
+@pytest.mark.parametrize("job", ["audit_published_output", "check_index_reconciles", "source_header_drift"])
+def test_file_contents_are_read_once(plan_of, job):
+    assert len(re.findall("ReadSchema: .*file_(text|bytes)", plan_of(job))) == 1
+
+
+def test_place_counts_are_reused_for_their_total(spark, tiny_dir, plan_of):
+    places = JOBS["frequent_places"](spark, tiny_dir)
+    places.collect()
+    assert "ReusedExchange" in plan_of(places)
+
+
 def test_the_rank_limit_applies_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("top_impact_events"))
 

@@ -1,5 +1,6 @@
 """Streams with late rows, odd interleavings, and stops between storing a batch and Spark recording it."""
 
+from functools import partial
 from itertools import count
 from unittest.mock import patch
 
@@ -12,7 +13,7 @@ from stormledger.statements import statement
 from stormledger.streaming.events import CurrentEvents, RawConfirmedLog
 from stormledger.streaming.jobs import read_landing
 from stormledger.streaming.queries import stream_upsert_reports
-from stormledger.streaming.reports import CurrentReports, FeedLateness, HourlyReports, ReportBursts
+from stormledger.streaming.reports import BY_DAY, CurrentReports, FeedLateness, HourlyReports, ReportBursts
 from tests.builders import at, detail, file_name, frame, report, write_inputs
 from tests.comparing import assert_matches_sql, stored_rows, tuples
 from tests.stopping import STOPPED, stopped_before_commit
@@ -56,6 +57,7 @@ def stop_after_storing(job, *streams):
     ("kind", "name"),
     [
         (CurrentReports, "stream_upsert_reports"),
+        (partial(CurrentReports, layout=BY_DAY), "stream_upsert_reports"),
         (HourlyReports, "stream_hourly_reports"),
         (ReportBursts, "stream_report_bursts"),
         (FeedLateness, "stream_feed_lateness"),

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from stormledger.errors import ConcurrentWrite, SchemaMismatch
+from stormledger.errors import ConcurrentWrite, Refusal, SchemaMismatch
 from stormledger.schemas import INT, STRING, struct
 from stormledger.sources.commits import VersionedFolder
 from stormledger.sources.literals import literal_table
@@ -67,6 +67,14 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, tmp_path, ro
     assert table.read([1]).inputFiles() == untouched
 
 
+def test_a_table_is_not_extended_under_another_definition(spark, table, rows):
+    table.replace(rows((1, "a")))
+    with pytest.raises(Refusal, match="replaced whole"):
+        Table(spark, table.folder.path, SCHEMA, Layout("initial", "left(name, 1)")).append(rows((2, "b")))
+    with pytest.raises(Refusal, match="replaced whole"):
+        Table(spark, table.folder.path, struct(name=STRING), table.layout).append(rows((2, "b")).drop("size"))
+
+
 def test_superseded_folders_are_listed_but_kept(table, rows):
     table.replace(rows((1, "a")))
     first = table.locations()
