@@ -46,11 +46,15 @@ def hour_start(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
+def offset_minutes(offset: Column) -> Column:
+    """A ``±hh:mm`` offset as minutes east of UTC."""
+    hours, minutes = F.substring(offset, 1, 3), F.concat(F.substring(offset, 1, 1), F.substring(offset, 5, 2))
+    return hours.try_cast("int") * 60 + minutes.try_cast("int")
+
+
 def to_utc(clock: Column, offset: Column) -> Column:
-    """A local clock minus its ``±hh:mm`` offset, however large that is."""
-    hours = F.substring(offset, 1, 3).try_cast("int")
-    minutes = F.concat(F.substring(offset, 1, 1), F.substring(offset, 5, 2)).try_cast("int")
-    return clock - F.make_dt_interval(hours=hours, mins=minutes)
+    """A local clock minus its offset, however large that is."""
+    return clock - interval(timedelta(minutes=1)) * offset_minutes(offset)
 
 
 def iso_text(clock: Column, offset: Column) -> Column:

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.events import IS_CONFIRMED
 from stormledger.quality import checks, event_rules
+from stormledger.quality.quarantine import Quarantine
 from stormledger.quality.suite import QualityReport
+from stormledger.quality.zones import unusual_offsets
 from stormledger.schemas import INTENSITIES
 from stormledger.settings import DEFAULTS, Settings
 from stormledger.sources.inputs import read_input, read_inputs
+from stormledger.sources.scratch import scratch_folder
 from stormledger.warehouse import intensity, marts
-from stormledger.warehouse.queries import built_warehouse
+from stormledger.warehouse.queries import built_warehouse, stage_confirmed
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +85,18 @@ def check_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("event_key", "rule")
 
 
+def check_unusual_offsets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Confirmed events whose UTC offset differs from their county's usual one by more than daylight saving."""
+    return unusual_offsets(stage_confirmed(spark, data_dir, settings))
+
+
+def quarantine_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the events as a sound part, fit to publish, and a held part; return the held ones with their reasons."""
+    quarantine = Quarantine(spark, output_dir or scratch_folder(spark, "quarantine"))
+    quarantine.screen(_events(spark, data_dir))
+    return quarantine.held().select("event_key", "record_status", "reasons")
+
+
 def check_intensity_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating definition that older loads copied onto confirmed events, and the rules it breaks, if any."""
     columns = [name for name in INTENSITIES.names if name != "wind_estimate_note"]

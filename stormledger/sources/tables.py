@@ -19,11 +19,13 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Layout(NamedTuple):
     """Splits a table into folders ``<name>=<value>`` by an SQL expression with few, plain values.
 
-    Without an expression, the rows bring their value in a further column called ``name``.
+    Without an expression, the rows bring their value in a further column called ``name``. ``rebalance`` gives
+    a small partition one file and spreads a large one over many tasks; a handful of values don't need that shuffle.
     """
 
     name: str
     expression: str | None = None
+    rebalance: bool = True
 
 
 BY_LOCAL_YEAR = Layout("year", "year(occurred_at)")
@@ -109,11 +111,10 @@ class Table:
         if self.layout is None:
             conform(rows, self.schema).write.parquet(self.folder / target)
             return {WHOLE_TABLE: target}
-        name, expression = self.layout
+        name, expression, rebalance = self.layout
         if expression:
             placed = conform(rows, self.schema).withColumn(name, F.expr(expression))
         else:
             placed = conform(rows, self.schema, name)
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        placed.hint("rebalance", name).write.partitionBy(name).parquet(self.folder / target)
+        (placed.hint("rebalance", name) if rebalance else placed).write.partitionBy(name).parquet(self.folder / target)
         return {entry.removeprefix(f"{name}="): f"{target}/{entry}" for entry in self.folder.names(target)}

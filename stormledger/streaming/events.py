@@ -54,7 +54,7 @@ class CurrentEvents(StreamJob):
         super().__init__(spark, path)
         self.files, self.ratings, self.settings = list(pick_files(listing, settings.years).values()), ratings, settings
         self.waiting = Table(spark, f"{path}/waiting_reports", self.WAITING)
-        self.table = Table(spark, f"{path}/events", EVENTS, Layout("status", "record_status"))
+        self.table = Table(spark, f"{path}/events", EVENTS, Layout("status", "record_status", rebalance=False))
         if self.table.notes().get("files", self.files) != self.files:
             raise Refusal(f"{path} was built from other yearly files; revised years need the incremental refresh")
 

@@ -8,15 +8,18 @@ import pytest
 
 from stormledger import schemas
 from stormledger.errors import CheckFailed
+from stormledger.publishing.site import validated_counts
 from stormledger.quality import checks
-from stormledger.quality.queries import quality_report
+from stormledger.quality.event_rules import CONFIRMED_ONLY_COLUMNS
+from stormledger.quality.quarantine import Quarantine
+from stormledger.quality.queries import quality_report, quarantine_events
 from stormledger.quality.suite import WAREHOUSE_TESTS, QualityReport, run_tests
 from stormledger.sources.inputs import read_input
 from stormledger.sources.literals import literal_table
 from stormledger.statements import statement
 from stormledger.warehouse.store import Warehouse
 from tests.builders import CLOCK, RATINGS, detail, event, frame, report, write_inputs
-from tests.comparing import tuples
+from tests.comparing import assert_same_rows, tuples
 
 ALLOWED = {
     "event_type": "'Tornado'",
@@ -108,6 +111,32 @@ def test_a_verdict_holds_only_for_the_tables_that_were_tested(spark, tmp_path):
         QualityReport(warehouse).require_pass()
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_quarantine_loses_nothing_and_leaves_a_part_that_passes_every_event_test(spark, request, tmp_path, folder):
+    events = read_input(spark, request.getfixturevalue(folder), "stored_events")
+    quarantine = Quarantine(spark, str(tmp_path))
+    quarantine.screen(events)
+    sound = quarantine.sound()
+    assert_same_rows(sound.union(quarantine.held().drop("reasons")).collect(), events.collect())
+    outcomes = run_tests({"fct_events": sound}, [test for test in WAREHOUSE_TESTS if test.table == "fct_events"])
+    assert {outcome.status for outcome in outcomes} == {"pass"} and validated_counts(sound, budget=None)
+
+
+def test_quarantine_holds_only_faulty_rows_and_ignores_them_for_the_cutoff(spark, tmp_path):
+    def sighting(local, key):
+        unknown = dict.fromkeys(CONFIRMED_ONLY_COLUMNS)
+        return event(local, event_key=key, record_status="preliminary", source_system="iem_lsr", **unknown)
+
+    rows = [event("2020-05-01"), event("2099-01-01", event_key="typo", injuries=-1, state="XX")]
+    rows += [sighting("2020-05-01", "displaced"), sighting("2021-01-01", "kept"), *[event(event_key="twice")] * 2]
+    assert tuples(quarantine_events(spark, write_inputs(tmp_path, stored_events=rows)), "event_key", "reasons") == [
+        ("displaced", "before_cutoff"),
+        ("twice", "repeated_key"),
+        ("twice", "repeated_key"),
+        ("typo", "negative_casualties,outside_domain"),
+    ]
+
+
 def test_freshness_limits_are_exclusive(spark):
     tick = timedelta(microseconds=1)
     ages = [-tick, timedelta(days=2), timedelta(days=2) + tick, timedelta(days=7), timedelta(days=7) + tick]
