@@ -11,7 +11,7 @@ from stormledger.functions.numbers import positive_total
 from stormledger.operators.components import connected_components
 from stormledger.operators.handoffs import handoff_edges
 from stormledger.operators.keyed import rows_with_unique_key
-from stormledger.operators.runs import summarize_slots, total_runs
+from stormledger.operators.runs import summarize_slots, total_overall_runs
 from stormledger.sources.scratch import materialize
 
 OUTBREAK_PAUSE = timedelta(hours=6)
@@ -32,9 +32,8 @@ def outbreaks(events: DataFrame, pause: timedelta = OUTBREAK_PAUSE, at_least: in
         positive_total("fatalities"),
         positive_total("injuries"),
     )
-    return total_runs(
+    return total_overall_runs(
         slots,
-        [],
         pause,
         F.sum("tornadoes").alias("tornadoes"),
         F.sum("significant").alias("significant_tornadoes"),

@@ -6,12 +6,16 @@ class Refusal(Exception):
 
 
 class MissingSourceYears(Refusal):
+    """The record would have a gap."""
+
     def __init__(self, years: list[int]):
         super().__init__(f"no source file for {', '.join(map(str, years))}")
         self.years = years
 
 
 class OverlappingYears(Refusal):
+    """An append would store some years twice."""
+
     def __init__(self, years: list[int]):
         super().__init__(f"the extract already holds {', '.join(map(str, years))}")
         self.years = years
@@ -26,6 +30,8 @@ class ConcurrentWrite(Refusal):
 
 
 class SchemaMismatch(Refusal):
+    """``faults`` names each column that is missing, extra or of the wrong type."""
+
     def __init__(self, faults: dict[str, str]):
         super().__init__(", ".join(f"{column}: {problem}" for column, problem in faults.items()))
         self.faults = faults

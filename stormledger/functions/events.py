@@ -13,6 +13,7 @@ IS_DATED_CONFIRMED = f"{IS_CONFIRMED} AND occurred_at IS NOT NULL"
 
 
 def count_where(condition: str, name: str) -> Column:
+    """The number of rows that meet an SQL condition; never null."""
     return F.expr(f"count_if({condition}) AS {name}")
 
 

@@ -56,6 +56,7 @@ class BaselineExtract:
         self._add_years(listing, details, years, clock, strict, base, kept=base.record)
 
     def manifest(self) -> dict:
+        """Source, retrieval time, filter, years, file names and counts, as stored."""
         return self._committed().record
 
     def files(self) -> Picks:

@@ -17,14 +17,17 @@ Picks = dict[int, str]
 
 
 def file_year() -> Column:
+    """The year in ``file_name``, which need not be the year of each event in the file."""
     return F.regexp_extract("file_name", DETAILS_FILE, 1).try_cast("int")
 
 
 def file_revision() -> Column:
+    """The eight digits in ``file_name`` by which revisions are ordered."""
     return F.regexp_extract("file_name", DETAILS_FILE, 2)
 
 
 def revision_on(day: date) -> str:
+    """The revision that a file released on ``day`` has."""
     return day.strftime("%Y%m%d")
 
 
@@ -59,6 +62,7 @@ def pick_files(listing: DataFrame, years: range) -> Picks:
 
 
 def require_files(picks: Picks, years: Iterable[int]) -> None:
+    """Refuse, naming them all, if any of ``years`` has no file."""
     if missing := [year for year in years if year not in picks]:
         raise MissingSourceYears(missing)
 

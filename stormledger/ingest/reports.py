@@ -42,11 +42,13 @@ class ReportWindow(NamedTuple):
         return cls(cutoff + timedelta(seconds=1) if cutoff else datetime(clock.year, 1, 1), clock)
 
     def holds(self, time: str) -> Column:
+        """Whether the named time column is in the window."""
         if self.start >= self.end:
             return F.lit(False)
         return F.col(time).between(timestamp(self.start), timestamp(self.end))
 
     def spans(self, length: timedelta) -> Iterator[tuple[datetime, datetime]]:
+        """The bounds of consecutive periods of ``length``; the last is cut at the end."""
         start = self.start
         while start < self.end:
             yield start, min(start + length, self.end)

@@ -11,7 +11,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormledger.functions.times import epoch_micros, interval, time_slot
+from stormledger.functions.times import MICROSECOND, epoch_micros, interval, time_slot
+from stormledger.sources.scratch import materialize
+
+SLOTS_PER_ERA = 1024
 
 
 def summarize_slots(rows: DataFrame, by: Sequence[str], time: str, gap: timedelta, *totals: Column) -> DataFrame:
@@ -20,14 +23,44 @@ def summarize_slots(rows: DataFrame, by: Sequence[str], time: str, gap: timedelt
     return rows.groupBy(*by, slot).agg(F.min(time).alias("first_at"), F.max(time).alias("last_at"), *totals)
 
 
-def total_runs(slots: DataFrame, keys: Sequence[str], gap: timedelta, *totals: Column) -> DataFrame:
-    """``started_at``, ``ended_at`` and the ``totals`` of each run of each key, from slot summaries."""
+def _with_run_start(spans: DataFrame, keys: Sequence[str], gap: timedelta, last_start: str) -> DataFrame:
+    """Add whether each span ``continues`` the ones before it, and when the run that it ends in ``started_at``.
+
+    Column ``last_start`` says when that run began if the span is taken alone.
+    """
     in_order = Window.partitionBy(*keys).orderBy("first_at")
     active_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("first_at") <= active_until + interval(gap)
+    own_start = F.expr(f"IF(continues AND {last_start} = first_at, NULL, {last_start})")
+    marked = spans.withColumn("continues", F.col("first_at") <= active_until + interval(gap))
+    return marked.withColumn("started_at", F.max(own_start).over(in_order))
+
+
+def total_runs(slots: DataFrame, keys: Sequence[str], gap: timedelta, *totals: Column) -> DataFrame:
+    """``started_at``, ``ended_at`` and the ``totals`` of each run of each key, from slot summaries."""
+    runs = _with_run_start(slots, keys, gap, "first_at").groupBy(*keys, "started_at")
+    return runs.agg(F.max("last_at").alias("ended_at"), *totals)
+
+
+def total_overall_runs(
+    slots: DataFrame, gap: timedelta, *totals: Column, slots_per_era: int = SLOTS_PER_ERA
+) -> DataFrame:
+    """Like ``total_runs`` for all slots together, where no key spreads the work.
+
+    Runs are found within eras of many slots in parallel. One row per era then joins those that cross a border.
+    """
+    era = F.expr(f"slot div {slots_per_era * (gap // MICROSECOND)}L")
+    pieces = materialize(_with_run_start(slots.withColumn("era", era), ["era"], gap, "first_at"))
+    eras = pieces.groupBy("era").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.max("started_at").alias("last_start")
+    )
+    crossings = (
+        _with_run_start(eras, [], gap, "last_start")
+        .withColumn("true_start", F.lag("started_at").over(Window.orderBy("first_at")))
+        .where("continues")
+        .selectExpr("first_at AS started_at", "true_start")
+    )
     return (
-        slots.withColumn("started_at", F.when(continues, None).otherwise(F.col("first_at")))
-        .withColumn("started_at", F.max("started_at").over(in_order))
-        .groupBy(*keys, "started_at")
+        pieces.join(crossings, "started_at", "left")
+        .groupBy(F.coalesce("true_start", "started_at").alias("started_at"))
         .agg(F.max("last_at").alias("ended_at"), *totals)
     )

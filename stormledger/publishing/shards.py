@@ -23,7 +23,8 @@ from stormledger.schemas import INT, struct
 from stormledger.sources.files import Folder
 from stormledger.sources.literals import literal_table
 
-EVENTS_PER_TASK = 250_000
+# About 100 MB of JSON.
+EVENTS_PER_TASK = 100_000
 SHARD_FOLDER = "events"
 OPENING = f'{{"schemaVersion":"{SCHEMA_VERSION}","year":%s,"events":['
 CLOSING = "]}"
@@ -61,6 +62,7 @@ def year_totals(events: DataFrame) -> DataFrame:
 
 
 def year_counts(events: DataFrame) -> YearCounts:
+    """The number of events in each local year."""
     return dict(events.where("occurred_at IS NOT NULL").groupBy(local_year()).count().collect())
 
 

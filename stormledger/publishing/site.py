@@ -31,6 +31,8 @@ def validated_counts(events: DataFrame, budget: int | None) -> YearCounts:
 
 
 class Site:
+    """The releases under ``path``, of which the last committed one is live."""
+
     def __init__(self, spark: SparkSession, path: str, events_per_task: int = EVENTS_PER_TASK):
         self.spark, self.events_per_task = spark, events_per_task
         self.folder = VersionedFolder(spark, path)

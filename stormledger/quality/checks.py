@@ -22,6 +22,7 @@ EXAMPLES_IN_MESSAGE = 5
 
 
 def any_broken(rules: Rules) -> str:
+    """An SQL condition for the rows that break at least one rule."""
     return " OR ".join(f"({condition})" for condition in rules.values())
 
 

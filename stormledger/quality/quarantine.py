@@ -43,6 +43,7 @@ class Quarantine:
         self.table = Table(spark, path, struct(**types_of(EVENTS), reasons=STRING), layout)
 
     def screen(self, events: DataFrame) -> None:
+        """Replace both parts with the rows of ``events``."""
         self.table.replace(with_reasons(events))
 
     def sound(self) -> DataFrame:

@@ -151,6 +151,7 @@ class QualityReport:
         return {name: table.version() for name, table in self.warehouse.tables().items()}
 
     def run(self, ratings: DataFrame) -> None:
+        """Test the warehouse and the rating lookup that it was built from."""
         versions = self._versions()
         outcomes = run_tests({**self.warehouse.relations(), "intensity_ratings": ratings})
         failed = [".".join(outcome[:3]) for outcome in outcomes if outcome.failures]

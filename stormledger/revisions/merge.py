@@ -45,6 +45,7 @@ class MergedEvents:
         self.table = Table(spark, path, MERGED, Layout("year", "file_year"))
 
     def applied_revisions(self) -> dict[str, str]:
+        """The last revision merged for each file year."""
         return self.table.notes().get("applied", {})
 
     def merge_next(self, listing: DataFrame, details: DataFrame) -> list[int]:

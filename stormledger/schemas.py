@@ -12,6 +12,7 @@ BOOLEAN, BINARY, DATE, TIMESTAMP = T.BooleanType(), T.BinaryType(), T.DateType()
 
 
 def struct(**columns: T.DataType) -> T.StructType:
+    """A schema from ``name=type`` pairs. Unlike DDL text, it needs no running session."""
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 

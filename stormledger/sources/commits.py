@@ -50,6 +50,7 @@ class VersionedFolder(Folder):
         return Commit(version, json.loads(self.read_text(self._record_name(version))) if version else {})
 
     def new_data_folder(self) -> str:
+        """An unused name to write to; readers ignore it until a record names it."""
         return f"{DATA}/{uuid4().hex}"
 
     def commit(self, record: dict, after: Commit) -> None:

@@ -18,6 +18,7 @@ INPUT_SCHEMAS = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The declared columns of an input table. Any others are not read."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -83,6 +83,7 @@ class Table:
         return [row[0] for row in rows.selectExpr(self.layout.expression or self.layout.name).distinct().collect()]
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """Make ``rows`` and ``notes`` all that the table holds."""
         self._write(rows, self.folder.latest(), {}, notes or {})
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> None:

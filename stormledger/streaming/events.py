@@ -85,6 +85,3 @@ class CurrentEvents(StreamJob):
         stored = self.table.notes().get("cutoff")
         instants = [stored and datetime.fromisoformat(stored), events.agg(F.max("occurred_at_utc")).first()[0]]
         return max(filter(None, instants), default=None)
-
-    def read(self) -> DataFrame:
-        return self.table.read()

@@ -41,6 +41,7 @@ def read_landing(spark: SparkSession, folder: str, table: str, **options) -> Dat
 class StreamJob(ABC):
     """A stored result that follows some streams. Its checkpoint is in its folder, so the two stay together."""
 
+    table: Table
     preferred_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str):
@@ -50,9 +51,9 @@ class StreamJob(ABC):
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The query and its sink."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
+        return self.table.read()
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume, with a trigger such as ``processingTime="1 minute"``."""

@@ -68,9 +68,6 @@ class CurrentReports(StreamJob):
             self.table, batch, batch_id, lambda rows: latest_per_key(rows, ["report_id"], "arrival_seq", **totals)
         )
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 class HourlyReports(StreamJob):
     """Distinct reports and all arrivals per state and hour of report time.
@@ -96,9 +93,6 @@ class HourlyReports(StreamJob):
         sums = [F.sum(name).alias(name) for name in ("reports", "arrivals")]
         merge_batch(self.table, batch, batch_id, lambda rows: rows.groupBy("state", "hour_start").agg(*sums))
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 class ReportBursts(StreamJob):
     """Runs of reports at one forecast office with no long pause between them.
@@ -131,9 +125,6 @@ class ReportBursts(StreamJob):
         )
         self.table.replace(runs.where(F.col("reports") >= BURST_REPORTS))
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 class FeedLateness(StreamJob):
     """Unreadable, future-dated and late rows in each day's pull. Its state is one row per day."""
@@ -164,6 +155,3 @@ class FeedLateness(StreamJob):
             )
         )
         return days.writeStream.outputMode("complete").foreachBatch(lambda batch, _: self.table.replace(batch))
-
-    def read(self) -> DataFrame:
-        return self.table.read()

@@ -47,6 +47,7 @@ class Warehouse:
         return {"raw_confirmed": self.raw_confirmed, "raw_preliminary": self.raw_preliminary, **self.mart_tables()}
 
     def staging_views(self) -> dict[str, DataFrame]:
+        """Both raw feeds in the event shape; staging is never stored."""
         return {
             "stg_confirmed": staged_confirmed(self.raw_confirmed.read()),
             "stg_preliminary": staged_preliminary(self.raw_preliminary.read()),

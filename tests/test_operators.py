@@ -18,7 +18,7 @@ from stormledger.operators.nearest import nearest_in_time
 from stormledger.operators.ordering import number_rows, range_slices, running_aggregate
 from stormledger.operators.percentiles import binned_percentiles, exact_percentiles
 from stormledger.operators.proximity import proximity_clusters
-from stormledger.operators.runs import summarize_slots, total_runs
+from stormledger.operators.runs import summarize_slots, total_overall_runs, total_runs
 from stormledger.schemas import DOUBLE, INT, STRING, TIMESTAMP, struct
 from stormledger.sources.literals import literal_table
 from tests.builders import at
@@ -82,6 +82,15 @@ def test_row_numbers_follow_the_order_across_slices(spark, dice):
     assert_same_rows(numbered.select("position", "x").collect(), enumerate(in_order, start=1))
 
 
+def test_numbers_of_tied_rows_stay_the_same_after_an_executor_is_lost(spark):
+    rows = spark.range(0, 3000, 1, 4).distinct().selectExpr("id", "id % 2 AS tie")
+    numbered = number_rows(rows, ["tie"], "position")
+    before = numbered.collect()
+    executor = spark._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows(numbered.collect(), before)
+
+
 def test_running_sums_carry_across_slices(spark, dice):
     rows = [(skewed_key(dice), step, dice.randrange(-5, 10)) for step in range(600)]
     totals, expected = Counter(), []
@@ -123,7 +132,8 @@ def test_previous_record_is_strictly_earlier_and_ties_go_to_the_smallest_label(s
     assert_same_rows(found.select(*schema.names, "previous.time", "previous.label").collect(), expected)
 
 
-def test_runs_continue_over_exactly_the_gap(spark, dice):
+@pytest.mark.parametrize("slots_per_era", [1, 5, 1000])
+def test_runs_continue_over_exactly_the_gap(spark, dice, slots_per_era):
     gap = 30 * MINUTE
     rows = [(skewed_key(dice), dice.choice("pq"), START + 10 * MINUTE * dice.randrange(400)) for _ in range(400)]
     runs = []
@@ -135,6 +145,8 @@ def test_runs_continue_over_exactly_the_gap(spark, dice):
     table = literal_table(spark, rows, struct(key=STRING, detail=STRING, time=TIMESTAMP))
     slots = summarize_slots(table, ["key", "detail"], "time", gap, F.count("*").alias("rows"))
     assert_same_rows(total_runs(slots, ["key"], gap, F.sum("rows")).collect(), runs)
+    overall = total_overall_runs(slots.where("key = 'hot'"), gap, F.sum("rows"), slots_per_era=slots_per_era)
+    assert_same_rows(overall.collect(), [run[1:] for run in runs if run[0] == "hot"])
 
 
 @pytest.mark.parametrize("edges_per_task", [0, 200, 10_000])
