@@ -83,8 +83,15 @@ def written_clock(rewritten: str) -> Column:
 
 
 def not_in_future(clock: str, current_year: int) -> Column:
-    """An event can't lie in the future, so any year after the current one is a century late."""
-    return F.expr(f"IF(year({clock}) > {current_year}, {clock} - INTERVAL 100 YEARS, {clock})")
+    """An event can't lie in the future, so any year after the current one is a century late.
+
+    A leap day that the earlier year doesn't have gives null.
+    """
+    earlier = f"{clock} - INTERVAL 100 YEARS"
+    return F.expr(f"""CASE
+        WHEN year({clock}) <= {current_year} THEN {clock}
+        WHEN day({earlier}) = day({clock}) THEN {earlier}
+    END""")
 
 
 def rewritten_report_time(column: str) -> Column:

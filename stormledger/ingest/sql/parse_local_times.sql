@@ -12,7 +12,8 @@ clocks AS (
             WHEN regexp_full_match(spelling, '\d\d?/\d\d?/\d{4} \d\d?:\d\d?:\d\d?')
                 THEN try_strptime(spelling, '%m/%d/%Y %H:%M:%S')
         END AS written,
-        IF(year(written) > 2027, written - INTERVAL 100 YEAR, written) AS clock
+        IF(year(written) > 2027, written - INTERVAL 100 YEAR, written) AS moved,
+        IF(day(moved) = day(written), moved, NULL) AS clock
     FROM spelled
 )
 SELECT

@@ -63,6 +63,8 @@ DETAIL_VALUES = {
         " 4/7/2068 14:05:00\n",
         "29-FEB-00 10:00:00",
         "29-FEB-01 10:00:00",
+        "29-FEB-68 10:00:00",
+        "02/29/2400 10:00:00",
         "01-XYZ-20 10:00:00",
         "01-JAN-20 24:00:00",
         "01-JAN-20 10:00:60",

@@ -81,6 +81,7 @@ def test_local_times_keep_their_clock_and_get_their_century(spark):
     }
     unreadable = [None, "", "29-FEB-01 12:00:00", "01-JAN-20 24:00:00", "01-JAN-20 10:00:60", "01-JAN-20 10:00"]
     unreadable += ["01-XXX-20 10:00:00", "01/01/0000 10:00:00", "2020-01-01 10:00:00", "01/01/2020 10:00:00 UTC"]
+    unreadable += ["02/29/2100 10:00:00", "02/29/2400 10:00:00"]
     source = frame(spark, "storm_details", [detail(begin_date_time=text) for text in (*clocks, *unreadable)])
     found = dict(with_local_time(source, 2027).select("begin_date_time", "occurred_at").collect())
     assert found == {text: f"{clock}-06:00" for text, clock in clocks.items()} | dict.fromkeys(unreadable)
