@@ -1,68 +1,46 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node moves to the neighbour, or itself, with the smallest hash. That removes a constant
-share of the nodes whatever the graph's shape, so long chains need few passes, and it takes only an
-aggregate and joins, so hubs are never gathered. Once the edges that are left have been counted and are
-few, one task labels them.
+In each pass every node moves to the neighbour, or itself, with the smallest hash, until no edge is left.
+A fresh hash removes a constant share of the nodes whatever the graph's shape, so long chains need few
+passes. A pass takes only an aggregate and joins, so hubs are never gathered.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.schemas import struct
 from stormledger.sources.scratch import materialize
 
-EDGES_PER_TASK = 500_000
+# Under one hash the smallest node absorbs a further ring of neighbours in each pass, which finishes stars
+# and other compact components at once.
+PASSES_PER_HASH = 4
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for the undirected edges ``a``-``b``; a component is named after a member.
 
     Nodes are non-null strings or integers. A node that is linked only to itself gets no row.
     """
     remaining = materialize(edges.select("a", "b").where("a != b"))
     moves = []
-    while remaining.count() > edges_per_task:
-        moves.append(materialize(_choose_targets(remaining, seed=len(moves))))
+    while not remaining.isEmpty():
+        moves.append(materialize(_choose_targets(remaining, seed=len(moves) // PASSES_PER_HASH)))
         remaining = materialize(_contract(remaining, moves[-1]))
 
-    node_type = remaining.schema["a"].dataType
-    labels = materialize(remaining.coalesce(1).mapInPandas(_label, struct(node=node_type, component=node_type)))
+    labels = remaining.limit(0).toDF("node", "component")
     for move in reversed(moves):
         followed = move.join(labels.withColumnRenamed("node", "target"), "target", "left")
-        labels = materialize(followed.select("node", F.coalesce("component", "target").alias("component")))
-    return labels
+        labels = followed.select("node", F.coalesce("component", "target").alias("component"))
+    return materialize(labels)
 
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
+    own, other = (F.xxhash64(F.lit(seed), name) for name in ("node", "neighbour"))
     neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    own, other = (
-        F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("id")) for name in ("node", "neighbour")
-    )
-    return neighbours.groupBy("node").agg(F.min(F.least(own, other))["id"].alias("target"))
+    best = neighbours.groupBy("node").agg(F.min_by("neighbour", other).alias("neighbour"))
+    return best.select("node", F.when(other < own, F.col("neighbour")).otherwise(F.col("node")).alias("target"))
 
 
 def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
     moved = edges.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
     undirected = moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
     return undirected.where("a != b").distinct()
-
-
-def _label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hook the greater root of every edge under the smaller, and flatten, until all edges agree."""
-    ends = [batch.to_numpy() for batch in batches]
-    if not ends:
-        return
-    codes, nodes = pd.factorize(np.concatenate(ends).ravel())
-    pairs, root = codes.reshape(-1, 2), np.arange(len(nodes))
-    while len(pairs):
-        np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
-        while not np.array_equal(flatter := root[root], root):
-            root = flatter
-        pairs = root[pairs]
-        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})

@@ -149,12 +149,11 @@ def test_runs_continue_over_exactly_the_gap(spark, dice, slots_per_era):
     assert_same_rows(overall.collect(), [run[1:] for run in runs if run[0] == "hot"])
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 200, 10_000])
-def test_components_of_a_chain_a_star_and_scraps(spark, dice, edges_per_task):
+def test_components_of_a_chain_a_star_and_scraps(spark, dice):
     edges = [(f"chain{n}", f"chain{n + 1}") for n in range(150)] + [("hub", f"spoke{n}") for n in range(300)]
     edges += [(f"n{a}", f"n{b}") for a, b in (dice.sample(range(300), 2) for _ in range(140))]
     table = literal_table(spark, [*edges, *edges[:20], ("self", "self")], struct(a=STRING, b=STRING))
-    labels = connected_components(table, edges_per_task).collect()
+    labels = connected_components(table).collect()
     assert groups_of(labels) == groups_of(edges)
     assert len(labels) == sum(map(len, groups_of(edges)))
     assert len({label for _, label in labels}) == len(groups_of(edges))
