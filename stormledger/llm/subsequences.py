@@ -5,15 +5,16 @@ character that it skips. So a word stays close to itself when characters are ins
 hashed into a short signed vector, which turns the kernel against many landmarks into one matrix product.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from stormledger.llm.grams import extend_hash
 from stormledger.llm.texts import chunk_bounds
 
-DECAY = 0.6
-MAX_SKIPPED = 3
-VECTOR_BITS = 9
-DEGREE = 4
+DECAY = 0.75
+MAX_SKIPPED = 4
+VECTOR_BITS = 10
 CHUNK_CHARACTERS = 1 << 14
 CHUNK_WORDS = 256
 
@@ -47,12 +48,17 @@ def subsequence_vectors(words: list[str]) -> np.ndarray:
     return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors) + 1e-12)[:, None]
 
 
-def kernel_product(words: list[str], landmarks: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The kernel of each word with each landmark vector, times ``right``, a few words at a time.
+def kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The kernel between two sets of vectors, to the fourth power so that one shared syllable counts for little."""
+    return np.square(np.square(left @ right.T))
+
 
-    The kernel is raised to ``DEGREE``, so that merely sharing a syllable counts for little.
-    """
-    product = np.zeros((len(words), *right.shape[1:]), np.float32)
+def kernel_rows(words: list[str], landmarks: np.ndarray) -> Iterator[np.ndarray]:
+    """The kernel of each word with each landmark vector, a few words at a time."""
     for rows in chunk_bounds(np.array([len(word) for word in words]), CHUNK_CHARACTERS, CHUNK_WORDS):
-        product[rows] = np.abs(subsequence_vectors(words[rows]) @ landmarks.T) ** DEGREE @ right
-    return product
+        yield kernel(subsequence_vectors(words[rows]), landmarks)
+
+
+def kernel_product(words: list[str], landmarks: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The words' kernel matrix times ``right``, without ever holding that matrix."""
+    return np.concatenate([right[:0], *(rows @ right for rows in kernel_rows(words, landmarks))])

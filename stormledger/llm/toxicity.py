@@ -4,12 +4,14 @@ The kernel of two sentences is the sum of the kernels of their words, and the la
 sentence's margin is then a sum over its words, so a task evaluates the kernel once for each distinct word. A
 text is as toxic as its worst sentences. Scoring is one pass over the texts, without a shuffle.
 
-A labelled text may be one sentence or many. All sentences of a clean text are clean examples, and a toxic text
-is represented by its most suspect sentence (Andrews, Tsochantaridis and Hofmann, 2002).
+A labelled text may be one sentence or many. All sentences of a clean text are clean examples. The toxic
+examples are those sentences of toxic texts that hold a telling word, one that clean texts rarely have.
 """
 
+import random
 import re
 import string
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -18,18 +20,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.llm.subsequences import kernel_product, subsequence_vectors
-from stormledger.llm.texts import WordMemo, as_bytes, from_text, offsets_of, ranges
+from stormledger.llm.subsequences import kernel, kernel_product, kernel_rows, subsequence_vectors
+from stormledger.llm.texts import WordMemo, as_bytes, from_text, ranges
 from stormledger.llm.training import labelled_sample, minimize, nystrom_map, sigmoid
 from stormledger.sources.scratch import materialize
 
 SENTENCE_WORDS = 12
-MINING_ROUNDS = 4
+LONGEST_DISGUISE = 32
+DISGUISE_WEIGHT = 10
+FEW_LOOKALIKES = 2
+MINING_PASSES = 4
 MINED_SENTENCES = 3000
+# The share of a telling word's texts that may be clean all the same, by quotation or by a wrong label.
+INNOCENT_USE = 0.1
 SCORING_BYTES = 12 << 20
 
 # Marks that part words. All other marks are deleted, so that they can't be used to break up an insult.
 _SEPARATORS = b',;:/()[]{}<>"|='
+_INSERTED = string.ascii_lowercase + string.digits
 _BREAK = "\x01"
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _TO_STOPS = bytes.maketrans(b"!?", b"..")
@@ -68,16 +76,8 @@ class Sentences(NamedTuple):
     def text_of(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.text_starts)), np.diff(self.text_starts, append=len(self.starts)))
 
-    def worst(self, margins: np.ndarray) -> np.ndarray:
-        """The sentence of each text that has the greatest margin."""
-        greatest = np.flatnonzero(margins == np.maximum.reduceat(margins, self.text_starts)[self.text_of()])
-        return greatest[np.searchsorted(greatest, self.text_starts)]
-
-    def evidence(self, margins: np.ndarray) -> np.ndarray:
-        """Each text's greatest margin, what its other sentences add, and a constant."""
-        greatest = np.maximum.reduceat(margins, self.text_starts)
-        others = np.add.reduceat(margins.clip(0, 1), self.text_starts) - greatest.clip(0, 1)
-        return np.column_stack([greatest, np.log1p(others), np.ones(len(greatest))])
+    def margins(self, by_word: np.ndarray, bias: float) -> np.ndarray:
+        return np.add.reduceat(by_word, self.starts) + bias
 
 
 def fit_toxicity(
@@ -113,12 +113,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         # A worker keeps its copy of a broadcast value between tasks, and with it the words that it has seen.
         memo = shared.value.setdefault("memo", WordMemo(word_margins))
         sentences = Sentences.of(texts)
-        margins = np.add.reduceat(memo(sentences.words).to_numpy(), sentences.starts) + model.bias
-        return pa.array(sigmoid(sentences.evidence(margins) @ model.calibration))
+        margins = sentences.margins(memo(sentences.words).to_numpy(), model.bias)
+        return pa.array(sigmoid(_evidence(margins, sentences.text_starts) @ model.calibration))
 
     return docs.withColumn("score", from_text(score, "double", SCORING_BYTES, max_rows=1 << 16))
 
 
+def _evidence(margins: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Each text's greatest margin and the sum of its positive ones, both flattened, and a constant."""
+    greatest, positive = np.maximum.reduceat(margins, text_starts), np.add.reduceat(margins.clip(0), text_starts)
+    return np.column_stack([np.tanh(greatest), np.log1p(positive), np.ones(len(greatest))])
+
+
 def _normalise(text: bytes) -> bytes:
     """The words without marks, spelled-out ones joined, and a break before every sentence."""
     pause = f" {_BREAK} ".encode()
@@ -127,92 +133,121 @@ def _normalise(text: bytes) -> bytes:
 
 
 def _train(texts: pa.Array, toxic: np.ndarray, n_landmarks: int, cost: float) -> ToxicityModel:
-    """Fit on the toxic texts' worst sentences and on the clean sentences that come closest, round by round."""
+    """Each pass adds the clean sentences that come closest to the examples, and their words to the landmarks."""
     prior = np.array([0, 0, np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1))])
     constant = ToxicityModel([], np.zeros(0, np.float32), 0.0, prior)
     if toxic.all() or not toxic.any():
         return constant
     sentences = Sentences.of(texts)
     coded = sentences.words.dictionary_encode()
-    vocabulary, codes = np.array(coded.dictionary.to_pylist(), object), coded.indices.to_numpy()
+    vocabulary, codes = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
     lengths, text_of = sentences.lengths(), sentences.text_of()
     telling = _telling_words(np.repeat(text_of, lengths), codes, toxic, n_landmarks // 2)
     if not len(telling):
         return constant
 
-    suspicion = np.zeros(len(vocabulary), np.float32)
-    suspicion[telling] = np.arange(len(telling), 0, -1)
-    margins = np.maximum.reduceat(suspicion[codes], sentences.starts)
-    witnesses = np.flatnonzero((margins > 0) & toxic[text_of])
-    clean = np.flatnonzero(~toxic[text_of])
-    mined = np.random.default_rng(0).permutation(clean)[:MINED_SENTENCES]
-    clean_words = np.setdiff1d(codes[np.repeat(~toxic[text_of], lengths)], telling)
-    chosen = telling
-    for _ in range(MINING_ROUNDS):
-        landmarks = vocabulary[chosen].tolist()
+    witnesses = np.flatnonzero(np.logical_or.reduceat(np.isin(codes, telling), sentences.starts) & toxic[text_of])
+    clean, clean_words = np.flatnonzero(~toxic[text_of]), np.unique(codes[np.repeat(~toxic[text_of], lengths)])
+    disguised = _disguises(vocabulary[telling].tolist(), vocabulary[np.setdiff1d(clean_words, telling)].tolist())
+
+    def sentence_kernel(vectors: np.ndarray, some: np.ndarray) -> np.ndarray:
+        words, word_of = np.unique(codes[ranges(sentences.starts[some], lengths[some])], return_inverse=True)
+        of_words = np.concatenate(list(kernel_rows(vocabulary[words].tolist(), vectors)))
+        return np.stack([of_words[run].sum(axis=0) for run in np.split(word_of, np.cumsum(lengths[some])[:-1])])
+
+    # Each disguised insult makes a toxic example of a clean sentence that carries it.
+    dice = np.random.default_rng(0)
+    chosen, mined, carriers = telling, dice.permutation(clean)[:MINED_SENTENCES], dice.choice(clean, len(disguised))
+    for _ in range(MINING_PASSES):
+        landmarks, examples = vocabulary[chosen].tolist(), np.r_[mined, witnesses, carriers]
         vectors = subsequence_vectors(landmarks)
-        to_features = nystrom_map(kernel_product(landmarks, vectors, np.eye(len(vectors)))).astype(np.float32)
-        examples = np.r_[witnesses, mined]
-        features = np.zeros((len(examples), to_features.shape[1]), np.float32)
-        for place in range(SENTENCE_WORDS):
-            rows = np.flatnonzero(lengths[examples] > place)
-            words, word_of = np.unique(codes[sentences.starts[examples[rows]] + place], return_inverse=True)
-            features[rows] += kernel_product(vocabulary[words].tolist(), vectors, to_features)[word_of]
-        weights, bias = _support_vector_machine(features, toxic[text_of[examples]], cost)
+        to_features = nystrom_map(kernel(vectors, vectors)).astype(np.float32)
+        batches = np.array_split(examples, len(examples) // 1024 + 1)
+        features = np.concatenate([sentence_kernel(vectors, batch) @ to_features for batch in batches])
+        features[len(mined) + len(witnesses) :] += kernel_product(disguised, vectors, to_features)
+        costs = np.repeat([cost, DISGUISE_WEIGHT * cost], [len(mined) + len(witnesses), len(carriers)])
+        weights, bias = _support_vector_machine(features, np.arange(len(features)) >= len(mined), costs)
+
         coefficients = to_features @ weights.astype(np.float32)
         by_word = kernel_product(vocabulary.tolist(), vectors, coefficients)
-        margins = np.add.reduceat(by_word[codes], sentences.starts) + bias
-        mined = np.union1d(mined, clean[np.argsort(-margins[clean], kind="stable")[:MINED_SENTENCES]])
-        lookalikes = clean_words[np.argsort(-by_word[clean_words], kind="stable")]
-        chosen = np.union1d(chosen, lookalikes[: (n_landmarks - len(telling)) // (MINING_ROUNDS - 1)])
-    return ToxicityModel(landmarks, coefficients, bias, _calibrate(sentences.evidence(margins), toxic))
+        margins = sentences.margins(by_word[codes], bias)
+        mined = np.union1d(mined, _greatest(clean, margins, MINED_SENTENCES))
+        n_lookalikes = (n_landmarks - len(telling)) // (MINING_PASSES - 1)
+        chosen = np.union1d(chosen, _greatest(clean_words, by_word, n_lookalikes))
+
+    # A few disguised sentences join the labelled texts, so that the scores allow for them too.
+    of_disguises = dice.permutation(features[len(features) - len(carriers) :] @ weights + bias)[: toxic.sum() // 16]
+    evidence = np.r_[_evidence(margins, sentences.text_starts), _evidence(of_disguises, np.arange(len(of_disguises)))]
+    calibration = _calibrate(evidence, np.r_[toxic, np.ones(len(of_disguises), bool)])
+    return ToxicityModel(landmarks, coefficients, bias, calibration)
+
+
+def _greatest(candidates: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    return candidates[np.argsort(-values[candidates], kind="stable")[:count]]
 
 
 def _telling_words(text_of: np.ndarray, codes: np.ndarray, toxic: np.ndarray, limit: int) -> np.ndarray:
-    """The words that best account for the toxic texts, best first.
+    """The words that best account for the toxic texts, by the log odds against their falling there by chance.
 
-    A text counts for less each time one of its words is picked, so near copies can't fill the list.
+    A text counts half as much each time one of its words is picked, so near copies can't fill the list.
     """
     words, texts = np.divmod(np.unique(codes.astype(np.int64) * len(toxic) + text_of), len(toxic))
-    in_clean = np.bincount(words, ~toxic[texts])
-    share = toxic.mean()
-    against = in_clean * np.log((1 - share) / 0.1 + 1)
-    promising = toxic[texts] & (np.bincount(words, toxic[texts]) * -np.log(share) > against)[words]
-    words, texts = words[promising], texts[promising]
-    weight, picked = np.full(len(toxic), -np.log(share)), []
-    needed = np.log(len(in_clean))
-    against[np.bincount(words, weight[texts], len(in_clean)) - against < needed / 2] = np.inf
-    while len(picked) < limit:
-        gain = np.bincount(words, weight[texts], len(in_clean)) - against
-        if gain.max() <= 1:
-            break
+    weight = np.where(toxic, -np.log(toxic.mean()), 0)
+    against = np.bincount(words, ~toxic[texts]) * np.log1p((1 - toxic.mean()) / INNOCENT_USE)
+    promising = (np.bincount(words, weight[texts]) - against >= np.log(len(against)) / 2)[words]
+    words, texts, picked = words[promising], texts[promising], []
+    while len(picked) < limit and (gain := np.bincount(words, weight[texts], len(against)) - against).max() > 1:
         picked.append(gain.argmax())
         against[picked[-1]] = np.inf
-        weight[texts[words == picked[-1]]] *= 0.5
+        weight[texts[words == picked[-1]]] /= 2
     return np.array(picked, np.int64)
 
 
-def _support_vector_machine(features: np.ndarray, toxic: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
+def _disguises(insults: list[str], clean_words: list[str]) -> list[str]:
+    """The insults with one character inserted, as far as only a few clean words are as like them.
+
+    Those few become landmarks of their own. An insult amid a crowd of lookalikes can be given no such leeway.
+    """
+    vectors, nearest_clean = subsequence_vectors(insults), np.zeros((FEW_LOOKALIKES, len(insults)), np.float32)
+    for rows in kernel_rows(clean_words, vectors):
+        closer = rows[(rows > nearest_clean[0]).any(axis=1)]
+        nearest_clean = np.sort(np.concatenate([nearest_clean, closer]), axis=0)[-FEW_LOOKALIKES:]
+    disguised, dice = [], random.Random(0)
+    for word, vector, bar in zip(insults, vectors, nearest_clean[0], strict=True):
+        places = range(1, len(word) + 1) if len(word) <= LONGEST_DISGUISE else ()
+        variants = [word[:place] + extra + word[place:] for place in places for extra in dice.sample(_INSERTED, 4)]
+        disguised += compress(variants, kernel_product(variants, vector[None], np.ones(1, np.float32)) > bar)
+    return disguised
+
+
+def _support_vector_machine(features: np.ndarray, toxic: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """The weights and the bias that minimise the squared hinge loss, solved in the primal."""
     signs = np.where(toxic, 1.0, -1.0)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
         shortfall = np.maximum(1 - signs * (features @ weights.astype(np.float32) + bias), 0)
-        pull = -2 * cost * signs * shortfall
+        pull = -2 * costs * signs * shortfall
         gradient = np.r_[weights + pull.astype(np.float32) @ features, pull.sum()]
-        return weights @ weights / 2 + cost * shortfall @ shortfall, gradient
+        return weights @ weights / 2 + costs @ shortfall**2, gradient
 
     solution = minimize(objective, np.zeros(features.shape[1] + 1))
     return solution[:-1], float(solution[-1])
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic weights for the evidence, fitted to softened labels so that they stay finite (Platt, 1999)."""
+    """Logistic weights for the evidence, fitted to softened labels so that they stay finite (Platt, 1999).
+
+    The slopes are searched for by their square roots, so more evidence never lowers a score.
+    """
     targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
 
-    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = evidence @ weights
-        return np.logaddexp(0, logits).sum() - targets @ logits, (sigmoid(logits) - targets) @ evidence
+    def weights(point: np.ndarray) -> np.ndarray:
+        return np.r_[point[:-1] ** 2, point[-1]]
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        logits = evidence @ weights(point)
+        gradient = (sigmoid(logits) - targets) @ evidence * np.r_[2 * point[:-1], 1]
+        return (np.logaddexp(0, logits) - targets * logits).mean(), gradient / len(toxic)
 
-    return minimize(objective, np.zeros(evidence.shape[1]))
+    return weights(minimize(objective, np.ones(evidence.shape[1])))
