@@ -33,7 +33,7 @@ class Repetition:
 
     Text on ``site_share`` of the distinct pages belongs to the site's template. In a declared article that
     takes ``article_pages`` pages at least. Outside of one, text on ``section_share`` of the pages belongs to a
-    section's template, unless it is most of the page, which is then a near copy.
+    section's template, if that is well above the number of near copies that share most of the page.
     """
 
     min_tokens: int = 6
@@ -105,5 +105,5 @@ def _unique_blocks(page: _Page, sharing: np.ndarray, n_pages: int, rule: Repetit
     stays = spread < max(rule.site_share * n_pages, rule.article_pages if page.declared else 2)
     if not stays.any():
         return page.declared | (spread == spread.min())
-    unique = stays & (spread < max(rule.section_share * n_pages, 3))
-    return unique if not page.declared and 2 * sizes[unique].sum() > sizes[stays].sum() else stays
+    own_copies = np.quantile(spread[stays], 0.5, weights=sizes[stays], method="inverted_cdf")
+    return stays & (page.declared | (spread < max(rule.section_share * n_pages, 1.5 * own_copies, 3)))

@@ -17,7 +17,9 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 SELF_ENDING = set("dd dt li option p td th tr".split())
 # Elements, ARIA roles, and words of class names and ids that mark the furniture around an article.
 FURNITURE_TAGS = set("aside button dialog footer form menu nav select svg template".split())
-FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+FURNITURE_ROLES = set(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
 FURNITURE_WORDS = set(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies footer masthead menu nav navbar navigation newsletter notice pagination popup promo related replies "
@@ -103,7 +105,8 @@ def _role(name: str, attributes: str, outer: Role) -> Role:
     names = [re.findall("[a-z]+", each) for each in f"{given.get('class', '')} {given.get('id', '')}".split()]
     words = {word for each in names if DESCRIBING_WORDS.isdisjoint(each) for word in each}
     hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-    page_header = outer == Role.UNMARKED and "header" in kinds | words and words.isdisjoint({"article", "entry", "post"})
+    in_article = outer > Role.UNMARKED or words & {"article", "entry", "post"}
+    page_header = "header" in kinds | words and not in_article
     if hidden or page_header or kinds & FURNITURE_ROLES or words & FURNITURE_WORDS and name not in INLINE:
         return Role.FURNITURE
     return max(outer, Role.ARTICLE if "article" in kinds else Role.MAIN if "main" in kinds else outer)
