@@ -91,14 +91,7 @@ def fit_rates(
     steps = []
     if weights.any() and available.any():
         targets = mixture.size * available.sum() * weights / weights.sum()
-        # Weighing each domain's error by its inverse size bounds the curvature by 1, so unit steps always descend.
-        scale = 1 / np.maximum(available, 1)
-        totals = available * min(mixture.size, mixture.max_rate)
-        for _ in range(max_steps):
-            steps.append(((targets - totals) * scale).tolist())
-            before, totals = totals, _domain_tokens(members, _rate(steps, mixture), len(domains))
-            if (np.abs(totals - before) * scale).max() <= tolerance:
-                break
+        steps = _descend(members, available, targets, mixture, max_steps, tolerance)
     rated = members.withColumn("rate", _rate(steps, mixture))
     return rated.withColumn("copies", F.floor(F.col("rate") + uniform_draw("mixing", "doc_id")).cast("int"))
 
@@ -118,6 +111,30 @@ def _features(texts: pa.Array) -> np.ndarray:
     return root_shares(Characters.of(texts, longest=3).counts(TRIGRAM_BITS))
 
 
+def _descend(
+    members: DataFrame, available: np.ndarray, targets: np.ndarray, mixture: Mixture, max_steps: int, tolerance: float
+) -> list[list[float]]:
+    """The gradient steps, each as one number for each domain.
+
+    Weighing a domain's error by its inverse size bounds the curvature by 1, so a step of length 1 always descends.
+    Where the last step met less curvature, as when many rates are at a bound, a longer one is tried first.
+    """
+    scale, steps, length = 1 / np.maximum(available, 1), [], 1.0
+    totals = available * min(mixture.size, mixture.max_rate)
+    for _ in range(max_steps):
+        step = length * (targets - totals) * scale
+        tried = _domain_tokens(members, _rate([*steps, step.tolist()], mixture), len(targets))
+        if length > 1 and (targets - tried) ** 2 @ scale > (targets - totals) ** 2 @ scale:
+            length = 1.0
+            continue
+        steps.append(step.tolist())
+        moved, totals = tried - totals, tried
+        if (np.abs(moved) * scale).max() <= tolerance:
+            break
+        length = min(step**2 @ available / (moved @ step), 4 * length)
+    return steps
+
+
 def _rate(steps: list[list[float]], mixture: Mixture) -> Column:
     """A row's rate after the gradient steps, each followed by the projection onto [0, ``max_rate``]."""
 
