@@ -92,7 +92,8 @@ def _rotated(block_size: int) -> Column:
         dimensions, by_dimensions = embeddings.value_lengths().to_numpy(), []
         for size in np.unique(dimensions).tolist():
             matrix = _rescaled(embeddings.filter(dimensions == size))
-            turned = matrix / np.linalg.norm(matrix, axis=1, keepdims=True) @ _rotation(size + -size % block_size)[:size]
+            rotation = _rotation(size + -size % block_size)[:size]
+            turned = matrix @ rotation / np.linalg.norm(matrix, axis=1, keepdims=True)
             by_dimensions.append(as_lists(np.rint(SCALE * turned).astype(np.int16)))
         return pa.concat_arrays(by_dimensions).take(np.argsort(np.argsort(dimensions, kind="stable")))
 
@@ -108,15 +109,15 @@ def _grid_cells(points: DataFrame, threshold: float, block_size: int, grid_axes:
     """
     n_blocks = (F.size("rotated") / block_size).cast("int")
     radius = F.ceil(SCALE * F.sqrt((2 - 2 * threshold) / n_blocks) + block_size**0.5 + 1).cast("int")
+    starts = F.sequence(F.lit(1), F.size("rotated"), F.lit(block_size))
+    blocks = F.transform(starts, lambda start: F.slice("rotated", start, block_size))
     cells = points.select(
         "node",
         "label",
         F.size("embedding").alias("dimensions"),
         radius.alias("radius"),
         F.lit(0).alias("away"),
-        F.posexplode(
-            F.transform(F.sequence(F.lit(0), n_blocks - 1), lambda i: F.slice("rotated", i * block_size + 1, block_size))
-        ).alias("block", "coordinates"),
+        F.posexplode(blocks).alias("block", "coordinates"),
     )
     for axis in range(grid_axes):
         own, reached = (f"int(floor((coordinates[{axis}] + {r}) / ({CELL_RADII} * radius)))" for r in ("0", "radius"))
