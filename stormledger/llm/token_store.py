@@ -19,10 +19,10 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from stormledger.llm.grammar import Grammar, compress
-from stormledger.llm.texts import WordMemo, chunk_bounds, offsets_of, whole_text
+from stormledger.llm.texts import chunk_bounds, offsets_of, whole_text
+from stormledger.llm.tokenizing import require_word_by_word, text_encoder
 from stormledger.sources.literals import literal_table
 
 SHARDS = pa.schema(
@@ -41,9 +41,6 @@ SHARDS = pa.schema(
 PARTS = pa.schema({"part": pa.int32(), "part_start": pa.int64()})
 SHARDS_PER_FILE = 32
 ENCODE_BYTES = 12 << 20
-WORDS_PER_CALL = 512
-
-_SPACING_PROBE = " It's 12.5\tmiles  away,\n\nnear the <b>Café's door-\r\nway. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -59,14 +56,13 @@ def write_tokens(
     A null text is empty and becomes just ``end_id``. Rows that share an id are all stored, in the order of
     their texts' hashes, and rows without an id come first. A shard has at most ``shard_ids`` ids, or one document.
 
-    Set ``by_word`` for a tokenizer that drops white space and never merges across it. Each distinct word is
-    then encoded once, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that drops white space and merges neither across it nor from a word into
+    the marks after it. Each distinct word is then encoded once, which gives the same ids several times faster.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    probe = pa.array([_SPACING_PROBE])
-    if by_word and _encoder(definition, by_word=True)(probe) != _encoder(definition, by_word=False)(probe):
-        raise ValueError("this tokenizer's ids depend on white space, so it can't encode by word")
+    if by_word:
+        require_word_by_word(definition)
     shared = spark.sparkContext.broadcast({"definition": definition, "by_word": by_word})
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     order = ["doc_id", F.xxhash64("text")]
@@ -120,41 +116,12 @@ def unpack(packed: bytes) -> np.ndarray:
     return values
 
 
-def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from texts to their lists of ids."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_texts(texts: pa.Array) -> pa.ListArray:
-        encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], pa.list_(pa.uint32()))
-
-    def encode_words(words: pa.Array) -> pa.ListArray:
-        encoded = [pa.array([], pa.list_(pa.uint32()))]
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL]
-            encoding = tokenizer.encode("  ".join(some.to_pylist()), add_special_tokens=False)
-            between_words = offsets_of(pc.utf8_length(some).to_numpy() + 2) - 1
-            offsets = np.searchsorted([start for start, _ in encoding.offsets], between_words)
-            encoded.append(pa.ListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32)))
-        return pa.concat_arrays(encoded)
-
-    def encode_by_word(texts: pa.Array) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts)
-        ids = memo(words.values)
-        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
-
-    memo = WordMemo(encode_words)
-    return encode_by_word if by_word else encode_texts
-
-
 def _shards(
     batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int, shard_ids: int
 ) -> Iterator[pa.RecordBatch]:
     # A worker keeps its copy of a broadcast value between tasks, and with it the words that it has encoded.
     if "encode" not in shared.value:
-        shared.value["encode"] = _encoder(**shared.value)
+        shared.value["encode"] = text_encoder(**shared.value)
     offset = 0
     for batch in batches:
         for rows in chunk_bounds(pc.binary_length(batch["text"]).to_numpy(), ENCODE_BYTES, len(batch)):
