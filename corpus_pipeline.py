@@ -39,9 +39,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return mix(docs, queries.language_domains(docs), MIXTURE)
 
 
-def store_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write a token store to a new ``tokens-`` folder in the shared folder, and list the documents in it."""
-    return queries.stored_tokens(docs)
+def store_tokens(spark: SparkSession, docs: DataFrame, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a token store to ``output_dir``, or else to new scratch space, and list the documents in it."""
+    return queries.stored_tokens(docs, output_dir)
 
 
 STAGES = [
@@ -53,9 +53,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``; each result is written as Parquet and read by the next."""
+    *selecting, (_, storing) = STAGES
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in selecting:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return materialize(storing(spark, docs, sf_dir, output_dir))
