@@ -104,7 +104,8 @@ class LineIndex:
         likely = self._probe(materialize(_held_lines(docs, self.rule)), probes_per_task)
         foreign = likely.join(repeats, _KEY).where("doc_id != owner")
         doomed = materialize(foreign.groupBy("doc_id").agg(F.collect_set(F.struct(*_KEY)).alias("doomed")))
-        rows = docs.select("doc_id", F.struct("*").alias("row")).join(doomed, "doc_id", "left")
+        # Never broadcast: these lists grow with the corpus, and repeat so much that their files understate their size.
+        rows = docs.select("doc_id", F.struct("*").alias("row")).join(doomed.hint("merge"), "doc_id", "left")
         drop = F.arrow_udf(_drop_lines, "text string, n_lines long, n_dropped long")
         cleaned = rows.select("row", drop(whole_text("row.text"), "doomed").alias("cleaned"))
         row = F.col("row")
