@@ -94,14 +94,14 @@ class LineIndex:
         recounted = others.groupBy(*_KEY).agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("owner"))
         return self._after(staying, losses.join(recounted, _KEY, "left").fillna({"n_docs": 0}))
 
-    def deduplicate(self, docs: DataFrame, probes_per_task: int = 1 << 20) -> DataFrame:
+    def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Drop the repeats from ``text``, except in their owners, and add ``n_lines`` (before) and ``n_dropped``.
 
         Texts split at line feeds, and a null text is one empty line. An owner keeps all its copies of a line.
         Documents need not be in the index, but rows without an id stay whole. Other columns pass through.
         """
         repeats = self.counts.where(F.col("n_docs") >= self.rule.min_docs)
-        likely = self._probe(materialize(_held_lines(docs, self.rule)), probes_per_task)
+        likely = self._probe(materialize(_held_lines(docs, self.rule)))
         foreign = likely.join(repeats, _KEY).where("doc_id != owner")
         doomed = materialize(foreign.groupBy("doc_id").agg(F.collect_set(F.struct(*_KEY)).alias("doomed")))
         # Never broadcast: these lists grow with the corpus, and repeat so much that their files understate their size.
@@ -129,9 +129,10 @@ class LineIndex:
         filters = materialize(updated.where("slots IS NOT NULL").union(rebuilt))
         return replace(self, holders=holders, counts=counts, filters=filters)
 
-    def _probe(self, lines: DataFrame, probes_per_task: int) -> DataFrame:
-        """The lines that their shard's filter may hold. A busy shard is split, and each part gets the filter."""
-        parted = split_buckets(self._sharded(lines), ["shard"], "doc_id", probes_per_task).drop("parts")
+    def _probe(self, lines: DataFrame) -> DataFrame:
+        """The lines that their shard's filter may hold. A shard with more than a task's share is split."""
+        even_share = lines.count() // int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+        parted = split_buckets(self._sharded(lines), ["shard"], "doc_id", even_share).drop("parts")
         filters = self.filters.join(parted.select("shard", "part").distinct(), "shard")
         together = parted.unionByName(filters, allowMissingColumns=True).repartition("shard", "part")
         return together.sortWithinPartitions("shard", F.isnull("slots")).mapInArrow(_pass_filters, lines.schema)
