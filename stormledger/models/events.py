@@ -1,7 +1,7 @@
 """Estimates of what a survey left open: an event's significance, its intensity class and its damage."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -12,8 +12,9 @@ from stormledger.models.features import magnitudes, training_and_scoring, with_p
 
 PATH_AND_CASUALTIES = ("path_length_miles", "path_width_yards", "injuries", "fatalities")
 CLASSES = ("Weak", "Strong", "Violent")
-# Rarer words are mostly place names, which say nothing about damage.
-NARRATIVES_PER_WORD = 5
+WORD_BUCKETS = 1 << 16
+# Most buckets hold no word, so each gets only a small share of a made-up occurrence.
+WORD_SMOOTHING = 0.01
 # Estimates stay between a cent and about ten trillion dollars, however wild an input is.
 LOG_DAMAGE_RANGE = (-4.6, 30.0)
 
@@ -33,14 +34,14 @@ def narrative_classes(events: DataFrame) -> DataFrame:
     training, scoring = training_and_scoring(events, has_text, label, narrative=F.col("narrative"))
     scoring = scoring.withColumn("actual_class", F.get(F.lit(list(CLASSES)), "label")).drop("label")
     training, scoring = (rows.withColumn("words", words("narrative")) for rows in (training, scoring))
-    counter = CountVectorizer(inputCol="words", outputCol="features", minDF=NARRATIVES_PER_WORD).fit(training)
+    counter = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
 
     # The model numbers only the classes that it has seen.
     seen = [CLASSES[row.label] for row in sorted(training.select("label").distinct().collect())]
-    if len(seen) < 2 or not counter.vocabulary:
+    if len(seen) < 2:
         return scoring.select("event_key", "actual_class", F.lit([*seen, *CLASSES][0]).alias("predicted_class"))
-    predicted = NaiveBayes().fit(counter.transform(training)).transform(counter.transform(scoring))
-    return predicted.select(
+    model = NaiveBayes(smoothing=WORD_SMOOTHING).fit(counter.transform(training))
+    return model.transform(counter.transform(scoring)).select(
         "event_key", "actual_class", F.get(F.lit(seen), F.expr("int(prediction)")).alias("predicted_class")
     )
 
