@@ -43,6 +43,8 @@ def padded(pattern: str) -> str:
 
 def lookup(mapping: Mapping, key: Column) -> Column:
     """The value of ``key`` in a small constant mapping of texts or integers, or null."""
+    if not mapping:
+        return F.lit(None)
     entries = (sql_text(item) if isinstance(item, str) else repr(item) for pair in mapping.items() for item in pair)
     return F.try_element_at(F.expr(f"map({', '.join(entries)})"), key)
 

@@ -2,14 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stormledger.errors import NothingStored
 from stormledger.functions.text import sql_list, sql_text, wholly
 from stormledger.functions.times import OFFSET
-from stormledger.publishing.documents import shard_year, with_document
+from stormledger.publishing.documents import read_release_folder, shard_year, with_document
 from stormledger.publishing.index import INDEX, INDEX_FILE, YEAR_ENTRY
 from stormledger.publishing.shards import SHARD_FOLDER
+from stormledger.quality.checks import require_none
 from stormledger.schemas import STRING, struct
 from stormledger.settings import SHARD_BUDGET_BYTES
 
@@ -81,3 +83,12 @@ def index_disagreements(files: DataFrame) -> DataFrame:
         .where("has_index AND year IS NOT NULL AND index_count IS DISTINCT FROM shard_count")
         .drop("has_index")
     )
+
+
+def require_sound_site(spark: SparkSession, path: str, budget: int | None = SHARD_BUDGET_BYTES) -> None:
+    """Refuse a site folder that fails the audit, or whose index and documents disagree."""
+    files = read_release_folder(spark, path)
+    if files.isEmpty():
+        raise NothingStored(f"{path} holds no files")
+    require_none(audit_releases(files, budget), "the audit")
+    require_none(index_disagreements(files), "reconciling the index")

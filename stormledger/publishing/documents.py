@@ -33,7 +33,7 @@ CONSUMER_COLUMNS = (
 
 
 def read_release_folder(spark: SparkSession, path: str, release_id: int = 0) -> DataFrame:
-    """The files under a published folder, in the shape that the reader and the audit take."""
+    """The files of a site folder, without its history, in the shape that the reader and the audit take."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select(
         F.lit(release_id).cast("bigint").alias("release_id"),
@@ -88,24 +88,30 @@ def shard_year() -> Column:
     return F.regexp_extract("file_path", YEAR_SHARD, 1).try_cast("int")
 
 
-def published_events(files: DataFrame, columns: tuple[str, ...] = CONSUMER_COLUMNS) -> DataFrame:
-    """The events of all intact year documents of the current version: position, key, regions, times and ``columns``."""
-    entry = StructType([PAYLOAD[camel_case(name)] for name in ("event_key", "region_ids", "occurred_at", *columns)])
-    clock_text, zone = (F.regexp_extract("event.occurredAt", SHOWN_TIME, group) for group in (1, 2))
-    clock = clock_text.try_cast("timestamp_ntz")
+def published_payloads(files: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The ``position`` and the named values, as published, of each event in an intact, current year document."""
+    entry = StructType([PAYLOAD[camel_case(name)] for name in columns])
+    values = (f"event.{camel_case(name)} AS {name}" for name in columns)
     return (
         with_document(files.withColumn("shard_year", shard_year()).where("shard_year IS NOT NULL"), events=entry)
         .where("current_version")
         .selectExpr("release_id", "shard_year", "posexplode_outer(events) AS (index, event)")
         .where("index IS NOT NULL")
-        .select(
-            "release_id",
-            "shard_year",
-            F.expr("index + 1 AS position"),
-            F.expr("event.eventKey AS event_key"),
-            F.expr("array_join(event.regionIds, ',') AS region_ids"),
-            clock.alias("occurred_at"),
-            to_utc(clock, F.replace(zone, F.lit("Z"), F.lit(UTC_OFFSET))).alias("occurred_at_utc"),
-            *(F.expr(f"event.{camel_case(name)} AS {name}") for name in columns),
-        )
+        .selectExpr("release_id", "shard_year", "index + 1 AS position", *values)
+    )
+
+
+def published_events(files: DataFrame, columns: tuple[str, ...] = CONSUMER_COLUMNS) -> DataFrame:
+    """The published events as typed rows: position, key, regions, times and ``columns``."""
+    clock_text, zone = (F.regexp_extract("occurred_at", SHOWN_TIME, group) for group in (1, 2))
+    clock = clock_text.try_cast("timestamp_ntz")
+    return published_payloads(files, ("event_key", "region_ids", "occurred_at", *columns)).select(
+        "release_id",
+        "shard_year",
+        "position",
+        "event_key",
+        F.array_join("region_ids", ",").alias("region_ids"),
+        clock.alias("occurred_at"),
+        to_utc(clock, F.replace(zone, F.lit("Z"), F.lit(UTC_OFFSET))).alias("occurred_at_utc"),
+        *columns,
     )

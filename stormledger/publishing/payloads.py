@@ -10,6 +10,7 @@ from stormledger.functions.numbers import finite
 from stormledger.functions.times import iso_text
 from stormledger.quality.checks import any_broken
 from stormledger.schemas import DOUBLE, EVENTS, STRING, struct, types_of
+from stormledger.sources.outlet import Outlet
 
 SCHEMA_VERSION = "2.0"
 
@@ -56,9 +57,11 @@ def payload() -> Column:
 
 
 def export_json_lines(events: DataFrame, path: str) -> None:
-    """Write every event's payload to ``year=<year>`` or ``year=undated`` under a new folder.
+    """Write every event's payload to ``year=<year>`` or ``year=undated`` under ``path``, in place of the last export.
 
     Unlike a year document, this has no size limit: a large year becomes many files.
     """
     year = F.coalesce(local_year().cast("string"), F.lit("undated")).alias("year")
-    events.select(payload().alias("value"), year).hint("rebalance", "year").write.partitionBy("year").text(path)
+    lines = events.select(payload().alias("value"), year).hint("rebalance", "year")
+    with Outlet(events.sparkSession, path).replacing("year=*") as export:
+        lines.write.partitionBy("year").text(export.path)

@@ -21,9 +21,9 @@ from stormledger.publishing.site import Site
 from stormledger.quality.checks import require_none, violations
 from stormledger.schemas import BIGINT, INT, STRING, struct
 from stormledger.settings import DEFAULTS, SHARD_BUDGET_BYTES, Settings
-from stormledger.sources.files import Folder
 from stormledger.sources.inputs import read_input
 from stormledger.sources.literals import literal_table
+from stormledger.sources.outlet import Outlet
 from stormledger.sources.scratch import scratch_folder
 
 ORDER_COLUMNS = ("event_key", "occurred_at", "occurred_at_utc")
@@ -105,24 +105,22 @@ def publish_year_shards(
 ) -> DataFrame:
     """Release one document per local year and return where each event went.
 
-    Events that can't be published are set aside; ``strict`` refuses the run for them instead.
+    Events that can't be published are set aside; ``strict`` refuses the run for them instead. Without any
+    event the release has no documents.
     """
     events = _events(spark, data_dir) if strict else _publishable(spark, data_dir)
-    try:
-        counts = Site(spark, output_dir or scratch_folder(spark, "site")).release(events, settings.clock, budget)
-    except ReleaseRefused as refusal:
-        if strict or refusal.outcome != "no_events":
-            raise
-        counts = {}
-    return shards.in_publication_order(events.select(*ORDER_COLUMNS), counts).select("year", "position", "event_key")
+    site = Site(spark, output_dir or scratch_folder(spark, "site"))
+    return site.release(events, settings.clock, budget, allow_empty=True).select("year", "position", "event_key")
 
 
 def publish_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write the index of the publishable events to a folder that has none, and read it back by year."""
-    events, folder = _publishable(spark, data_dir), Folder(spark, output_dir or scratch_folder(spark, "index"))
-    folder.write_text(index.INDEX_FILE, index.index_document(events, shards.year_counts(events), settings.clock))
+    """Write or replace the index of the publishable events, and read it back by year."""
+    events, folder = _publishable(spark, data_dir), Outlet(spark, output_dir or scratch_folder(spark, "index"))
+    document = index.index_document(events, shards.year_counts(events), settings.clock)
+    with folder.replacing(index.INDEX_FILE) as new:
+        new.write_text(index.INDEX_FILE, document)
     return (
         spark.read.schema(index.INDEX)
         .json(folder / index.INDEX_FILE)

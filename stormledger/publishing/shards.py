@@ -1,51 +1,30 @@
 """Year documents: ``events/<year>.json`` holds all events of one local year, newest first.
 
-No document is ever held in memory. Each event becomes its own fragment of the text, and Spark's text
-writer lays the fragments down in order. If a year has too many events for one task, many tasks sort and
-write it in pieces, and only the finished bytes are streamed into one file.
+Events are numbered in evenly sized range slices and rendered into short pieces of their documents, both by
+many tasks however the years are filled. A document is one file, so one task then lays its finished pieces
+down through Spark's text writer. No document is ever held in memory.
 """
 
-import warnings
-from collections.abc import Iterator
 from itertools import accumulate
-from uuid import uuid4
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.events import count_where, local_year
 from stormledger.functions.text import lookup
-from stormledger.operators.ordering import number_rows, range_slices
+from stormledger.operators.ordering import number_rows
 from stormledger.publishing.payloads import IS_PUBLISHABLE, SCHEMA_VERSION, payload
-from stormledger.schemas import INT, struct
 from stormledger.sources.files import Folder
-from stormledger.sources.literals import literal_table
 
-# About 100 MB of JSON.
-EVENTS_PER_TASK = 100_000
+EVENTS_PER_PIECE = 1024
 SHARD_FOLDER = "events"
 OPENING = f'{{"schemaVersion":"{SCHEMA_VERSION}","year":%s,"events":['
 CLOSING = "]}"
-COPY_BUFFER_BYTES = 8 * 1024 * 1024
 ONE_PLAIN_FILE = {"maxRecordsPerFile": 0, "compression": "none"}
 
 YearCounts = dict[int, int]
 
 
-def _newest_first() -> list[Column]:
-    return [F.desc_nulls_last("occurred_at_utc"), F.asc_nulls_last("event_key")]
-
-
-def _fits_one_task(counts: YearCounts, events_per_task: int) -> bool:
-    return all(count <= events_per_task for count in counts.values())
-
-
-def _position_in_small_year() -> Column:
-    return F.row_number().over(Window.partitionBy("year").orderBy(_newest_first())).cast("bigint")
-
-
 def year_totals(events: DataFrame) -> DataFrame:
     """Each local ``year`` with its ``event_count``, ``invalid_count`` and the exact ``shard_bytes`` of its document.
 
@@ -66,83 +45,33 @@ def year_counts(events: DataFrame) -> YearCounts:
     return dict(events.where("occurred_at IS NOT NULL").groupBy(local_year()).count().collect())
 
 
-def in_publication_order(events: DataFrame, counts: YearCounts, events_per_task: int = EVENTS_PER_TASK) -> DataFrame:
+def in_publication_order(events: DataFrame, counts: YearCounts) -> DataFrame:
     """Add each dated event's local ``year`` and its ``position`` in that year's document."""
-    dated = events.withColumn("year", local_year())
-    if _fits_one_task(counts, events_per_task):
-        return dated.withColumn("position", _position_in_small_year())
     years = sorted(counts)
     in_earlier_years = dict(zip(years, accumulate(map(counts.get, years), initial=0), strict=False))
-    numbered = number_rows(dated, ["year", *_newest_first()], "position")
+    order = ["year", F.desc_nulls_last("occurred_at_utc"), F.asc_nulls_last("event_key")]
+    numbered = number_rows(events.withColumn("year", local_year()), order, "position")
     return numbered.withColumn("position", F.col("position") - lookup(in_earlier_years, F.col("year")))
 
 
-def write_shards(
-    events: DataFrame, counts: YearCounts, folder: Folder, release: str, events_per_task: int = EVENTS_PER_TASK
-) -> None:
-    """Write the documents to the new subfolder ``release``. They are built beside it and renamed when complete."""
-    folder.make(f"{release}/{SHARD_FOLDER}")
-    in_pieces = not _fits_one_task(counts, events_per_task) and _can_join_pieces(folder)
-    write = _write_in_pieces if in_pieces else _write_whole
-    with folder.drafts() as drafts:
-        for year, name in write(events.withColumn("year", local_year()), counts, folder, f"{drafts}/text").items():
-            folder.move(name, f"{release}/{SHARD_FOLDER}/{year}.json")
-
-
-def _can_join_pieces(folder: Folder) -> bool:
-    """Tasks join pieces through Arrow, which knows fewer file systems than Spark does."""
-    try:
-        system, root = FileSystem.from_uri(folder.address())
-        system.get_file_info(FileSelector(root))
-    except (pa.ArrowException, OSError) as error:
-        warnings.warn(f"each year is sorted on disk by one task, as Arrow can't open the site: {error}", stacklevel=2)
-        return False
-    return True
-
-
-def _write_whole(events: DataFrame, counts: YearCounts, folder: Folder, drafts: str) -> dict[int, str]:
-    ordered, position = events.withColumn("position", _position_in_small_year()), F.col("position")
+def write_shards(ordered: DataFrame, counts: YearCounts, folder: Folder) -> None:
+    """Write the documents of events in publication order. They are built apart and renamed when complete."""
+    position = F.col("position")
     fragment = F.concat(
         F.when(position == 1, F.format_string(OPENING, "year")).otherwise(","),
         payload(),
         F.when(position == lookup(counts, F.col("year")), CLOSING).otherwise(""),
     )
-    # The writer must put a separator after each row. Every fragment ends in one brace, so that serves as one.
-    lines = ordered.sortWithinPartitions("year", "position").select("year", fragment.alias("text"))
-    lines = lines.selectExpr("year", "string(substring(binary(text), 1, octet_length(text) - 1)) AS value")
-    lines.write.partitionBy("year").options(lineSep="}", **ONE_PLAIN_FILE).text(folder / drafts)
-    return {year: f"{drafts}/year={year}/{name}" for year in counts for name in folder.names(f"{drafts}/year={year}")}
-
-
-def _write_in_pieces(events: DataFrame, counts: YearCounts, folder: Folder, drafts: str) -> dict[int, str]:
-    lines = (
-        range_slices(events, ["year", *_newest_first()], "piece")
-        .sortWithinPartitions("year", "piece", *_newest_first())
-        .select("year", "piece", payload())
+    fragments = F.sort_array(F.collect_list(F.struct(position, fragment.alias("text"))))["text"]
+    pieces = ordered.groupBy("year", F.expr(f"position div {EVENTS_PER_PIECE} AS piece")).agg(
+        F.array_join(fragments, "").alias("text")
     )
-    lines.write.partitionBy("year", "piece").options(lineSep=",", **ONE_PLAIN_FILE).text(folder / drafts)
-    address = folder.address()
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(address)
-        for year in (year for batch in batches for year in batch["year"].to_pylist()):
-            name = _join_pieces(system, f"{root}/{drafts}/year={year}", year)
-            yield pa.record_batch({"year": [year], "name": [f"{drafts}/year={year}/{name}"]})
-
-    years = literal_table(events.sparkSession, zip(counts), struct(year=INT))
-    return dict(years.mapInArrow(join, "year bigint, name string").collect())
-
-
-def _join_pieces(system: FileSystem, path: str, year: int) -> str:
-    """Stream a year's pieces, less the last comma, into one file. Each task attempt makes a file of its own."""
-    pieces = [info for info in system.get_file_info(FileSelector(path, recursive=True)) if info.extension == "txt"]
-    pieces.sort(key=lambda piece: int(piece.path.split("/")[-2].removeprefix("piece=")))
-    name, remaining = f"{uuid4().hex}.json", sum(piece.size for piece in pieces) - 1
-    with system.open_output_stream(f"{path}/{name}") as document:
-        document.write((OPENING % year).encode())
-        for piece in pieces:
-            with system.open_input_stream(piece.path) as source:
-                while remaining and (block := source.read(min(remaining, COPY_BUFFER_BYTES))):
-                    remaining -= document.write(block)
-        document.write(CLOSING.encode())
-    return name
+    # The writer must put a separator after each row. Every piece ends in one brace, so that serves as one.
+    lines = pieces.selectExpr("year", "piece", "string(substring(binary(text), 1, octet_length(text) - 1)) AS value")
+    writer = lines.repartition("year").sortWithinPartitions("year", "piece").drop("piece").write.partitionBy("year")
+    folder.make(SHARD_FOLDER)
+    with folder.drafts() as drafts:
+        writer.options(lineSep="}", **ONE_PLAIN_FILE).text(folder / f"{drafts}/text")
+        for year in counts:
+            (name,) = folder.names(written := f"{drafts}/text/year={year}")
+            folder.move(f"{written}/{name}", f"{SHARD_FOLDER}/{year}.json")

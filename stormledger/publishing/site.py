@@ -1,7 +1,8 @@
-"""Releases. Each is a complete folder of its own that goes live in one step, or not at all.
+"""The site: ``index.json`` and ``events/<year>.json`` in one folder, replaced release by release.
 
-So readers never see documents of two releases together, a year that lost its events is simply not in the
-next release, and a refused or interrupted run leaves the previous release live.
+A release is validated and written in full before anything live is touched, so a refused or interrupted run
+leaves the previous one. Readers never see documents of two releases together, and a year that lost its
+events is simply not in the next release.
 """
 
 from datetime import datetime
@@ -11,19 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from stormledger.errors import NothingStored, ReleaseRefused
 from stormledger.operators.concurrency import run_together
 from stormledger.publishing.index import INDEX_FILE, index_document
-from stormledger.publishing.shards import EVENTS_PER_TASK, YearCounts, write_shards, year_totals
+from stormledger.publishing.shards import SHARD_FOLDER, YearCounts, in_publication_order, write_shards, year_totals
 from stormledger.settings import SHARD_BUDGET_BYTES
-from stormledger.sources.commits import VersionedFolder
 from stormledger.sources.files import Folder
+from stormledger.sources.outlet import Outlet
 
 
-def validated_counts(events: DataFrame, budget: int | None) -> YearCounts:
+def validated_counts(events: DataFrame, budget: int | None, allow_empty: bool = False) -> YearCounts:
     """The number of events in each year, from one pass that refuses anything unfit to publish."""
     sizes = [] if budget is None else ["shard_bytes"]
     years = year_totals(events).select("year", "event_count", "invalid_count", *sizes).collect()
     if invalid := sum(year.invalid_count for year in years):
         raise ReleaseRefused("invalid_events", f"{invalid} events lack a time or an id, or have the wrong provenance")
-    if not years:
+    if not years and not allow_empty:
         raise ReleaseRefused("no_events", "there is nothing to publish")
     if sizes and (too_large := sorted(year.year for year in years if year.shard_bytes > budget)):
         raise ReleaseRefused("over_budget", f"the documents of {too_large} exceed {budget} bytes")
@@ -31,30 +32,33 @@ def validated_counts(events: DataFrame, budget: int | None) -> YearCounts:
 
 
 class Site:
-    """The releases under ``path``, of which the last committed one is live."""
-
-    def __init__(self, spark: SparkSession, path: str, events_per_task: int = EVENTS_PER_TASK):
-        self.spark, self.events_per_task = spark, events_per_task
-        self.folder = VersionedFolder(spark, path)
-
-    def release(self, events: DataFrame, clock: datetime, budget: int | None = SHARD_BUDGET_BYTES) -> YearCounts:
-        """Publish all of ``events`` or raise ``ReleaseRefused``; a document is never split or trimmed to fit."""
-        base, counts = self.folder.latest(), validated_counts(events, budget)
-        release = self.folder.new_data_folder()
-        index, _ = run_together(
-            self.spark,
-            lambda: index_document(events, counts, clock),
-            lambda: write_shards(events, counts, self.folder, release, self.events_per_task),
+    """The folder that consumers read, at an address that never changes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.folder = spark, Outlet(spark, path)
+
+    def release(
+        self, events: DataFrame, clock: datetime, budget: int | None = SHARD_BUDGET_BYTES, allow_empty: bool = False
+    ) -> DataFrame:
+        """Publish all of ``events`` or raise ``ReleaseRefused``; a document is never split or trimmed to fit.
+
+        Returns the events with the ``year`` and ``position`` that they were written at.
+        """
+        self.folder.finish()
+        counts = validated_counts(events, budget, allow_empty)
+        index, ordered = run_together(
+            self.spark, lambda: index_document(events, counts, clock), lambda: in_publication_order(events, counts)
         )
-        self.folder.write_text(f"{release}/{INDEX_FILE}", index)
-        self.folder.commit({"release": release}, base)
-        return counts
+        with self.folder.replacing(SHARD_FOLDER, INDEX_FILE) as release:
+            write_shards(ordered, counts, release)
+            release.write_text(INDEX_FILE, index)
+        return ordered
 
     def has_release(self) -> bool:
-        return bool(self.folder.latest().version)
+        return self.folder.exists(INDEX_FILE)
 
     def live(self) -> Folder:
-        """The folder to serve or deploy; it holds ``index.json`` and ``events``, and never changes."""
-        if not (record := self.folder.latest().record):
+        """The site's folder, once it holds a release."""
+        if not self.has_release():
             raise NothingStored(f"nothing has been released to {self.folder.path}")
-        return Folder(self.spark, self.folder / record["release"])
+        return self.folder

@@ -1,19 +1,45 @@
 """Names and small documents on whatever file system Spark writes to. Table rows never pass through here."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and its form of a path."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def matching_files(spark: SparkSession, path: str, endings: tuple[str, ...]) -> list[str]:
+    """The paths of the visible files of a folder, or of one file, whose names have one of the endings."""
+    system, located = _located(spark, path)
+    files = (status.getPath().toString() for status in system.listStatus(located) if status.isFile())
+    return sorted(file for file in files if file.endswith(endings) and file.rpartition("/")[2][0] not in "._")
+
+
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """At most ``size`` bytes from the start of a file, unpacked if its name ends in ``.gz``."""
+    system, located = _located(spark, path)
+    with closing(system.open(located)) as stream:
+        if not (path.endswith(".gz") and stream.available()):
+            return bytes(stream.readNBytes(size))
+        try:
+            with closing(getattr(spark._jvm, "java.util.zip.GZIPInputStream")(stream)) as unpacked:
+                return bytes(unpacked.readNBytes(size))
+        except Py4JJavaError as error:
+            raise ValueError(f"{path} can't be unpacked: {error.java_exception.getMessage()}") from error
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store; names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        root = self._hadoop_path(str(path))
-        self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system, root = _located(spark, path)
         self.path = self._system.makeQualified(root).toString()
 
     def __truediv__(self, name: str) -> str:
@@ -22,10 +48,6 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
-    def address(self) -> str:
-        """The folder as a standard URI, for libraries other than Hadoop."""
-        return self._hadoop_path(self.path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
-
     def exists(self, name: str) -> bool:
         return self._system.exists(self._at(name))
 
@@ -64,19 +86,17 @@ class Folder:
             raise OSError(f"could not move {self / source} to {self / target}")
 
     def read_text(self, name: str) -> str:
-        stream = self._system.open(self._at(name))
-        try:
+        with closing(self._system.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, name: str, text: str) -> None:
         """Write a new file under a hidden name and rename it, so that it is never seen half-written."""
         parent, slash, _ = name.rpartition("/")
         draft = f"{parent}{slash}.{uuid4().hex}.tmp"
-        stream = self._system.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.move(draft, name)
+            with closing(self._system.create(self._at(draft), False)) as stream:
+                stream.write(text.encode())
+            self.move(draft, name)
+        except FileExistsError:
+            self._system.delete(self._at(draft), False)
+            raise

@@ -1,4 +1,4 @@
-"""Stopping a job just before one of its commits, as a lost machine would."""
+"""Stopping a job just before one of its commits or renames, as a lost machine would."""
 
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from stormledger.sources.commits import VersionedFolder
+from stormledger.sources.files import Folder
 
 STOPPED = "stopped for the test"
 
@@ -22,3 +23,17 @@ def stopped_before_commit(folder_name, after=0):
 
     with patch.object(VersionedFolder, "commit", commit_or_stop), pytest.raises(Exception, match=STOPPED):
         yield
+
+
+@contextmanager
+def stopped_before_move(target_start):
+    """Expect the enclosed job to fail when it renames something to a name that starts with ``target_start``."""
+    move = Folder.move
+
+    def move_or_stop(folder, source, target):
+        if target.startswith(target_start) and source.startswith("_history"):
+            raise RuntimeError(STOPPED)
+        move(folder, source, target)
+
+    with patch.object(Folder, "move", move_or_stop), pytest.raises(Exception, match=STOPPED):
+        yield

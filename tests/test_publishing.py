@@ -2,23 +2,24 @@
 
 import json
 import math
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from stormledger.errors import CheckFailed, NothingStored, ReleaseRefused
 from stormledger.publishing import queries
-from stormledger.publishing.audit import audit_releases, index_disagreements
+from stormledger.publishing.audit import audit_releases, index_disagreements, require_sound_site
 from stormledger.publishing.documents import published_events, read_release_folder
 from stormledger.publishing.index import index_document
 from stormledger.publishing.payloads import IS_PUBLISHABLE
-from stormledger.publishing.shards import EVENTS_PER_TASK, in_publication_order, year_counts
+from stormledger.publishing.shards import EVENTS_PER_PIECE
 from stormledger.publishing.site import Site
 from stormledger.sources.inputs import read_input
 from stormledger.statements import statement
-from tests.builders import CLOCK, event, frame
+from tests.builders import CLOCK, at, event, frame, write_inputs
 from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_table, stored_rows, tuples
-from tests.stopping import stopped_before_commit
+from tests.stopping import stopped_before_commit, stopped_before_move
 
 FLAGS = {"is_alabama": "alabama", "is_dixie_cohort": "dixie", "is_tornado_cohort": "tornado"}
 
@@ -34,9 +35,14 @@ def plain_payload(row):
     return record
 
 
+def visible_files(folder):
+    files = {str(path.relative_to(folder)): path for path in folder.rglob("[!.]*") if path.is_file()}
+    return {name: path.read_bytes() for name, path in files.items() if not name.startswith("_history")}
+
+
 def live_files(site):
     folder = Path(site.live().path.removeprefix("file:"))
-    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("[!.]*") if path.is_file()}
+    return visible_files(folder)
 
 
 @pytest.fixture
@@ -73,12 +79,11 @@ def test_payloads_hold_the_rows_values_and_are_exported_by_year(spark, request,
 
 
 @pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize("events_per_task", [EVENTS_PER_TASK, 20], ids=["whole years", "in pieces"])
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
-def test_documents_have_the_measured_size_and_the_stated_order(spark, request, tmp_path, folder, events_per_task):
-    data_dir, site = request.getfixturevalue(folder), Site(spark, str(tmp_path / "my site"), events_per_task)
+def test_documents_have_the_measured_size_and_the_stated_order(spark, request, tmp_path, folder):
+    data_dir, site = request.getfixturevalue(folder), Site(spark, str(tmp_path / "my site"))
     publishable = read_input(spark, data_dir, "stored_events").where(IS_PUBLISHABLE)
-    site.release(publishable, CLOCK, budget=None)
+    ordered = site.release(publishable, CLOCK, budget=None)
 
     files = {name: content for name, content in live_files(site).items() if name != "index.json"}
     sizes = queries.check_shard_budget(spark, data_dir).collect()
@@ -92,8 +97,6 @@ def test_documents_have_the_measured_size_and_the_stated_order(spark, request, t
     assert_same_rows([(*place, record["eventKey"]) for *place, record in written], (row.values() for row in stated))
     payloads = [json.dumps(plain_payload(row.asDict())) for row in publishable.collect()]
     assert sorted(json.dumps(record) for *_, record in written) == sorted(payloads)
-
-    ordered = in_publication_order(publishable, year_counts(publishable), events_per_task)
     assert_matches_sql(ordered.select("year", "position", "event_key"), data_dir, statement("publish_year_shards"))
 
 
@@ -110,12 +113,29 @@ def test_a_release_passes_its_own_audit_and_reads_back(spark, site, events):
     assert tuples(published_events(files), *columns) == tuples(rows, *columns)
 
 
-def test_large_years_are_published_on_a_file_system_that_only_spark_knows(spark, tmp_path, events):
+@pytest.mark.usefixtures("many_tasks")
+def test_a_year_with_most_rows_is_published_in_order_on_a_file_system_that_only_spark_knows(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.sites.link./all", tmp_path.as_uri())
-    site = Site(spark, "viewfs://sites/all/site", events_per_task=1)
-    with pytest.warns(UserWarning, match="one task"):
-        site.release(events(event(), event()), CLOCK)
-    assert len(json.loads(site.live().read_text("events/2020.json"))["events"]) == 2
+    times = (at("2020-01-01") + timedelta(minutes=number // 3) for number in range(3 * EVENTS_PER_PIECE + 5))
+    rows = [event(str(time), narrative="é}") for time in times]
+    data_dir = write_inputs(tmp_path / "data", stored_events=[event("2019-05-01"), *rows, event("2021-05-01")])
+    queries.publish_year_shards(spark, data_dir, "viewfs://sites/all/site")
+    written = json.loads((tmp_path / "site/events/2020.json").read_text())["events"]
+    newest_first = sorted(rows, key=lambda row: (CLOCK - row["occurred_at_utc"], row["event_key"]))
+    assert [record["eventKey"] for record in written] == [row["event_key"] for row in newest_first]
+    require_sound_site(spark, "viewfs://sites/all/site", budget=None)
+
+
+@pytest.mark.parametrize("job", [queries.publish_index, queries.event_payloads, queries.publish_year_shards])
+def test_publishing_again_to_one_folder_shows_only_the_last_input(spark, tmp_path, empty_dir, job):
+    def published(data_dir):
+        job(spark, data_dir, str(tmp_path / "out"))
+        return repr(visible_files(tmp_path / "out"))
+
+    assert "1974" in published(write_inputs(tmp_path / "first", stored_events=[event("1974-04-03")]))
+    second = published(write_inputs(tmp_path / "second", stored_events=[event("2011-04-27")]))
+    assert "2011-04-27" in second and "1974-04-03" not in second
+    assert "2011" not in published(empty_dir) and not list(tmp_path.rglob("*.tmp"))
 
 
 def test_a_document_of_exactly_the_budget_is_published(site, events):
@@ -135,7 +155,7 @@ def test_refused_and_stopped_runs_leave_the_previous_release(site, events):
     for outcome, rows in (("no_events", []), ("invalid_events", [event(), event(event_id="")])):
         with pytest.raises(ReleaseRefused, match=outcome):
             site.release(events(*rows), CLOCK)
-    with stopped_before_commit("site"):
+    with stopped_before_commit("site/_history"):
         site.release(events(event("2021-05-01")), CLOCK)
     assert live_files(site) == before
 
@@ -143,6 +163,18 @@ def test_refused_and_stopped_runs_leave_the_previous_release(site, events):
     assert live_files(site).keys() == {"index.json", "events/2021.json"}
 
 
+@pytest.mark.parametrize("entry", ["events", "index.json"])
+def test_a_stop_during_the_swap_shows_no_mixture_and_even_a_refused_run_completes_it(spark, site, events, entry):
+    site.release(events(event("2019-05-01")), CLOCK)
+    with stopped_before_move(entry):
+        site.release(events(event("2021-05-01")), CLOCK)
+    assert not site.has_release()
+    with pytest.raises(ReleaseRefused):
+        site.release(events(), CLOCK)
+    assert live_files(site).keys() == {"index.json", "events/2021.json"}
+    require_sound_site(spark, site.folder.path)
+
+
 def test_the_index_writes_out_nulls_and_must_add_up(events):
     rows = events(event("2019-12-31 23:30"), event("2011-04-27"), event("2011-04-28"))
     index = json.loads(index_document(rows, {2011: 2, 2019: 1}, CLOCK))

@@ -33,14 +33,13 @@ def sound_dir(tmp_path):
 def test_sound_feeds_are_published_and_faulty_ones_only_rebuild_the_tables(spark, sound_dir, tmp_path):
     output, site = str(tmp_path / "out"), Site(spark, str(tmp_path / "out" / "site"))
     assert daily_refresh(spark, sound_dir, output).collect() == [(*year, True) for year in YEARS]
-    release = site.live().path
-    index = json.loads(site.live().read_text("index.json"))
+    release, index = site.folder.history.latest(), json.loads(site.live().read_text("index.json"))
     assert [tuple(entry.values()) for entry in index["eventYearIndex"]] == [(2027, 1), (2026, 2), (1974, 2)]
 
     repeated = write_inputs(tmp_path / "repeated", storm_details=[*DETAILS, DETAILS[0] | {"row_id": 0}])
     assert daily_refresh(spark, repeated, output).collect() == [(1974, 2, 0, 2, False), (2026, 1, 0, 0, False)]
     assert daily_refresh(spark, sound_dir, output, Settings(shard_budget=900)).collect() == [(*y, False) for y in YEARS]
-    assert site.live().path == release
+    assert (site.folder.history.latest(), json.loads(site.live().read_text("index.json"))) == (release, index)
 
 
 def test_a_run_after_stops_at_each_step_gives_the_same_tables(spark, sound_dir):
@@ -50,7 +49,7 @@ def test_a_run_after_stops_at_each_step_gives_the_same_tables(spark, sound_dir):
         ("raw_preliminary", 0),
         ("fct_events", 0),
         ("agg_county", 0),
-        ("site", 0),
+        ("site/_history", 0),
     ):
         with stopped_before_commit(folder, after):
             daily_refresh(spark, sound_dir, warehouse.path)
