@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -14,39 +15,55 @@ from stormledger.ingest.confirmed import raw_confirmed
 from stormledger.ingest.landed import confirmed_records
 from stormledger.jobs import all_jobs
 from stormledger.plans.daily import refresh
+from stormledger.plans.downloads import Downloads, publish_downloads
 from stormledger.plans.landing import land
-from stormledger.publishing.audit import audit_releases, index_disagreements
-from stormledger.publishing.documents import read_release_folder
-from stormledger.quality.checks import require_none
+from stormledger.publishing.audit import require_sound_site
 from stormledger.session import build_session
 from stormledger.settings import DEFAULTS, Settings
-from stormledger.sources.csv_files import read_csv_folder
-from stormledger.sources.inputs import Feeds, read_inputs
+from stormledger.sources.csv_files import FolderFiles
+from stormledger.sources.inputs import Feeds, read_input, read_inputs
+from stormledger.warehouse.intensity import standard_ratings
+from stormledger.warehouse.seeds import RatingSeed, apply_seed, write_seed
 from stormledger.warehouse.store import Warehouse
 
 
+def _settings(args: argparse.Namespace) -> Settings:
+    return Settings(**{field.name: getattr(args, field.name) for field in fields(Settings) if field.name in args})
+
+
+def _downloads(spark: SparkSession, args: argparse.Namespace) -> Downloads:
+    reports = FolderFiles.at(spark, args.reports) if args.reports else FolderFiles(spark, [])
+    ratings = RatingSeed(spark, args.ratings).sound_dimension() if args.ratings else None
+    return Downloads(FolderFiles.at(spark, args.input), reports, ratings)
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn folders of downloaded CSV files into a new data folder."""
-    land(spark, args.input, args.reports, args.output, args.clock)
-    print(f"landed in {args.output}")
+    """Add the downloaded CSV files that a data folder doesn't have yet."""
+    confirmed, reports, ratings = _downloads(spark, args)
+    print(f"landed {land(spark, confirmed, reports, args.output, _settings(args), ratings)} files in {args.output}")
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild all tables, test them, and publish the site if they are sound."""
-    settings = Settings(clock=args.clock, shard_budget=args.shard_budget or None)
     feeds, extract = Feeds.read(spark, args.input), args.baseline and BaselineExtract(spark, args.baseline)
-    result = refresh(feeds, Warehouse(spark, args.output), settings, strict=not args.allow_gaps, extract=extract)
+    result = refresh(feeds, Warehouse(spark, args.output), _settings(args), strict=not args.allow_gaps, extract=extract)
     if result.held_back:
         raise Refusal(f"the tables were rebuilt, but not published: {result.held_back}")
     print(f"published {result.site.live().path}")
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the day's downloads, hold back faulty events, and publish and audit the rest."""
+    events = publish_downloads(spark, _downloads(spark, args), args.output, args.site, _settings(args))
+    print(f"published {events.sound().count()} events and held back {events.held().count()}")
+
+
 def _baseline(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the historical extract, or add years to it."""
     extract = BaselineExtract(spark, args.output)
     write = extract.append if args.append else extract.build
     listing, details = read_inputs(spark, args.input, "bulk_files", "storm_details")
-    write(listing, details, args.first_year, args.last_year, args.clock, strict=not args.allow_gaps)
+    write(listing, details, args.first_year, args.last_year, _settings(args), strict=not args.allow_gaps)
     print(f"the extract holds {extract.manifest()['eventCount']} events")
 
 
@@ -54,24 +71,33 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a CSV file, or a folder of them, into a warehouse's raw confirmed table."""
     table = Warehouse(spark, args.output).raw_confirmed
     write = table.append if args.append else table.replace
-    write(raw_confirmed(confirmed_records(read_csv_folder(spark, args.input)), Settings(clock=args.clock)))
+    write(raw_confirmed(confirmed_records(FolderFiles.at(spark, args.input)), _settings(args)))
     print(f"the raw confirmed table holds {table.read().count()} rows")
 
 
+def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the standard ratings as a CSV file to edit."""
+    write_seed(standard_ratings(spark), args.output)
+    print(f"wrote the ratings to {args.output}")
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a rating CSV as the dimension, and restate the stored events from it."""
+    events = read_input(spark, args.input, "stored_events")
+    copy = apply_seed(Warehouse(spark, args.output), events, args.seed, strict=not args.allow_faults)
+    print(f"the seed changed {copy.where('is_changed').count()} events")
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Check a published folder as a consumer would find it."""
-    files = read_release_folder(spark, args.input)
-    if files.isEmpty():
-        raise Refusal(f"{args.input} holds no files")
-    require_none(audit_releases(files, args.shard_budget or None), "the audit")
-    require_none(index_disagreements(files), "reconciling the index")
+    """Check a site folder as a consumer would find it."""
+    require_sound_site(spark, args.input, args.shard_budget)
     print("the release is sound")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any job by name, and show or save its result."""
     job = all_jobs()[args.job]
-    offered = {"settings": Settings(clock=args.clock), "output_dir": args.output}
+    offered = {"settings": _settings(args), "output_dir": args.output}
     result = job(
         spark, args.input, **{name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     )
@@ -81,6 +107,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=40)
 
 
+def _byte_limit(text: str) -> int | None:
+    return int(text) or None
+
+
 def _utc_clock(text: str) -> datetime:
     clock = datetime.fromisoformat(text)
     return clock.astimezone(UTC).replace(tzinfo=None) if clock.tzinfo else clock
@@ -92,29 +122,43 @@ def _parser() -> argparse.ArgumentParser:
         "job": {"choices": all_jobs(), "metavar": "job", "help": "a name from the jobs command"},
         "input": {"help": "the folder to read"},
         "output": {"help": "the folder to write to"},
+        "site": {"help": "the folder that consumers read"},
+        "seed": {"help": "a CSV file of ratings"},
         "--output": {"help": "where the job stores its tables or files (default: new scratch space)"},
         "--clock": {"type": _utc_clock, "default": now, "help": "the run's time, ISO 8601 (default: now)"},
         "--reports": {"help": "the folder of report files, whose names sort in their order of arrival"},
+        "--ratings": {"help": "a CSV file of ratings to use from now on"},
+        "--confirmed-url": {"default": DEFAULTS.confirmed_url, "help": "the address stamped on confirmed events"},
+        "--reports-url": {"default": DEFAULTS.reports_url, "help": "the address stamped on reports"},
+        "--listing-url": {"help": "where the confirmed files are listed, for manifests (default: --confirmed-url)"},
+        "--report-start": {"type": _utc_clock, "help": "take reports after this time (default: the confirmed cutoff)"},
+        "--report-end": {"type": _utc_clock, "help": "take reports up to this time (default: the clock)"},
+        "--allow-faults": {"action": "store_true", "help": "go on although the seed fails its tests"},
         "--baseline": {"help": "an extract written by the baseline command, to take its years from"},
         "--allow-gaps": {"action": "store_true", "help": "go on although a past year has no file"},
         "--append": {"action": "store_true", "help": "add to what is stored instead of replacing it"},
         "--first-year": {"type": int, "default": DEFAULTS.first_year},
         "--last-year": {"type": int, "default": DEFAULTS.last_baseline_year},
         "--shard-budget": {
-            "type": int,
+            "type": _byte_limit,
             "default": DEFAULTS.shard_budget,
             "help": "bytes per year document; 0 for no limit",
         },
         "--save": {"help": "write the whole result as Parquet to this new folder"},
         "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
     }
+    run = ("--clock", "--confirmed-url", "--reports-url", "--listing-url")
+    downloads, window = ("--reports", "--ratings"), ("--report-start", "--report-end")
     commands = {
-        _land: ("input", "output", "--clock", "--reports"),
-        _refresh: ("input", "output", "--clock", "--baseline", "--allow-gaps", "--shard-budget"),
-        _baseline: ("input", "output", "--clock", "--allow-gaps", "--append", "--first-year", "--last-year"),
-        _load: ("input", "output", "--clock", "--append"),
+        _land: ("input", "output", *run, *downloads),
+        _refresh: ("input", "output", *run, *window, "--baseline", "--allow-gaps", "--shard-budget"),
+        _publish: ("input", "output", "site", *run, *downloads, *window, "--shard-budget"),
+        _baseline: ("input", "output", *run, "--allow-gaps", "--append", "--first-year", "--last-year"),
+        _load: ("input", "output", "--clock", "--confirmed-url", "--append"),
+        _seed: ("output",),
+        _restate: ("seed", "input", "output", "--allow-faults"),
         _audit: ("input", "--shard-budget"),
-        _run: ("job", "input", "--output", "--clock", "--save", "--rows"),
+        _run: ("job", "input", "--output", *run, *window, "--save", "--rows"),
     }
     parser = argparse.ArgumentParser(prog="stormledger", description="Tornado event analytics on Spark.")
     parser.add_argument("--cores", type=int, help="run on this many local cores instead of the submitted master")

@@ -1,6 +1,5 @@
 """The historical baseline: decades of national files reduced to their cohort tornadoes, as gzip CSV."""
 
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from stormledger.ingest.confirmed import EVENT_TYPE, cohort_tornadoes
 from stormledger.ingest.listing import Picks, file_year, is_from, pick_files, require_files
 from stormledger.operators.concurrency import run_together
 from stormledger.schemas import BIGINT, CONFIRMED_FIELDS, INT, STRING, struct, texts
-from stormledger.settings import year_range
+from stormledger.settings import Settings, year_range
 from stormledger.sources.commits import Commit, VersionedFolder
 from stormledger.sources.literals import literal_table
 
@@ -41,22 +40,22 @@ class BaselineExtract:
         self.folder = VersionedFolder(spark, path)
 
     def build(
-        self, listing: DataFrame, details: DataFrame, first: int, last: int, clock: datetime, strict: bool = False
+        self, listing: DataFrame, details: DataFrame, first: int, last: int, settings: Settings, strict: bool = False
     ) -> None:
         """Replace the extract with the years ``first`` to ``last``. ``strict`` refuses a year without a file."""
-        self._add_years(listing, details, year_range(first, last), clock, strict, self.folder.latest(), kept={})
+        self._add_years(listing, details, year_range(first, last), settings, strict, self.folder.latest(), kept={})
 
     def append(
-        self, listing: DataFrame, details: DataFrame, first: int, last: int, clock: datetime, strict: bool = False
+        self, listing: DataFrame, details: DataFrame, first: int, last: int, settings: Settings, strict: bool = False
     ) -> None:
         """Add years to an existing extract, leaving its files as they are. Any overlap refuses them all."""
         years, base = year_range(first, last), self._committed()
         if overlap := [year for year in years if year in base.record["years"]]:
             raise OverlappingYears(overlap)
-        self._add_years(listing, details, years, clock, strict, base, kept=base.record)
+        self._add_years(listing, details, years, settings, strict, base, kept=base.record)
 
     def manifest(self) -> dict:
-        """Source, retrieval time, filter, years, file names and counts, as stored."""
+        """Source, its listing's address, retrieval time, filter, years, file names and counts, as stored."""
         return self._committed().record
 
     def files(self) -> Picks:
@@ -101,7 +100,7 @@ class BaselineExtract:
         listing: DataFrame,
         details: DataFrame,
         years: range,
-        clock: datetime,
+        settings: Settings,
         strict: bool,
         base: Commit,
         kept: dict,
@@ -121,7 +120,8 @@ class BaselineExtract:
         files = kept.get("filesByYear", {}) | {str(year): name for year, name in picks.items()}
         manifest = {
             "source": "Yearly details files of the confirmed storm events feed",
-            "retrievedAt": clock.isoformat() + UTC_OFFSET,
+            "sourceIndex": settings.source_index,
+            "retrievedAt": settings.clock.isoformat() + UTC_OFFSET,
             "filter": {"eventType": EVENT_TYPE, "states": COHORT_STATES},
             "years": sorted(map(int, counts)),
             "filesByYear": dict(sorted(files.items())),

@@ -9,44 +9,48 @@ from stormledger.functions.text import sql_list, sql_text
 from stormledger.functions.times import timestamp
 from stormledger.operators.ordering import number_rows
 from stormledger.schemas import CONFIRMED_FIELDS, REPORT_FIELDS, STORM_DETAILS, STORM_REPORTS
-from stormledger.sources.csv_files import HeaderNames, csv_headers, csv_records, header_names
+from stormledger.sources.csv_files import RECORD_NUMBER_BITS, CsvFiles, HeaderNames, StoredFiles, header_names
 
 FEED_HEADERS = {
     "confirmed": header_names(CONFIRMED_FIELDS),
     "preliminary": header_names(REPORT_FIELDS, older_names={"qualifier": "qualify"}),
 }
-RECORD_NUMBER_BITS = 36
 
 
-def files_of_feed(landed: DataFrame, feed: str) -> DataFrame:
-    return landed.where(F.col("feed") == feed)
+def files_of_feed(landed: DataFrame, feed: str) -> StoredFiles:
+    return StoredFiles(landed.where(F.col("feed") == feed))
 
 
-def confirmed_records(files: DataFrame) -> DataFrame:
+def confirmed_records(files: CsvFiles) -> DataFrame:
     """``file_id`` and the 20 source fields of every record in confirmed-feed files."""
-    return csv_records(files, FEED_HEADERS["confirmed"]).drop("record_number")
+    return files.records(FEED_HEADERS["confirmed"]).drop("record_number")
 
 
-def report_records(files: DataFrame) -> DataFrame:
+def report_records(files: CsvFiles) -> DataFrame:
     """``file_id`` and the 12 source fields of every record in report files."""
-    return csv_records(files, FEED_HEADERS["preliminary"]).drop("record_number")
+    return files.records(FEED_HEADERS["preliminary"]).drop("record_number")
 
 
-def _sequenced_records(files: DataFrame, feed: str, file_order: str, name: str) -> DataFrame:
-    """Records with their ``file_name``, and a unique number that rises with ``file_order`` and within a file."""
-    numbered = number_rows(files.select("file_id", "file_name"), [file_order], "file_number")
-    records = csv_records(files, FEED_HEADERS[feed]).join(numbered, "file_id")
+def numbered_files(files: CsvFiles, files_before: int = 0) -> DataFrame:
+    """The listing with a ``file_number`` that counts on from ``files_before`` in the order of arrival."""
+    numbered = number_rows(files.listing(), ["file_id"], "file_number")
+    return numbered.withColumn("file_number", F.col("file_number") + files_before)
+
+
+def _sequenced_records(files: CsvFiles, numbered: DataFrame, feed: str, name: str) -> DataFrame:
+    """Records with their ``file_name``, and a unique number that rises with the file's and within a file."""
+    records = files.records(FEED_HEADERS[feed]).join(numbered, "file_id")
     return records.withColumn(name, F.expr(f"shiftleft(file_number, {RECORD_NUMBER_BITS}) + record_number"))
 
 
-def as_storm_details(files: DataFrame, file_order: str = "file_name") -> DataFrame:
-    """Confirmed-feed files as the input table ``storm_details``."""
-    return _sequenced_records(files, "confirmed", file_order, "row_id").select(STORM_DETAILS.names)
+def as_storm_details(files: CsvFiles, numbered: DataFrame) -> DataFrame:
+    """Confirmed-feed files, given their numbered listing, as the input table ``storm_details``."""
+    return _sequenced_records(files, numbered, "confirmed", "row_id").select(STORM_DETAILS.names)
 
 
-def as_storm_reports(files: DataFrame, fetched_at: datetime, file_order: str = "file_name") -> DataFrame:
+def as_storm_reports(files: CsvFiles, numbered: DataFrame, fetched_at: datetime) -> DataFrame:
     """Report files as the input table ``storm_reports``; a later file, or line, counts as a later arrival."""
-    records = _sequenced_records(files, "preliminary", file_order, "arrival_seq")
+    records = _sequenced_records(files, numbered, "preliminary", "arrival_seq")
     return records.withColumn("fetched_at", timestamp(fetched_at)).select(STORM_REPORTS.names)
 
 
@@ -68,7 +72,8 @@ def header_drift(landed: DataFrame) -> DataFrame:
     """
     by_feed = " ".join(f"WHEN '{feed}' THEN {_header_problems(names)}" for feed, names in FEED_HEADERS.items())
     return (
-        csv_headers(landed.where(F.col("feed").isin(*FEED_HEADERS)), "feed", "file_id")
+        StoredFiles(landed.where(F.col("feed").isin(*FEED_HEADERS)))
+        .headers("feed", "file_id")
         .selectExpr("feed", "file_id", f"explode(CASE feed {by_feed} END) AS (problem, names)")
         .withColumn("header_name", F.explode("names"))
         .groupBy("feed", "problem", "header_name")

@@ -1,7 +1,7 @@
 """Ingestion jobs over a data folder. Jobs that store something use ``output_dir``, or else new scratch space."""
 
 import logging
-from datetime import datetime
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from stormledger.functions.times import to_utc
 from stormledger.ingest import confirmed, landed, listing, reports
 from stormledger.ingest.baseline import BaselineExtract
 from stormledger.settings import DEFAULTS, Settings
+from stormledger.sources.csv_files import StoredFiles
 from stormledger.sources.inputs import read_input, read_inputs
 from stormledger.sources.scratch import scratch_folder
 from stormledger.warehouse.staging import confirmed_cutoff
@@ -22,7 +23,7 @@ from stormledger.warehouse.store import Warehouse
 log = logging.getLogger(__name__)
 
 
-def _files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+def _files(spark: SparkSession, data_dir: str, feed: str) -> StoredFiles:
     return landed.files_of_feed(read_input(spark, data_dir, "landed_files"), feed)
 
 
@@ -39,14 +40,15 @@ def resolve_source_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_confirmed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed confirmed-feed files as rows of ``storm_details``, numbered in their order of landing."""
     files = _files(spark, data_dir, "confirmed")
-    return landed.as_storm_details(files, "file_id")
+    return landed.as_storm_details(files, landed.numbered_files(files))
 
 
 def ingest_landed_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Raw report rows, up to the clock, straight from the landed report files; a report's last line wins."""
+    """Raw report rows straight from the landed report files, without a cutoff; a report's last line wins."""
     files = _files(spark, data_dir, "preliminary")
-    feed = landed.as_storm_reports(files, settings.clock, "file_id")
-    return reports.raw_preliminary(feed, reports.ReportWindow(datetime.min, settings.clock), settings)
+    feed = landed.as_storm_reports(files, landed.numbered_files(files), settings.clock)
+    window = reports.ReportWindow.of_run(None, settings)
+    return reports.raw_preliminary(feed, window if settings.report_start else window.since_ever(), settings)
 
 
 def source_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +142,7 @@ def source_row_accounting(spark: SparkSession, data_dir: str, settings: Settings
 def incremental_report_window(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 31-day requests that cover the time since the confirmed cutoff, and what each brings."""
     cutoff = confirmed_cutoff(confirmed.read_raw_confirmed(spark, data_dir, settings))
-    return reports.window_spans(read_input(spark, data_dir, "storm_reports"), cutoff, settings.clock)
+    return reports.window_spans(read_input(spark, data_dir, "storm_reports"), cutoff, settings)
 
 
 def ingest_confirmed(
@@ -153,21 +155,17 @@ def ingest_confirmed(
 
 
 def ingest_preliminary(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    start: datetime | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Replace the raw report table with the reports from ``start``, or after the raw confirmed table's cutoff.
+    """Replace the raw report table with the reports after the raw confirmed table's cutoff, or a start that is set.
 
     If that table has not been loaded yet, the cutoff comes from the rows that it would hold.
     """
     warehouse = Warehouse(spark, output_dir)
-    if not start and not warehouse.raw_confirmed.version():
+    if not settings.report_start and not warehouse.raw_confirmed.version():
         cutoff = confirmed_cutoff(confirmed.read_raw_confirmed(spark, data_dir, settings))
-        start = reports.ReportWindow.after(cutoff, settings.clock).start
-    warehouse.load_reports(read_input(spark, data_dir, "storm_reports"), settings, start)
+        settings = replace(settings, report_start=cutoff)
+    warehouse.load_reports(read_input(spark, data_dir, "storm_reports"), settings)
     return warehouse.raw_preliminary.read()
 
 
@@ -181,7 +179,8 @@ def raw_table_load(
     """
     table = Warehouse(spark, output_dir).raw_confirmed
     files = _files(spark, data_dir, "confirmed")
-    first_file = files.where(F.col("file_id") == files.agg(F.min("file_id")).first()[0])
+    is_first = F.col("file_id") == files.listing().agg(F.min("file_id")).first()[0]
+    first_file = StoredFiles(read_input(spark, data_dir, "landed_files").where(is_first))
     first_rows, all_rows = (
         confirmed.raw_confirmed(landed.confirmed_records(some), settings) for some in (first_file, files)
     )
@@ -203,7 +202,7 @@ def raw_table_load(
 def _built_baseline(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings) -> BaselineExtract:
     extract = BaselineExtract(spark, output_dir or scratch_folder(spark, "baseline"))
     files, details = read_inputs(spark, data_dir, "bulk_files", "storm_details")
-    extract.build(files, details, settings.first_year, settings.last_baseline_year, settings.clock)
+    extract.build(files, details, settings.first_year, settings.last_baseline_year, settings)
     return extract
 
 
@@ -234,10 +233,10 @@ def baseline_append(
     """
     extract = BaselineExtract(spark, output_dir or scratch_folder(spark, "baseline"))
     files, details = read_inputs(spark, data_dir, "bulk_files", "storm_details")
-    extract.build(files, details, *stages[0], settings.clock)
+    extract.build(files, details, *stages[0], settings)
     for first, last in stages[1:]:
         try:
-            extract.append(files, details, first, last, settings.clock)
+            extract.append(files, details, first, last, settings)
         except OverlappingYears as refusal:
             log.warning("refused %d-%d: %s", first, last, refusal)
     return extract.manifest_rows()

@@ -41,6 +41,14 @@ class ReportWindow(NamedTuple):
         """From one second after the last confirmed event, or without one from New Year, up to the clock."""
         return cls(cutoff + timedelta(seconds=1) if cutoff else datetime(clock.year, 1, 1), clock)
 
+    @classmethod
+    def of_run(cls, cutoff: datetime | None, settings: Settings) -> "ReportWindow":
+        """The window after the cutoff and up to the clock, unless the settings put other times in their place."""
+        return cls.after(settings.report_start or cutoff, settings.report_end or settings.clock)
+
+    def since_ever(self) -> "ReportWindow":
+        return self._replace(start=datetime.min)
+
     def holds(self, time: str) -> Column:
         """Whether the named time column is in the window."""
         if self.start >= self.end:
@@ -141,10 +149,10 @@ def raw_preliminary(feed: DataFrame, window: ReportWindow, settings: Settings) -
 
 
 def window_spans(
-    feed: DataFrame, cutoff: datetime | None, clock: datetime, span: timedelta = REQUEST_SPAN
+    feed: DataFrame, cutoff: datetime | None, settings: Settings, span: timedelta = REQUEST_SPAN
 ) -> DataFrame:
     """The window after ``cutoff`` as consecutive requests, with the reports and arrivals that each brings."""
-    window = ReportWindow.after(cutoff, clock)
+    window = ReportWindow.of_run(cutoff, settings)
     spans = [(number, cutoff, *bounds) for number, bounds in enumerate(window.spans(span), start=1)]
     schema = struct(span_number=INT, cutoff=TIMESTAMP, span_start=TIMESTAMP, span_end=TIMESTAMP)
     elapsed_spans = F.floor(seconds_between(timestamp(window.start), F.col("valid_at")) / span.total_seconds())

@@ -55,7 +55,7 @@ class IncrementalFact:
         cutoff = max(map(datetime.fromisoformat, instants), default=None)
 
         staged = staged_confirmed(raw.withColumn("origin", file_year().cast("string")), "origin")
-        reports = raw_preliminary(feeds.reports, ReportWindow.after(cutoff, settings.clock), settings)
+        reports = raw_preliminary(feeds.reports, ReportWindow.of_run(cutoff, settings), settings)
         rows = confirmed_events(staged, feeds.ratings, "origin").unionByName(
             preliminary_events(staged_preliminary(reports), cutoff).withColumn("origin", F.lit(REPORTS))
         )
@@ -65,11 +65,8 @@ class IncrementalFact:
 
 def seen_before(feeds: Feeds, clock: datetime) -> Feeds:
     """The feeds as a run at a past clock found them."""
-    return feeds._replace(
-        listing=released_before(feeds.listing, clock), reports=feeds.reports.where(
-            F.col("fetched_at") < timestamp(clock)
-        )
-    )
+    received = feeds.reports.where(F.col("fetched_at") < timestamp(clock))
+    return feeds._replace(listing=released_before(feeds.listing, clock), reports=received)
 
 
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:

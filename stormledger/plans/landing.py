@@ -1,31 +1,94 @@
 """From downloaded CSV files to a data folder. Gzip can't be split or skipped, so it is converted only once."""
 
-from datetime import datetime
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormledger.functions.times import timestamp
-from stormledger.ingest.landed import as_storm_details, as_storm_reports
-from stormledger.schemas import STORM_REPORTS, conform
-from stormledger.sources.csv_files import read_csv_folder
+from stormledger.ingest.landed import as_storm_details, as_storm_reports, numbered_files
+from stormledger.operators.concurrency import run_together
+from stormledger.schemas import BIGINT, TIMESTAMP, conform, struct, texts
+from stormledger.settings import Settings
+from stormledger.sources.csv_files import RECORD_NUMBER_BITS, CsvFiles
+from stormledger.sources.files import Folder
 from stormledger.sources.inputs import INPUT_SCHEMAS
 from stormledger.sources.literals import literal_table
+from stormledger.sources.outlet import Outlet
 from stormledger.warehouse.intensity import standard_ratings
 
+MANIFEST = struct(
+    **texts("feed", "file_key", "file_name", "source", "sourceIndex"), retrievedAt=TIMESTAMP, count=BIGINT
+)
+RATINGS = "intensity_ratings.parquet"
+# In this order, no job finds a file listed before its records are there.
+GROWING_TABLES = ("storm_details", "storm_reports", "bulk_files", "manifest")
 
-def land(spark: SparkSession, confirmed_dir: str, reports_dir: str | None, data_dir: str, clock: datetime) -> None:
-    """Write the four tables that a refresh reads to ``data_dir``, which must not hold them yet."""
-    yearly_files = read_csv_folder(spark, confirmed_dir)
-    if reports_dir:
-        reports = as_storm_reports(read_csv_folder(spark, reports_dir), clock)
-    else:
-        reports = literal_table(spark, [], STORM_REPORTS)
-    tables = {
-        "storm_details": as_storm_details(yearly_files),
-        "storm_reports": reports,
-        "intensity_ratings": standard_ratings(spark).coalesce(1),
-        # The listing comes last: without it, no job takes a half-landed folder for a whole one.
-        "bulk_files": yearly_files.select("file_name", timestamp(clock).alias("modified_at")),
-    }
-    for name, rows in tables.items():
-        conform(rows, INPUT_SCHEMAS[name]).write.parquet(f"{data_dir}/{name}.parquet")
+
+def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each landed file: its feed's addresses, when it was retrieved, and its ``count`` of records."""
+    if not Folder(spark, data_dir).names("manifest.parquet"):
+        return literal_table(spark, [], MANIFEST)
+    return spark.read.schema(MANIFEST).parquet(f"{data_dir}/manifest.parquet").select(MANIFEST.names)
+
+
+def land(
+    spark: SparkSession,
+    confirmed: CsvFiles,
+    reports: CsvFiles,
+    data_dir: str,
+    settings: Settings,
+    ratings: DataFrame | None = None,
+) -> int:
+    """Add the files that ``data_dir`` doesn't have yet to its tables, and return how many they were.
+
+    A delivery is added whole or not at all, and earlier ones are not touched. ``ratings`` replace the folder's
+    rating lookup; a new folder otherwise starts with the standard one.
+    """
+    folder = Outlet(spark, data_dir)
+    folder.finish()
+    if ratings or not folder.exists(RATINGS):
+        with folder.replacing(RATINGS) as new:
+            lookup = conform(ratings or standard_ratings(spark), INPUT_SCHEMAS["intensity_ratings"])
+            lookup.coalesce(1).write.parquet(new / RATINGS)
+
+    manifest = read_manifest(spark, data_dir)
+    files_before = manifest.count()
+    confirmed = confirmed.without(manifest.where("feed = 'confirmed'"))
+    reports = reports.without(manifest.where("feed = 'preliminary'"))
+    yearly, daily = (numbered_files(files, files_before) for files in (confirmed, reports))
+    new_files = yearly.count() + daily.count()
+    if files_before and not new_files:
+        return 0
+
+    delivery = f"delivery={uuid4().hex}"
+    with folder.replacing(*(f"{table}.parquet/{delivery}" for table in GROWING_TABLES)) as new:
+
+        def written(table: str, rows: DataFrame) -> DataFrame:
+            schema, path = INPUT_SCHEMAS.get(table, MANIFEST), new / f"{table}.parquet/{delivery}"
+            conform(rows, schema).write.parquet(path)
+            return spark.read.schema(schema).parquet(path)
+
+        details, feed, _ = run_together(
+            spark,
+            lambda: written("storm_details", as_storm_details(confirmed, yearly)),
+            lambda: written("storm_reports", as_storm_reports(reports, daily, settings.clock)),
+            lambda: written("bulk_files", yearly.select("file_name", timestamp(settings.clock).alias("modified_at"))),
+        )
+        entries = _entries(yearly, details, "row_id", "confirmed", settings.confirmed_url, settings.source_index).union(
+            _entries(daily, feed, "arrival_seq", "preliminary", settings.reports_url, settings.reports_url)
+        )
+        written("manifest", entries.withColumn("retrievedAt", timestamp(settings.clock)))
+    return new_files
+
+
+def _entries(files: DataFrame, records: DataFrame, sequence: str, feed: str, source: str, index: str) -> DataFrame:
+    counts = records.groupBy(F.shiftright(sequence, RECORD_NUMBER_BITS).alias("file_number")).count()
+    return files.join(counts, "file_number", "left").select(
+        F.lit(feed).alias("feed"),
+        F.col("file_id").cast("string").alias("file_key"),
+        "file_name",
+        F.lit(source).alias("source"),
+        F.lit(index).alias("sourceIndex"),
+        F.coalesce("count", F.lit(0)).alias("count"),
+    )

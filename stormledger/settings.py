@@ -1,4 +1,4 @@
-"""What a run may vary: its clock, its years, the feed addresses and the size budget."""
+"""What a run may vary: its clock, its years, the report window, the feed addresses and the size budget."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -12,19 +12,29 @@ class Settings:
 
     No job reads the system time. ``clock`` is the run's "now" as a zoneless UTC value, so the same
     input and settings always give the same tables. The command line passes the current time.
+
+    Reports are taken from one second after ``report_start``, or else the confirmed cutoff, up to ``report_end``,
+    or else the clock. ``listing_url`` is where the confirmed feed lists its files, if not at ``confirmed_url``.
     """
 
     clock: datetime = datetime(2027, 1, 5)
     first_year: int = 1950
     last_baseline_year: int = 2024
     latest_year: int | None = None
+    report_start: datetime | None = None
+    report_end: datetime | None = None
     confirmed_url: str = "https://confirmed.example/"
     reports_url: str = "https://reports.example/"
+    listing_url: str | None = None
     shard_budget: int | None = SHARD_BUDGET_BYTES
 
     def __post_init__(self) -> None:
-        if self.clock.tzinfo is not None:
-            raise ValueError("the clock must be a zoneless UTC time")
+        if any(time and time.tzinfo for time in (self.clock, self.report_start, self.report_end)):
+            raise ValueError("the clock and the report window must be zoneless UTC times")
+
+    @property
+    def source_index(self) -> str:
+        return self.listing_url or self.confirmed_url
 
     @property
     def current_year(self) -> int:

@@ -1,31 +1,42 @@
-"""CSV files held as bytes, one row per file, read by header name.
+"""Headed CSV files whose columns drift from file to file, read by header name.
 
-Spark's CSV source binds all files to one column order and can't unpack a binary column, while these
-files drift in both headers and order. So each task streams its own files through the standard
-library's decoder, a bounded batch of records at a time. Files are the unit of parallelism, as they
-must be for gzip and for quoted line breaks.
+Every record is first a list of values by position. Each file's header says which positions give a field, and
+Spark expressions pick them, so any number of different headers takes one scan. Files are the unit of
+parallelism, as they must be for gzip and for quoted line breaks.
 """
 
 import csv
 import gzip
 import io
+import re
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import batched, chain
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType
 
+from stormledger.functions.text import sql_list, sql_text
+from stormledger.operators.columns import with_costly_column
 from stormledger.schemas import BIGINT, STRING, struct, texts
-
-RECORDS_PER_BATCH = 4096
-MAX_FIELD_CHARACTERS = 2**31 - 1
+from stormledger.sources.files import matching_files, read_start
+from stormledger.sources.literals import literal_table
 
 HeaderNames = Mapping[str, Sequence[str]]
-FileReader = Callable[[list[str], Iterator[list[str]]], Iterable[tuple]]
+
+BLOCK_CHARACTERS = 1 << 20
+RECORD_NUMBER_BITS = 33
+
+# A quote opens only at the start of a value. What follows the closing quote belongs to the value too.
+_QUOTED = r'(?:[^"]++|"")*+'
+_VALUE = rf'(?:"{_QUOTED}"?+)?+[^,\r\n]*+'
+_RECORD = re.compile(rf"(?=[^\r\n]){_VALUE}(?:,{_VALUE})*+")
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_STANDARD_CSV = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def header_names(fields: Sequence[str], older_names: Mapping[str, str] | None = None) -> HeaderNames:
@@ -36,70 +47,164 @@ def header_names(fields: Sequence[str], older_names: Mapping[str, str] | None =
     return {field: [case(name) for name in names[field] for case in (str.upper, str.lower)] for field in fields}
 
 
-def read_csv_folder(spark: SparkSession, *paths: str) -> DataFrame:
-    """The ``.csv`` and ``.csv.gz`` files at ``paths``, in the shape that ``csv_records`` takes."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{csv,csv.gz}").load(list(paths))
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").alias("file_bytes"),
-    )
+class CsvFiles(ABC):
+    """Plain or gzip files. A greater ``file_id`` means a later arrival."""
 
+    @abstractmethod
+    def listing(self) -> DataFrame:
+        """``file_id`` and ``file_name`` of each file."""
 
-def _records(name: str, content: pa.Buffer) -> Iterator[list[str]]:
-    csv.field_size_limit(MAX_FIELD_CHARACTERS)
-    stream = pa.BufferReader(content)
-    unpacked = gzip.GzipFile(fileobj=stream, mode="rb") if name.endswith(".gz") else stream
-    try:
-        yield from filter(None, csv.reader(io.TextIOWrapper(unpacked, "utf-8", errors="replace", newline="")))
-    except (OSError, EOFError, zlib.error) as error:
-        raise ValueError(f"{name} can't be unpacked: {error}") from error
+    @abstractmethod
+    def without(self, file_keys: DataFrame) -> "CsvFiles":
+        """The files whose id, as text, is not in the column ``file_key``."""
+
+    @abstractmethod
+    def _values(self, names: HeaderNames) -> DataFrame:
+        """``file_id``, ``record_number``, the record's ``values``, and the ``positions`` of each field in them."""
+
+    def records(self, names: HeaderNames) -> DataFrame:
+        """``file_id``, a ``record_number`` that rises within the file, and one text column for each field.
 
+        A field is the first non-empty value under its header names, or null. Short and long records are
+        tolerated, and invalid UTF-8 is replaced; a file that can't be unpacked fails the job.
+        """
+        fields = (
+            f"aggregate(positions[{slot}], string(NULL), (v, p) -> coalesce(v, nullif(get(values, p), ''))) AS {field}"
+            for slot, field in enumerate(names)
+        )
+        return self._values(names).selectExpr("file_id", "record_number", *fields)
 
-def _decode(files: DataFrame, keep: Sequence[str], read: FileReader, **columns: DataType) -> DataFrame:
-    """The ``keep`` columns of each file, followed by each row of ``columns`` that ``read`` makes of it."""
-    schema = struct(**{name: files.schema[name].dataType for name in keep}, **columns)
-    arrow_schema = to_arrow_schema(schema)
 
-    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for name, content, *kept in zip(*batch.columns, strict=True):
-            records, kept = _records(name.as_py(), content.as_buffer()), [value.as_py() for value in kept]
-            for row in read(next(records, []), records):
-                yield *kept, *row
+class StoredFiles(CsvFiles):
+    """Files held in a table as ``file_id``, ``file_name`` and ``file_bytes``. Records end in LF, CRLF or CR.
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(chain.from_iterable(map(rows_of, batches)), RECORDS_PER_BATCH):
-            yield pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_schema)
+    Spark can't unpack a binary column, so tasks do that, and cut the text into records a block at a time.
+    """
+
+    def __init__(self, files: DataFrame):
+        self._files = files
+
+    def listing(self) -> DataFrame:
+        return self._files.select("file_id", "file_name")
+
+    def without(self, file_keys: DataFrame) -> "StoredFiles":
+        return StoredFiles(self._files.join(file_keys.select("file_key"), F.expr("string(file_id) = file_key"), "anti"))
+
+    def headers(self, *keep: str) -> DataFrame:
+        """The ``keep`` columns and the ``header`` names of each file; only the start of a file is unpacked."""
+        return self._blocks(F.struct(*keep), headers_only=True).select("file_id.*", "header")
 
-    return files.select("file_name", "file_bytes", *keep).mapInArrow(decode, schema)
+    def _values(self, names: HeaderNames) -> DataFrame:
+        blocks = with_costly_column(self._blocks(F.col("file_id")), "positions", _positions(names))
+        records = blocks.selectExpr("file_id", "positions", "first_number", "posexplode(records) AS (offset, record)")
+        numbered = records.withColumn("record_number", F.expr("first_number + offset"))
+        return with_costly_column(numbered, "values", _split("record"))
 
+    def _blocks(self, file_id: Column, headers_only: bool = False) -> DataFrame:
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, (name, content) in enumerate(zip(batch["file_name"], batch["file_bytes"], strict=True)):
+                    for block in _file_blocks(name.as_py(), content.as_buffer()):
+                        yield block.add_column(0, "file_id", batch["file_id"].take([row]))
+                        if headers_only:
+                            break
 
-def csv_headers(files: DataFrame, *keep: str) -> DataFrame:
-    """The ``keep`` columns and the ``header`` names of each file; only the start of a file is unpacked."""
-    return _decode(files, keep, lambda header, _: [(header,)], header=ArrayType(STRING))
+        files = self._files.select(file_id.alias("file_id"), "file_name", "file_bytes")
+        columns = {"header": STRING, "first_number": BIGINT, "records": ArrayType(STRING)}
+        blocks = files.mapInArrow(unpack, struct(file_id=files.schema["file_id"].dataType, **columns))
+        return blocks.withColumn("header", F.coalesce(_split("header"), F.array()))
 
 
-def csv_records(files: DataFrame, names: HeaderNames) -> DataFrame:
-    """``file_id``, ``record_number`` and one text column per field, for every record of every file.
+class FolderFiles(CsvFiles):
+    """Files on a file system, streamed by Spark's CSV source, so they may have any size. The name is the id.
 
-    A field is the first non-empty value under its header names, or null. Short and long records are
-    tolerated, and invalid UTF-8 is replaced; a file that can't be unpacked fails the job.
+    Only the headers are read ahead. Each file's records must end the way that its header does.
     """
 
-    def read(header: list[str], records: Iterator[list[str]]) -> Iterator[tuple]:
-        best_last = [
-            (slot, position)
-            for slot, spellings in enumerate(names.values())
-            for spelling in spellings
-            for position, name in enumerate(header)
-            if name == spelling
-        ][::-1]
-        for number, record in enumerate(records, start=1):
-            record += [""] * (len(header) - len(record))
-            values = [None] * len(names)
-            for slot, position in best_last:
-                if record[position]:
-                    values[slot] = record[position]
-            yield number, *values
-
-    return _decode(files, ["file_id"], read, record_number=BIGINT, **texts(*names))
+    def __init__(self, spark: SparkSession, paths: Sequence[str]):
+        self._spark, self._paths = spark, {path.rpartition("/")[2]: path for path in paths}
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "FolderFiles":
+        """One file, or the ``.csv`` and ``.csv.gz`` files of a folder."""
+        return cls(spark, matching_files(spark, path, (".csv", ".csv.gz")))
+
+    def listing(self) -> DataFrame:
+        return literal_table(self._spark, zip(self._paths, self._paths), struct(**texts("file_id", "file_name")))
+
+    def without(self, file_keys: DataFrame) -> "FolderFiles":
+        others = self.listing().join(file_keys.select("file_key"), F.expr("file_id = file_key"), "anti")
+        return FolderFiles(self._spark, [self._paths[file.file_id] for file in others.collect()])
+
+    @cached_property
+    def _headers(self) -> dict[str, tuple[list[str], str]]:
+        with ThreadPoolExecutor() as pool:
+            return dict(zip(self._paths, pool.map(self._header, self._paths.values()), strict=True))
+
+    def _header(self, path: str, size: int = 4096) -> tuple[list[str], str]:
+        """A file's header names and its line ending."""
+        start = read_start(self._spark, path, size)
+        text = start.decode(errors="replace")
+        first = _RECORD.search(text)
+        if len(start) == size and (not first or first.end() + 2 > len(text)):
+            return self._header(path, 4 * size)
+        if not first:
+            return [], "\n"
+        ending = next((end for end in ("\r\n", "\r") if text.startswith(end, first.end())), "\n")
+        return next(csv.reader([first[0]])), ending
+
+    def _values(self, names: HeaderNames) -> DataFrame:
+        headers = [(name, header) for name, (header, _) in self._headers.items()]
+        columns = [f"value{position}" for position in range(max([1, *(len(header) for _, header in headers)]))]
+        by_ending = {"\n": []}
+        for name, (_, ending) in self._headers.items():
+            by_ending.setdefault(ending, []).append(_GLOB_CHARACTER.sub(r"\\\g<0>", self._paths[name]))
+        scans = (
+            self._spark.read.csv(paths, struct(**texts(*columns)), lineSep=ending, **_STANDARD_CSV).select(
+                F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_id"),
+                (F.monotonically_increasing_id() % (1 << RECORD_NUMBER_BITS)).alias("record_number"),
+                F.array(*columns).alias("values"),
+            )
+            for ending, paths in by_ending.items()
+        )
+        known = literal_table(self._spark, headers, struct(file_id=STRING, header=ArrayType(STRING)))
+        return reduce(DataFrame.union, scans).join(known.withColumn("positions", _positions(names)), "file_id")
+
+
+def _positions(names: HeaderNames) -> Column:
+    """For each field, the positions in ``header`` that may give it, best first."""
+    everywhere = "transform(header, (name, p) -> p)"
+    places = f"spelling -> filter({everywhere}, p -> header[p] = spelling)"
+    return F.array(*(F.expr(f"flatten(transform(array{sql_list(each)}, {places}))") for each in names.values()))
+
+
+def _split(record: str) -> Column:
+    """The values of a record's text, unquoted."""
+    inside, after = (f"regexp_extract(v, {sql_text(f'(?s)"({_QUOTED})"?(.*)')}, {group})" for group in (1, 2))
+    written = f"regexp_extract_all(',' || {record}, {sql_text(f',({_VALUE})')}, 1)"
+    return F.expr(f"""transform({written}, v -> IF(startswith(v, '"'), replace({inside}, '""', '"') || {after}, v))""")
+
+
+def _file_blocks(name: str, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
+    """At least one row of the file's ``header``, some ``records``, and the number of the first of them."""
+    blocks = filter(None, _record_blocks(name, content))
+    (header, *records), number = next(blocks, [None]), 1
+    while records is not None:
+        header_cell, records_cell = pa.array([header], pa.string()), pa.array([records], pa.list_(pa.string()))
+        yield pa.record_batch({"header": header_cell, "first_number": [number], "records": records_cell})
+        number, records = number + len(records), next(blocks, None)
+
+
+def _record_blocks(name: str, content: pa.Buffer) -> Iterator[list[str]]:
+    stream = pa.BufferReader(content)
+    unpacked = gzip.GzipFile(fileobj=stream, mode="rb") if name.endswith(".gz") else stream
+    text, unfinished = io.TextIOWrapper(unpacked, "utf-8", errors="replace", newline=""), ""
+    try:
+        while block := text.read(max(BLOCK_CHARACTERS, len(unfinished))):
+            # With one character added, the last match is exactly the record that the block leaves unfinished.
+            *records, last = _RECORD.findall(f"{unfinished}{block}.")
+            unfinished = last[:-1]
+            yield records
+    except (OSError, EOFError, zlib.error) as error:
+        raise ValueError(f"{name} can't be unpacked: {error}") from error
+    yield _RECORD.findall(unfinished)

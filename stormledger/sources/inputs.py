@@ -19,7 +19,8 @@ INPUT_SCHEMAS = {
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of an input table. Any others are not read."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    schema = INPUT_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").selectExpr(*schema.names)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

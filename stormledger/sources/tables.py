@@ -1,9 +1,9 @@
 """Parquet tables with declared columns that are replaced, appended to or partly replaced in one step."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,17 +74,24 @@ class Table:
         locations = self.locations()
         wanted = locations if partitions is None else sorted(_partition_names(partitions))
         paths = [path for value in wanted for path in locations.get(value, [])]
-        if not paths:
-            return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
+        return self._scan(paths) if paths else literal_table(self.spark, [], self.schema)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into."""
         return [row[0] for row in rows.selectExpr(self.layout.expression or self.layout.name).distinct().collect()]
 
-    def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
-        """Make ``rows`` and ``notes`` all that the table holds."""
-        self._write(rows, self.folder.latest(), {}, notes or {})
+    def replace(
+        self, rows: DataFrame, notes: dict | None = None, then: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Make ``rows`` and ``notes`` all that the table holds.
+
+        ``then`` gets the rows as written, without computing them again, and returns more for the same commit.
+        """
+        base, target = self.folder.latest(), self.folder.new_data_folder()
+        self._writer(rows).parquet(self.folder / target)
+        if then:
+            self._writer(then(self._scan([self.folder / target]))).mode("append").parquet(self.folder / target)
+        self._commit(target, base, {}, notes or {})
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Add rows, repeats included; creates the table if it is absent."""
@@ -97,25 +104,30 @@ class Table:
             raise Refusal(f"{self.folder.path} has other columns or partitions, so it can only be replaced whole")
         emptied = _partition_names(partitions)
         kept = {value: names for value, names in base.record.get("partitions", {}).items() if value not in emptied}
-        self._write(rows, base, kept, base.record.get("notes", {}) | (notes or {}))
+        target = self.folder.new_data_folder()
+        self._writer(rows).parquet(self.folder / target)
+        self._commit(target, base, kept, base.record.get("notes", {}) | (notes or {}))
 
     def _definition(self) -> dict:
         return {"columns": self.schema.simpleString(), "layout": self.layout and self.layout.name}
 
-    def _write(self, rows: DataFrame, base: Commit, kept: dict[str, list[str]], notes: dict) -> None:
-        added = self._write_files(rows)
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def _commit(self, target: str, base: Commit, kept: dict[str, list[str]], notes: dict) -> None:
+        if self.layout:
+            added = {entry.partition("=")[2]: f"{target}/{entry}" for entry in self.folder.names(target)}
+        else:
+            added = {WHOLE_TABLE: target}
         partitions = kept | {value: [*kept.get(value, []), name] for value, name in added.items()}
         self.folder.commit({**self._definition(), "partitions": partitions, "notes": notes}, base)
 
-    def _write_files(self, rows: DataFrame) -> dict[str, str]:
-        target = self.folder.new_data_folder()
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.layout is None:
-            conform(rows, self.schema).write.parquet(self.folder / target)
-            return {WHOLE_TABLE: target}
+            return conform(rows, self.schema).write
         name, expression, rebalance = self.layout
         if expression:
             placed = conform(rows, self.schema).withColumn(name, F.expr(expression))
         else:
             placed = conform(rows, self.schema, name)
-        (placed.hint("rebalance", name) if rebalance else placed).write.partitionBy(name).parquet(self.folder / target)
-        return {entry.removeprefix(f"{name}="): f"{target}/{entry}" for entry in self.folder.names(target)}
+        return (placed.hint("rebalance", name) if rebalance else placed).write.partitionBy(name)

@@ -1,5 +1,7 @@
-"""Makes a warehouse queryable by name in SQL, with descriptions attached."""
+"""Makes a warehouse queryable by name in SQL, with descriptions attached, and keeps those names current."""
 
+import re
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,50 +9,124 @@ from pyspark.sql import functions as F
 
 from stormledger.errors import Refusal
 from stormledger.functions.text import sql_text
-from stormledger.sources.tables import NULL_PARTITION, WHOLE_TABLE, Table
+from stormledger.sources.commits import DATA
+from stormledger.sources.files import Folder
+from stormledger.sources.tables import Table
 from stormledger.warehouse.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTIONS
-from stormledger.warehouse.store import Warehouse
 
 DATABASE = "stormledger"
-STAGING_VIEWS = ("stg_confirmed", "stg_preliminary")
+REGISTRATIONS = "databases"
+OWNER_PROPERTY = "stormledger.folder"
 
 
 def _quoted(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
-def register(warehouse: Warehouse, database: str = DATABASE) -> None:
-    """Expose the staged feeds as session views, and point one external table at each built mart."""
-    spark = warehouse.spark
-    for name, rows in warehouse.staging_views().items():
-        rows.createOrReplaceTempView(name)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {sql_text(warehouse.path)}")
-    for name, table in warehouse.mart_tables().items():
-        _register_table(spark, _quoted(database, name), table, TABLE_DESCRIPTIONS[name])
-
-
-def _register_table(spark: SparkSession, name: str, table: Table, description: str) -> None:
-    if spark.catalog.tableExists(name):
-        # Dropping an external table leaves its files; dropping a managed one would delete them.
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise Refusal(f"{name} exists and is not an external table")
-        spark.sql(f"DROP TABLE {name}")
-
-    rows = table.read([])
-    if table.layout:
-        rows = rows.withColumn(table.layout.name, F.expr(table.layout.expression))
-    columns = ", ".join(
-        f"{column} {kind} COMMENT {sql_text(COLUMN_DESCRIPTIONS[column])}" for column, kind in rows.dtypes
-    )
-    create = f"CREATE TABLE {name} ({columns}) USING parquet COMMENT {sql_text(description)}"
-    folders = {value: sql_text(folder) for value, (folder,) in table.locations().items()}
-    if not table.layout:
-        spark.sql(f"{create} LOCATION {folders[WHOLE_TABLE]}")
-        return
-    spark.sql(f"{create} PARTITIONED BY ({table.layout.name}) LOCATION {sql_text(table.folder.path)}")
-    values = {"NULL" if value == NULL_PARTITION else sql_text(value): folder for value, folder in folders.items()}
-    if partitions := [f"PARTITION ({table.layout.name} = {value}) LOCATION {path}" for value, path in values.items()]:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+class Catalog:
+    """The SQL names of a warehouse: external tables for its marts, and session views for its staged feeds.
+
+    The warehouse folder remembers the databases that it was registered in, so whichever job writes a table
+    next also moves its name, in one ``ALTER TABLE``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        tables: Callable[[], Mapping[str, Table]],
+        views: Callable[[], Mapping[str, DataFrame]],
+    ):
+        self.spark, self.folder, self._tables, self._views = spark, Folder(spark, path), tables, views
+
+    def register(self, database: str = DATABASE) -> None:
+        """Expose the staged feeds and the built marts. Names that another warehouse had are taken over."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {sql_text(self.folder.path)}")
+        self.folder.make(f"{REGISTRATIONS}/name={database}")
+        for name, table in self._tables().items():
+            if not self.spark.catalog.tableExists(_quoted(database, name)):
+                self._create(_quoted(database, name), table, TABLE_DESCRIPTIONS[name])
+            elif self._owner(_quoted(database, name)):
+                self._point(_quoted(database, name), table)
+            else:
+                raise Refusal(f"{_quoted(database, name)} exists and is not an external table of a warehouse")
+        self._define_views()
+
+    def follow(self, written: Table) -> None:
+        """Bring the names that stand for ``written``, if there are any, up to date."""
+        names = self._names()
+        for name in (name for name, table in names.items() if table is written):
+            self._point(name, written)
+        if names and written not in self._tables().values():
+            self._define_views()
+
+    def folders_in_use(self) -> set[str]:
+        """The ``data/<id>`` folders that SQL reads now, according to the catalog itself."""
+        views = filter(self.spark.catalog.tableExists, self._views())
+        files = (file for name in (*self._names(), *views) for file in self.spark.table(name).inputFiles())
+        return {folder for file in files for folder in re.findall(f"{DATA}/[0-9a-f]{{32}}", file)}
+
+    def inventory(self, database: str = DATABASE) -> DataFrame:
+        """Each registered relation as the catalog has it: its size, and whether a table is fully described."""
+        found = []
+        for name in self._views():
+            rows = self.spark.table(name)
+            found.append(_relation_row(rows, name, "staging", "view", len(rows.columns), None))
+        for name, table in self._tables().items():
+            qualified = _quoted(database, name)
+            rows, entry = self.spark.table(qualified), self.spark.catalog.getTable(qualified)
+            fields = [field for field in rows.schema if not (table.layout and field.name == table.layout.name)]
+            described = all([entry.description, *(field.metadata.get("comment") for field in fields)])
+            found.append(_relation_row(rows, name, "marts", "table", len(fields), described))
+        return reduce(DataFrame.union, found)
+
+    def _names(self) -> dict[str, Table]:
+        databases = [entry.removeprefix("name=") for entry in self.folder.names(REGISTRATIONS)]
+        named = {_quoted(database, name): table for database in databases for name, table in self._tables().items()}
+        present = filter(self.spark.catalog.tableExists, named)
+        return {name: named[name] for name in present if self._owner(name) == named[name].folder.path}
+
+    def _owner(self, name: str) -> str | None:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(OWNER_PROPERTY)
+
+    def _define_views(self) -> None:
+        for name, rows in self._views().items():
+            rows.createOrReplaceTempView(name)
+
+    def _create(self, name: str, table: Table, description: str) -> None:
+        """Partitions are left for Spark to find in the folder, so that moving the location moves them all."""
+        rows = table.read([])
+        if table.layout:
+            rows = rows.withColumn(table.layout.name, F.expr(table.layout.expression))
+        columns = ", ".join(
+            f"{column} {kind} COMMENT {sql_text(COLUMN_DESCRIPTIONS[column])}" for column, kind in rows.dtypes
+        )
+        partitions = f"PARTITIONED BY ({table.layout.name})" if table.layout else ""
+        untracked = self.spark.newSession()
+        untracked.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+        untracked.sql(
+            f"""CREATE TABLE {name} ({columns}) USING parquet {partitions} COMMENT {sql_text(description)}
+            LOCATION {_location(table)} TBLPROPERTIES {_ownership(table)}"""
+        )
+
+    def _point(self, name: str, table: Table) -> None:
+        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES {_ownership(table)}")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_location(table)}")
+
+
+def _ownership(table: Table) -> str:
+    return f"('{OWNER_PROPERTY}' = {sql_text(table.folder.path)})"
+
+
+def _location(table: Table) -> str:
+    """The one folder that holds a table which was written whole; an empty one if it has no partition."""
+    paths = (path for each in table.locations().values() for path in each)
+    folders = {path.rpartition("/")[0] if table.layout else path for path in paths}
+    if len(folders) > 1:
+        raise Refusal(f"{table.folder.path} was written in several steps; replace it whole to query it by name")
+    if not folders:
+        table.folder.make("empty")
+    return sql_text(next(iter(folders), table.folder / "empty"))
 
 
 def _relation_row(rows: DataFrame, name: str, layer: str, kind: str, columns: int, described: bool | None) -> DataFrame:
@@ -62,17 +138,3 @@ def _relation_row(rows: DataFrame, name: str, layer: str, kind: str, columns: in
         F.lit(columns).alias("column_count"),
         F.lit(described).cast("boolean").alias("described"),
     )
-
-
-def inventory(warehouse: Warehouse, database: str = DATABASE) -> DataFrame:
-    """Each registered relation as the catalog has it: its size, and whether a table is fully described."""
-    spark, found = warehouse.spark, []
-    for name in STAGING_VIEWS:
-        rows = spark.table(name)
-        found.append(_relation_row(rows, name, "staging", "view", len(rows.columns), None))
-    for name, table in warehouse.mart_tables().items():
-        rows, entry = spark.table(_quoted(database, name)), spark.catalog.getTable(_quoted(database, name))
-        fields = [field for field in rows.schema if not (table.layout and field.name == table.layout.name)]
-        described = all([entry.description, *(field.metadata.get("comment") for field in fields)])
-        found.append(_relation_row(rows, name, "marts", "table", len(fields), described))
-    return reduce(DataFrame.union, found)

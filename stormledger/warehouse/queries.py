@@ -18,16 +18,6 @@ def _staged_reports(spark: SparkSession, data_dir: str, window: ReportWindow, se
     return staging.staged_preliminary(raw_preliminary(read_input(spark, data_dir, "storm_reports"), window, settings))
 
 
-def _staged_feeds(
-    spark: SparkSession, data_dir: str, settings: Settings
-) -> tuple[DataFrame, DataFrame, datetime | None]:
-    """Both staged feeds and the cutoff between them, straight from the landed data."""
-    raw = read_raw_confirmed(spark, data_dir, settings)
-    cutoff = staging.confirmed_cutoff(raw)
-    reports = _staged_reports(spark, data_dir, ReportWindow.after(cutoff, settings.clock), settings)
-    return staging.staged_confirmed(raw), reports, cutoff
-
-
 def built_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings) -> Warehouse:
     """A warehouse with both raw tables loaded and all marts built."""
     warehouse = Warehouse(spark, output_dir)
@@ -81,7 +71,7 @@ def stage_confirmed(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def stage_preliminary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The reports since the confirmed cutoff, in the event shape and flagged by cohort."""
-    window = ReportWindow.after(staging.confirmed_cutoff(read_raw_confirmed(spark, data_dir, settings)), settings.clock)
+    window = ReportWindow.of_run(staging.confirmed_cutoff(read_raw_confirmed(spark, data_dir, settings)), settings)
     return staging.with_cohort_flags(_staged_reports(spark, data_dir, window, settings))
 
 
@@ -94,7 +84,7 @@ def preliminary_after_cutoff(spark: SparkSession, data_dir: str, settings: Setti
 
 def tag_provenance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The key, status and source system of every staged row of both feeds."""
-    confirmed, reports, _ = _staged_feeds(spark, data_dir, settings)
+    confirmed, reports = stage_confirmed(spark, data_dir, settings), stage_preliminary(spark, data_dir, settings)
     return fact.with_provenance(confirmed.select("event_id"), "confirmed").unionByName(
         fact.with_provenance(reports.select("event_id"), "preliminary")
     )
@@ -104,9 +94,17 @@ def event_fact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Replace the 36-column event table, stored by local year, and read it back."""
-    confirmed, reports, cutoff = _staged_feeds(spark, data_dir, settings)
+    staged = staging.staged_confirmed(read_raw_confirmed(spark, data_dir, settings))
+    confirmed = fact.confirmed_events(staged, read_input(spark, data_dir, "intensity_ratings"))
+
+    def later_reports(written: DataFrame) -> DataFrame:
+        """The cutoff comes from the confirmed rows as written, so their times are parsed only once."""
+        cutoff = written.agg(F.max("occurred_at_utc")).collect()[0][0]
+        reports = _staged_reports(spark, data_dir, ReportWindow.of_run(cutoff, settings), settings)
+        return fact.preliminary_events(reports, cutoff)
+
     table = Warehouse(spark, output_dir).fct_events
-    table.replace(fact.event_fact(confirmed, reports, read_input(spark, data_dir, "intensity_ratings"), cutoff))
+    table.replace(confirmed, then=later_reports)
     return table.read()
 
 
@@ -119,8 +117,8 @@ def materialize_marts(
 ) -> DataFrame:
     """Build the warehouse, register its views and described tables, and list them as the catalog has them."""
     warehouse = built_warehouse(spark, data_dir, output_dir, settings)
-    catalog.register(warehouse, database)
-    return catalog.inventory(warehouse, database)
+    warehouse.catalog.register(database)
+    return warehouse.catalog.inventory(database)
 
 
 def cohort_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,26 +9,46 @@ from stormledger import schemas
 from stormledger.ingest.reports import ReportWindow, raw_preliminary
 from stormledger.operators.concurrency import run_together
 from stormledger.settings import Settings
+from stormledger.sources.commits import Commit
 from stormledger.sources.scratch import scratch_folder
 from stormledger.sources.tables import BY_LOCAL_YEAR, Layout, Table
 from stormledger.warehouse import marts
+from stormledger.warehouse.catalog import Catalog
 from stormledger.warehouse.fact import event_fact
 from stormledger.warehouse.staging import confirmed_cutoff, staged_confirmed, staged_preliminary
 
 
+class CataloguedTable(Table):
+    """A table whose SQL names, if it has any, follow each write."""
+
+    def __init__(self, catalog: Catalog, name: str, schema: StructType, layout: Layout | None = None):
+        super().__init__(catalog.spark, catalog.folder / name, schema, layout)
+        self.catalog = catalog
+
+    def superseded_folders(self) -> list[str]:
+        """Leaves out what SQL still reads, as it may if a job stopped between its commit and moving the name."""
+        in_use = self.catalog.folders_in_use()
+        return [path for path in super().superseded_folders() if not any(folder in path for folder in in_use)]
+
+    def _commit(self, target: str, base: Commit, kept: dict[str, list[str]], notes: dict) -> None:
+        super()._commit(target, base, kept, notes)
+        self.catalog.follow(self)
+
+
 class Warehouse:
     """The tables under ``path``, or in new scratch space. Each step replaces whole tables, so any can be rerun."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = path or scratch_folder(spark, "warehouse")
-        self.raw_confirmed = self.table("raw_confirmed", schemas.RAW_CONFIRMED)
-        self.raw_preliminary = self.table("raw_preliminary", schemas.RAW_PRELIMINARY)
-        self.dim_intensities = self.table("dim_intensities", schemas.INTENSITIES)
-        self.fct_events = self.table("fct_events", schemas.EVENTS, BY_LOCAL_YEAR)
-        self.agg_annual = self.table("agg_annual", schemas.ANNUAL)
-        self.agg_county = self.table("agg_county", schemas.COUNTY)
-        self.agg_monthly = self.table("agg_monthly", schemas.MONTHLY)
+        self.catalog = Catalog(spark, self.path, self.mart_tables, self.staging_views)
+        self.raw_confirmed = CataloguedTable(self.catalog, "raw_confirmed", schemas.RAW_CONFIRMED)
+        self.raw_preliminary = CataloguedTable(self.catalog, "raw_preliminary", schemas.RAW_PRELIMINARY)
+        self.dim_intensities = CataloguedTable(self.catalog, "dim_intensities", schemas.INTENSITIES)
+        self.fct_events = CataloguedTable(self.catalog, "fct_events", schemas.EVENTS, BY_LOCAL_YEAR)
+        self.agg_annual = CataloguedTable(self.catalog, "agg_annual", schemas.ANNUAL)
+        self.agg_county = CataloguedTable(self.catalog, "agg_county", schemas.COUNTY)
+        self.agg_monthly = CataloguedTable(self.catalog, "agg_monthly", schemas.MONTHLY)
         self._cutoffs: dict[int, datetime | None] = {}
 
     def table(self, name: str, schema: StructType, layout: Layout | None = None) -> Table:
@@ -58,20 +78,23 @@ class Warehouse:
         return {name: table.read() for name, table in self.tables().items()} | self.staging_views()
 
     def cutoff(self) -> datetime | None:
-        """The raw confirmed table's latest instant, read once per version of that table."""
+        """The raw confirmed table's latest instant, read from one column, once per version of that table."""
         version = self.raw_confirmed.version()
         if version not in self._cutoffs:
             self._cutoffs[version] = confirmed_cutoff(self.raw_confirmed.read())
         return self._cutoffs[version]
 
-    def load_reports(self, feed: DataFrame, settings: Settings, start: datetime | None = None) -> None:
-        """Replace the raw reports with those from ``start``, or from just after the cutoff, up to the clock."""
-        window = ReportWindow(start, settings.clock) if start else ReportWindow.after(self.cutoff(), settings.clock)
-        self.raw_preliminary.replace(raw_preliminary(feed, window, settings))
+    def load_reports(self, feed: DataFrame, settings: Settings) -> None:
+        """Replace the raw reports with those of the run's report window."""
+        self.raw_preliminary.replace(raw_preliminary(feed, ReportWindow.of_run(self.cutoff(), settings), settings))
+
+    def fact(self, ratings: DataFrame) -> DataFrame:
+        """The event fact of the raw tables as they are now."""
+        return event_fact(*self.staging_views().values(), ratings, self.cutoff())
 
     def build_marts(self, ratings: DataFrame) -> None:
         """Rebuild the dimension, the fact and the three aggregates from the raw tables."""
-        fact = event_fact(*self.staging_views().values(), ratings, self.cutoff())
+        fact = self.fact(ratings)
         run_together(self.spark, lambda: self.fct_events.replace(fact), lambda: self.dim_intensities.replace(ratings))
         events = self.fct_events.read()
         run_together(

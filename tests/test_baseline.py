@@ -9,7 +9,8 @@ import pytest
 
 from stormledger.errors import MissingSourceYears, NothingStored, OverlappingYears
 from stormledger.ingest.baseline import HEADERS, BaselineExtract
-from tests.builders import CLOCK, detail, file_name, frame, listing_of
+from stormledger.settings import DEFAULTS
+from tests.builders import detail, file_name, frame, listing_of
 from tests.comparing import tuples
 from tests.stopping import stopped_before_commit
 
@@ -34,7 +35,7 @@ def extract(spark, tmp_path):
 
 
 def test_the_files_are_standard_gzip_csv_and_values_are_unchanged(extract, feed, tmp_path):
-    extract.build(*feed, 2000, 2000, CLOCK)
+    extract.build(*feed, 2000, 2000, DEFAULTS)
     (path,) = tmp_path.rglob("part-*.csv.gz")
     with gzip.open(path, "rt", encoding="utf-8", newline="") as file:
         (record,) = csv.DictReader(file)
@@ -46,14 +47,14 @@ def test_every_short_text_of_special_characters_comes_back(spark, extract):
     texts = ["".join(letters) for size in (1, 2, 3) for letters in product('"\\,\n\r\0 #a\ufeff', repeat=size)]
     details = [detail(event_id=text, event_narrative=text) for text in texts]
     source = frame(spark, "storm_details", details)
-    extract.build(frame(spark, "bulk_files", listing_of(details)), source, 2020, 2020, CLOCK)
+    extract.build(frame(spark, "bulk_files", listing_of(details)), source, 2020, 2020, DEFAULTS)
     assert tuples(extract.read(), "event_id", "event_narrative") == tuples(source, "event_id", "event_narrative")
 
 
 def test_the_manifest_records_empty_and_missing_years(extract, feed):
-    extract.build(*feed, 2000, 2001, CLOCK)
+    extract.build(*feed, 2000, 2001, DEFAULTS)
     earlier_files = set(extract.read().inputFiles())
-    extract.append(*feed, 2002, 2003, CLOCK)
+    extract.append(*feed, 2002, 2003, DEFAULTS)
     manifest = extract.manifest()
     assert manifest["eventsByYear"] == {"2000": 1, "2001": 0, "2002": 2, "2003": 0}
     assert manifest["filesByYear"] == {str(year): file_name(year) for year in (2000, 2001, 2002)}
@@ -64,29 +65,29 @@ def test_the_manifest_records_empty_and_missing_years(extract, feed):
 
 def test_refusals_change_nothing(extract, feed):
     with pytest.raises(NothingStored):
-        extract.append(*feed, 2000, 2001, CLOCK)
-    extract.build(*feed, 2000, 2001, CLOCK, strict=True)
+        extract.append(*feed, 2000, 2001, DEFAULTS)
+    extract.build(*feed, 2000, 2001, DEFAULTS, strict=True)
     before = extract.manifest()
     with pytest.raises(ValueError, match="reversed"):
-        extract.build(*feed, 2001, 2000, CLOCK)
+        extract.build(*feed, 2001, 2000, DEFAULTS)
     with pytest.raises(MissingSourceYears, match="2003, 2004"):
-        extract.build(*feed, 2000, 2004, CLOCK, strict=True)
+        extract.build(*feed, 2000, 2004, DEFAULTS, strict=True)
     with pytest.raises(OverlappingYears, match="2001"):
-        extract.append(*feed, 2001, 2002, CLOCK)
+        extract.append(*feed, 2001, 2002, DEFAULTS)
     assert extract.manifest() == before
 
 
 def test_a_manifest_without_its_files_cannot_be_appended_to(spark, extract, feed, tmp_path):
-    extract.build(*feed, 2000, 2001, CLOCK)
+    extract.build(*feed, 2000, 2001, DEFAULTS)
     shutil.copytree(tmp_path / "extract" / "commits", tmp_path / "partial" / "commits")
     with pytest.raises(NothingStored, match="lacks files"):
-        BaselineExtract(spark, str(tmp_path / "partial")).append(*feed, 2002, 2002, CLOCK)
+        BaselineExtract(spark, str(tmp_path / "partial")).append(*feed, 2002, 2002, DEFAULTS)
 
 
 def test_a_stopped_append_can_be_run_again(extract, feed):
-    extract.build(*feed, 2000, 2001, CLOCK)
+    extract.build(*feed, 2000, 2001, DEFAULTS)
     with stopped_before_commit("extract"):
-        extract.append(*feed, 2002, 2002, CLOCK)
+        extract.append(*feed, 2002, 2002, DEFAULTS)
     assert tuples(extract.read(), "event_id") == [("a",)]
-    extract.append(*feed, 2002, 2002, CLOCK)
+    extract.append(*feed, 2002, 2002, DEFAULTS)
     assert tuples(extract.read(), "file_year", "event_id") == [(2000, "a"), (2002, "b"), (2002, "b")]

@@ -1,12 +1,14 @@
 """The commands and their exit statuses."""
 
 import gzip
+import json
 
 import pytest
 
 from stormledger.cli import main
+from stormledger.ingest.baseline import BaselineExtract
 from stormledger.warehouse.store import Warehouse
-from tests.builders import detail, file_name, report, write_inputs
+from tests.builders import detail, event, file_name, report, write_inputs
 from tests.comparing import tuples
 
 
@@ -30,7 +32,8 @@ def test_refresh_then_audit(run, data_dir, tmp_path):
     assert status == 1 and "no source file for 1950" in message
     status, message = run(*refresh, "--allow-gaps")
     assert status == 0
-    release = message.split()[-1]
+    release = tmp_path / "out" / "site"
+    assert message.split()[-1].endswith(str(release))
     assert run("audit", release) == (0, "the release is sound\n")
     status, message = run("audit", release, "--shard-budget", 100)
     assert status == 1 and "oversized" in message
@@ -62,9 +65,47 @@ def test_from_downloads_to_a_site_with_the_old_years_kept_only_as_an_extract(spa
     ]
 
 
-def test_baseline_and_its_append(run, data_dir, tmp_path):
+def test_two_days_of_downloads_with_edited_ratings_real_addresses_and_a_report_window(run, tmp_path):
+    assert run("seed", tmp_path / "seed")[0] == 0
+    (standard,) = (tmp_path / "seed").glob("*.csv")
+    (tmp_path / "edited.csv").write_text(standard.read_text().replace('"86"', '"87"'))
+    yearly, daily = tmp_path / "yearly", tmp_path / "daily"
+    yearly.mkdir()
+    daily.mkdir()
+    events = "EVENT_ID,EVENT_TYPE,STATE,BEGIN_DATE_TIME,TOR_F_SCALE\n1,Tornado,AL,01-JUN-26 18:00:00,EF1\n"
+    (yearly / file_name(2026)).write_bytes(gzip.compress(events.encode()))
+    downloads = ("--reports", daily, "--ratings", tmp_path / "edited.csv")
+    for day, months, new_files in ((1, ("07", "08"), 2), (2, ("09", "10"), 1)):
+        lines = ["VALID,TYPETEXT,STATE", *(f"2026{month}010000,TORNADO,AL" for month in months)]
+        (daily / f"{day}.csv").write_text("\n".join(lines))
+        assert f"landed {new_files} files" in run("land", yearly, tmp_path / "data", *downloads)[1]
+
+    options = ["--clock", "2027-01-05", "--report-start", "2026-07-01", "--report-end", "2026-09-01"]
+    options += ["--confirmed-url", "https://a.example/", "--reports-url", "https://b.example/"]
+    assert run("refresh", tmp_path / "data", tmp_path / "out", "--allow-gaps", *options)[0] == 0
+    in_one_step = run("publish", yearly, tmp_path / "store", tmp_path / "site", *downloads, *options)
+    assert in_one_step == (0, "published 3 events and held back 0\n")
+    for site in ("out/site", "site"):
+        shown = json.loads((tmp_path / site / "events/2026.json").read_text())["events"]
+        assert [(e["occurredAt"][:7], e["sourceUrl"], e["windEstimateLowMph"]) for e in shown] == [
+            ("2026-09", "https://b.example/", None),
+            ("2026-08", "https://b.example/", None),
+            ("2026-06", "https://a.example/", 87),
+        ]
+
+
+def test_restating_refuses_a_faulty_seed_unless_told_to_go_on(run, tmp_path):
+    (tmp_path / "seed.csv").write_text("rating_code,scale_system\nEF1,EF\n")
+    data_dir = write_inputs(tmp_path / "data", stored_events=[event()])
+    status, message = run("restate", tmp_path / "seed.csv", data_dir, tmp_path / "out")
+    assert status == 1 and "missing_code" in message
+    assert "changed 1 events" in run("restate", tmp_path / "seed.csv", data_dir, tmp_path / "out", "--allow-faults")[1]
+
+
+def test_baseline_and_its_append(spark, run, data_dir, tmp_path):
     baseline = ("baseline", data_dir, tmp_path / "out", "--first-year", 2020, "--last-year", 2020)
-    assert run(*baseline) == (0, "the extract holds 1 events\n")
+    assert run(*baseline, "--listing-url", "https://a.example/files/") == (0, "the extract holds 1 events\n")
+    assert BaselineExtract(spark, str(tmp_path / "out")).manifest()["sourceIndex"] == "https://a.example/files/"
     assert run(*baseline, "--append") == (1, "the extract already holds 2020\n")
 
 

@@ -10,14 +10,14 @@ import pytest
 from stormledger.ingest import queries
 from stormledger.ingest.landed import confirmed_records
 from stormledger.schemas import CONFIRMED_FIELDS, REPORT_FIELDS
-from stormledger.sources.csv_files import RECORDS_PER_BATCH, read_csv_folder
+from stormledger.sources.csv_files import BLOCK_CHARACTERS, FolderFiles, StoredFiles
 from stormledger.statements import statement
-from tests.builders import detail, report, write_inputs
+from tests.builders import detail, frame, report, write_inputs
 from tests.comparing import assert_matches_sql, assert_same_rows, stored_rows, tuples
 
 
-def plain_records(data_dir, feed, fields):
-    for file in sorted(stored_rows(data_dir, "landed_files"), key=lambda row: row["file_id"]):
+def plain_records(data_dir, feed, fields, table="landed_files"):
+    for file in sorted(stored_rows(data_dir, table), key=lambda row: row["file_id"]):
         if file["feed"] == feed:
             content = gzip.decompress(file["file_bytes"]) if file["file_name"].endswith(".gz") else file["file_bytes"]
             for record in csv.DictReader(io.StringIO(content.decode(errors="replace"), newline="")):
@@ -72,22 +72,67 @@ def test_header_drift(spark, odd_dir):
     assert Counter(key[:2] for key in drift)["preliminary", "missing"] == len(REPORT_FIELDS) - 2
 
 
-def test_a_folder_of_files_with_many_records_and_a_huge_field(spark, tmp_path):
-    count, story = 2 * RECORDS_PER_BATCH + 1, "wind " * 100_000
-    (tmp_path / "many.csv.gz").write_bytes(gzip.compress(("EVENT_ID\n" + "7\n" * count).encode()))
-    (tmp_path / "long.csv").write_text(f"event_narrative\n{story}\n")
-    (tmp_path / "unfinished.csv.tmp").write_text("EVENT_ID\n8\n")
-    records = confirmed_records(read_csv_folder(spark, str(tmp_path)))
-    assert Counter(tuples(records, "event_id", "event_narrative")) == {("7", None): count, (None, story): 1}
+@pytest.fixture(params=["in a table", "in a folder"])
+def records_of(request, spark, tmp_path):
+    """Reads files, given as names and bytes, with each of the two readers."""
+
+    def read(files):
+        if request.param == "in a table":
+            rows = [{"file_id": n, "file_name": name, "file_bytes": files[name]} for n, name in enumerate(files)]
+            return confirmed_records(StoredFiles(frame(spark, "landed_files", rows)))
+        for name, content in (files | {"unfinished.csv.tmp": b"EVENT_ID\n8\n"}).items():
+            (tmp_path / name).write_bytes(content)
+        return confirmed_records(FolderFiles.at(spark, str(tmp_path)))
+
+    return read
+
+
+def test_ragged_records_gzip_members_line_endings_and_bad_bytes(records_of):
+    files = {
+        "ragged [1] +%.csv": b"EVENT_ID,STATE,EVENT_NARRATIVE\n1\n\n2, AL ,#a\\,surplus\n,,\n3,\"\",5\" hail",
+        "members.csv.gz": gzip.compress(b"state,event_id\nGA,4\nM") + gzip.compress(b"S,5\n"),
+        "windows.csv": b'"EVENT_NARRATIVE",EVENT_ID\r\n"a ""b"",\r\nc\rd\ne",6\r\n\xff\xfe\xc3\xa9,7\r\n',
+        "carriage.csv": b"EVENT_ID,event_id\r,8\r9,x\r",
+        "header.csv": b"EVENT_ID\n",
+        "empty.csv": b"",
+    }
+    assert tuples(records_of(files), "event_id", "state", "event_narrative") == [
+        ("1", None, None),
+        ("2", " AL ", "#a\\"),
+        ("3", None, '5" hail'),
+        ("4", "GA", None),
+        ("5", "MS", None),
+        ("6", None, 'a "b",\r\nc\rd\ne'),
+        ("7", None, "\ufffd\ufffdé"),
+        ("8", None, None),
+        ("9", None, None),
+        (None, None, None),
+    ]
+
+
+def test_many_records_and_a_huge_field_across_blocks(records_of):
+    count, story = BLOCK_CHARACTERS // 40, 'wind,\n"' * (BLOCK_CHARACTERS // 3)
+    many = "EVENT_ID,EVENT_NARRATIVE\n" + f'7,"{"x" * 90}\n"\n' * count
+    long = 'event_narrative\n"' + story.replace('"', '""') + '"\n'
+    records = records_of({"many.csv.gz": gzip.compress(many.encode()), "long.csv": long.encode()})
+    assert Counter(tuples(records, "event_id", "event_narrative")) == {("7", "x" * 90 + "\n"): count, (None, story): 1}
 
 
 @pytest.mark.parametrize(
-    "content", [b"EVENT_ID\n1\n", gzip.compress(b"EVENT_ID\n" + b"1\n" * 999)[:-9]], ids=["plain", "cut"]
+    "content", [b"EVENT_ID\n1\n", gzip.compress(b"EVENT_ID\n" + b"1\n" * 99_999)[:-9]], ids=["plain", "cut"]
 )
-def test_a_file_that_cannot_be_unpacked_fails_the_run(spark, tmp_path, content):
-    (tmp_path / "broken.csv.gz").write_bytes(content)
-    with pytest.raises(Exception, match="broken.csv.gz can't be unpacked"):
-        confirmed_records(read_csv_folder(spark, str(tmp_path))).collect()
+def test_a_file_that_cannot_be_unpacked_fails_the_run(records_of, content):
+    with pytest.raises(Exception, match="broken.csv.gz"):
+        records_of({"broken.csv.gz": content}).collect()
+
+
+def test_the_sample_files_give_the_same_records_from_a_folder(spark, tmp_path, sample_dir):
+    for file in stored_rows(sample_dir, "landed_files"):
+        if file["feed"] == "confirmed":
+            (tmp_path / f"{file['file_id']}-{file['file_name']}").write_bytes(file["file_bytes"])
+    records = confirmed_records(FolderFiles.at(spark, str(tmp_path))).collect()
+    numbered = [(int(name.partition("-")[0]), *values) for name, *values in records]
+    assert_same_rows(numbered, plain_records(sample_dir, "confirmed", CONFIRMED_FIELDS))
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])

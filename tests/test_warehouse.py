@@ -1,14 +1,18 @@
 """The cutoff between the feeds, and the warehouse as the catalog shows it."""
 
+from unittest.mock import patch
+
 import pytest
 
 from stormledger.errors import MissingSourceYears, Refusal
 from stormledger.ingest.queries import ingest_confirmed, ingest_preliminary, missing_source_years
+from stormledger.plans.daily import daily_refresh
 from stormledger.settings import DEFAULTS, Settings
 from stormledger.sources.inputs import read_input
 from stormledger.warehouse import queries
+from stormledger.warehouse.catalog import Catalog
 from stormledger.warehouse.store import Warehouse
-from tests.builders import at, detail, event, file_name, report, write_inputs
+from tests.builders import RATINGS, at, detail, event, file_name, report, write_inputs
 from tests.comparing import tuples
 
 # The later clock reading is the earlier instant, so the cutoff is Texas's, at 18:00 UTC.
@@ -42,7 +46,7 @@ def test_a_given_start_overrides_the_cutoff_and_each_load_replaces_the_last(spar
     warehouse, feed = Warehouse(spark), read_input(spark, data_dir, "storm_reports")
     ingest_confirmed(spark, data_dir, warehouse.path)
     for start, expected in ((at("2026-01-01"), 2), (None, 1), (DEFAULTS.clock, 0)):
-        warehouse.load_reports(feed, DEFAULTS, start)
+        warehouse.load_reports(feed, Settings(report_start=start))
         assert warehouse.raw_preliminary.read().count() == expected
 
 
@@ -82,6 +86,36 @@ def test_marts_can_be_queried_by_name_and_a_rebuild_replaces_them(spark, tmp_pat
     assert all(column.description for column in spark.catalog.listColumns("rebuilt.fct_events"))
 
 
+def test_sql_names_follow_a_refresh_and_their_folders_are_never_superseded(spark, tmp_path):
+    warehouse = Warehouse(spark)
+    first = write_inputs(tmp_path / "first", storm_details=[detail()], intensity_ratings=RATINGS[1:])
+    queries.materialize_marts(spark, first, warehouse.path, database="followed")
+    details = [detail(begin_date_time="03-JUN-74 20:50:00", cz_name="OXLEY"), *CONFIRMED]
+    second = write_inputs(tmp_path / "second", storm_details=details, storm_reports=[report()])
+    daily_refresh(spark, second, warehouse.path)
+
+    expected = {f"followed.{name}": tuples(table.read()) for name, table in warehouse.mart_tables().items()}
+    expected |= {name: tuples(rows) for name, rows in warehouse.staging_views().items()}
+    for name, rows in expected.items():
+        assert rows and [row[: len(rows[0])] for row in tuples(spark.table(name))] == rows
+    of_one_year = spark.sql("EXPLAIN SELECT county FROM followed.fct_events WHERE year = 1974").first().plan
+    assert "PartitionFilters: [isnotnull(year" in of_one_year
+
+    (in_use,) = warehouse.agg_county.locations()["*"]
+    with patch.object(Catalog, "follow"):
+        daily_refresh(spark, first, warehouse.path)
+    superseded = warehouse.agg_county.superseded_folders()
+    assert len(superseded) == 1 and in_use not in superseded
+
+
+def test_a_warehouse_does_not_take_back_names_that_another_was_given(spark, tmp_path, empty_dir):
+    former, data_dir = Warehouse(spark), write_inputs(tmp_path, storm_details=[detail()])
+    queries.materialize_marts(spark, empty_dir, former.path, database="handed")
+    queries.materialize_marts(spark, data_dir, database="handed")
+    queries.event_fact(spark, empty_dir, former.path)
+    assert spark.table("handed.fct_events").count() == 1
+
+
 def test_someone_elses_managed_table_is_never_dropped(spark, tmp_path, empty_dir):
     spark.sql(f"CREATE DATABASE taken LOCATION '{tmp_path}'")
     spark.range(3).write.saveAsTable("taken.dim_intensities")
