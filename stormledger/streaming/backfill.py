@@ -1,57 +1,61 @@
 """Filling a streaming job from stored history, which is landed delivery by delivery in its order of arrival."""
 
-from collections.abc import Sequence
-from functools import partial
-from itertools import pairwise
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.operators.concurrency import run_together
+from stormledger.errors import Refusal
 from stormledger.sources.files import Folder
 from stormledger.sources.inputs import read_input
-from stormledger.streaming.jobs import StreamJob, read_landing
+from stormledger.streaming.jobs import BATCH_BYTES, StreamJob, read_landing
 
 ARRIVAL_ORDER = {"storm_details": "row_id", "storm_reports": "arrival_seq"}
 DELIVERIES = 3
+EXTENT = "extent.json"
 
 
-def _deliveries(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """All rows, unchanged, in ``count`` consecutive ranges of ``order`` of about equal size."""
-    fractions = [number / count for number in range(count)]
-    starts = (rows.agg(F.percentile_approx(order, fractions, 100)).first()[0] or [0] * count)[1:]
-    has_started = [F.lit(True), *(F.col(order) >= start for start in starts), F.lit(False)]
-    return [rows.where(this & ~following) for this, following in pairwise(has_started)]
+def backfill(
+    job: StreamJob, data_dir: str, *tables: str, deliveries: int = DELIVERIES, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Feed a job the rows of the named input tables that it hasn't had yet, and return its result.
 
-
-def _pack(job: StreamJob, data_dir: str, tables: Sequence[str], deliveries: int) -> None:
-    """Write ``history/<table>/<delivery>`` in the job's folder, all of it or nothing."""
-    folder = Folder(job.spark, job.path)
-    with folder.drafts() as drafts:
-        writes = []
-        for table in tables:
-            parts = _deliveries(read_input(job.spark, data_dir, table), ARRIVAL_ORDER[table], deliveries)
-            for number, rows in enumerate(parts):
-                writes.append(partial(rows.write.parquet, folder / f"{drafts}/history/{table}/{number}"))
-        run_together(job.spark, *writes)
-        folder.move(f"{drafts}/history", "history")
-
-
-def backfill(job: StreamJob, data_dir: str, *tables: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed the named input tables to a job once, and return its result. A second call resumes where it stopped.
-
-    The job stops after each delivery and restarts from its checkpoint, as it does on a daily schedule. Later
-    files for it go to ``landing/<table>`` in its folder.
+    The job stops after each delivery and restarts from its checkpoint, as it does on a daily schedule, and takes
+    a delivery in batches of ``batch_bytes``. A second call resumes where the first stopped and adds the rows that
+    have arrived since. Later files for the job can also go straight to ``landing/<table>`` in its folder.
     """
     folder = Folder(job.spark, job.path)
-    if not folder.exists("history"):
-        _pack(job, data_dir, tables, deliveries)
+    waiting = {}
     for table in tables:
+        _pack_new_rows(folder, table, read_input(job.spark, data_dir, table), deliveries)
+        packs = (f"history/{table}/{pack}" for pack in folder.names(f"history/{table}"))
+        waiting[table] = [f"{pack}/{name}" for pack in packs for name in folder.names(pack) if name != EXTENT]
         folder.make(f"landing/{table}")
-    streams = [read_landing(job.spark, folder / f"landing/{table}", table) for table in tables]
-    for number in range(deliveries):
+    streams = [read_landing(job.spark, folder / f"landing/{table}", table, batch_bytes) for table in tables]
+    for turn in range(max(1, *map(len, waiting.values()))):
         for table in tables:
-            if folder.exists(packed := f"history/{table}/{number}"):
-                folder.move(packed, f"landing/{table}/history-{number}")
+            for packed in waiting[table][turn : turn + 1]:
+                folder.move(packed, f"landing/{table}/{packed.replace('/', '-').replace('=', '-')}")
         job.catch_up(*streams)
     return job.read()
+
+
+def _pack_new_rows(folder: Folder, table: str, rows: DataFrame, deliveries: int) -> None:
+    """Write the rows past the last packed one to a new pack, all or nothing, cut into about equal deliveries."""
+    order, packs = F.col(ARRIVAL_ORDER[table]), folder.names(f"history/{table}")
+    extent = json.loads(folder.read_text(f"history/{table}/{packs[-1]}/{EXTENT}")) if packs else {"rows": 0}
+    is_new = order > extent["last"] if packs else F.lit(True)
+    fractions = [number / deliveries for number in range(deliveries)]
+    total, new, last, starts = rows.agg(
+        F.count("*"), F.count_if(is_new), F.max(order), F.percentile_approx(F.when(is_new, order), fractions, 100)
+    ).first()
+    if total - new != extent["rows"]:
+        raise Refusal(f"{table} has changed below its last delivered row, so {folder.path} can't follow it")
+    if new:
+        delivery = sum(((order >= start).cast("int") for start in starts[1:]), F.lit(0))
+        with folder.drafts() as drafts:
+            writer = rows.where(is_new).withColumn("delivery", delivery).write.partitionBy("delivery")
+            writer.parquet(folder / f"{drafts}/pack")
+            folder.write_text(f"{drafts}/pack/{EXTENT}", json.dumps({"rows": total, "last": last}))
+            folder.make(f"history/{table}")
+            folder.move(f"{drafts}/pack", f"history/{table}/{len(packs):06d}")

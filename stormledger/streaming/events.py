@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stormledger.errors import Refusal
+from stormledger.functions.events import IS_CONFIRMED
 from stormledger.functions.times import timestamp
 from stormledger.ingest.confirmed import raw_confirmed
 from stormledger.ingest.listing import is_from, pick_files
@@ -15,10 +16,15 @@ from stormledger.operators.keyed import latest_per_key
 from stormledger.schemas import BIGINT, DOUBLE, EVENTS, RAW_CONFIRMED, STRING, TIMESTAMP, struct, texts, types_of
 from stormledger.settings import Settings
 from stormledger.sources.tables import Layout, Table
-from stormledger.streaming.jobs import StreamJob, each_batch, is_stored
+from stormledger.streaming.jobs import StreamJob, each_batch
+from stormledger.streaming.reports import BY_DAY
+from stormledger.streaming.tables import is_stored
 from stormledger.warehouse.fact import confirmed_events, preliminary_events
 from stormledger.warehouse.staging import staged_confirmed, staged_preliminary
 
+CONFIRMED_PART = "confirmed"
+BY_REPORT_DAY = Layout("part", f"IF({IS_CONFIRMED}, '{CONFIRMED_PART}', string(date(occurred_at_utc)))")
+
 
 class RawConfirmedLog(StreamJob):
     """Every landed cohort tornado of every revision, cleaned. Spark's file sink appends each exactly once."""
@@ -42,7 +48,8 @@ class CurrentEvents(StreamJob):
 
     Both feeds go through one query, so that a batch's confirmed events and the retraction of the reports
     they supersede are one commit. Confirmed rows are only ever appended. Reports that the cutoff hasn't
-    passed wait in a table of their own, from which the fact's preliminary part is replaced.
+    passed wait in a table of their own. Both tables hold reports by day, and a batch rewrites only the days
+    that it brings reports for or that the cutoff moves over.
     """
 
     WAITING = struct(
@@ -53,8 +60,8 @@ class CurrentEvents(StreamJob):
     def __init__(self, spark: SparkSession, path: str, listing: DataFrame, ratings: DataFrame, settings: Settings):
         super().__init__(spark, path)
         self.files, self.ratings, self.settings = list(pick_files(listing, settings.years).values()), ratings, settings
-        self.waiting = Table(spark, f"{path}/waiting_reports", self.WAITING)
-        self.table = Table(spark, f"{path}/events", EVENTS, Layout("status", "record_status", rebalance=False))
+        self.waiting = Table(spark, f"{path}/waiting_reports", self.WAITING, BY_DAY)
+        self.table = Table(spark, f"{path}/events", EVENTS, BY_REPORT_DAY)
         if self.table.notes().get("files", self.files) != self.files:
             raise Refusal(f"{path} was built from other yearly files; revised years need the incremental refresh")
 
@@ -68,20 +75,31 @@ class CurrentEvents(StreamJob):
         if is_stored(self.table, batch_id):
             return
         events, arrivals = (batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in ("event", "report"))
-        cutoff = self._cutoff_with(events)
+        stored = self.table.notes().get("cutoff")
+        before = stored and datetime.fromisoformat(stored)
+        cutoff = max(filter(None, (before, events.agg(F.max("occurred_at_utc")).first()[0])), default=None)
 
-        # The cutoff never moves back, so a report that it has passed is gone for good.
-        candidates = self.waiting.read().unionByName(arrivals)
-        if cutoff:
-            candidates = candidates.where(F.col("valid_at") > timestamp(cutoff))
-        self.waiting.replace(latest_per_key(candidates, ["report_id"], "arrival_seq"))
+        def overtaken(table: Table) -> set[str]:
+            days = table.locations().keys() - {CONFIRMED_PART}
+            return {day for day in days if cutoff != before and day <= cutoff.date().isoformat()}
 
-        admitted = self.waiting.read().where(ReportWindow.after(cutoff, self.settings.clock).holds("valid_at"))
+        # The cutoff never moves back, so a report that it has passed is gone for good.
+        is_ahead = F.col("valid_at") > timestamp(cutoff) if cutoff else F.lit(True)
+        brought = set(self.waiting.partitions_of(arrivals.where(is_ahead)))
+        days = brought | overtaken(self.waiting)
+        candidates = self.waiting.read(_not_before(days, cutoff)).unionByName(arrivals).where(is_ahead)
+        self.waiting.replace_partitions(latest_per_key(candidates, ["report_id"], "arrival_seq"), days)
+
+        # Until there is a cutoff no report is admitted, so the first one opens all waiting days.
+        days = brought | overtaken(self.table) if before else set(self.waiting.locations() if cutoff else ())
+        admitted = self.waiting.read(days).where(ReportWindow.of_run(cutoff, self.settings).holds("valid_at"))
         reports = preliminary_events(staged_preliminary(as_raw_preliminary(admitted, self.settings)), cutoff)
         notes = {"batch": batch_id, "cutoff": cutoff and cutoff.isoformat(), "files": self.files}
-        self.table.replace_partitions(reports.unionByName(events), ["preliminary"], notes)
+        self.table.replace_partitions(reports.unionByName(events), days, notes)
 
-    def _cutoff_with(self, events: DataFrame) -> datetime | None:
-        stored = self.table.notes().get("cutoff")
-        instants = [stored and datetime.fromisoformat(stored), events.agg(F.max("occurred_at_utc")).first()[0]]
-        return max(filter(None, instants), default=None)
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+def _not_before(days: set[str], cutoff: datetime | None) -> set[str]:
+    return {day for day in days if not cutoff or day >= cutoff.date().isoformat()}

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a folder with their checkpoint, and exactly-once table updates."""
+"""What all streaming jobs share: a folder with their checkpoint, and batches of bounded size."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
@@ -9,15 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stormledger.session import is_local
 from stormledger.sources.inputs import INPUT_SCHEMAS
-from stormledger.sources.tables import Table
+from stormledger.streaming.tables import cached
 
-# For state that grows with the feed: keep it on disk instead of the heap, and save only its changes.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+BATCH_BYTES = 16 << 30
 
 
 @contextmanager
@@ -33,17 +27,18 @@ def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.unset(name)
 
 
-def read_landing(spark: SparkSession, folder: str, table: str, **options) -> DataFrame:
-    """The Parquet files that land anywhere under ``folder``, as a stream with the columns of an input table."""
-    return spark.readStream.schema(INPUT_SCHEMAS[table]).options(recursiveFileLookup=True, **options).parquet(folder)
+def read_landing(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that land anywhere under ``folder``, as a stream with the columns of an input table.
+
+    A batch has at most ``batch_bytes`` of them, or one file, however many are waiting.
+    """
+    reader = spark.readStream.schema(INPUT_SCHEMAS[table])
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(folder)
 
 
 class StreamJob(ABC):
     """A stored result that follows some streams. Its checkpoint is in its folder, so the two stay together."""
 
-    table: Table
-    preferred_settings: Mapping[str, str] = {}
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
@@ -51,14 +46,14 @@ class StreamJob(ABC):
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The query and its sink."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
-        return self.table.read()
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume, with a trigger such as ``processingTime="1 minute"``."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger)
-        settings = dict(self.preferred_settings)
+        settings = {}
         if is_local(self.spark):
             # State partitions are never coalesced, and Spark's default of 200 is far too many for one machine.
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
@@ -74,22 +69,7 @@ def each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> Da
     """``foreachBatch`` for a function that uses its batch more than once."""
 
     def store_cached(batch: DataFrame, batch_id: int) -> None:
-        try:
-            store(batch.persist(), batch_id)
-        finally:
-            batch.unpersist()
+        with cached(batch):
+            store(batch, batch_id)
 
     return stream.writeStream.foreachBatch(store_cached)
-
-
-def is_stored(table: Table, batch_id: int) -> bool:
-    """After a stop Spark offers its last batch again. The id committed with the rows tells if it is in."""
-    return table.notes().get("batch", -1) >= batch_id
-
-
-def merge_batch(table: Table, batch: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """``combine`` a batch with the partitions that it falls into, once. Other partitions aren't read."""
-    # This also runs a repeated batch, which a stateful query needs in order to commit its state.
-    touched = table.partitions_of(batch)
-    if not is_stored(table, batch_id):
-        table.replace_partitions(combine(table.read(touched).unionByName(batch)), touched, {"batch": batch_id})

@@ -14,30 +14,41 @@ from stormledger.operators.keyed import latest_per_key
 from stormledger.operators.runs import summarize_slots, total_runs
 from stormledger.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, struct, texts
 from stormledger.sources.tables import Layout, Table
-from stormledger.streaming.jobs import STATE_ON_DISK, StreamJob, each_batch, merge_batch
+from stormledger.streaming.jobs import StreamJob
+from stormledger.streaming.tables import Accumulation, SeenReports
 
 BY_MONTH = Layout("month", "left(string(valid_at), 7)")
 BY_DAY = Layout("day", "string(date(valid_at))")
+BY_OFFICE = Layout("office", "md5(wfo)")
 BURST_GAP = timedelta(minutes=30)
 BURST_REPORTS = 3
 LATE_AFTER = timedelta(days=2)
-DEDUPLICATION_SALTS = 1024
 
 
-def new_reports(arrivals: DataFrame) -> DataFrame:
-    """One row per report id, in the batch that first brings it.
+def _merged_copies(rows: DataFrame) -> DataFrame:
+    totals = {
+        "copies": F.sum("copies"),
+        "first_fetched_at": F.min("first_fetched_at"),
+        "last_fetched_at": F.max("last_fetched_at"),
+    }
+    return latest_per_key(rows, ["report_id"], "arrival_seq", **totals)
 
-    Streaming deduplication shuffles every copy, so a salted pass thins out a much-resent report first.
-    """
-    salted = arrivals.withColumn("salt", F.pmod(F.xxhash64("arrival_seq"), F.lit(DEDUPLICATION_SALTS)))
-    return salted.dropDuplicates(["report_id", "salt"]).dropDuplicates(["report_id"]).drop("salt")
+
+def _merged_hours(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("state", "hour_start").agg(*(F.sum(name).alias(name) for name in ("reports", "arrivals")))
+
+
+def _merged_slots(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("wfo", "state", "slot").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("reports").alias("reports")
+    )
 
 
 class CurrentReports(StreamJob):
     """One row per report, with the values of its last arrival, whichever batch that came in.
 
-    A report's time is part of its id, so its copies all fall into one partition, and a batch rewrites only
-    the partitions that it has reports for. Choose ``BY_DAY`` for a feed whose months are large.
+    A batch writes one row for each report that it brings. A report's time is part of its id, so its rows all
+    fall into one partition, where they are merged now and then. Choose ``BY_DAY`` if months are large.
     """
 
     SCHEMA = struct(
@@ -52,78 +63,83 @@ class CurrentReports(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = BY_MONTH):
         super().__init__(spark, path)
-        self.table = Table(spark, f"{path}/reports", self.SCHEMA, layout)
+        self.reports = Accumulation(Table(spark, f"{path}/reports", self.SCHEMA, layout), _merged_copies)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         once = {"copies": F.expr("1L"), "first_fetched_at": F.col("fetched_at"), "last_fetched_at": F.col("fetched_at")}
-        return each_batch(report_arrivals(feed).withColumns(once).select(self.SCHEMA.names), self.store)
+        arrivals = report_arrivals(feed).withColumns(once).select(self.SCHEMA.names)
+        return arrivals.writeStream.foreachBatch(self.store)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        totals = {
-            "copies": F.sum("copies"),
-            "first_fetched_at": F.min("first_fetched_at"),
-            "last_fetched_at": F.max("last_fetched_at"),
-        }
-        merge_batch(
-            self.table, batch, batch_id, lambda rows: latest_per_key(rows, ["report_id"], "arrival_seq", **totals)
-        )
+        self.reports.add(batch, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.reports.read()
 
 
 class HourlyReports(StreamJob):
     """Distinct reports and all arrivals per state and hour of report time.
 
-    The state store remembers the ids seen so far, which turns the distinct count into a sum.
+    Knowing which reports are new turns the distinct count into a sum.
     """
 
     SCHEMA = struct(state=STRING, hour_start=TIMESTAMP, reports=BIGINT, arrivals=BIGINT)
-    preferred_settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = Table(spark, f"{path}/hours", self.SCHEMA, Layout("year", "year(hour_start)"))
+        hours = Table(spark, f"{path}/hours", self.SCHEMA, Layout("year", "year(hour_start)"))
+        self.seen, self.hours = SeenReports(spark, f"{path}/seen"), Accumulation(hours, _merged_hours)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        arrivals = report_arrivals(feed).select("report_id", "arrival_seq", "state", "valid_at")
-        hour, one, zero = hour_start(F.col("valid_at")), F.expr("1L"), F.expr("0L")
-        firsts = new_reports(arrivals).select("state", hour, one, zero)
-        increments = firsts.union(arrivals.select("state", hour, zero, one))
-        return each_batch(increments.toDF(*self.SCHEMA.names), self.store)
+        return report_arrivals(feed).select("report_id", "state", "valid_at").writeStream.foreachBatch(self.store)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        sums = [F.sum(name).alias(name) for name in ("reports", "arrivals")]
-        merge_batch(self.table, batch, batch_id, lambda rows: rows.groupBy("state", "hour_start").agg(*sums))
+        def count(reports: DataFrame) -> None:
+            added = reports.select("state", hour_start(F.col("valid_at")), F.expr("bigint(is_new)"), "arrivals")
+            self.hours.add(added.toDF(*self.SCHEMA.names), batch_id)
+
+        self.seen.admit(batch, batch_id, count)
+
+    def read(self) -> DataFrame:
+        return self.hours.read()
 
 
 class ReportBursts(StreamJob):
     """Runs of reports at one forecast office with no long pause between them.
 
-    New reports are added to stored totals per office and half hour. The bursts are derived anew from
-    those, so a late report can extend a burst or join two, and no office's reports are ever gathered.
+    New reports are added to stored totals per office and half hour. The bursts of those offices alone are
+    derived anew from the totals, so a late report can extend a burst or join two, and no office's reports
+    are ever gathered.
     """
 
     SLOTS = struct(wfo=STRING, state=STRING, slot=BIGINT, first_at=TIMESTAMP, last_at=TIMESTAMP, reports=BIGINT)
     SCHEMA = struct(wfo=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, reports=BIGINT, state_count=BIGINT)
-    preferred_settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.slots = Table(spark, f"{path}/slots", self.SLOTS, Layout("year", "year(first_at)"))
-        self.table = Table(spark, f"{path}/bursts", self.SCHEMA)
+        self.seen = SeenReports(spark, f"{path}/seen")
+        self.slots = Accumulation(Table(spark, f"{path}/slots", self.SLOTS, BY_OFFICE), _merged_slots)
+        self.bursts = Table(spark, f"{path}/bursts", self.SCHEMA, BY_OFFICE)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         office = non_empty(F.upper(strip("wfo"))).alias("wfo")
-        arrivals = report_arrivals(feed).select("report_id", "arrival_seq", office, "state", "valid_at")
-        return each_batch(new_reports(arrivals.where("wfo IS NOT NULL")), self.store)
+        arrivals = report_arrivals(feed).select("report_id", office, "state", "valid_at")
+        return arrivals.where("wfo IS NOT NULL").writeStream.foreachBatch(self.store)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        reports = F.sum("reports").alias("reports")
-        merged = (F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), reports)
-        new_slots = summarize_slots(batch, ["wfo", "state"], "valid_at", BURST_GAP, F.count("*").alias("reports"))
-        merge_batch(self.slots, new_slots, batch_id, lambda rows: rows.groupBy("wfo", "state", "slot").agg(*merged))
-        runs = total_runs(
-            self.slots.read(), ["wfo"], BURST_GAP, reports, F.count_distinct("state").alias("state_count")
-        )
-        self.table.replace(runs.where(F.col("reports") >= BURST_REPORTS))
+        def extend(reports: DataFrame) -> None:
+            new = reports.where("is_new")
+            slots = summarize_slots(new, ["wfo", "state"], "valid_at", BURST_GAP, F.count("*").alias("reports"))
+            self.slots.add(slots, batch_id)
+            offices = self.bursts.partitions_of(new)
+            totals = (F.sum("reports").alias("reports"), F.count_distinct("state").alias("state_count"))
+            runs = total_runs(self.slots.table.read(offices), ["wfo"], BURST_GAP, *totals)
+            self.bursts.replace_partitions(runs.where(F.col("reports") >= BURST_REPORTS), offices)
+
+        self.seen.admit(batch, batch_id, extend)
+
+    def read(self) -> DataFrame:
+        return self.bursts.read()
 
 
 class FeedLateness(StreamJob):
@@ -155,3 +171,6 @@ class FeedLateness(StreamJob):
             )
         )
         return days.writeStream.outputMode("complete").foreachBatch(lambda batch, _: self.table.replace(batch))
+
+    def read(self) -> DataFrame:
+        return self.table.read()

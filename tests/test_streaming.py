@@ -90,8 +90,38 @@ def test_a_late_report_joins_two_bursts_in_a_running_query(spark, tmp_path, feed
     finally:
         query.stop()
     assert tuples(job.read()) == [("QAA", at("2026-10-01 10:00"), at("2026-10-01 11:40"), 7, 2)]
-    assert "rocksdbPutCount" in query.lastProgress["stateOperators"][-1]["customMetrics"]
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert job.seen.table.read().count() == 8
+
+
+def test_a_late_row_adds_one_row_and_scattered_months_are_merged(spark, tmp_path, feed):
+    job = CurrentReports(spark, str(tmp_path / "job"))
+    job.reports.max_fragments, table = 2, job.reports.table
+    feed.land(*(report(valid=f"202610{day}1530") for day in range(10, 30)), report(valid="202611010000"))
+    job.catch_up(feed.stream)
+    before = table.locations()
+
+    feed.land(report(valid="202610101530", source="late"))
+    job.catch_up(feed.stream)
+    *kept, added = table.locations()["2026-10"]
+    assert kept == before["2026-10"] and spark.read.parquet(added).count() == 1
+
+    feed.land(report(valid="202610101530", source="later"))
+    job.catch_up(feed.stream)
+    assert table.read().count() == 21 and table.locations()["2026-11"] == before["2026-11"]
+    assert tuples(job.read().where("copies > 1"), "source", "copies") == [("later", 3)]
+
+
+def test_a_late_row_leaves_the_bursts_of_other_offices_alone(spark, tmp_path, feed):
+    job = ReportBursts(spark, str(tmp_path / "job"))
+    feed.land(*(report(valid=f"2026100110{minute}0", wfo=wfo) for minute in range(3) for wfo in ("QAA", "Q/B")))
+    job.catch_up(feed.stream)
+    before = job.bursts.locations()
+    feed.land(report(valid="202610010950"), report(valid="202610011000", wfo="Q/B"))
+    with stopped_before_commit("seen"):
+        job.catch_up(feed.stream)
+    job.catch_up(feed.stream)
+    assert tuples(job.read(), "wfo", "reports") == [("Q/B", 3), ("QAA", 4)]
+    assert sum(paths == before[office] for office, paths in job.bursts.locations().items()) == 1
 
 
 def test_the_raw_log_adds_nothing_without_new_files(spark, tmp_path, confirmed):
@@ -132,6 +162,42 @@ def test_the_fact_is_right_after_every_batch(spark, tmp_path, confirmed, feed):
         CurrentEvents(spark, job.path, revised, job.ratings, DEFAULTS)
 
 
+def test_the_fact_rewrites_only_the_days_that_a_batch_touches_or_overtakes(spark, tmp_path, confirmed, feed):
+    known = read_inputs(spark, write_inputs(tmp_path, storm_details=[detail()]), "bulk_files", "intensity_ratings")
+    job = CurrentEvents(spark, str(tmp_path / "job"), *known, DEFAULTS)
+    confirmed.land(detail())
+    feed.land(*(report(valid=f"2026100{day}{time}") for day in range(1, 5) for time in ("0100", "2300")))
+    job.catch_up(confirmed.stream, feed.stream)
+    before = [table.locations() for table in (job.table, job.waiting)]
+
+    confirmed.land(detail(begin_date_time="02-OCT-26 06:00:00"))
+    feed.land(report(valid="202610041200"))
+    job.catch_up(confirmed.stream, feed.stream)
+    assert job.read().where("record_status = 'preliminary'").count() == job.waiting.read().count() == 6
+    for table, earlier in zip((job.table, job.waiting), before, strict=True):
+        assert [day for day, paths in table.locations().items() if paths == earlier[day]] == ["2026-10-03"]
+
+
+def test_a_batch_is_bounded_by_bytes(spark, tmp_path, feed):
+    for _ in range(3):
+        feed.land(report())
+    job = CurrentReports(spark, str(tmp_path / "job"))
+    job.catch_up(read_landing(spark, str(feed.folder), "storm_reports", batch_bytes=1))
+    assert job.reports.table.notes()["batch"] == 2 and tuples(job.read(), "copies") == [(3,)]
+
+
+def test_a_second_backfill_takes_in_new_rows_and_refuses_changed_history(spark, tmp_path):
+    def remarks(name, rows):
+        data_dir = write_inputs(tmp_path / name, storm_reports=rows)
+        return tuples(stream_upsert_reports(spark, data_dir, str(tmp_path / "job")), "remark", "copies")
+
+    rows = [report(remark=remark) for remark in "abb"]
+    assert remarks("first", rows[:1]) == [("a", 1)]
+    assert remarks("grown", rows) == remarks("same", rows) == [("a", 1), ("b", 2)]
+    with pytest.raises(Refusal, match="has changed"):
+        remarks("changed", rows[1:])
+
+
 def test_a_stopped_backfill_resumes(spark, tmp_path, odd_dir):
     with stopped_before_commit("reports", after=1):
         stream_upsert_reports(spark, odd_dir, str(tmp_path))
