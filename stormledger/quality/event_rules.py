@@ -86,3 +86,8 @@ def annual_disagreements(mart: DataFrame, events: DataFrame) -> DataFrame:
     """The years in which a stored annual mart and a recount of the events disagree."""
     measures = dict(zip(COUNT_COLUMNS, ("confirmed", "preliminary", "significant"), strict=True))
     return disagreements(mart, annual_counts(events), "year", measures)
+
+
+def impossible_months(monthly: DataFrame) -> DataFrame:
+    """The rows of a monthly mart with a month outside 1 to 12."""
+    return monthly.where(MONTH_OUT_OF_RANGE)

@@ -6,8 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.events import IS_CONFIRMED
+from stormledger.functions.events import IS_CONFIRMED, local_decade
 from stormledger.quality import checks, event_rules
+from stormledger.quality.profile import column_profile
 from stormledger.quality.quarantine import Quarantine
 from stormledger.quality.suite import QualityReport
 from stormledger.quality.zones import unusual_offsets
@@ -32,6 +33,11 @@ def quality_report(
     return report.table.read()
 
 
+def event_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which event columns are filled, zero or out of range, by status and decade."""
+    return column_profile(_events(spark, data_dir), record_status=F.col("record_status"), decade=local_decade())
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that lack a key, a time or a state."""
     found = checks.null_values(_events(spark, data_dir), event_rules.REQUIRED_COLUMNS)
@@ -98,25 +104,26 @@ def quarantine_events(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def check_intensity_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating definition that older loads copied onto confirmed events, and the rules it breaks, if any."""
+    """Invalid rating definitions, in the dimension or copied onto confirmed events, with the rules they break."""
+    events, ratings = read_inputs(spark, data_dir, "stored_events", "intensity_ratings")
     columns = [name for name in INTENSITIES.names if name != "wind_estimate_note"]
-    in_use = _events(spark, data_dir).where(IS_CONFIRMED).groupBy(columns).agg(F.count("*").alias("row_count"))
-    return in_use.withColumn("rules", checks.broken_rules(intensity.DEFINITION_RULES))
+    copied = events.where(IS_CONFIRMED).select(F.lit("stored_events").alias("table_name"), *columns)
+    definitions = copied.union(ratings.select(F.lit("intensity_ratings"), *columns))
+    invalid = checks.offending_rows(definitions, intensity.DEFINITION_RULES)
+    return invalid.groupBy(invalid.columns).agg(F.count("*").alias("row_count"))
 
 
 def check_dimension_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating code that is expected, defined or in use, its events, and whether the dimension lacks it."""
+    """The expected rating codes that the dimension lacks, each with the number of events that carry it."""
     events, ratings = read_inputs(spark, data_dir, "stored_events", "intensity_ratings")
-    in_use = events.where("rating_code IS NOT NULL").groupBy("rating_code").count()
-    return in_use.join(intensity.checked_dimension(ratings), "rating_code", "full").selectExpr(
-        "rating_code", "coalesce(count, 0) AS row_count", "is_missing IS NOT FALSE AS is_missing"
-    )
+    missing = intensity.checked_dimension(ratings).where("is_missing").select("rating_code")
+    in_use = events.groupBy("rating_code").agg(F.count("*").alias("row_count"))
+    return missing.join(in_use, "rating_code", "left").fillna(0)
 
 
 def check_month_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the seasonality mart that are not a calendar month, as undated events cause."""
-    months = marts.monthly_seasonality(_events(spark, data_dir))
-    return months.where(f"month_number IS NULL OR {event_rules.MONTH_OUT_OF_RANGE}")
+    """Rows of the seasonality mart whose month is outside 1 to 12. The null month of undated events passes."""
+    return event_rules.impossible_months(marts.monthly_seasonality(_events(spark, data_dir)))
 
 
 def check_source_freshness(

@@ -1,8 +1,5 @@
 -- uses: intensity_dimension
-SELECT
-    rating_code,
-    sum(uses)::BIGINT AS row_count,
-    rating_code NOT IN (SELECT rating_code FROM intensity_ratings) AS is_missing
-FROM (SELECT rating_code, 1 AS uses FROM stored_events UNION ALL SELECT rating_code, 0 FROM intensity_dimension)
-WHERE rating_code IS NOT NULL
-GROUP BY rating_code
+SELECT d.rating_code, count(e.rating_code) AS row_count
+FROM intensity_dimension AS d LEFT JOIN stored_events AS e ON d.rating_code = e.rating_code
+WHERE d.is_missing
+GROUP BY d.rating_code

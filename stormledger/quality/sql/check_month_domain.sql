@@ -1,2 +1,2 @@
 -- uses: monthly_seasonality
-SELECT * FROM monthly_seasonality WHERE (month_number BETWEEN 1 AND 12) IS NOT TRUE
+SELECT * FROM monthly_seasonality WHERE month_number < 1 OR month_number > 12

@@ -28,7 +28,8 @@ OUTCOMES = struct(**texts("table_name", "test_name", "column_name"), failures=BI
 class DataTest(NamedTuple):
     """Counts the rows where ``condition`` holds, of ``table`` or of what ``derive`` makes from all tables.
 
-    With a ``value`` it counts instead the distinct values that are on more than ``allowed`` such rows.
+    With a ``value`` it counts instead the distinct values that are on more than ``allowed`` such rows. A test
+    of values that are those of another table, row for row, names it in ``same_as`` and shares its count.
     """
 
     table: str
@@ -38,14 +39,16 @@ class DataTest(NamedTuple):
     value: str = "NULL"
     allowed: int = 0
     derive: Callable[[Relations], DataFrame] | None = None
+    same_as: str | None = None
 
 
 def not_null(table: str, *columns: str) -> list[DataTest]:
     return [DataTest(table, "not_null", column, f"{column} IS NULL") for column in columns]
 
 
-def primary_key(table: str, column: str) -> list[DataTest]:
-    return [*not_null(table, column), DataTest(table, "unique", column, f"{column} IS NOT NULL", column, allowed=1)]
+def primary_key(table: str, column: str, same_as: str | None = None) -> list[DataTest]:
+    unique = DataTest(table, "unique", column, f"{column} IS NOT NULL", column, allowed=1, same_as=same_as)
+    return [*not_null(table, column), unique]
 
 
 def accepted_values(table: str, **allowed: Sequence[str]) -> list[DataTest]:
@@ -64,9 +67,9 @@ WAREHOUSE_TESTS = (
     *accepted_values("raw_confirmed", event_type=[EVENT_TYPE]),
     *primary_key("raw_preliminary", "report_id"),
     *accepted_values("raw_preliminary", report_type=[REPORT_TYPE]),
-    *primary_key("stg_confirmed", "event_id"),
+    *primary_key("stg_confirmed", "event_id", same_as="raw_confirmed"),
     *not_null("stg_confirmed", *rules.TIME_COLUMNS, "state"),
-    *primary_key("stg_preliminary", "event_id"),
+    *primary_key("stg_preliminary", "event_id", same_as="raw_preliminary"),
     *not_null("stg_preliminary", *rules.TIME_COLUMNS, "state"),
     *primary_key("intensity_ratings", "rating_code"),
     *accepted_values("intensity_ratings", **rules.RATING_VALUES),
@@ -121,9 +124,12 @@ def _marks(rows: DataFrame, numbered_tests: Sequence[tuple[int, DataTest]]) -> D
 
 def run_tests(relations: Relations, tests: Sequence[DataTest] = WAREHOUSE_TESTS) -> list[Outcome]:
     """The outcome of every test, whether or not others fail. Neighbouring tests of a table share a scan."""
+    numbers = {(test.table, test.name): number for number, test in enumerate(tests)}
+    counted_by = [numbers.get((test.same_as, test.name), number) for number, test in enumerate(tests)]
+    counted = [(number, test) for number, test in enumerate(tests) if counted_by[number] == number]
     marks = [
         _marks(derive(relations) if derive else relations[table], list(numbered))
-        for (table, derive), numbered in groupby(enumerate(tests), lambda item: (item[1].table, item[1].derive))
+        for (table, derive), numbered in groupby(counted, lambda item: (item[1].table, item[1].derive))
     ]
     failures = dict(
         reduce(DataFrame.union, marks)
@@ -136,7 +142,7 @@ def run_tests(relations: Relations, tests: Sequence[DataTest] = WAREHOUSE_TESTS)
     )
     return [
         Outcome(test.table, test.name, test.column, failures.get(number, 0), "fail" if number in failures else "pass")
-        for number, test in enumerate(tests)
+        for number, test in zip(counted_by, tests, strict=True)
     ]
 
 
