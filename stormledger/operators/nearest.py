@@ -53,6 +53,7 @@ def nearest_in_time(
         .groupBy(SPOT)
         .agg(F.expr("min(struct(apart, target_id, chord)) AS best"))
     )
+    # Stored, so that the join can split a spot that a great many probes share.
     return timed_probes.join(materialize(nearest), SPOT, "left").selectExpr(
         *probes.columns,
         "best.target_id",
@@ -77,8 +78,6 @@ def _tiled_points(probes: DataFrame, targets: DataFrame, gap_micros: int, chord:
     probes = probes.selectExpr("*", *(f"{index(axis, 0)} AS tile_{axis}" for axis in reach))
     for axis in reach:
         targets = targets.selectExpr("*", f"explode(sequence({index(axis, -1)}, {index(axis, 1)})) AS tile_{axis}")
-        if axis == "micros":
-            targets = targets.join(materialize(probes.select("tile_micros").distinct()), "tile_micros", "left_semi")
     tile = F.xxhash64(*(f"tile_{axis}" for axis in reach)).alias("tile")
     return (
         targets.unionByName(probes, allowMissingColumns=True)

@@ -97,35 +97,42 @@ def _cells(points: DataFrame, grid: _Grid, level: int) -> DataFrame:
 
 
 def _neighbours(cells: DataFrame, grid: _Grid) -> DataFrame:
-    """Each two cells that may be linked, once. They meet in blocks, which have room for a few hundred cells."""
+    """Each two cells that may be linked, once, and whether their boxes alone prove that they are ``linked``.
+
+    They meet in blocks, which have room for a few hundred cells.
+    """
     block = 4 * grid.chord
     home = (f"floor(box.low_{axis} / {block}D) AS {axis}" for axis in AXES)
-    at_home = cells.selectExpr("node AS b", "box AS box_b", "parts AS parts_b", "slot", *home)
+    at_home = cells.selectExpr("node AS b", "box AS box_b", "slot", *home)
     slots = f"posexplode(array(slot, slot + {grid.gap_micros}L)) AS (slots_ahead, slot)"
-    visiting = cells.selectExpr("node AS a", "box AS box_a", "parts AS parts_a", slots)
+    visiting = cells.selectExpr("node AS a", "box AS box_a", slots)
     for axis in AXES:
         first = f"floor((box_a.low_{axis} - {grid.chord + grid.side}D) / {block}D)"
         last = f"floor((box_a.high_{axis} + {grid.chord}D) / {block}D)"
         visiting = visiting.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}")
     met = visiting.join(at_home, ["slot", *AXES]).where("slots_ahead > 0 OR a < b")
-    return met.where(grid.may_link("box_a", "box_b"))
+    linked = F.expr(grid.must_link("box_a", "box_b")).alias("linked")
+    return met.where(grid.may_link("box_a", "box_b")).select("a", "b", linked)
 
 
 def _compared(pairs: DataFrame, grid: _Grid, level: int) -> DataFrame:
-    """Whether each pair of cells is ``linked``, and if that isn't proven, its ``open`` pairs of parts."""
+    """The pairs of cells that aren't ruled out: proven to be ``linked``, or with ``open`` pairs of parts."""
     possible = grid.may_link("p", "q")
     proven = grid.must_link("p", "q") if level < FINEST_LEVEL else possible
     open_for_p = f"transform(filter(parts_b, q -> {possible}), q -> named_struct('p', p, 'q', q))"
     return (
         pairs.withColumn("linked", F.expr(f"exists(parts_a, p -> exists(parts_b, q -> {proven}))"))
         .withColumn("open", F.expr(f"IF(linked, array(), flatten(transform(parts_a, p -> {open_for_p})))"))
-        .select("a", "b", "linked", "open")
+        .selectExpr("inline(filter(array(struct(a, b, linked, open)), pair -> pair.linked OR size(pair.open) > 0))")
     )
 
 
 def _cell_links(cells: DataFrame, points: DataFrame, grid: _Grid) -> DataFrame:
     """The edges ``a``-``b`` between linked cells."""
-    pairs, links = _neighbours(cells, grid), []
+    near = materialize(_neighbours(cells, grid))
+    pairs, links = near.where("NOT linked"), [near.where("linked").select("a", "b")]
+    for end in "ab":
+        pairs = pairs.join(cells.selectExpr(f"node AS {end}", f"parts AS parts_{end}"), end)
     for level in range(1, FINEST_LEVEL + 1):
         compared = materialize(_compared(pairs, grid, level))
         links.append(compared.where("linked").select("a", "b"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.geo import BEGIN, Point
 from stormledger.functions.text import name_key
-from stormledger.functions.times import timestamp
-from stormledger.operators.concurrency import run_together
+from stormledger.functions.times import interval, timestamp
+from stormledger.operators.columns import with_costly_column
 from stormledger.operators.nearest import nearest_in_time
 from stormledger.sources.scratch import materialize
 
@@ -24,16 +24,24 @@ def match_reports(
     A report can be checked if it has a position and the confirmed data reaches its time. Its match is the
     event nearest in time among those that began within ``gap`` and ``miles``; without one the three are null.
     """
-    sites = confirmed.select("event_id", "occurred_at_utc", *BEGIN).toDF("target_id", "time", *Point())
-    sites, placed = run_together(
-        reports.sparkSession, lambda: materialize(sites), lambda: materialize(reports.where(Point().is_usable()))
-    )
-    cutoff = timestamp(sites.agg(F.max("time")).first()[0])
+    placed = materialize(reports.where(Point().is_usable()))
+    sites = materialize(_sites_on_report_days(confirmed, placed, gap))
+    cutoff = timestamp(sites.agg(F.max("latest")).first()[0])
     probes = placed.where(F.col("valid_at") <= cutoff).withColumnRenamed("valid_at", "time")
     matched = nearest_in_time(probes, sites.dropna().where(Point().is_usable()), gap, miles)
     return matched.withColumnsRenamed({"time": "valid_at", "target_id": "event_id"})
 
 
+def _sites_on_report_days(confirmed: DataFrame, reports: DataFrame, gap: timedelta) -> DataFrame:
+    """The events of the few days that reports can reach. All others merge into one row that keeps their ``latest``."""
+    reach = (F.unix_date(F.to_date(F.col("valid_at") + interval(shift))) for shift in (-gap, gap))
+    days = [str(day) for (day,) in reports.select(F.explode(F.sequence(*reach))).distinct().collect()]
+    sites = confirmed.select("event_id", "occurred_at_utc", *BEGIN).toDF("target_id", "time", *Point())
+    marked = with_costly_column(sites, "wanted", F.expr(f"unix_date(date(time)) IN ({', '.join(days) or 'NULL'})"))
+    kept = (F.when(F.col("wanted"), F.col(name)).alias(name) for name in sites.columns)
+    return marked.groupBy(*kept).agg(F.max("time").alias("latest"))
+
+
 def verification(matches: DataFrame) -> DataFrame:
     """The share of checked reports that found a match, by office and kind of observer."""
     return (
