@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormledger.analytics import climatology, counties, episodes, impact, maps, places
+from stormledger.analytics import climatology, counties, episodes, hazard, impact, maps, places
 from stormledger.analytics.search import Search, find_events
 from stormledger.sources.inputs import read_input
 from stormledger.warehouse.store import Warehouse
@@ -61,6 +61,11 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.hotspot_regions(_events(spark, data_dir))
 
 
+def tornado_day_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tornado days and the yearly chance of a tornado within 25 miles of each quarter-degree place."""
+    return hazard.day_hazard(_events(spark, data_dir))
+
+
 def impact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Casualties and damage for every combination of state, decade and intensity class."""
     return impact.impact_cube(_events(spark, data_dir))
