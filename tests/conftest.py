@@ -2,8 +2,10 @@ import os
 
 import pytest
 
+from stormledger.jobs import all_jobs
 from stormledger.session import build_session
 from tests.builders import write_inputs
+from tests.comparing import tuples
 from tests.oddities import odd_tables
 
 
@@ -44,14 +46,39 @@ def many_tasks(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def run_job(spark, tmp_path_factory):
+    """Runs a job by name on the given input tables, and returns its rows, or some of their columns, in order."""
+
+    def run(name, *columns, settings=None, **tables):
+        data_dir = write_inputs(tmp_path_factory.mktemp(name), **tables)
+        return tuples(all_jobs()[name](spark, data_dir, **({"settings": settings} if settings else {})), *columns)
+
+    return run
+
+
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def gappy_dir():
+    """The sample data with nulls, repeated rows and repeated keys strewn in."""
+    if not os.path.isdir(data_folder("odd")):
+        pytest.skip("the test data has no odd folder")
+    return data_folder("odd")
 
 
 @pytest.fixture(scope="session")

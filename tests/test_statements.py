@@ -13,7 +13,7 @@ STATED = [name for name in JOBS if name in statement_names()]
 JOBS_AT_ONCE = 4
 
 
-@pytest.fixture(scope="class", params=["sample_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="class", params=["sample_dir", "gappy_dir", "odd_dir", "empty_dir"])
 def comparisons(spark, request):
     """The selected comparisons for one folder. They share the session several at a time, which saves minutes."""
     data_dir = request.getfixturevalue(request.param)
