@@ -96,9 +96,12 @@ def text_blocks(html: str) -> list[Block]:
 
 
 def _role(name: str, attributes: str, outer: Role) -> Role:
+    """Furniture holds only furniture, except ``main``, which shows that what lies around it is just a wrapper."""
+    if name == "main":
+        return max(outer, Role.MAIN)
     if outer == Role.FURNITURE or name in FURNITURE_TAGS:
         return Role.FURNITURE
-    if name in ("html", "body") or not (attributes or name in ("article", "header", "main")):
+    if name in ("html", "body") or not (attributes or name in ("article", "header")):
         return outer
     given = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     kinds = {name, given.get("role")}

@@ -78,7 +78,7 @@ def test_inside_an_article_only_what_most_of_the_host_repeats_is_removed(spark):
 def test_markup_references_and_furniture_of_a_lone_page(spark):
     page = """<!DOCTYPE html><HTML><head><title>Tab</title><style>p{}</style><script>if (a<b) x("</p>")</script></head>
         <body class="has-sidebar"><header>Masthead</header><div class="cookie-notice">We use cookies</div>
-        <div class="layout with-sidebar"><main><div>Teaser</div><article class="post tag-social"><header><H1>Caf&eacute;
+        <div class="content-sidebar"><main><div>Teaser</div><article class="post tag-social"><header><H1>Caf&eacute;
         &amp;amp; bar</H1></header><!-- <p>old</p> --><p title="a>b">One <b>bo</b>ld&nbsp;word,<br>1 < 2 &#x1F32A;
         <button>Like</button> <a href=/x/>link</a><div class=ad>Buy<div>now</div></div><ul><li>First<li>Second</ul>
         <form><p>Sign up</p></form><p hidden>Unseen</p><aside>Also</aside>Last
