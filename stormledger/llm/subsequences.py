@@ -29,22 +29,22 @@ def subsequence_vectors(words: list[str]) -> np.ndarray:
     row_start = np.repeat(np.arange(len(words)) << VECTOR_BITS, lengths)
     ahead = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(symbols))
     padded = np.pad(symbols, (0, MAX_SKIPPED + 2))
-    cells, weights = [], []
+    cells = np.zeros(len(words) << VECTOR_BITS, np.float32)
 
-    def extended(hashes: np.ndarray, reach: int, length: int) -> np.ndarray:
+    def count_extended(hashes: np.ndarray, reach: int, length: int) -> np.ndarray:
+        """Extend the subsequence at every position by the character ``reach`` further on, and add it to its word."""
         hashes = extend_hash(hashes, padded[reach : reach + len(symbols)])
         sign = (hashes >> 16 & 2).astype(np.float32) - 1
-        cells.append(row_start + (hashes >> (32 - VECTOR_BITS)))
-        weights.append(sign * (ahead > reach) * DECAY ** (reach + 1 - length))
+        weights = sign * (ahead > reach) * DECAY ** (reach + 1 - length)
+        np.add.at(cells, row_start + (hashes >> (32 - VECTOR_BITS)), weights)
         return hashes
 
     singles = extend_hash(np.zeros_like(symbols), symbols)
     for second in range(1, MAX_SKIPPED + 2):
-        pairs = extended(singles, second, length=2)
+        pairs = count_extended(singles, second, length=2)
         for third in range(second + 1, MAX_SKIPPED + 3):
-            extended(pairs, third, length=3)
-    summed = np.bincount(np.concatenate(cells), np.concatenate(weights), len(words) << VECTOR_BITS)
-    vectors = summed.astype(np.float32).reshape(-1, 1 << VECTOR_BITS)
+            count_extended(pairs, third, length=3)
+    vectors = cells.reshape(-1, 1 << VECTOR_BITS)
     return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors) + 1e-12)[:, None]
 
 

@@ -26,11 +26,14 @@ from stormledger.llm.training import labelled_sample, minimize, nystrom_map, sig
 from stormledger.sources.scratch import materialize
 
 SENTENCE_WORDS = 12
+MINING_PASSES = 4
+MINED_SENTENCES = 3000
+TOXIC_SENTENCES = 12_000
+WITHHOLD_EVERY = 4
 LONGEST_DISGUISE = 32
 DISGUISE_WEIGHT = 10
 FEW_LOOKALIKES = 2
-MINING_PASSES = 4
-MINED_SENTENCES = 3000
+TOXIC_TEXTS_PER_DISGUISE = 32
 # The share of a telling word's texts that may be clean all the same, by quotation or by a wrong label.
 INNOCENT_USE = 0.1
 SCORING_BYTES = 12 << 20
@@ -63,12 +66,16 @@ class Sentences(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Sentences":
-        """Every text has a sentence. Long ones are cut up, so that harmless words can't outweigh an insult."""
+        """Every text has a sentence. So that harmless words can neither outweigh an insult nor add up to one,
+        long sentences are cut up, and a word that is said several times over counts once.
+        """
         split = pc.ascii_split_whitespace(pa.array(map(_normalise, as_bytes(pc.utf8_lower(texts))), pa.string()))
-        breaks = np.flatnonzero(pc.equal(split.values, _BREAK).to_numpy(zero_copy_only=False))
-        pieces = -(-np.diff(breaks, append=len(split.values)) // SENTENCE_WORDS)
+        is_break = np.asarray(pc.equal(split.values, _BREAK))
+        counts = is_break | np.r_[True, np.asarray(pc.not_equal(split.values[1:], split.values[:-1]))]
+        breaks, first_words = np.flatnonzero(is_break[counts]), np.cumsum(counts)[split.offsets.to_numpy()[:-1]] - 1
+        pieces = -(-np.diff(breaks, append=counts.sum()) // SENTENCE_WORDS)
         starts = np.repeat(breaks, pieces) + SENTENCE_WORDS * ranges(np.zeros_like(pieces), pieces)
-        return cls(split.values, starts, np.searchsorted(starts, split.offsets.to_numpy()[:-1]))
+        return cls(split.values.filter(counts), starts, np.searchsorted(starts, first_words))
 
     def lengths(self) -> np.ndarray:
         return np.diff(self.starts, append=len(self.words))
@@ -90,8 +97,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from whole texts, at most ``max_rows`` and ``max_bytes`` of them, about half of them toxic.
 
-    ``labels`` has ``doc_id`` and ``toxic``; null labels are ignored. Without examples of both kinds the
-    model has no landmarks and gives every text the same score, which is 0.5 without any example.
+    ``labels`` has ``doc_id`` and ``toxic``; null labels are ignored. The machine itself sees at most
+    ``TOXIC_SENTENCES`` of the sample's toxic sentences and as many clean ones. Without examples of both kinds
+    the model has no landmarks and gives every text the same score, which is 0.5 without any example.
     """
     given = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
     sample = labelled_sample(docs, given, max_rows, balanced=True).where(F.octet_length("text") <= max_bytes)
@@ -132,54 +140,80 @@ def _normalise(text: bytes) -> bytes:
     return _BETWEEN_SINGLE_LETTERS.sub(b"", marked.translate(_TO_SPACES, _DELETED)).strip()
 
 
+class _Examples(NamedTuple):
+    """The sample's sentences, with their words as places in its vocabulary."""
+
+    sentences: Sentences
+    vocabulary: np.ndarray
+    codes: np.ndarray
+
+    def words_of(self, some: np.ndarray) -> np.ndarray:
+        return self.codes[ranges(self.sentences.starts[some], self.sentences.lengths()[some])]
+
+    def features(self, some: np.ndarray, landmarks: np.ndarray, to_features: np.ndarray) -> np.ndarray:
+        features = []
+        for batch in np.array_split(some, len(some) // 1024 + 1):
+            words, word_of = np.unique(self.words_of(batch), return_inverse=True)
+            of_words = np.concatenate(list(kernel_rows(self.vocabulary[words].tolist(), landmarks)))
+            runs = np.split(word_of, np.cumsum(self.sentences.lengths()[batch])[:-1])
+            features.append(np.stack([of_words[run].sum(axis=0) for run in runs]) @ to_features)
+        return np.concatenate(features)
+
+
 def _train(texts: pa.Array, toxic: np.ndarray, n_landmarks: int, cost: float) -> ToxicityModel:
-    """Each pass adds the clean sentences that come closest to the examples, and their words to the landmarks."""
+    """Fit the machine, and then its scores, on clean texts that it hasn't seen and with a few disguised insults."""
     prior = np.array([0, 0, np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1))])
     constant = ToxicityModel([], np.zeros(0, np.float32), 0.0, prior)
     if toxic.all() or not toxic.any():
         return constant
     sentences = Sentences.of(texts)
-    coded = sentences.words.dictionary_encode()
-    vocabulary, codes = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
-    lengths, text_of = sentences.lengths(), sentences.text_of()
-    telling = _telling_words(np.repeat(text_of, lengths), codes, toxic, n_landmarks // 2)
+    coded, text_of = sentences.words.dictionary_encode(), sentences.text_of()
+    examples = _Examples(sentences, coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy())
+    telling = _telling_words(np.repeat(text_of, sentences.lengths()), examples.codes, toxic, n_landmarks // 2)
     if not len(telling):
         return constant
 
-    witnesses = np.flatnonzero(np.logical_or.reduceat(np.isin(codes, telling), sentences.starts) & toxic[text_of])
-    clean, clean_words = np.flatnonzero(~toxic[text_of]), np.unique(codes[np.repeat(~toxic[text_of], lengths)])
-    disguised = _disguises(vocabulary[telling].tolist(), vocabulary[np.setdiff1d(clean_words, telling)].tolist())
+    withheld = ~toxic & (np.cumsum(~toxic) % WITHHOLD_EVERY == 0)
+    is_witness = np.logical_or.reduceat(np.isin(examples.codes, telling), sentences.starts) & toxic[text_of]
+    machine, margins, of_disguises = _fit_machine(
+        examples, np.flatnonzero(is_witness), np.flatnonzero(~(toxic | withheld)[text_of]), telling, n_landmarks, cost
+    )
+    counted = np.repeat(np.arange(len(toxic)), np.where(withheld, WITHHOLD_EVERY, toxic | ~withheld.any()))
+    few = of_disguises[: toxic.sum() // TOXIC_TEXTS_PER_DISGUISE]
+    evidence = np.r_[_evidence(margins, sentences.text_starts)[counted], _evidence(few, np.arange(len(few)))]
+    return ToxicityModel(*machine, _calibrate(evidence, np.r_[toxic[counted], np.ones(len(few), bool)]))
+
 
-    def sentence_kernel(vectors: np.ndarray, some: np.ndarray) -> np.ndarray:
-        words, word_of = np.unique(codes[ranges(sentences.starts[some], lengths[some])], return_inverse=True)
-        of_words = np.concatenate(list(kernel_rows(vocabulary[words].tolist(), vectors)))
-        return np.stack([of_words[run].sum(axis=0) for run in np.split(word_of, np.cumsum(lengths[some])[:-1])])
+def _fit_machine(
+    examples: _Examples, witnesses: np.ndarray, clean: np.ndarray, telling: np.ndarray, n_landmarks: int, cost: float
+) -> tuple[tuple[list[str], np.ndarray, float], np.ndarray, np.ndarray]:
+    """The landmarks, coefficients and bias; the margins of all sentences; and those of the disguised insults.
 
-    # Each disguised insult makes a toxic example of a clean sentence that carries it.
-    dice = np.random.default_rng(0)
-    chosen, mined, carriers = telling, dice.permutation(clean)[:MINED_SENTENCES], dice.choice(clean, len(disguised))
+    A clean sentence carries each disguised insult, and is an example with and without it. Each pass adds the
+    clean sentences with the greatest margins to the examples, and the most misleading words to the landmarks.
+    """
+    dice, vocabulary, clean_words = np.random.default_rng(0), examples.vocabulary, np.unique(examples.words_of(clean))
+    disguised = _disguises(vocabulary[telling].tolist(), vocabulary[np.setdiff1d(clean_words, telling)].tolist())
+    carriers, witnesses = dice.choice(clean, len(disguised)), dice.permutation(witnesses)[:TOXIC_SENTENCES]
+    chosen, mined = telling, dice.permutation(clean)[:MINED_SENTENCES]
     for _ in range(MINING_PASSES):
-        landmarks, examples = vocabulary[chosen].tolist(), np.r_[mined, witnesses, carriers]
+        landmarks = vocabulary[chosen].tolist()
         vectors = subsequence_vectors(landmarks)
         to_features = nystrom_map(kernel(vectors, vectors)).astype(np.float32)
-        batches = np.array_split(examples, len(examples) // 1024 + 1)
-        features = np.concatenate([sentence_kernel(vectors, batch) @ to_features for batch in batches])
-        features[len(mined) + len(witnesses) :] += kernel_product(disguised, vectors, to_features)
-        costs = np.repeat([cost, DISGUISE_WEIGHT * cost], [len(mined) + len(witnesses), len(carriers)])
-        weights, bias = _support_vector_machine(features, np.arange(len(features)) >= len(mined), costs)
+        kinds = [carriers, carriers, witnesses, mined]
+        features = examples.features(np.concatenate(kinds), vectors, to_features)
+        features[: len(disguised)] += kernel_product(disguised, vectors, to_features)
+        sizes = [len(kind) for kind in kinds]
+        costs = cost * np.repeat([DISGUISE_WEIGHT, DISGUISE_WEIGHT, 1, 1], sizes)
+        weights, bias = _support_vector_machine(features, np.repeat([True, False, True, False], sizes), costs)
 
         coefficients = to_features @ weights.astype(np.float32)
         by_word = kernel_product(vocabulary.tolist(), vectors, coefficients)
-        margins = sentences.margins(by_word[codes], bias)
+        margins = examples.sentences.margins(by_word[examples.codes], bias)
         mined = np.union1d(mined, _greatest(clean, margins, MINED_SENTENCES))
         n_lookalikes = (n_landmarks - len(telling)) // (MINING_PASSES - 1)
         chosen = np.union1d(chosen, _greatest(clean_words, by_word, n_lookalikes))
-
-    # A few disguised sentences join the labelled texts, so that the scores allow for them too.
-    of_disguises = dice.permutation(features[len(features) - len(carriers) :] @ weights + bias)[: toxic.sum() // 16]
-    evidence = np.r_[_evidence(margins, sentences.text_starts), _evidence(of_disguises, np.arange(len(of_disguises)))]
-    calibration = _calibrate(evidence, np.r_[toxic, np.ones(len(of_disguises), bool)])
-    return ToxicityModel(landmarks, coefficients, bias, calibration)
+    return (landmarks, coefficients, bias), margins, dice.permutation(features[: len(disguised)] @ weights + bias)
 
 
 def _greatest(candidates: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
@@ -189,16 +223,24 @@ def _greatest(candidates: np.ndarray, values: np.ndarray, count: int) -> np.ndar
 def _telling_words(text_of: np.ndarray, codes: np.ndarray, toxic: np.ndarray, limit: int) -> np.ndarray:
     """The words that best account for the toxic texts, by the log odds against their falling there by chance.
 
-    A text counts half as much each time one of its words is picked, so near copies can't fill the list.
+    A word is picked if no word of the vocabulary would reach its odds by chance, or if it has fair odds among the
+    texts that earlier picks leave unexplained. In a toxic text a word counts only between neighbours that it
+    hasn't had before, so that near copies don't make all their words suspect.
     """
-    words, texts = np.divmod(np.unique(codes.astype(np.int64) * len(toxic) + text_of), len(toxic))
+    codes, is_new_pair = codes.astype(np.int64), np.zeros(len(codes) + 1, bool)
+    is_new_pair[np.unique(codes << 32 | np.roll(codes, -1), return_index=True)[1] + 1] = True
+    counted = is_new_pair[:-1] & is_new_pair[1:] | ~toxic[text_of]
+    words, texts = np.divmod(np.unique((codes * len(toxic) + text_of)[counted]), len(toxic))
     weight = np.where(toxic, -np.log(toxic.mean()), 0)
     against = np.bincount(words, ~toxic[texts]) * np.log1p((1 - toxic.mean()) / INNOCENT_USE)
-    promising = (np.bincount(words, weight[texts]) - against >= np.log(len(against)) / 2)[words]
-    words, texts, picked = words[promising], texts[promising], []
-    while len(picked) < limit and (gain := np.bincount(words, weight[texts], len(against)) - against).max() > 1:
-        picked.append(gain.argmax())
-        against[picked[-1]] = np.inf
+    odds, chance = np.bincount(words, weight[texts]) - against, np.log(len(against))
+    words, texts, picked = words[odds[words] > chance / 2], texts[odds[words] > chance / 2], []
+    while len(picked) < limit:
+        gain = np.bincount(words, weight[texts], len(against)) - against
+        eligible = np.setdiff1d(np.flatnonzero((odds > chance + 1) | (gain > chance / 2)), picked)
+        if not len(eligible):
+            break
+        picked.append(eligible[gain[eligible].argmax()])
         weight[texts[words == picked[-1]]] /= 2
     return np.array(picked, np.int64)
 
@@ -238,16 +280,19 @@ def _support_vector_machine(features: np.ndarray, toxic: np.ndarray, costs: np.n
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Logistic weights for the evidence, fitted to softened labels so that they stay finite (Platt, 1999).
 
-    The slopes are searched for by their square roots, so more evidence never lowers a score.
+    The slopes are searched for by their square roots, so more evidence never lowers a score. The second is
+    penalised, so one toxic sentence decides unless the labels show that it takes more.
     """
     targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
+    penalty = np.array([0, 1, 0])
 
     def weights(point: np.ndarray) -> np.ndarray:
         return np.r_[point[:-1] ** 2, point[-1]]
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         logits = evidence @ weights(point)
-        gradient = (sigmoid(logits) - targets) @ evidence * np.r_[2 * point[:-1], 1]
-        return (np.logaddexp(0, logits) - targets * logits).mean(), gradient / len(toxic)
+        loss = (np.logaddexp(0, logits) - targets * logits).sum() + penalty @ weights(point)
+        gradient = ((sigmoid(logits) - targets) @ evidence + penalty) * np.r_[2 * point[:-1], 1]
+        return loss / len(toxic), gradient / len(toxic)
 
     return weights(minimize(objective, np.ones(evidence.shape[1])))
