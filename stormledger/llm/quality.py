@@ -5,6 +5,7 @@ P(grade >= g) = sigmoid(weights . features - threshold of g). That gives each do
 rank by, and a tail probability to select by. Scoring is one pass over the texts, without a shuffle.
 """
 
+from operator import eq
 from typing import NamedTuple
 
 import numpy as np
@@ -13,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.llm.grams import Characters, root_shares
-from stormledger.llm.texts import as_lists, as_matrix, from_text
+from stormledger.llm.texts import as_bytes, as_lists, as_matrix, from_text
 from stormledger.llm.training import labelled_sample, minimize, sigmoid
 
 TRIGRAM_BITS = 10
 SHAPE_BITS = 10
-N_FEATURES = (1 << TRIGRAM_BITS) + (1 << SHAPE_BITS) + 1
+N_FEATURES = (1 << TRIGRAM_BITS) + (1 << SHAPE_BITS) + 2
 
 # The shape of each of the first 256 code points: letters and digits stand for their class, marks for themselves.
 _SHAPES = np.array(
@@ -98,9 +99,10 @@ def fit_cumulative_link(features: np.ndarray, levels: np.ndarray, penalty: float
 
 
 def _features(texts: pa.Array) -> np.ndarray:
-    """Hashed character trigrams, hashed trigrams of their shapes, and how often two trigrams are the same."""
+    """Hashed trigrams of characters and of their shapes, and how often trigrams and adjacent words are the same."""
     characters = Characters.of(texts, longest=3)
     trigrams = characters.counts(TRIGRAM_BITS)
     shapes = characters._replace(symbols=_SHAPES.take(characters.symbols, mode="clip")).counts(SHAPE_BITS)
     repetition = 8 * np.sqrt((trigrams * (trigrams - 1)).sum(axis=1)) / trigrams.sum(axis=1)
-    return np.column_stack([root_shares(trigrams), root_shares(shapes), repetition])
+    stutter = [2 * sum(map(eq, words, words[1:])) / (len(words) + 8) for words in map(bytes.split, as_bytes(texts))]
+    return np.column_stack([root_shares(trigrams), root_shares(shapes), repetition, np.float32(stutter)])
