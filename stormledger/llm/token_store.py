@@ -88,7 +88,10 @@ def read_checksums(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The stream's ids from ``start`` up to ``stop``, as one row of ``start`` and ``ids`` for each shard touched."""
+    """The stream's ids from ``start`` up to ``stop``, as one row of ``start`` and ``ids`` for each shard touched.
+
+    The scan skips the files of other parts, and only the symbols that overlap the range are expanded.
+    """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _rows(batches):
@@ -96,8 +99,10 @@ def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFra
             ids = _grammar(shard).decode(first - shard["start"], stop - shard["start"])
             yield pa.record_batch({"start": [first], "ids": [ids.view("<i4")]})
 
+    parts_at = (f"max(IF(part_start <= {place:d}, part, -1))" for place in (start, stop))
+    in_parts = F.col("part").between(*_table(spark, path, "parts", PARTS).selectExpr(*parts_at).first())
     overlaps = F.greatest("start", F.lit(start)) < F.least(F.expr("start + n_ids"), F.lit(stop))
-    return _placed_shards(spark, path).where(overlaps).mapInArrow(pieces, "start long, ids array<int>")
+    return _placed_shards(spark, path).where(in_parts & overlaps).mapInArrow(pieces, "start long, ids array<int>")
 
 
 def pack(values: np.ndarray) -> bytes:
