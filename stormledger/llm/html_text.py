@@ -24,7 +24,6 @@ from stormledger.llm.suffixes import pages_sharing
 from stormledger.llm.texts import whole_text
 
 _HOST = r"^\s*(?:[^/?#]*//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
-_BYTES_PER_PAGE = 256
 
 
 @dataclass(frozen=True)
@@ -51,22 +50,25 @@ class _Page(NamedTuple):
     declared: bool
 
 
-def extract_main_text(pages: DataFrame, rule: Repetition = Repetition(), shard_bytes: int = 4 << 20) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, rule: Repetition = Repetition(), shard_pages: int = 256, shard_bytes: int = 16 << 20
+) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for every row of ``page_id``, ``url`` and ``html``.
 
     White space in a block becomes one space, and blocks are joined by an empty line. Null or textless html
     gives the empty text. Repeated rows each get their row, and pages with the same content count as one, so
     copies keep their text. A page without a host stands alone. Other columns are ignored.
 
-    The html is shuffled once. A host with more than ``shard_bytes`` of it is dealt at random into even shards,
-    each with its own suffix array; a template has about the same share of the pages in every one.
+    The html is shuffled once. A host with more than ``shard_pages`` pages, or ``shard_bytes`` of html, is dealt
+    at random into even shards, each with its own suffix array; a template has about the same share in every one.
     """
     host = F.nullif(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)), F.lit(""))
     rows = pages.select("page_id", "url", whole_text("html").alias("html"))
     placed = rows.withColumns(
         {"host": F.coalesce(host, F.concat(F.lit("/"), F.md5("html"))), "lot": F.xxhash64("page_id", "url")}
     )
-    shards = split_buckets(placed, ["host"], "lot", shard_bytes, F.octet_length("html") + _BYTES_PER_PAGE)
+    weight = F.greatest(F.octet_length("html"), F.lit(shard_bytes // shard_pages))
+    shards = split_buckets(placed, ["host"], "lot", shard_bytes, weight)
     schema = rows.withColumnRenamed("html", "text").schema
     return shards.drop("lot", "parts").groupBy("host", "part").applyInArrow(lambda shard: _extract(shard, rule), schema)
 

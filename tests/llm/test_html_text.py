@@ -53,8 +53,8 @@ def test_the_job_returns_the_article_of_every_sample_page(spark, request, folder
     assert_same_rows(page_texts(spark, data_dir).collect(), [(*row, len(row[2])) for row in texts])
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 21, 350_000], ids=["one shard", "several shards"])
-def test_repetition_alone_finds_an_unmarked_template_and_copies_keep_their_text(spark, shard_bytes):
+@pytest.mark.parametrize("shard_pages", [1000, 256], ids=["one shard", "several shards"])
+def test_repetition_alone_finds_an_unmarked_template_and_copies_keep_their_text(spark, shard_pages):
     dice = random.Random(0)
     articles = [[prose(dice, 5), prose(dice, 60), prose(dice, 40)] for _ in range(750)]
     articles += [articles[0]] * 90 + [[*articles[1][:2], prose(dice, 9)] for _ in range(60)]
@@ -63,7 +63,7 @@ def test_repetition_alone_finds_an_unmarked_template_and_copies_keep_their_text(
     pages = [template.format(sections[i % 3], *blocks, NOTICE, i) for i, blocks in enumerate(articles)]
     rows = [(i, f"https://Gale.example:{i}/{i}", page) for i, page in enumerate(pages)]
     elsewhere = (999, "https://other.example/", f"<p>{NOTICE}</p>")
-    assert extracted(spark, [*rows, elsewhere], shard_bytes=shard_bytes) == [*map("\n\n".join, articles), NOTICE]
+    assert extracted(spark, [*rows, elsewhere], shard_pages=shard_pages) == [*map("\n\n".join, articles), NOTICE]
 
 
 def test_inside_an_article_only_what_most_of_the_host_repeats_is_removed(spark):
