@@ -160,6 +160,13 @@ class _Examples(NamedTuple):
         return np.concatenate(features)
 
 
+class _TellingWords(NamedTuple):
+    """Places in the vocabulary. Only the ``certain`` ones are also taught in disguise."""
+
+    picked: np.ndarray
+    certain: np.ndarray
+
+
 def _train(texts: pa.Array, toxic: np.ndarray, n_landmarks: int, cost: float) -> ToxicityModel:
     """Fit the machine, and then its scores, on clean texts that it hasn't seen and with a few disguised insults."""
     prior = np.array([0, 0, np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1))])
@@ -170,11 +177,13 @@ def _train(texts: pa.Array, toxic: np.ndarray, n_landmarks: int, cost: float) ->
     coded, text_of = sentences.words.dictionary_encode(), sentences.text_of()
     examples = _Examples(sentences, coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy())
     telling = _telling_words(np.repeat(text_of, sentences.lengths()), examples.codes, toxic, n_landmarks // 2)
-    if not len(telling):
+    if not len(telling.picked):
         return constant
 
     withheld = ~toxic & (np.cumsum(~toxic) % WITHHOLD_EVERY == 0)
-    is_witness = np.logical_or.reduceat(np.isin(examples.codes, telling), sentences.starts) & toxic[text_of]
+    suspect, certain = (np.logical_or.reduceat(np.isin(examples.codes, words), sentences.starts) for words in telling)
+    is_explained = np.logical_or.reduceat(certain, sentences.text_starts)
+    is_witness = toxic[text_of] & np.where(is_explained[text_of], certain, suspect)
     machine, margins, of_disguises = _fit_machine(
         examples, np.flatnonzero(is_witness), np.flatnonzero(~(toxic | withheld)[text_of]), telling, n_landmarks, cost
     )
@@ -185,7 +194,7 @@ def _train(texts: pa.Array, toxic: np.ndarray, n_landmarks: int, cost: float) ->
 
 
 def _fit_machine(
-    examples: _Examples, witnesses: np.ndarray, clean: np.ndarray, telling: np.ndarray, n_landmarks: int, cost: float
+    examples: _Examples, witnesses: np.ndarray, clean: np.ndarray, telling: _TellingWords, n_landmarks: int, cost: float
 ) -> tuple[tuple[list[str], np.ndarray, float], np.ndarray, np.ndarray]:
     """The landmarks, coefficients and bias; the margins of all sentences; and those of the disguised insults.
 
@@ -193,9 +202,10 @@ def _fit_machine(
     clean sentences with the greatest margins to the examples, and the most misleading words to the landmarks.
     """
     dice, vocabulary, clean_words = np.random.default_rng(0), examples.vocabulary, np.unique(examples.words_of(clean))
-    disguised = _disguises(vocabulary[telling].tolist(), vocabulary[np.setdiff1d(clean_words, telling)].tolist())
+    innocent = np.setdiff1d(clean_words, telling.picked)
+    disguised = _disguises(vocabulary[telling.certain].tolist(), vocabulary[innocent].tolist())
     carriers, witnesses = dice.choice(clean, len(disguised)), dice.permutation(witnesses)[:TOXIC_SENTENCES]
-    chosen, mined = telling, dice.permutation(clean)[:MINED_SENTENCES]
+    chosen, mined = telling.picked, dice.permutation(clean)[:MINED_SENTENCES]
     for _ in range(MINING_PASSES):
         landmarks = vocabulary[chosen].tolist()
         vectors = subsequence_vectors(landmarks)
@@ -211,7 +221,7 @@ def _fit_machine(
         by_word = kernel_product(vocabulary.tolist(), vectors, coefficients)
         margins = examples.sentences.margins(by_word[examples.codes], bias)
         mined = np.union1d(mined, _greatest(clean, margins, MINED_SENTENCES))
-        n_lookalikes = (n_landmarks - len(telling)) // (MINING_PASSES - 1)
+        n_lookalikes = (n_landmarks - len(telling.picked)) // (MINING_PASSES - 1)
         chosen = np.union1d(chosen, _greatest(clean_words, by_word, n_lookalikes))
     return (landmarks, coefficients, bias), margins, dice.permutation(features[: len(disguised)] @ weights + bias)
 
@@ -220,7 +230,7 @@ def _greatest(candidates: np.ndarray, values: np.ndarray, count: int) -> np.ndar
     return candidates[np.argsort(-values[candidates], kind="stable")[:count]]
 
 
-def _telling_words(text_of: np.ndarray, codes: np.ndarray, toxic: np.ndarray, limit: int) -> np.ndarray:
+def _telling_words(text_of: np.ndarray, codes: np.ndarray, toxic: np.ndarray, limit: int) -> _TellingWords:
     """The words that best account for the toxic texts, by the log odds against their falling there by chance.
 
     A word is picked if no word of the vocabulary would reach its odds by chance, or if it has fair odds among the
@@ -234,15 +244,16 @@ def _telling_words(text_of: np.ndarray, codes: np.ndarray, toxic: np.ndarray, li
     weight = np.where(toxic, -np.log(toxic.mean()), 0)
     against = np.bincount(words, ~toxic[texts]) * np.log1p((1 - toxic.mean()) / INNOCENT_USE)
     odds, chance = np.bincount(words, weight[texts]) - against, np.log(len(against))
-    words, texts, picked = words[odds[words] > chance / 2], texts[odds[words] > chance / 2], []
+    is_certain, fair = odds > chance + 1, chance / 3
+    words, texts, picked = words[odds[words] > fair], texts[odds[words] > fair], np.zeros(0, np.int64)
     while len(picked) < limit:
         gain = np.bincount(words, weight[texts], len(against)) - against
-        eligible = np.setdiff1d(np.flatnonzero((odds > chance + 1) | (gain > chance / 2)), picked)
+        eligible = np.setdiff1d(np.flatnonzero(is_certain | (gain > fair)), picked)
         if not len(eligible):
             break
-        picked.append(eligible[gain[eligible].argmax()])
-        weight[texts[words == picked[-1]]] /= 2
-    return np.array(picked, np.int64)
+        picked = np.append(picked, eligible[gain[eligible].argmax()])
+        weight[np.unique(text_of[codes == picked[-1]])] /= 2
+    return _TellingWords(picked, picked[is_certain[picked]])
 
 
 def _disguises(insults: list[str], clean_words: list[str]) -> list[str]:
