@@ -103,7 +103,8 @@ def mix(docs: DataFrame, model: DomainModel, mixture: Mixture) -> DataFrame:
     """
     rates = fit_rates(memberships(docs, model), model.domains, mixture)
     drawn = materialize(rates.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies")))
-    rows = docs.select(F.struct("*").alias("row")).join(drawn, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    # Never broadcast: there is a row for every drawn document.
+    rows = docs.select(F.struct("*").alias("row")).join(drawn.hint("merge"), F.expr("row.doc_id <=> doc_id"))
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
