@@ -11,6 +11,11 @@ from stormledger.operators.components import connected_components
 from stormledger.sources.scratch import materialize
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session is sized for."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def split_buckets(
     rows: DataFrame, keys: list[str], spread_by: str, capacity: int, weight: Column | None = None
 ) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.llm.buckets import run_starts, split_buckets
+from stormledger.llm.buckets import run_starts, shuffle_partitions, split_buckets
 from stormledger.llm.cuckoo import CuckooFilter, FilterFull
 from stormledger.llm.texts import as_bytes, chunks, from_text, offsets_of, whole_text
 from stormledger.sources.files import Folder
@@ -131,7 +131,7 @@ class LineIndex:
 
     def _probe(self, lines: DataFrame) -> DataFrame:
         """The lines that their shard's filter may hold. A shard with more than a task's share is split."""
-        even_share = lines.count() // int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+        even_share = lines.count() // shuffle_partitions(lines) + 1
         parted = split_buckets(self._sharded(lines), ["shard"], "doc_id", even_share).drop("parts")
         filters = self.filters.join(parted.select("shard", "part").distinct(), "shard")
         together = parted.unionByName(filters, allowMissingColumns=True).repartition("shard", "part")

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormledger.llm.buckets import run_starts, tile_buckets, unite, whole_runs, with_component_ids
+from stormledger.llm.buckets import run_starts, shuffle_partitions, tile_buckets, unite, whole_runs, with_component_ids
 from stormledger.llm.texts import as_bytes, from_text
 from stormledger.sources.scratch import materialize
 
@@ -81,8 +81,10 @@ def _majority_bits(words: list[bytes], shingle_words: int) -> bytes:
 
 
 def _signatures(fingerprints: DataFrame, segments: list[np.ndarray]) -> DataFrame:
+    """Each fingerprint becomes 64 rows, so they are first dealt to more tasks than their small files would give."""
+    spread = fingerprints.select("node").repartition(shuffle_partitions(fingerprints), "node")
     masks = [int(np.bitwise_or.reduce(1 << segment[segment != bit])) for segment in segments for bit in segment]
-    masked = fingerprints.select("node", F.posexplode(F.lit(masks).cast("array<long>")).alias("wildcard", "mask"))
+    masked = spread.select("node", F.posexplode(F.lit(masks).cast("array<long>")).alias("wildcard", "mask"))
     return masked.selectExpr("node", "wildcard", "node & mask AS variant")
 
 
