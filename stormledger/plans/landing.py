@@ -5,6 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.errors import Refusal
 from stormledger.functions.times import timestamp
 from stormledger.ingest.landed import as_storm_details, as_storm_reports, numbered_files
 from stormledger.operators.concurrency import run_together
@@ -20,6 +21,7 @@ from stormledger.warehouse.intensity import standard_ratings
 MANIFEST = struct(
     **texts("feed", "file_key", "file_name", "source", "sourceIndex"), retrievedAt=TIMESTAMP, count=BIGINT
 )
+DELIVERY = "delivery="
 RATINGS = "intensity_ratings.parquet"
 # In this order, no job finds a file listed before its records are there.
 GROWING_TABLES = ("storm_details", "storm_reports", "bulk_files", "manifest")
@@ -47,10 +49,13 @@ def land(
     """
     folder = Outlet(spark, data_dir)
     folder.finish()
-    if ratings or not folder.exists(RATINGS):
+    entries = (entry for table in GROWING_TABLES for entry in folder.names(f"{table}.parquet"))
+    if not all(entry.startswith(DELIVERY) for entry in entries):
+        raise Refusal(f"{data_dir} holds tables that were not landed by delivery, so none can be added")
+    if ratings is not None or not folder.exists(RATINGS):
         with folder.replacing(RATINGS) as new:
-            lookup = conform(ratings or standard_ratings(spark), INPUT_SCHEMAS["intensity_ratings"])
-            lookup.coalesce(1).write.parquet(new / RATINGS)
+            lookup = standard_ratings(spark) if ratings is None else ratings
+            conform(lookup, INPUT_SCHEMAS["intensity_ratings"]).coalesce(1).write.parquet(new / RATINGS)
 
     manifest = read_manifest(spark, data_dir)
     files_before = manifest.count()
@@ -61,7 +66,7 @@ def land(
     if files_before and not new_files:
         return 0
 
-    delivery = f"delivery={uuid4().hex}"
+    delivery = DELIVERY + uuid4().hex
     with folder.replacing(*(f"{table}.parquet/{delivery}" for table in GROWING_TABLES)) as new:
 
         def written(table: str, rows: DataFrame) -> DataFrame:
@@ -75,10 +80,10 @@ def land(
             lambda: written("storm_reports", as_storm_reports(reports, daily, settings.clock)),
             lambda: written("bulk_files", yearly.select("file_name", timestamp(settings.clock).alias("modified_at"))),
         )
-        entries = _entries(yearly, details, "row_id", "confirmed", settings.confirmed_url, settings.source_index).union(
+        landed = _entries(yearly, details, "row_id", "confirmed", settings.confirmed_url, settings.source_index).union(
             _entries(daily, feed, "arrival_seq", "preliminary", settings.reports_url, settings.reports_url)
         )
-        written("manifest", entries.withColumn("retrievedAt", timestamp(settings.clock)))
+        written("manifest", landed.withColumn("retrievedAt", timestamp(settings.clock)))
     return new_files
 
 

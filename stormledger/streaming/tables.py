@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.schemas import DATE, STRING, struct
+from stormledger.schemas import STRING, struct
 from stormledger.sources.tables import Layout, Table
 
 MAX_FRAGMENTS = 32
@@ -52,7 +52,7 @@ class SeenReports:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, struct(report_id=STRING, day=DATE), Layout("month", "left(string(day), 7)"))
+        self.table = Table(spark, path, struct(report_id=STRING, day=STRING), Layout("month", "left(day, 7)"))
 
     def admit(self, arrivals: DataFrame, batch_id: int, store: Callable[[DataFrame], None]) -> None:
         """Give ``store`` one row for each report, with its ``arrivals`` and whether it ``is_new``.
@@ -61,10 +61,10 @@ class SeenReports:
         """
         if is_stored(self.table, batch_id):
             return
-        counted = arrivals.groupBy(*arrivals.columns, F.expr("date(valid_at) AS day")).agg(F.expr("count(*) arrivals"))
-        with cached(counted) as reports:
+        by_report = arrivals.groupBy(*arrivals.columns, F.expr("string(date(valid_at)) AS day"))
+        with cached(by_report.agg(F.count("*").alias("arrivals"))) as reports:
             days = [row.day for row in reports.select("day").distinct().collect()]
-            known = self.table.read(day.isoformat()[:7] for day in days).where(F.col("day").isin(days))
+            known = self.table.read(day[:7] for day in days).where(f"day IN {sql_list(days)}" if days else "false")
             marked = reports.join(known.selectExpr("report_id", "false AS is_new"), "report_id", "left").fillna(True)
             store(marked)
             self.table.append(marked.where("is_new").select("report_id", "day"), {"batch": batch_id})

@@ -4,12 +4,13 @@ import json
 
 import pytest
 
+from stormledger.errors import Refusal
 from stormledger.plans.downloads import Downloads, publish_downloads
 from stormledger.plans.landing import land, read_manifest
 from stormledger.settings import DEFAULTS, Settings
 from stormledger.sources.csv_files import FolderFiles
 from stormledger.sources.inputs import read_input
-from tests.builders import CLOCK
+from tests.builders import CLOCK, write_inputs
 from tests.comparing import tuples
 from tests.stopping import stopped_before_commit, stopped_before_move
 
@@ -54,6 +55,11 @@ def test_each_file_lands_once_whenever_a_run_is_stopped(spark, tmp_path, downloa
     ]
 
 
+def test_tables_that_were_written_otherwise_are_not_added_to(spark, tmp_path, download):
+    with pytest.raises(Refusal, match="not landed by delivery"):
+        land(spark, *download("a.csv", "", "")[:2], write_inputs(tmp_path / "data"), DEFAULTS)
+
+
 def test_the_site_follows_the_downloads_and_faulty_events_are_held(spark, tmp_path, download):
     def publish(downloads):
         events = publish_downloads(spark, downloads, str(tmp_path / "store"), str(tmp_path / "site"), DEFAULTS)
