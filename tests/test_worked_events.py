@@ -1,7 +1,7 @@
 """Jobs over the event table on a few rows each, with results worked out by hand."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 from stormledger.quality.event_rules import impossible_months
 from tests.builders import RATINGS, at, event, rating
@@ -149,6 +149,18 @@ def test_a_long_diagonal_of_dense_cells_is_one_region(run_job):
     assert regions == [(0, 300, 1200)] * 300
 
 
+def test_a_long_track_and_a_hub_of_branches_are_one_chain_each(run_job):
+    def segment(key, minutes, begin, end):
+        local = str(at("2020-04-12") + timedelta(minutes=minutes))
+        return placed(*begin, local=local, event_key=key, end_latitude=end[0], end_longitude=end[1], injuries=1)
+
+    track = [segment(f"track{step:03}", 60 * step, (1.0, step / 4), (1.0, (step + 1) / 4)) for step in range(400)]
+    branches = [segment(f"hub{step:03}", 1 + step % 60, (5.0, 5.0), (6.0, step / 4)) for step in range(400)]
+    events = [*track, *branches, segment("hub", 0, (4.0, 4.0), (5.0, 5.0))]
+    chains = run_job("segment_chains", "chain_key", "segments", "injuries", stored_events=events)
+    assert chains == [("hub", 401, 401), ("track000", 400, 400)]
+
+
 def test_the_rollup_has_every_subtotal_and_tells_zero_from_unknown(run_job):
     events = [event("2019-12-31 23:30", injuries=4, property_damage_usd=0.0), event(injuries=-1, fatalities=None)]
     early, late, both = (1, 4, 0, 0.0, None, 1), (1, -1, None, None, None, 0), (2, 3, 0, 0.0, None, 1)

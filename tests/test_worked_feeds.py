@@ -1,6 +1,7 @@
 """Jobs over the two feeds on a few rows each, with results worked out by hand."""
 
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 
 from stormledger.settings import Settings
 from tests.builders import at, detail, file_name, report
@@ -116,6 +117,14 @@ def test_a_report_matches_an_event_of_the_day_before(run_job):
     assert run_job("match_reports_to_events", "event_id", "seconds_apart", **tables) == [("eve", 1200.0)]
 
 
+def test_a_long_trail_of_reports_and_a_crowd_are_one_cluster_each(run_job):
+    times = (at("2026-10-01") + timedelta(minutes=10 * step) for step in range(300))
+    trail = [report(valid=f"{time:%Y%m%d%H%M}", lat=f"{10 + step / 25:.2f}") for step, time in enumerate(times)]
+    crowd = [report(lat=f"40.0{step % 9}", lon=f"-86.0{step % 7}", remark=str(step)) for step in range(200)]
+    sizes = run_job("report_clusters", "cluster_size", storm_reports=[*trail, *crowd, report()])
+    assert Counter(sizes) == {(300,): 300, (200,): 200, (1,): 1}
+
+
 def test_frequent_places_unite_spellings_and_leave_out_rare_and_unnamed_ones(run_job):
     towns = ["Millbeck"] * 1000 + [" MILLBECK "] * 496 + ["Oxley"] * 3 + ["Thornby", "", None]
     assert run_job("frequent_places", storm_details=[detail(begin_location=town) for town in towns]) == [
