@@ -74,7 +74,8 @@ def extract_main_text(
 
 
 def _extract(shard: pa.Table, rule: Repetition) -> pa.Table:
-    vocabulary = defaultdict(count().__next__)
+    """The pages are sorted first, so that the same one stands for its copies in every run."""
+    shard, vocabulary = shard.sort_by("html"), defaultdict(count().__next__)
     pages = [_read(html.as_py(), vocabulary) for html in shard["html"]]
     distinct = {page.texts: page for page in pages if page.texts}
     sharing = pages_sharing([page.tokens for page in distinct.values()], rule.min_tokens) if distinct else []

@@ -36,6 +36,8 @@ _MARKUP = re.compile(
     |[!?/][^>]*+>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# Far beyond any code point, and possibly too long for Python to read as a number.
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s="']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
 
 
@@ -66,7 +68,7 @@ def text_blocks(html: str) -> list[Block]:
     blocks, pieces, tags, n_linked = [], [], [], 0
     open_elements, n_open = [("", Role.UNMARKED)], Counter()
     block_role = Role.UNMARKED
-    parts = [*_MARKUP.split(html), None, "/", "html", ""]
+    parts = [*_MARKUP.split(_ABSURD_REFERENCE.sub("\ufffd", html)), None, "/", "html", ""]
     for text, end, name, attributes in zip(parts[0::5], parts[2::5], parts[3::5], parts[4::5], strict=True):
         if text and open_elements[-1][1] >= block_role:
             pieces.append(unescape(text))

@@ -42,6 +42,10 @@ def test_any_broken_markup_can_be_scanned(page):
     assert all(block.words for block in text_blocks(page))
 
 
+def test_a_reference_of_thousands_of_digits_becomes_the_replacement_character():
+    assert text_blocks(f"a&#{'9' * 5000};b")[0].words == ["a\ufffdb"]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "gappy_dir"])
 def test_the_job_returns_the_article_of_every_sample_page(spark, request, folder):
     def article(page):
