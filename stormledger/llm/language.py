@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stormledger.llm.grams import Characters
 from stormledger.llm.texts import from_text
-from stormledger.llm.training import labelled_sample, nystrom_map
+from stormledger.llm.training import collect_examples, labelled_sample, nystrom_map
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -45,20 +45,16 @@ def fit_languages(
     """
     given = labels.select("doc_id", F.col("lang").cast("string").alias("label"))
     sample = labelled_sample(docs, given, max_rows, balanced=True).where(F.col("text").rlike(LETTER))
-    bitmap = from_text(lambda texts: pa.array([np.packbits(row).tobytes() for row in presence(texts)]), "binary")
-    examples = sample.select(F.xxhash64("doc_id").alias("order"), "label", bitmap.alias("bitmap")).toArrow()
-    if not len(examples):
+    languages, classes, bitmaps = collect_examples(sample, lambda texts: np.packbits(presence(texts), axis=1), np.uint8)
+    if not languages:
         return LanguageModel([], np.zeros((1 << GRAM_BITS, 0), np.float32))
-    examples = examples.sort_by("order")
-    languages, classes = np.unique(examples["label"].to_numpy(), return_inverse=True)
-    bitmaps = np.stack([np.frombuffer(packed.as_buffer(), np.uint8) for packed in examples["bitmap"]])
 
     landmarks = _unit_vectors(bitmaps[_in_turns(classes)[:n_landmarks]])
     to_features = nystrom_map(landmarks @ landmarks.T)
     features = np.concatenate([_unit_vectors(batch) @ landmarks.T for batch in _batches(bitmaps)]) @ to_features
     targets = classes[:, None] == np.arange(len(languages))
     solution = np.linalg.solve(features.T @ features + penalty * np.eye(features.shape[1]), features.T @ targets)
-    return LanguageModel(languages.tolist(), landmarks.T @ (to_features @ solution).astype(np.float32))
+    return LanguageModel(languages, landmarks.T @ (to_features @ solution).astype(np.float32))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.llm.grams import Characters, root_shares
-from stormledger.llm.texts import as_bytes, as_lists, as_matrix, from_text
-from stormledger.llm.training import labelled_sample, minimize, softmax, uniform_draw
+from stormledger.llm.texts import as_bytes, as_lists, from_text
+from stormledger.llm.training import collect_examples, labelled_sample, minimize, softmax, uniform_draw
 from stormledger.sources.scratch import materialize
 
 TRIGRAM_BITS = 11
@@ -45,12 +45,10 @@ class Mixture(NamedTuple):
 def fit_domains(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, penalty: float = 1e-5) -> DomainModel:
     """Learn from at most ``max_rows`` documents; ``labels`` has ``doc_id`` and ``domain``, null for unknown."""
     sample = labelled_sample(docs, labels.select("doc_id", F.col("domain").cast("string").alias("label")), max_rows)
-    described = from_text(lambda texts: as_lists(_features(texts)), "array<float>")
-    examples = sample.select("doc_id", "label", described.alias("features")).toArrow().sort_by("doc_id")
-    if not len(examples):
+    domains, classes, features = collect_examples(sample, _features, np.float16)
+    if not domains:
         return DomainModel(["unknown"], np.zeros((1 << TRIGRAM_BITS, 1)))
-    domains, classes = np.unique(examples["label"].to_numpy(), return_inverse=True)
-    features, truth = as_matrix(examples["features"]), classes[:, None] == np.arange(len(domains))
+    features, truth = features.astype(np.float32), classes[:, None] == np.arange(len(domains))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         posteriors = softmax(features @ point.reshape(-1, len(domains)).astype(np.float32))
@@ -58,7 +56,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, penalt
         return loss, (features.T @ (posteriors - truth)).ravel() / len(truth) + penalty * point
 
     weights = minimize(objective, np.zeros(features.shape[1] * len(domains)), max_steps=60)
-    return DomainModel(domains.tolist(), weights.reshape(-1, len(domains)))
+    return DomainModel(domains, weights.reshape(-1, len(domains)))
 
 
 def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.llm.grams import Characters, root_shares
-from stormledger.llm.texts import as_bytes, as_lists, as_matrix, from_text
-from stormledger.llm.training import labelled_sample, minimize, sigmoid
+from stormledger.llm.texts import as_bytes, from_text
+from stormledger.llm.training import collect_examples, labelled_sample, minimize, sigmoid
 
 TRIGRAM_BITS = 10
 SHAPE_BITS = 10
@@ -39,17 +39,14 @@ class QualityModel(NamedTuple):
 def fit_quality(docs: DataFrame, ratings: DataFrame, max_rows: int = 6000, penalty: float = 1e-4) -> QualityModel:
     """Learn from at most ``max_rows`` rated documents; ``ratings`` has ``doc_id`` and a numeric ``grade``.
 
-    Any number of grades will do. Executors compute the features, so the fit needs 8 kB a row however long
-    the texts are. Null grades are ignored. With fewer than two grades there is nothing to tell apart.
+    Any number of grades will do, and null grades are ignored. With fewer than two there is nothing to tell apart.
     """
     sample = labelled_sample(docs, ratings.select("doc_id", F.col("grade").cast("double").alias("label")), max_rows)
-    features = from_text(lambda texts: as_lists(_features(texts)), "array<float>")
-    rated = sample.select("doc_id", "label", features.alias("features")).toArrow().sort_by("doc_id")
-    grades, levels = np.unique(rated["label"].to_numpy(), return_inverse=True)
+    grades, levels, features = collect_examples(sample, _features, np.float16)
     if len(grades) < 2:
-        return QualityModel(grades.tolist(), [], np.zeros(N_FEATURES))
-    thresholds, weights = fit_cumulative_link(as_matrix(rated["features"]), levels, penalty)
-    return QualityModel(grades.tolist(), thresholds.tolist(), weights)
+        return QualityModel(grades, [], np.zeros(N_FEATURES))
+    thresholds, weights = fit_cumulative_link(features.astype(np.float32), levels, penalty)
+    return QualityModel(grades, thresholds.tolist(), weights)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, min_grade: float) -> DataFrame:

@@ -4,10 +4,11 @@ from collections import deque
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.llm.texts import whole_text
+from stormledger.llm.texts import from_text, whole_text
 from stormledger.sources.scratch import materialize
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
@@ -35,6 +36,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, balanced:
     return found.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
+def collect_examples(
+    sample: DataFrame, describe: Callable[[pa.Array], np.ndarray], dtype: type
+) -> tuple[list, np.ndarray, np.ndarray]:
+    """A sample's distinct labels in order, each row's place among them, and its features, in a fixed random order.
+
+    Executors ``describe`` the texts, so a row arrives as a few kilobytes of ``dtype`` however long its text is.
+    """
+    packed = from_text(lambda texts: pa.array([row.tobytes() for row in describe(texts).astype(dtype)]), "binary")
+    rows = sorted(sample.select(F.xxhash64("doc_id"), "label", packed.alias("features")).collect())
+    labels, places = np.unique([row.label for row in rows], return_inverse=True)
+    return labels.tolist(), places, np.array([np.frombuffer(row.features, dtype) for row in rows])
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
