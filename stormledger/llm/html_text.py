@@ -3,36 +3,47 @@
 A page becomes a stream of tags and words. The streams of a host are concatenated, a suffix array finds the long
 runs that distinct pages share, and blocks that such runs cover are removed while the unique ones stay.
 
+No task holds a whole host. Its pages are dealt into shards, and a run on some share of the host's pages has that
+share in one shard at least (Savasere, Omiecinski and Navathe, 1995). So the shards propose their frequent runs,
+all of them count every proposal, and each page is judged by the totals of its whole host.
+
 Repetition alone can't see furniture that differs on every page, such as reader comments, or on a host with one
 page, and it would erase an article that a host serves twice. So the markup is heard too: what it declares to be
 furniture goes, and inside a declared article only what most of the host repeats counts as boilerplate.
 """
 
-from collections import defaultdict
 from dataclasses import dataclass
-from itertools import chain, compress, count
-from typing import NamedTuple
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stormledger.llm.buckets import split_buckets
 from stormledger.llm.markup import Role, text_blocks
-from stormledger.llm.suffixes import pages_sharing
-from stormledger.llm.texts import whole_text
+from stormledger.llm.suffixes import BETWEEN_TOKENS, RunIndex
+from stormledger.llm.texts import from_text, whole_text
+
+# A section's template is on this many times as many pages as share the page's own text.
+ABOVE_COPIES = 1.5
 
 _HOST = r"^\s*(?:[^/?#]*//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
+# A page's stream, the token range of each block that the markup leaves in question, and whether it declared them.
+_PAGE = "stream string, spans array<array<int>>, declared boolean"
+_PAGE_TYPE = pa.struct({"stream": pa.string(), "spans": pa.list_(pa.list_(pa.int32())), "declared": pa.bool_()})
+_RUNS = "host string, parts int, run string"
 
 
 @dataclass(frozen=True)
 class Repetition:
     """When shared text is boilerplate. A block is shared if runs of ``min_tokens`` or more cover most of it.
 
-    Text on ``site_share`` of the distinct pages belongs to the site's template. In a declared article that
-    takes ``article_pages`` pages at least. Outside of one, text on ``section_share`` of the pages belongs to a
-    section's template, if that is well above the number of near copies that share most of the page.
+    Text on ``site_share`` of the pages belongs to the site's template. In a declared article that takes
+    ``article_pages`` pages at least, and the text must be the lesser part of the article. Outside of one, text
+    on ``section_share`` of the pages belongs to a section's template, if that is well above the number of
+    copies that share most of the page.
     """
 
     min_tokens: int = 6
@@ -40,14 +51,10 @@ class Repetition:
     section_share: float = 0.05
     article_pages: int = 8
 
-
-class _Page(NamedTuple):
-    """A page's tokens, and the text and the token range of each block that the markup leaves in question."""
-
-    tokens: np.ndarray
-    texts: tuple[str, ...]
-    spans: list[slice]
-    declared: bool
+    @property
+    def least_share(self) -> float:
+        """A run on a smaller share of the pages decides nothing, whatever its count."""
+        return min(self.site_share, self.section_share / ABOVE_COPIES)
 
 
 def extract_main_text(
@@ -56,57 +63,101 @@ def extract_main_text(
     """``page_id``, ``url`` and ``text`` for every row of ``page_id``, ``url`` and ``html``.
 
     White space in a block becomes one space, and blocks are joined by an empty line. Null or textless html
-    gives the empty text. Repeated rows each get their row, and pages with the same content count as one, so
-    copies keep their text. A page without a host stands alone. Other columns are ignored.
+    gives the empty text and isn't counted as a page. Repeated rows each get their row and count as one page,
+    and copies under other ids keep their text. A page without a host stands alone. Other columns are ignored.
 
-    The html is shuffled once. A host with more than ``shard_pages`` pages, or ``shard_bytes`` of html, is dealt
-    at random into even shards, each with its own suffix array; a template has about the same share in every one.
+    Pages are parsed once and shuffled once. A shard has about ``shard_pages`` pages and ``shard_bytes`` of html
+    at most. Neither affects the result while shards have more than ``1 / rule.least_share`` pages; among
+    smaller shards, a run is found only if one of them holds it on two pages.
     """
+    shards = _sharded_streams(pages, shard_pages, shard_bytes)
+    proposed = _by_shard(shards).applyInArrow(lambda shard: _propose(shard, rule), _RUNS).distinct()
+    counting = _by_shard(shards).cogroup(_for_every_shard(proposed))
+    counted = counting.applyInArrow(lambda shard, runs: _count(shard, runs, rule), f"{_RUNS}, n_pages long")
+    totals = counted.groupBy("host", "parts", "run").agg(F.sum("n_pages").alias("n_pages"))
+    judging = _by_shard(shards).cogroup(_for_every_shard(totals))
+    schema = pages.select("page_id", "url", F.lit("").alias("text")).schema
+    return judging.applyInArrow(lambda shard, runs: _extract(shard, runs, rule), schema)
+
+
+def _sharded_streams(pages: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
+    """The parsed pages, each host's dealt at random into its ``parts``. All three passes read this one shuffle."""
     host = F.nullif(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)), F.lit(""))
-    rows = pages.select("page_id", "url", whole_text("html").alias("html"))
-    placed = rows.withColumns(
-        {"host": F.coalesce(host, F.concat(F.lit("/"), F.md5("html"))), "lot": F.xxhash64("page_id", "url")}
+    placed = pages.select("page_id", "url", whole_text("html").alias("text")).withColumns(
+        {"host": F.coalesce(host, F.concat(F.lit("/"), F.md5("text"))), "lot": F.xxhash64("page_id", "url")}
     )
-    weight = F.greatest(F.octet_length("html"), F.lit(shard_bytes // shard_pages))
-    shards = split_buckets(placed, ["host"], "lot", shard_bytes, weight)
-    schema = rows.withColumnRenamed("html", "text").schema
-    return shards.drop("lot", "parts").groupBy("host", "part").applyInArrow(lambda shard: _extract(shard, rule), schema)
-
-
-def _extract(shard: pa.Table, rule: Repetition) -> pa.Table:
-    """The pages are sorted first, so that the same one stands for its copies in every run."""
-    shard, vocabulary = shard.sort_by("html"), defaultdict(count().__next__)
-    pages = [_read(html.as_py(), vocabulary) for html in shard["html"]]
-    distinct = {page.texts: page for page in pages if page.texts}
-    sharing = pages_sharing([page.tokens for page in distinct.values()], rule.min_tokens) if distinct else []
-    main = {
-        texts: "\n\n".join(compress(texts, _unique_blocks(page, shared, len(distinct), rule)))
-        for (texts, page), shared in zip(distinct.items(), sharing, strict=True)
-    }
-    return shard.select(["page_id", "url"]).append_column("text", pa.array(main.get(page.texts, "") for page in pages))
-
-
-def _read(html: str, vocabulary: dict[str, int]) -> _Page:
+    weight = F.greatest(F.octet_length("text"), F.lit(shard_bytes // shard_pages))
+    dealt = split_buckets(placed, ["host"], "lot", shard_bytes, weight)
+    read = from_text(lambda htmls: pa.array(list(map(_read, htmls.to_pylist())), _PAGE_TYPE), _PAGE)
+    parsed = dealt.withColumn("page", read).select("host", "parts", "part", "page_id", "url", "page.*")
+    return parsed.repartition("host", "part")
+
+
+def _by_shard(rows: DataFrame) -> GroupedData:
+    """The columns are named afresh, so that the shards can be grouped together with what derives from them."""
+    return rows.toDF(*rows.columns).groupBy("host", "part")
+
+
+def _for_every_shard(runs: DataFrame) -> GroupedData:
+    return _by_shard(runs.withColumn("part", F.expr("explode(sequence(0, parts - 1))")))
+
+
+def _read(html: str) -> tuple[str, list[list[int]], bool]:
     """In question are the blocks of the page's most trusted role; outside an article, not the lists of links."""
-    blocks = text_blocks(html)
-    stream = chain.from_iterable(part for block in blocks for part in (block.tags, block.words))
-    tokens = np.fromiter(map(vocabulary.__getitem__, stream), np.int32)
+    blocks, tokens, spans = text_blocks(html), [], []
     role = max([Role.UNMARKED, *(block.role for block in blocks)])
-    texts, spans, end = [], [], 0
     for block in blocks:
-        end += len(block.tags) + len(block.words)
+        tokens += block.tags + block.words
         if block.role == role and (role == Role.ARTICLE or 2 * block.n_linked <= len(block.words)):
-            texts.append(" ".join(block.words))
-            spans.append(slice(end - len(block.words), end))
-    return _Page(tokens, tuple(texts), spans, role > Role.UNMARKED)
+            spans.append([len(tokens) - len(block.words), len(tokens)])
+    return BETWEEN_TOKENS.join(tokens) if spans else "", spans, role > Role.UNMARKED
+
 
+def _distinct_streams(shard: pa.Table) -> pa.Array:
+    distinct = shard.group_by(["page_id", "url", "stream"], use_threads=False).aggregate([])["stream"]
+    return distinct.filter(pc.not_equal(distinct, "")).combine_chunks()
 
-def _unique_blocks(page: _Page, sharing: np.ndarray, n_pages: int, rule: Repetition) -> np.ndarray:
-    """Which blocks stay. A page that would be left with none is a near copy of the others, and keeps its rarest."""
-    spread = np.array([np.sort(sharing[span])[(span.stop - span.start) // 4] for span in page.spans])
-    sizes = np.array([span.stop - span.start for span in page.spans])
-    stays = spread < max(rule.site_share * n_pages, rule.article_pages if page.declared else 2)
+
+def _host_rows(shard: pa.Table, runs: pa.Array) -> pa.Table:
+    return shard.select(["host", "parts"]).take(np.zeros(len(runs), np.int32)).append_column("run", runs)
+
+
+def _propose(shard: pa.Table, rule: Repetition) -> pa.Table:
+    streams = _distinct_streams(shard)
+    return _host_rows(shard, RunIndex(streams, rule.min_tokens).repeated(rule.least_share * len(streams)))
+
+
+def _count(shard: pa.Table, proposed: pa.Table, rule: Repetition) -> pa.Table:
+    """The shard's number of pages with each proposed run, and under a null run that of all its pages."""
+    streams, runs = _distinct_streams(shard), proposed["run"].combine_chunks()
+    n_pages = np.r_[RunIndex(streams, rule.min_tokens, runs).holders(), len(streams)]
+    present = pa.concat_arrays([runs, pa.nulls(1, runs.type)]).filter(n_pages > 0)
+    return _host_rows(shard, present).append_column("n_pages", pa.array(n_pages[n_pages > 0]))
+
+
+def _extract(shard: pa.Table, totals: pa.Table, rule: Repetition) -> pa.Table:
+    n_pages, shared, texts = pc.max(totals["n_pages"]).as_py(), totals.drop_null(), []
+    index = RunIndex(shard["stream"].combine_chunks(), rule.min_tokens, shared["run"].combine_chunks())
+    pages = shard.select(_PAGE_TYPE.names).to_pylist()
+    for page, sharing in zip(pages, index.cover(shared["n_pages"].to_numpy()), strict=True):
+        tokens, spans = page["stream"].split(BETWEEN_TOKENS), [slice(*span) for span in page["spans"]]
+        stays = _unique_blocks([sharing[span] for span in spans], page["declared"], n_pages, rule) if spans else []
+        texts.append("\n\n".join(" ".join(tokens[span]) for span in compress(spans, stays)))
+    return shard.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def _unique_blocks(blocks: list[np.ndarray], declared: bool, n_pages: int, rule: Repetition) -> np.ndarray:
+    """Which blocks stay, given how many pages share each of their tokens.
+
+    A page that would lose most of its declared article, or all of its blocks, is a copy of the others. It keeps
+    that article whole, or else its rarest blocks.
+    """
+    spread = np.array([np.sort(sharing)[len(sharing) // 4] for sharing in blocks])
+    sizes = np.array([len(sharing) for sharing in blocks])
+    stays = spread < max(rule.site_share * n_pages, rule.article_pages if declared else 2)
+    if declared:
+        return stays | (2 * sizes[stays].sum() < sizes.sum())
     if not stays.any():
-        return page.declared | (spread == spread.min())
+        return spread == spread.min()
     own_copies = np.quantile(spread[stays], 0.5, weights=sizes[stays], method="inverted_cdf")
-    return stays & (page.declared | (spread < max(rule.section_share * n_pages, 1.5 * own_copies, 3)))
+    return stays & (spread < max(rule.section_share * n_pages, ABOVE_COPIES * own_copies, 3))

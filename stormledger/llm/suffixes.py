@@ -1,6 +1,15 @@
-"""Finding the token runs that several pages share, with a suffix array of their concatenated streams."""
+"""Finding the token runs that several pages share, with a suffix array of their concatenated streams.
+
+A stream, like a run, is a text of tokens joined by ``BETWEEN_TOKENS``. A long repeat is a chain of repeats of
+the least length, so only runs of that length are looked at, and the suffixes need no deeper order.
+"""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+BETWEEN_TOKENS = "\n"
+_NO_RUNS = pa.array([], pa.string())
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -17,21 +26,45 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return ordered & 0xFFFFFFFF, np.diff(ordered >> 32, prepend=-1) != 0
 
 
-def pages_sharing(streams: list[np.ndarray], min_tokens: int) -> list[np.ndarray]:
-    """For each token of each page, the most pages that share one run of ``min_tokens`` or more around it.
+class RunIndex:
+    """The runs of ``length`` tokens in the streams of some pages. Each is one interval of the suffix array.
 
-    A longer repeat is a chain of repeats of the least length, so the suffixes need no deeper order than that.
+    The ``wanted`` runs are sorted in among the pages' suffixes, which finds all their occurrences at once.
     """
-    first_separator = max(int(stream.max(initial=0)) for stream in streams) + 1
-    tokens = np.concatenate([np.append(stream, first_separator + page) for page, stream in enumerate(streams)])
-    sizes = [len(stream) + 1 for stream in streams]
-    suffixes, new_prefix = suffix_array(tokens, min_tokens)
-    new_page = np.diff(np.repeat(np.arange(len(streams), dtype=np.int32), sizes)[suffixes], prepend=-1) != 0
-    interval = np.cumsum(new_prefix) - 1
-
-    starting = np.empty(len(tokens), np.int32)
-    starting[suffixes] = np.bincount(interval[new_prefix | new_page])[interval]
-    covering = starting.copy()
-    for shift in range(1, min_tokens):
-        np.maximum(covering[shift:], starting[:-shift], out=covering[shift:])
-    return [page[:-1] for page in np.split(covering, np.cumsum(sizes)[:-1])]
+
+    def __init__(self, pages: pa.Array, length: int, wanted: pa.Array = _NO_RUNS):
+        split = pc.split_pattern(pa.concat_arrays([pages.cast(pa.string()), wanted.cast(pa.string())]), BETWEEN_TOKENS)
+        coded, offsets = split.values.dictionary_encode(), split.offsets.to_numpy()
+        self._length, self._n_pages, self._vocabulary = length, len(pages), coded.dictionary
+        # Each stream ends in a token of its own, so that no repeat reaches into the next one.
+        self._tokens = np.insert(coded.indices.to_numpy(), offsets[1:], len(coded.dictionary) + np.arange(len(split)))
+        self._starts = offsets + np.arange(len(offsets))
+
+        suffixes, new_prefix = suffix_array(self._tokens, length)
+        interval, stream = np.cumsum(new_prefix) - 1, np.repeat(np.arange(len(split)), np.diff(self._starts))[suffixes]
+        counted = (new_prefix | (np.diff(stream, prepend=-1) != 0)) & (stream < len(pages))
+        self._examples = suffixes[new_prefix]
+        self._holders = np.bincount(interval[counted], minlength=len(self._examples))
+        self._interval_at = np.empty(len(suffixes), np.int32)
+        self._interval_at[suffixes] = interval
+        self._wanted = self._interval_at[self._starts[len(pages) : -1]]
+
+    def repeated(self, min_pages: float) -> pa.Array:
+        """The runs that ``min_pages`` or more of the pages hold, and two at least."""
+        starts = self._examples[self._holders >= max(min_pages, 2)]
+        tokens = (self._vocabulary.take(self._tokens[starts + shift]) for shift in range(self._length))
+        return pc.binary_join_element_wise(*tokens, BETWEEN_TOKENS)
+
+    def holders(self) -> np.ndarray:
+        """How many of the pages hold each wanted run."""
+        return self._holders[self._wanted]
+
+    def cover(self, counts: np.ndarray) -> list[np.ndarray]:
+        """For each token of each page, the greatest of the ``counts`` of the wanted runs around it, or else 1."""
+        by_interval = np.ones(len(self._holders), np.int64)
+        by_interval[self._wanted] = counts
+        starting = by_interval[self._interval_at]
+        covering = starting.copy()
+        for shift in range(1, self._length):
+            np.maximum(covering[shift:], starting[:-shift], out=covering[shift:])
+        return [page[:-1] for page in np.split(covering, self._starts[1 : self._n_pages + 1])[:-1]]

@@ -4,7 +4,7 @@ import html
 import random
 import re
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from stormledger.llm.html_text import extract_main_text
 from stormledger.llm.markup import text_blocks
 from stormledger.llm.queries import page_texts
-from stormledger.llm.suffixes import pages_sharing
+from stormledger.llm.suffixes import BETWEEN_TOKENS, RunIndex
 from tests.comparing import assert_same_rows, stored_rows, tuples
 from tests.llm.corpora import LONG_TEXT, prose
 
@@ -31,9 +31,10 @@ def test_shared_runs_equal_a_search_of_every_page(pages, length):
         runs = (page[start : start + length] for start in range(max(0, place - length + 1), place + 1))
         return max([1, *(sum(run in other for other in pages) for run in runs if len(run) == length)])
 
-    found = pages_sharing([np.array(list(map(int, page)), np.int32) for page in pages], length)
-    for page, sharing in zip(pages, found, strict=True):
-        assert sharing.tolist() == [most_pages(page, place) for place in range(len(page))]
+    streams = pa.array([BETWEEN_TOKENS.join(page) for page in pages])
+    index = RunIndex(streams, length, RunIndex(streams, length).repeated(2))
+    for page, sharing in zip(pages, index.cover(index.holders()), strict=True):
+        assert sharing[: len(page)].tolist() == [most_pages(page, place) for place in range(len(page))]
 
 
 @settings(deadline=None, derandomize=True, database=None)
@@ -79,6 +80,39 @@ def test_inside_an_article_only_what_most_of_the_host_repeats_is_removed(spark):
     assert extracted(spark, rows) == list(map("\n\n".join, articles))
 
 
+@pytest.mark.parametrize("shard_pages", [1000, 100], ids=["one shard", "ten shards"])
+@pytest.mark.parametrize(("n_holders", "stays"), [(599, True), (600, False)])
+def test_one_page_more_in_the_whole_host_decides_for_every_shard(spark, many_tasks, shard_pages, n_holders, stays):
+    dice = random.Random(2)
+    articles = [[prose(dice, 30), *[NOTICE] * (i < n_holders)] for i in range(1000)]
+    rows = [(i, "http://gale.example/", f"<article><p>{'<p>'.join(blocks)}") for i, blocks in enumerate(articles)]
+    expected = ["\n\n".join(blocks) if stays else blocks[0] for blocks in articles]
+    assert extracted(spark, [*[rows[0]] * 9, *rows], shard_pages=shard_pages + 9) == [*[expected[0]] * 9, *expected]
+
+
+def test_a_host_of_copies_and_near_copies_keeps_its_articles_whole(spark):
+    dice = random.Random(3)
+    story = [prose(dice, 40), prose(dice, 40)]
+    articles = [story] * 20 + [[*story, prose(dice, 20)] for _ in range(20)]
+    rows = [(i, "http://gale.example/", f"<article><p>{'<p>'.join(blocks)}") for i, blocks in enumerate(articles)]
+    assert extracted(spark, rows) == list(map("\n\n".join, articles))
+
+
+def test_shards_that_get_no_page_do_no_harm(spark):
+    dice = random.Random(4)
+    articles = [prose(dice, 30) for _ in range(40)]
+    rows = [(i, "http://gale.example/", f"<p>{text}<div>{NOTICE}") for i, text in enumerate(articles)]
+    assert extracted(spark, rows, shard_pages=1) == articles
+
+
+def test_all_passes_read_one_shuffle_of_the_pages(spark, sample_dir, capsys):
+    texts = page_texts(spark, sample_dir)
+    texts.collect()
+    texts.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert final_plan.count("ArrowEvalPython") == 1 and final_plan.count("ReusedExchange") == 2
+
+
 def test_markup_references_and_furniture_of_a_lone_page(spark):
     page = """<!DOCTYPE html><HTML><head><title>Tab</title><style>p{}</style><script>if (a<b) x("</p>")</script></head>
         <body class="has-sidebar"><header>Masthead</header><div class="cookie-notice">We use cookies</div>
