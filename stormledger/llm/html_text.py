@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from stormledger.llm.buckets import split_buckets
+from stormledger.llm.buckets import shuffle_partitions, split_buckets
 from stormledger.llm.markup import Role, text_blocks
 from stormledger.llm.suffixes import BETWEEN_TOKENS, RunIndex
 from stormledger.llm.texts import from_text, whole_text
@@ -64,7 +64,8 @@ def extract_main_text(
 
     White space in a block becomes one space, and blocks are joined by an empty line. Null or textless html
     gives the empty text and isn't counted as a page. Repeated rows each get their row and count as one page,
-    and copies under other ids keep their text. A page without a host stands alone. Other columns are ignored.
+    and copies under other ids keep their text. A page without a host stands alone. Html of any length is read
+    whole, no rows give no rows, and other columns are ignored.
 
     Pages are parsed once and shuffled once. A shard has about ``shard_pages`` pages and ``shard_bytes`` of html
     at most. Neither affects the result while shards have more than ``1 / rule.least_share`` pages; among
@@ -99,7 +100,9 @@ def _by_shard(rows: DataFrame) -> GroupedData:
 
 
 def _for_every_shard(runs: DataFrame) -> GroupedData:
-    return _by_shard(runs.withColumn("part", F.expr("explode(sequence(0, parts - 1))")))
+    """A large host's few runs become many rows, so they are first dealt to more tasks than their size would give."""
+    spread = runs.repartition(shuffle_partitions(runs), "host", "parts", "run")
+    return _by_shard(spread.withColumn("part", F.expr("explode(sequence(0, parts - 1))")))
 
 
 def _read(html: str) -> tuple[str, list[list[int]], bool]:
