@@ -36,7 +36,9 @@ def find_contamination(
 
     It holds ``n_words``; ``spans``, the longest runs of words inside windows, as half-open ranges of words and
     of UTF-8 bytes; ``n_hit``, the words in them; and ``item_ids``, the distinct items found, sorted as strings.
-    Null texts have no words. An item without an id hits words but isn't listed.
+    Texts of any length are scanned whole, and null or empty ones have no words. An item without an id hits words
+    but isn't listed, and a repeated item counts once. Repeated documents each get their row, no rows give no
+    rows, an empty benchmark hits nothing, and other columns pass through.
 
     A set is built from at most ``broadcast_bytes`` of benchmark text plus one item. A larger benchmark is cut
     into several sets, and the documents pass by one after the other, with the same result.

@@ -35,7 +35,7 @@ def embedding_groups(
     Two rows link if their labels are equal and not null, their vectors are equally long, and their cosine in
     double precision is at least ``threshold``. Vectors that are null, empty or zero, or hold a null or
     non-finite value, link with nothing. Repeated rows link with each other. ``component_id`` is the smallest
-    id that links lead to, and that row is ``kept``. Other columns are ignored.
+    id that links lead to, and that row is ``kept``. No rows give no rows, and other columns are ignored.
 
     The remaining parameters shape the work and do not affect the result. More ``grid_axes`` make more and
     smaller cells, which pays for labels of many millions of vectors.

@@ -60,8 +60,9 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add, or replace, ``lang_pred`` and ``score``, the winning regression output clipped to [0, 1].
 
-    Only the whole text is read. If it is null or has no letter, or the model knows no language, the
-    prediction is ``und`` with the score 0. A tie goes to the language that sorts first.
+    Only the text is read, whole at any length. If it is null or has no letter, or the model knows no language,
+    the prediction is ``und`` with the score 0. A tie goes to the language that sorts first. Repeated rows each
+    get their row, no rows give no rows, and other columns pass through, nulls included.
     """
 
     def predict(texts: pa.Array) -> pa.Array:

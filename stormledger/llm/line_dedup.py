@@ -97,8 +97,9 @@ class LineIndex:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Drop the repeats from ``text``, except in their owners, and add ``n_lines`` (before) and ``n_dropped``.
 
-        Texts split at line feeds, and a null text is one empty line. An owner keeps all its copies of a line.
-        Documents need not be in the index, but rows without an id stay whole. Other columns pass through.
+        Texts of any length split at line feeds, and a null or empty text is one empty line. An owner keeps all
+        its copies of a line. Documents need not be in the index, but rows without an id stay whole. Repeated rows
+        each get their row, and no rows give no rows. Other columns pass through, but for the two that are replaced.
         """
         repeats = self.counts.where(F.col("n_docs") >= self.rule.min_docs)
         likely = self._probe(materialize(_held_lines(docs, self.rule)))

@@ -97,7 +97,9 @@ def fit_rates(
 def mix(docs: DataFrame, model: DomainModel, mixture: Mixture) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as its fitted rate draws it.
 
-    Rows that share an id, or have none, are all drawn as often as the most wanted of them.
+    Texts of any length are measured whole, and null or empty ones are never drawn. Equal texts have equal
+    rates. Rows that share an id, or have none, are all drawn as often as the most wanted of them. No rows give
+    no rows, and other columns pass through whatever their names.
     """
     rates = fit_rates(memberships(docs, model), model.domains, mixture)
     drawn = materialize(rates.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies")))

@@ -52,8 +52,9 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, max_rows: int = 6000, penal
 def score_quality(docs: DataFrame, model: QualityModel, min_grade: float) -> DataFrame:
     """Add, or replace, ``expected_grade`` and ``tail_probability``, the chance of ``min_grade`` or better.
 
-    Every row is scored by its whole text alone, null as empty. A model that saw no rating has no expected
-    grade and gives the probability 1, so that it rejects nothing.
+    A text of any length is scored whole and by itself, null as empty, so equal texts and repeated rows get
+    equal scores. No rows give no rows, and other columns pass through, nulls included. A model that saw no
+    rating has no expected grade and gives the probability 1, so that it rejects nothing.
     """
     if not model.grades:
         return docs.withColumns({"expected_grade": F.lit(None).cast("double"), "tail_probability": F.lit(1.0)})

@@ -54,7 +54,8 @@ def write_tokens(
     """Encode every whole text, append ``end_id``, and write a new store at ``path``.
 
     A null text is empty and becomes just ``end_id``. Rows that share an id are all stored, in the order of
-    their texts' hashes, and rows without an id come first. A shard has at most ``shard_ids`` ids, or one document.
+    their texts' hashes, and rows without an id come first. A shard has at most ``shard_ids`` ids, or one document
+    of any length. No rows give an empty store, and other columns are ignored.
 
     Set ``by_word`` for a tokenizer that drops white space and merges neither across it nor from a word into
     the marks after it. Each distinct word is then encoded once, which gives the same ids several times faster.

@@ -111,7 +111,11 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add, or replace, ``score``, the probability that the whole text is toxic. Null is scored as empty."""
+    """Add, or replace, ``score``, the probability that the text is toxic.
+
+    A text of any length is scored whole and by itself, null as empty, so equal texts and repeated rows get
+    equal scores. No rows give no rows, and other columns pass through, nulls included.
+    """
     shared = docs.sparkSession.sparkContext.broadcast({"landmarks": subsequence_vectors(model.landmarks)})
 
     def word_margins(words: pa.Array) -> pa.Array:
