@@ -5,7 +5,8 @@ most one bit. So each distinct fingerprint is indexed under 64 signatures, each
 wildcard. Fingerprints with an equal signature are brought together and their whole distance is verified.
 
 Copies collapse before the index is built, a crowded signature is cut into bounded tiles, and a task reports
-a spanning forest of the links that it verified, never the pairs.
+a spanning forest of the links that it verified, never the pairs. Nor does it compare all pairs of a tile: close
+fingerprints also agree on one of d + 1 blocks of their other bits, so it sorts by each block and compares equals.
 """
 
 from collections.abc import Iterator
@@ -46,8 +47,10 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     """``doc_id``, ``fingerprint`` and ``component_id`` for every row of ``docs``.
 
     Fingerprints link at ``max_distance`` differing bits or fewer, and ``component_id`` is the smallest id
-    that links lead to. Texts without words link like any others. Repeated rows each get their row, a null
-    id never names a group that has another, and columns other than ``doc_id`` and ``text`` are ignored.
+    that links lead to. Texts of any length are read whole, and null texts and those without words link like
+    any others. Repeated rows each get their row, a null id never names a group that has another, no rows give
+    no rows, and columns other than ``doc_id`` and ``text`` are ignored.
+
     ``tile_rows`` bounds the work of a task and does not affect the result.
     """
     if shingle_words < 1 or not 0 <= max_distance < BITS:
@@ -56,7 +59,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     distinct = materialize(printed.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     segments = np.array_split(np.arange(BITS), max_distance // 2 + 1)
     tiles = tile_buckets(_signatures(distinct, segments), _SIGNATURE, "node", tile_rows)
-    verify = partial(_verified_edges, max_distance=max_distance, first_bits=[segment[0] for segment in segments])
+    verify = partial(_verified_edges, max_distance=max_distance, segments=segments)
     edges = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "side").mapInArrow(verify, "a long, b long")
     named = materialize(with_component_ids(distinct, edges).select("node", "component_id"))
     return printed.join(named, "node").select("doc_id", F.col("node").alias("fingerprint"), "component_id")
@@ -83,38 +86,54 @@ def _majority_bits(words: list[bytes], shingle_words: int) -> bytes:
 def _signatures(fingerprints: DataFrame, segments: list[np.ndarray]) -> DataFrame:
     """Each fingerprint becomes 64 rows, so they are first dealt to more tasks than their small files would give."""
     spread = fingerprints.select("node").repartition(shuffle_partitions(fingerprints), "node")
-    masks = [int(np.bitwise_or.reduce(1 << segment[segment != bit])) for segment in segments for bit in segment]
+    masks = [_mask(segment[segment != bit]) for segment in segments for bit in segment]
     masked = spread.select("node", F.posexplode(F.lit(masks).cast("array<long>")).alias("wildcard", "mask"))
     return masked.selectExpr("node", "wildcard", "node & mask AS variant")
 
 
 def _verified_edges(
-    batches: Iterator[pa.RecordBatch], max_distance: int, first_bits: list[int]
+    batches: Iterator[pa.RecordBatch], max_distance: int, segments: list[np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
     """Merge-join the sorted signatures with themselves, and keep a spanning forest of the close pairs."""
+    first_bits, outer_blocks = [segment[0] for segment in segments], _outer_blocks(segments, max_distance)
     for table in whole_runs(batches, _TILE):
-        prints, wildcard = table["node"].to_numpy(), table["wildcard"].to_numpy().astype(np.int64)
+        tile = _run_ends(table, _TILE)
+        shared = np.bincount(tile)[tile] > 1
+        prints, wildcard, side = (np.int64(table[name].to_numpy()[shared]) for name in ("node", "wildcard", "side"))
         # An equal segment matches under each of its wildcards, so all but the first require their bit to differ.
         required = np.where(np.isin(wildcard, first_bits), 0, 1 << wildcard)
         nodes, node_of = np.unique(prints, return_inverse=True)
         root = np.arange(len(nodes))
-        for left, right in _facing_rows(table):
-            differing = prints[left] ^ prints[right]
-            close = np.bitwise_count(differing.view(np.uint64)) <= max_distance
-            close &= (required[left] & ~differing) == 0
-            root = unite(root, node_of[left[close]], node_of[right[close]])
+        for masks in outer_blocks:
+            for left, right in _facing_rows(tile[shared], prints & masks[wildcard], side):
+                differing = prints[left] ^ prints[right]
+                close = np.bitwise_count(differing.view(np.uint64)) <= max_distance
+                close &= (required[left] & ~differing) == 0
+                root = unite(root, node_of[left[close]], node_of[right[close]])
         moved = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch({"a": nodes[moved], "b": nodes[root[moved]]})
 
 
-def _facing_rows(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every row with its first partner in its tile, then with its second, and so on, for all tiles at once."""
-    tile_end, side_end = (_run_ends(table, keys) for keys in (_TILE, [*_TILE, "side"]))
-    left = np.arange(len(table))
-    right = np.where(table["side"].to_numpy() == 0, left + 1, side_end)
-    while (facing := right < tile_end[left]).any():
+def _outer_blocks(segments: list[np.ndarray], max_distance: int) -> np.ndarray:
+    """Masks, by block and wildcard, that cut the bits outside a segment so finely that a close pair agrees on one."""
+    outside = (np.setdiff1d(np.arange(BITS), segment) for segment in segments for _ in segment)
+    return np.array([list(map(_mask, np.array_split(bits, max_distance + 1))) for bits in outside]).T
+
+
+def _mask(bits: np.ndarray) -> int:
+    return int(np.bitwise_or.reduce(1 << bits))
+
+
+def _facing_rows(tile: np.ndarray, block: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every row with its first partner of equal tile and block, then with its second, and so on, all at once."""
+    order = np.lexsort((side, block, tile))
+    rows = pa.table({"tile": tile, "block": block, "side": side}).take(order)
+    block_end, side_end = _run_ends(rows, ["tile", "block"]), _run_ends(rows, rows.column_names)
+    left = np.arange(len(rows))
+    right = np.where(side[order] == 0, left + 1, side_end)
+    while (facing := right < block_end[left]).any():
         left, right = left[facing], right[facing]
-        yield left, right
+        yield order[left], order[right]
         right = right + 1
 
 

@@ -55,6 +55,18 @@ def test_chains_crowds_and_pairs_at_the_limit_in_small_tiles(spark, configure, d
     assert_same_rows(tuples(groups, "doc_id", "component_id"), expected)
 
 
+def test_no_placing_of_four_bits_hides_a_pair_and_five_never_link(spark):
+    dice = random.Random(7)
+    originals = [dice.getrandbits(64) for _ in range(6000)]
+    flips = [sum(1 << bit for bit in dice.sample(range(64), 4 + index % 2)) for index in range(len(originals))]
+    prints = [value ^ flip * is_copy for value, flip in zip(originals, flips, strict=True) for is_copy in (0, 1)]
+    docs = documents(spark, enumerate(str(value - (value >> 63 << 64)) for value in prints))
+    with patch.object(simhash, "fingerprint", lambda _: F.col("text").cast("long")):
+        linked = simhash.simhash_groups(docs).where("doc_id != component_id")
+    expected = [(original + 1, original) for original in range(0, len(prints), 4)]
+    assert_same_rows(tuples(linked, "doc_id", "component_id"), expected)
+
+
 def test_odd_rows_have_defined_groups_and_one_row_of_each_stays(spark):
     story = prose(random.Random(1), 2000)
     rows = [*ODD_ROWS, (7, story), (3, story.upper() + " more"), (8, "MUSEN\x0brika"), (9, "musen\xa0rika")]
