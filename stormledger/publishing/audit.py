@@ -1,4 +1,4 @@
-"""Audits of releases as a consumer finds them, whoever wrote them. Texts are read once and never shuffled."""
+"""Audits of releases as a consumer finds them, whoever wrote them. Texts are never shuffled."""
 
 from collections.abc import Mapping
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stormledger.errors import NothingStored
 from stormledger.functions.text import sql_list, sql_text, wholly
 from stormledger.functions.times import OFFSET
-from stormledger.publishing.documents import read_release_folder, shard_year, with_document
+from stormledger.publishing.documents import read_site, shard_year, with_document
 from stormledger.publishing.index import INDEX, INDEX_FILE, YEAR_ENTRY
 from stormledger.publishing.shards import SHARD_FOLDER
 from stormledger.quality.checks import require_none
@@ -26,19 +26,25 @@ INDEX_RULES = {
     "missing_keys": f"size(array_except(array{sql_list(INDEX.names)}, json_object_keys(file_text)))",
     "zero_events": "coalesce(aggregate(eventYearIndex, 0D, (total, e) -> total + coalesce(e.count, 0)), 0) = 0",
 }
-SHARD_RULES = {
-    "missing_event_key": "array_size(filter(events, e -> coalesce(e.eventKey, '') = ''))",
-    "missing_offset": f"array_size(filter(events, e -> (e.occurredAt RLIKE {ENDS_IN_OFFSET}) IS NOT TRUE))",
+# These are conditions on one event ``e``.
+EVENT_RULES = {
+    "missing_event_key": "coalesce(e.eventKey, '') = ''",
+    "missing_offset": f"(e.occurredAt RLIKE {ENDS_IN_OFFSET}) IS NOT TRUE",
 }
+SHARD_RULES = {rule: f"array_size(filter(events, e -> {broken}))" for rule, broken in EVENT_RULES.items()}
+AUDITED_EVENT = struct(eventKey=STRING, occurredAt=STRING)
 
 
 def _only_where(condition: str, rules: Mapping[str, str]) -> dict[str, str]:
     return {rule: f"IF({condition}, {failures}, NULL)" for rule, failures in rules.items()}
 
 
+def _size_rule(size: str, budget: int | None) -> dict[str, str]:
+    return {} if budget is None else {"oversized": f"{size} > {budget}"}
+
+
 def _documents(files: DataFrame) -> DataFrame:
-    event = struct(eventKey=STRING, occurredAt=STRING)
-    return with_document(files.where(f"{IS_INDEX} OR {IS_SHARD}"), eventYearIndex=YEAR_ENTRY, events=event)
+    return with_document(files.where(f"{IS_INDEX} OR {IS_SHARD}"), eventYearIndex=YEAR_ENTRY, events=AUDITED_EVENT)
 
 
 def _findings(files: DataFrame, rules: Mapping[str, str]) -> DataFrame:
@@ -49,46 +55,75 @@ def _findings(files: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 
 def audit_releases(files: DataFrame, budget: int | None = SHARD_BUDGET_BYTES) -> DataFrame:
     """Each ``rule`` that a file of a release breaks, and its ``failures``. Without an index nothing else is checked."""
-    size_rule = {} if budget is None else {"oversized": f"octet_length(file_text) > {budget}"}
+    return _with_release_rules(_file_findings(files, budget), files)
+
+
+def _file_findings(files: DataFrame, budget: int | None) -> DataFrame:
     rules = DOCUMENT_RULES | _only_where(f"{IS_INDEX} AND readable", INDEX_RULES)
-    rules |= _only_where(IS_SHARD, SHARD_RULES | size_rule)
+    rules |= _only_where(IS_SHARD, SHARD_RULES | _size_rule("octet_length(file_text)", budget))
+    return _findings(_documents(files), rules)
+
+
+def _with_release_rules(findings: DataFrame, names: DataFrame) -> DataFrame:
     releases = (
-        files.groupBy("release_id")
+        names.groupBy("release_id")
         .agg(F.expr(f"any({IS_INDEX}) AS has_index"), F.expr(f"any({IS_SHARD}) AS has_shards"))
         .withColumn("file_path", F.lit(INDEX_FILE))
     )
-    return (
-        _findings(_documents(files), rules)
-        .join(files.where(IS_INDEX).select("release_id"), "release_id", "left_semi")
-        .unionByName(_findings(releases, RELEASE_RULES))
-    )
+    with_index = findings.join(names.where(IS_INDEX).select("release_id"), "release_id", "left_semi")
+    return with_index.unionByName(_findings(releases, RELEASE_RULES))
 
 
 def index_disagreements(files: DataFrame) -> DataFrame:
     """The years for which a release's readable index and its documents give different numbers of events."""
-    # A row without a year stands for the index itself. The window holds one row per year of one release.
-    counts = (
+    return _disagreements(_file_counts(files))
+
+
+def _file_counts(files: DataFrame) -> DataFrame:
+    """The ``index_count`` of each index entry and the ``shard_count`` of each document, with their ``year``."""
+    return (
         _documents(files)
         .where("readable")
         .withColumn("shard_year", shard_year())
         .selectExpr("*", f"explode_outer(IF({IS_INDEX}, eventYearIndex, NULL)) AS entry")
-        .groupBy("release_id", F.expr("coalesce(shard_year, entry.year) AS year"))
-        .agg(
-            F.expr(f"sum(IF({IS_INDEX}, coalesce(entry.count, 0), NULL)) AS index_count"),
-            F.expr(f"sum(IF({IS_INDEX}, NULL, array_size(events))) AS shard_count"),
+        .selectExpr(
+            "release_id",
+            "coalesce(shard_year, entry.year) AS year",
+            f"IF({IS_INDEX}, coalesce(entry.count, 0), NULL) AS index_count",
+            f"IF({IS_INDEX}, NULL, array_size(events)) AS shard_count",
         )
     )
+
+
+def _disagreements(counts: DataFrame) -> DataFrame:
+    # A row without a year stands for the index itself. The window holds one row per year of one release.
     return (
-        counts.withColumn("has_index", F.count("index_count").over(Window.partitionBy("release_id")) > 0)
+        counts.groupBy("release_id", "year")
+        .agg(*(F.sum(name).alias(name) for name in ("index_count", "shard_count")))
+        .withColumn("has_index", F.count("index_count").over(Window.partitionBy("release_id")) > 0)
         .where("has_index AND year IS NOT NULL AND index_count IS DISTINCT FROM shard_count")
         .drop("has_index")
     )
 
 
+def audit_site(spark: SparkSession, path: str, budget: int | None = SHARD_BUDGET_BYTES) -> tuple[DataFrame, DataFrame]:
+    """:func:`audit_releases` and :func:`index_disagreements` of a site folder, however large its year documents are."""
+    site = read_site(spark, path, AUDITED_EVENT)
+    if site.names.isEmpty():
+        raise NothingStored(f"{path} holds no files")
+    failures = (F.expr(f"count_if({broken}) AS {rule}") for rule, broken in EVENT_RULES.items())
+    by_document = site.events.withColumnRenamed("event", "e").groupBy("release_id", "file_path", "file_size")
+    shards = by_document.agg(F.count("*").alias("shard_count"), *failures)
+    findings = _findings(shards, {rule: rule for rule in EVENT_RULES} | _size_rule("file_size", budget))
+    counts = shards.select("release_id", shard_year().alias("year"), "shard_count")
+    return (
+        _with_release_rules(_file_findings(site.other_files, budget).unionByName(findings), site.names),
+        _disagreements(_file_counts(site.other_files).unionByName(counts, allowMissingColumns=True)),
+    )
+
+
 def require_sound_site(spark: SparkSession, path: str, budget: int | None = SHARD_BUDGET_BYTES) -> None:
     """Refuse a site folder that fails the audit, or whose index and documents disagree."""
-    files = read_release_folder(spark, path)
-    if files.isEmpty():
-        raise NothingStored(f"{path} holds no files")
-    require_none(audit_releases(files, budget), "the audit")
-    require_none(index_disagreements(files), "reconciling the index")
+    findings, disagreements = audit_site(spark, path, budget)
+    require_none(findings, "the audit")
+    require_none(disagreements, "reconciling the index")

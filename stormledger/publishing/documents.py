@@ -1,6 +1,8 @@
-"""Reading published files back, as rows of ``release_id``, ``file_path`` and ``file_text``."""
+"""Reading published files back, as rows of ``release_id``, ``file_path`` and ``file_text``, or event by event."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
@@ -8,13 +10,17 @@ from stormledger.functions.text import wholly
 from stormledger.functions.times import OFFSET, UTC_OFFSET, to_utc
 from stormledger.operators.columns import with_costly_column
 from stormledger.publishing.payloads import PAYLOAD, SCHEMA_VERSION, camel_case
-from stormledger.publishing.shards import SHARD_FOLDER
-from stormledger.schemas import STRING, struct
-from stormledger.sources.files import Folder
+from stormledger.publishing.shards import CLOSING, OPENING, SHARD_FOLDER
+from stormledger.schemas import STRING, struct, types_of
+from stormledger.sources.files import Folder, literal_path
+from stormledger.sources.scratch import materialize
 
 YEAR_SHARD = wholly(rf"{SHARD_FOLDER}/(\d{{4}})\.json")
 SHOWN_TIME = wholly(rf"((?!0000)\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(Z|{OFFSET})?")
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
+# Quotes within a JSON string are escaped, so no published value contains this.
+EVENT_START = f'{{"{PAYLOAD.names[0]}":'
+EVENT_BREAK = f",{EVENT_START}"
 
 CONSUMER_COLUMNS = (
     "state",
@@ -34,22 +40,98 @@ CONSUMER_COLUMNS = (
 
 def read_release_folder(spark: SparkSession, path: str, release_id: int = 0) -> DataFrame:
     """The files of a site folder, without its history, in the shape that the reader and the audit take."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return _whole_files(spark, Folder(spark, path), [path], release_id)
+
+
+def _whole_files(spark: SparkSession, folder: Folder, paths: list[str], release_id: int = 0) -> DataFrame:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return files.select(
         F.lit(release_id).cast("bigint").alias("release_id"),
-        F.substr("path", F.lit(len(Folder(spark, path) / "") + 1)).alias("file_path"),
+        F.substr("path", F.lit(len(folder / "") + 1)).alias("file_path"),
         F.col("content").cast("string").alias("file_text"),
     )
 
 
-def _json_object(**fields: DataType) -> Column:
-    """``file_text`` as a struct; null unless it is exactly one JSON object whose values fit ``fields``.
+class SiteContents(NamedTuple):
+    """The ``names`` of a site's files, the ``events`` of its intact compact year documents, and all ``other_files``.
+
+    An event's row has ``release_id``, ``file_path``, ``file_size``, ``position`` and the struct ``event``.
+    """
+
+    names: DataFrame
+    events: DataFrame
+    other_files: DataFrame
+
+
+def read_site(spark: SparkSession, path: str, entry: StructType) -> SiteContents:
+    """Read a site folder whose year documents may have any size, keeping the fields ``entry`` of each event.
+
+    Many tasks read a document, cutting it between its events. That reading counts only if every cut leaves one
+    whole event and together they make up the file. A damaged or differently laid out file is read whole instead.
+    """
+    folder, names = Folder(spark, path), read_release_folder(spark, path).drop("file_text")
+    years = dict(names.select("file_path", shard_year()).collect())
+    paths = {name: literal_path(folder / name) for name in years}
+    cuts = materialize(_cut_documents(spark, [paths[name] for name in years if years[name] is not None], entry))
+    blocks = materialize(_intact_blocks(cuts))
+    events = cuts.join(blocks, ["file_path", "block"]).selectExpr(
+        "0L AS release_id", "file_path", "file_size", "ordinal + shift AS position", "event"
+    )
+    intact = {name for (name,) in blocks.where("block = 0").select("file_path").collect()}
+    others = [paths[name] for name in years if name not in intact]
+    return SiteContents(names, events, _whole_files(spark, folder, others))
+
+
+def _cut_documents(spark: SparkSession, paths: list[str], entry: StructType) -> DataFrame:
+    """Each stretch between two event breaks as an ``event``, or null, with an ``ordinal`` within its ``block``."""
+    cuts = spark.read.text(paths, lineSep=EVENT_BREAK).selectExpr(
+        f"'{SHARD_FOLDER}/' || _metadata.file_name AS file_path",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS ordinal",
+        "octet_length(value) AS size",
+        "value",
+    )
+    before_year, after_year = map(F.lit, OPENING.split("%s"))
+    opening = F.concat(before_year, shard_year().cast("string"), after_year)
+    marked = cuts.withColumns({"opens": F.col("value").startswith(opening), "closes": F.col("value").endswith(CLOSING)})
+    start = F.when(F.col("opens"), F.length(opening)).otherwise(0)
+    end = F.col("size") - F.when(F.col("closes"), len(CLOSING)).otherwise(0)
+    inside = F.substring(F.col("value").cast("binary"), start + 1, end - start).cast("string")
+    texts = marked.withColumn("value", F.concat(F.when(F.col("opens"), "").otherwise(EVENT_START), inside))
+    parsed = with_costly_column(texts, "event", _json_object("value", **types_of(entry)))
+    return parsed.withColumn("event", F.col("event").dropFields("schemaVersion", "_end")).drop("value")
+
+
+def _intact_blocks(cuts: DataFrame) -> DataFrame:
+    """The blocks of files made of an opening, whole events and a closing, with each one's ``shift`` to positions."""
+    blocks = cuts.groupBy("file_path", "file_size", "block").agg(
+        F.expr("count(*) AS events"),
+        F.expr("count_if(event IS NULL) AS unparsed"),
+        F.expr(f"sum(size + {len(EVENT_BREAK)}) AS size"),
+        F.expr("max(ordinal) AS last"),
+        F.expr("max(IF(opens, ordinal, NULL)) AS last_opening"),
+        F.expr("min(IF(closes, ordinal, NULL)) AS first_closing"),
+    )
+    file = Window.partitionBy("file_path")
+    is_intact = (
+        (F.sum("unparsed").over(file) == 0)
+        & (F.sum("size").over(file) == F.col("file_size") + len(EVENT_BREAK))
+        & (F.max(F.expr("last_opening + shift")).over(file) == 1)
+        & (F.min(F.expr("first_closing + shift")).over(file) == F.sum("events").over(file))
+    )
+    shifted = blocks.withColumn("shift", F.sum("events").over(file.orderBy("block")) - F.col("last"))
+    return shifted.withColumn("intact", is_intact).where("intact").select("file_path", "block", "shift")
+
+
+def _json_object(text: str = "file_text", /, **fields: DataType) -> Column:
+    """The column ``text`` as a struct; null unless it is exactly one JSON object whose values fit ``fields``.
 
     ``from_json`` ignores whatever follows the first value, so the text is parsed as the first item of a
     list whose second item must be an end marker.
     """
-    marker = F.octet_length("file_text").cast("string")
-    wrapped = F.concat(F.lit('{"items":['), "file_text", F.lit(',{"_end":"'), marker, F.lit('"}]}'))
+    marker = F.octet_length(text).cast("string")
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":"'), marker, F.lit('"}]}'))
     schema = struct(items=ArrayType(struct(schemaVersion=VariantType(), _end=STRING, **fields)), _error=STRING)
 
     def unwrap(parsed: Column) -> Column:
@@ -88,16 +170,32 @@ def shard_year() -> Column:
     return F.regexp_extract("file_path", YEAR_SHARD, 1).try_cast("int")
 
 
+def _entry(columns: tuple[str, ...]) -> StructType:
+    return StructType([PAYLOAD[camel_case(name)] for name in columns])
+
+
+def _values(columns: tuple[str, ...]) -> list[str]:
+    return [f"event.{camel_case(name)} AS {name}" for name in columns]
+
+
 def published_payloads(files: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """The ``position`` and the named values, as published, of each event in an intact, current year document."""
-    entry = StructType([PAYLOAD[camel_case(name)] for name in columns])
-    values = (f"event.{camel_case(name)} AS {name}" for name in columns)
+    shards = files.withColumn("shard_year", shard_year()).where("shard_year IS NOT NULL")
     return (
-        with_document(files.withColumn("shard_year", shard_year()).where("shard_year IS NOT NULL"), events=entry)
+        with_document(shards, events=_entry(columns))
         .where("current_version")
         .selectExpr("release_id", "shard_year", "posexplode_outer(events) AS (index, event)")
         .where("index IS NOT NULL")
-        .selectExpr("release_id", "shard_year", "index + 1 AS position", *values)
+        .selectExpr("release_id", "shard_year", "index + 1 AS position", *_values(columns))
+    )
+
+
+def site_payloads(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
+    """:func:`published_payloads` of a site folder, however large its year documents are."""
+    site = read_site(spark, path, _entry(columns))
+    events = site.events.withColumn("shard_year", shard_year())
+    return events.selectExpr("release_id", "shard_year", "position", *_values(columns)).unionByName(
+        published_payloads(site.other_files, columns)
     )
 
 

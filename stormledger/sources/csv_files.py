@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType
 from stormledger.functions.text import sql_list, sql_text
 from stormledger.operators.columns import with_costly_column
 from stormledger.schemas import BIGINT, STRING, struct, texts
-from stormledger.sources.files import matching_files, read_start
+from stormledger.sources.files import literal_path, matching_files, read_start
 from stormledger.sources.literals import literal_table
 
 HeaderNames = Mapping[str, Sequence[str]]
@@ -35,7 +35,6 @@ RECORD_NUMBER_BITS = 33
 _QUOTED = r'(?:[^"]++|"")*+'
 _VALUE = rf'(?:"{_QUOTED}"?+)?+[^,\r\n]*+'
 _RECORD = re.compile(rf"(?=[^\r\n]){_VALUE}(?:,{_VALUE})*+")
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _STANDARD_CSV = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
@@ -158,7 +157,7 @@ class FolderFiles(CsvFiles):
         columns = [f"value{position}" for position in range(max([1, *(len(header) for _, header in headers)]))]
         by_ending = {"\n": []}
         for name, (_, ending) in self._headers.items():
-            by_ending.setdefault(ending, []).append(_GLOB_CHARACTER.sub(r"\\\g<0>", self._paths[name]))
+            by_ending.setdefault(ending, []).append(literal_path(self._paths[name]))
         scans = (
             self._spark.read.csv(paths, struct(**texts(*columns)), lineSep=ending, **_STANDARD_CSV).select(
                 F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_id"),

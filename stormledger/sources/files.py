@@ -1,5 +1,6 @@
 """Names and small documents on whatever file system Spark writes to. Table rows never pass through here."""
 
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
@@ -14,6 +15,11 @@ def _located(spark: SparkSession, path: str) -> tuple:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def literal_path(path: str) -> str:
+    """``path`` for Spark's readers, which would take some of its characters for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching_files(spark: SparkSession, path: str, endings: tuple[str, ...]) -> list[str]:
     """The paths of the visible files of a folder, or of one file, whose names have one of the endings."""
     system, located = _located(spark, path)
