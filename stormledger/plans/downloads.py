@@ -40,7 +40,8 @@ def publish_downloads(
     warehouse.load_reports(reports, settings)
     events.screen(warehouse.fact(ratings))
 
-    published = Site(spark, site_dir).release(events.sound(), settings.clock, settings.shard_budget, allow_empty=True)
-    if not published.isEmpty():
+    sound = events.sound()
+    Site(spark, site_dir).release(sound, settings.clock, settings.shard_budget, allow_empty=True)
+    if not sound.isEmpty():
         require_sound_site(spark, site_dir, settings.shard_budget)
     return events

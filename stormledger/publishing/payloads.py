@@ -56,6 +56,18 @@ def payload() -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def packed_payload() -> Column:
+    """The payload with a line break for each key, which halves it. Within values, quotes and breaks are escaped."""
+    return F.regexp_replace(payload(), r'[{,]"\w+":', "\n")
+
+
+def unpacked_payload(packed: str) -> Column:
+    """The payload again, from a column of :func:`packed_payload`."""
+    values = F.split(packed, r"\n")
+    keys = (f'{"," if slot else "{"}"{name}":' for slot, name in enumerate(PAYLOAD.names))
+    return F.concat(*(part for slot, key in enumerate(keys, start=1) for part in (F.lit(key), values[slot])))
+
+
 def export_json_lines(events: DataFrame, path: str) -> None:
     """Write every event's payload to ``year=<year>`` or ``year=undated`` under ``path``, in place of the last export.
 

@@ -26,8 +26,6 @@ from stormledger.sources.literals import literal_table
 from stormledger.sources.outlet import Outlet
 from stormledger.sources.scratch import scratch_folder
 
-ORDER_COLUMNS = ("event_key", "occurred_at", "occurred_at_utc")
-
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "stored_events")
@@ -72,7 +70,7 @@ def event_year_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publication_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each publishable event would stand in its year's document, without writing anything."""
-    events = _publishable(spark, data_dir).select(*ORDER_COLUMNS)
+    events = _publishable(spark, data_dir).select(*shards.ORDER_COLUMNS)
     ordered = shards.in_publication_order(events, shards.year_counts(events))
     return ordered.select("year", "position", "event_key", "occurred_at_utc")
 

@@ -1,22 +1,24 @@
 """Year documents: ``events/<year>.json`` holds all events of one local year, newest first.
 
-Events are numbered in evenly sized range slices and rendered into short pieces of their documents, both by
-many tasks however the years are filled. A document is one file, so one task then lays its finished pieces
-down through Spark's text writer. No document is ever held in memory.
+Events are rendered by the tasks that read them, however the years are filled, and are shuffled once, without
+their JSON keys. A document is one file, so one task then puts a year's rendered events in order and lays them
+down through Spark's text writer. No document is ever built in memory.
 """
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.events import count_where, local_year
 from stormledger.functions.text import lookup
 from stormledger.operators.ordering import number_rows
-from stormledger.publishing.payloads import IS_PUBLISHABLE, SCHEMA_VERSION, payload
+from stormledger.publishing.payloads import IS_PUBLISHABLE, SCHEMA_VERSION, packed_payload, payload, unpacked_payload
 from stormledger.sources.files import Folder
 
+# A piece is the whole years that one task writes. Small years share one until it has this many events.
 EVENTS_PER_PIECE = 1024
+ORDER_COLUMNS = ("event_key", "occurred_at", "occurred_at_utc")
 SHARD_FOLDER = "events"
 OPENING = f'{{"schemaVersion":"{SCHEMA_VERSION}","year":%s,"events":['
 CLOSING = "]}"
@@ -45,30 +47,56 @@ def year_counts(events: DataFrame) -> YearCounts:
     return dict(events.where("occurred_at IS NOT NULL").groupBy(local_year()).count().collect())
 
 
+def _order() -> list[Column]:
+    return [F.asc("year"), F.desc_nulls_last("occurred_at_utc"), F.asc_nulls_last("event_key")]
+
+
+def _events_before(years: list[int], counts: YearCounts) -> YearCounts:
+    return dict(zip(years, accumulate(map(counts.get, years), initial=0), strict=False))
+
+
 def in_publication_order(events: DataFrame, counts: YearCounts) -> DataFrame:
     """Add each dated event's local ``year`` and its ``position`` in that year's document."""
-    years = sorted(counts)
-    in_earlier_years = dict(zip(years, accumulate(map(counts.get, years), initial=0), strict=False))
-    order = ["year", F.desc_nulls_last("occurred_at_utc"), F.asc_nulls_last("event_key")]
-    numbered = number_rows(events.withColumn("year", local_year()), order, "position")
+    in_earlier_years = _events_before(sorted(counts), counts)
+    numbered = number_rows(events.withColumn("year", local_year()), _order(), "position")
     return numbered.withColumn("position", F.col("position") - lookup(in_earlier_years, F.col("year")))
 
 
-def write_shards(ordered: DataFrame, counts: YearCounts, folder: Folder) -> None:
-    """Write the documents of events in publication order. They are built apart and renamed when complete."""
+def in_documents(events: DataFrame, counts: YearCounts) -> DataFrame:
+    """Like :func:`in_publication_order`, but nothing is stored, and each year comes in order from one partition.
+
+    Positions follow from ``counts``, because a window would buffer each year a second time.
+    """
+    pieces = [[]]
+    for year in sorted(counts, key=counts.get, reverse=True):
+        if sum(map(counts.get, pieces[-1])) >= EVENTS_PER_PIECE:
+            pieces.append([])
+        pieces[-1].append(year)
+    piece_of, in_earlier_years = {}, {}
+    for piece, years in enumerate(map(sorted, pieces)):
+        piece_of |= dict.fromkeys(years, piece)
+        in_earlier_years |= _events_before(years, counts)
+    dated = events.withColumn("year", local_year())
+    dealt = dated.repartitionById(len(pieces), lookup(piece_of, F.col("year")).cast("int"))
+    in_piece = F.expr("monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) + 1")
+    position = in_piece - lookup(in_earlier_years, F.col("year"))
+    return dealt.sortWithinPartitions(*_order()).withColumn("position", position)
+
+
+def write_shards(events: DataFrame, counts: YearCounts, folder: Folder) -> None:
+    """Write the documents of the counted events. They are built apart and renamed when complete."""
+    ordered = in_documents(events.select(*ORDER_COLUMNS, packed_payload().alias("packed")), counts)
     position = F.col("position")
     fragment = F.concat(
         F.when(position == 1, F.format_string(OPENING, "year")).otherwise(","),
-        payload(),
+        unpacked_payload("packed"),
         F.when(position == lookup(counts, F.col("year")), CLOSING).otherwise(""),
     )
-    fragments = F.sort_array(F.collect_list(F.struct(position, fragment.alias("text"))))["text"]
-    pieces = ordered.groupBy("year", F.expr(f"position div {EVENTS_PER_PIECE} AS piece")).agg(
-        F.array_join(fragments, "").alias("text")
+    # The writer must put a separator after each row. Every fragment ends in one brace, so that serves as one.
+    lines = ordered.withColumn("text", fragment).selectExpr(
+        "year", "string(substring(binary(text), 1, octet_length(text) - 1)) AS value"
     )
-    # The writer must put a separator after each row. Every piece ends in one brace, so that serves as one.
-    lines = pieces.selectExpr("year", "piece", "string(substring(binary(text), 1, octet_length(text) - 1)) AS value")
-    writer = lines.repartition("year").sortWithinPartitions("year", "piece").drop("piece").write.partitionBy("year")
+    writer = lines.write.partitionBy("year")
     folder.make(SHARD_FOLDER)
     with folder.drafts() as drafts:
         writer.options(lineSep="}", **ONE_PLAIN_FILE).text(folder / f"{drafts}/text")

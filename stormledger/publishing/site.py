@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stormledger.errors import NothingStored, ReleaseRefused
 from stormledger.operators.concurrency import run_together
 from stormledger.publishing.index import INDEX_FILE, index_document
-from stormledger.publishing.shards import SHARD_FOLDER, YearCounts, in_publication_order, write_shards, year_totals
+from stormledger.publishing.shards import SHARD_FOLDER, YearCounts, in_documents, write_shards, year_totals
 from stormledger.settings import SHARD_BUDGET_BYTES
 from stormledger.sources.files import Folder
 from stormledger.sources.outlet import Outlet
@@ -42,17 +42,17 @@ class Site:
     ) -> DataFrame:
         """Publish all of ``events`` or raise ``ReleaseRefused``; a document is never split or trimmed to fit.
 
-        Returns the events with the ``year`` and ``position`` that they were written at.
+        Returns the events with the ``year`` and ``position`` that they were written at; among events with
+        the same instant and key, the order is open. They are only numbered again if the result is used.
         """
         self.folder.finish()
         counts = validated_counts(events, budget, allow_empty)
-        index, ordered = run_together(
-            self.spark, lambda: index_document(events, counts, clock), lambda: in_publication_order(events, counts)
-        )
         with self.folder.replacing(SHARD_FOLDER, INDEX_FILE) as release:
-            write_shards(ordered, counts, release)
+            index, _ = run_together(
+                self.spark, lambda: index_document(events, counts, clock), lambda: write_shards(events, counts, release)
+            )
             release.write_text(INDEX_FILE, index)
-        return ordered
+        return in_documents(events, counts)
 
     def has_release(self) -> bool:
         return self.folder.exists(INDEX_FILE)

@@ -1,8 +1,10 @@
 """Properties of the plans that small data can't show in its results, but that decide how large data runs."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stormledger.jobs import all_jobs
@@ -66,6 +68,14 @@ def test_file_contents_are_read_once(plan_of, job):
     assert len(re.findall("ReadSchema: .*file_(text|bytes)", plan_of(job))) == 1
 
 
+def test_a_release_goes_from_its_input_to_its_documents_in_one_shuffle(spark, tiny_dir, plan_of):
+    with patch.object(DataFrameWriter, "text", autospec=True, side_effect=DataFrameWriter.text) as write:
+        JOBS["publish_year_shards"](spark, tiny_dir)
+    lines = write.call_args.args[0]._df
+    assert steps(plan_of(lines), "Exchange") == 1
+    assert {"stored_events.parquet" in path for path in lines.inputFiles()} == {True}
+
+
 def test_place_counts_are_reused_for_their_total(spark, tiny_dir, plan_of):
     places = JOBS["frequent_places"](spark, tiny_dir)
     places.collect()

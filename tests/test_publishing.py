@@ -138,6 +138,16 @@ def test_publishing_again_to_one_folder_shows_only_the_last_input(spark, tmp_pat
     assert "2011" not in published(empty_dir) and not list(tmp_path.rglob("*.tmp"))
 
 
+def test_texts_that_look_like_json_survive_in_years_that_share_a_task(site, events):
+    remarks = ['say,"state":"AL"', "two\nlines,", '{"eventKey":}', "back\\", "", None]
+    rows = [event(f"{2000 + number % 5}-05-01", narrative=remarks[number % 6]) for number in range(3000)]
+    site.release(events(*rows), CLOCK, budget=None)
+    documents = [content for name, content in sorted(live_files(site).items()) if name != "index.json"]
+    in_order = sorted(rows, key=lambda row: (row["occurred_at"], row["event_key"]))
+    written = [(e["eventKey"], e["narrative"]) for content in documents for e in json.loads(content)["events"]]
+    assert written == [(row["event_key"], row["narrative"]) for row in in_order]
+
+
 def test_a_document_of_exactly_the_budget_is_published(site, events):
     rows = events(event(narrative="é"), event())
     site.release(rows, CLOCK)
