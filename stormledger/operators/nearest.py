@@ -6,13 +6,13 @@ reach, and cuts crowded tiles into pieces of bounded size. Within a piece, each
 through time and stops at the first target that is close enough.
 """
 
-import math
 from datetime import timedelta
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.geo import EARTH_RADIUS_MILES, Point, cartesian, chord_miles
@@ -26,6 +26,8 @@ TILE_REACHES = 4
 # Most probes stop within their first few targets. Few probes take longer strides, to keep NumPy busy.
 STRIDES = (1, 4, 16)
 FEWEST_COMPARISONS = 8192
+# A comparison takes about 100 bytes while it is made, so many probes take their stride in turns.
+MOST_COMPARISONS = 65_536
 
 
 def nearest_in_time(
@@ -40,16 +42,16 @@ def nearest_in_time(
     timed_probes, timed_targets = (rows.withColumn("micros", epoch_micros(F.col("time"))) for rows in (probes, targets))
     points = materialize(_tiled_points(timed_probes, timed_targets, gap_micros, chord))
 
-    def match(rows: pd.DataFrame) -> pd.DataFrame:
-        rows["id_order"] = pd.factorize(rows.target_id, sort=True)[0]
-        return pd.concat([_match_one_way(rows, direction, gap_micros, chord) for direction in (1, -1)])
+    def match(rows: pa.Table) -> pa.Table:
+        probes, targets = rows.filter(rows["is_probe"]), rows.filter(pc.invert(rows["is_probe"]))
+        return pa.concat_tables(_match_one_way(probes, targets, direction, gap_micros, chord) for direction in (1, -1))
 
     columns = "micros bigint, latitude double, longitude double, apart bigint, target_id string, chord double"
     nearest = (
         _assign_tasks(points, rows_per_task)
         .withColumns(cartesian(Point()))
         .groupBy("task")
-        .applyInPandas(match, columns)
+        .applyInArrow(match, columns)
         .groupBy(SPOT)
         .agg(F.expr("min(struct(apart, target_id, chord)) AS best"))
     )
@@ -89,16 +91,21 @@ def _tiled_points(probes: DataFrame, targets: DataFrame, gap_micros: int, chord:
 def _assign_tasks(points: DataFrame, rows_per_task: int) -> DataFrame:
     """Give each point its ``task``: quiet tiles share one, and a crowded tile is spread over many.
 
-    Both sides of a crowded tile are salted, and each piece of probes meets each piece of targets.
+    Both sides of a crowded tile are salted, and each piece of probes meets each piece of targets in a task of
+    their own. Quiet tiles fill one task after another. So no task has much over twice ``rows_per_task`` points.
     """
+    lanes = points.sparkSession.sparkContext.defaultParallelism
+    quiet_rows = F.expr(f"IF(probes + targets <= {rows_per_task}, probes + targets, NULL)")
+    rows_before = F.sum(quiet_rows).over(Window.partitionBy("lane").orderBy("tile")) - quiet_rows
     tiles = materialize(
         points.groupBy("tile")
         .agg(F.expr("count_if(is_probe) AS probes"), F.expr("count_if(NOT is_probe) AS targets"))
         .where("probes > 0 AND targets > 0")
         .selectExpr("*", *(f"ceil({side}s / {rows_per_task}) AS {side}_pieces" for side in ("probe", "target")))
+        .withColumn("lane", F.pmod("tile", F.lit(lanes)))
+        .withColumn("turn", F.floor(rows_before / rows_per_task))
     )
-    rows = tiles.selectExpr("coalesce(sum(probes * target_pieces + targets * probe_pieces), 0)").first()[0]
-    tasks = max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+    piece = "xxhash64(tile, IF(is_probe, own, other), IF(is_probe, other, own))"
     return (
         points.join(tiles, "tile")
         .selectExpr(
@@ -106,24 +113,24 @@ def _assign_tasks(points: DataFrame, rows_per_task: int) -> DataFrame:
             f"pmod(xxhash64({', '.join(SPOT)}), IF(is_probe, probe_pieces, target_pieces)) AS own",
             "explode(sequence(0L, IF(is_probe, target_pieces, probe_pieces) - 1)) AS other",
         )
-        .selectExpr(
-            f"pmod(xxhash64(tile, IF(is_probe, own, other), IF(is_probe, other, own)), {tasks}) AS task",
-            "is_probe",
-            "target_id",
-            *SPOT,
-        )
+        .selectExpr(f"IF(turn IS NULL, {piece}, xxhash64(lane, turn)) AS task", "is_probe", "target_id", *SPOT)
     )
 
 
-def _match_one_way(rows: pd.DataFrame, direction: int, gap_micros: int, chord: float) -> pd.DataFrame:
+def _coordinates(points: pa.Table) -> np.ndarray:
+    return np.column_stack([points[axis].to_numpy() for axis in AXES])
+
+
+def _match_one_way(probes: pa.Table, targets: pa.Table, direction: int, gap_micros: int, chord: float) -> pa.Table:
     """Each probe's best target at or after it (direction 1), or at or before it (direction -1)."""
-    probes = rows[rows.is_probe]
-    targets = rows[~rows.is_probe].sort_values(["micros", "id_order"], ascending=[direction > 0, True])
-    times, target_times = direction * probes.micros.to_numpy(), direction * targets.micros.to_numpy()
+    times, target_times = (direction * points["micros"].to_numpy() for points in (probes, targets))
+    id_ranks = pc.rank(targets["target_id"], tiebreaker="dense").to_numpy()
+    order = np.lexsort((id_ranks, target_times))
+    target_times, id_ranks = target_times[order], id_ranks[order]
     walk = _Walk(
-        probes=probes[AXES].to_numpy(),
-        targets=targets[AXES].to_numpy(),
-        preference=np.cumsum(~targets.duplicated(["micros", "id_order"]).to_numpy()),
+        probes=_coordinates(probes),
+        targets=_coordinates(targets)[order],
+        preference=np.cumsum((target_times != np.roll(target_times, 1)) | (id_ranks != np.roll(id_ranks, 1))),
         cursor=target_times.searchsorted(times),
         stop=target_times.searchsorted(times + gap_micros, "right"),
         best=np.full(len(probes), -1),
@@ -132,9 +139,8 @@ def _match_one_way(rows: pd.DataFrame, direction: int, gap_micros: int, chord: f
     walk.finish()
     hit = walk.best >= 0
     best = walk.best[hit]
-    return probes.loc[hit, SPOT].assign(
-        apart=target_times[best] - times[hit], target_id=targets.target_id.to_numpy()[best], chord=walk.reach[hit]
-    )
+    found = {"apart": target_times[best] - times[hit], "target_id": targets["target_id"].take(order[best])}
+    return pa.table({name: probes[name].filter(hit) for name in SPOT} | found | {"chord": walk.reach[hit]})
 
 
 class _Walk(NamedTuple):
@@ -163,7 +169,8 @@ class _Walk(NamedTuple):
             points, box = self.targets[near], (self.probes[active].min(axis=0), self.probes[active].max(axis=0))
             near = near[np.linalg.norm(points - points.clip(*box), axis=1) <= self.reach[active].max()]
             for stride in STRIDES:
-                active = self._advance(active, near, stride)
+                turns = np.array_split(active, 1 + len(active) * stride // MOST_COMPARISONS)
+                active = np.concatenate([self._advance(turn, near, stride) for turn in turns])
             by_position = active[self.probes[active, np.ptp(box, axis=0).argmax()].argsort()]
             work += [(half, near) for half in np.array_split(by_position, 2)]
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations, product
@@ -14,7 +15,7 @@ from stormledger.functions.geo import EARTH_RADIUS_MILES
 from stormledger.operators.asof import with_previous
 from stormledger.operators.components import connected_components
 from stormledger.operators.handoffs import handoff_edges
-from stormledger.operators.nearest import nearest_in_time
+from stormledger.operators.nearest import _assign_tasks, _Walk, nearest_in_time
 from stormledger.operators.ordering import number_rows, range_slices, running_aggregate
 from stormledger.operators.percentiles import binned_percentiles, exact_percentiles
 from stormledger.operators.proximity import proximity_clusters
@@ -222,3 +223,26 @@ def test_nearest_target_in_time_within_reach(spark, dice, place, rows_per_task):
         "probe", "target_id", "seconds_apart", "miles_apart"
     )
     assert_same_rows(found.collect(), [(probe[0], *nearest(probe)) for probe in probes])
+
+
+def test_no_search_task_gets_several_crowded_tiles(spark):
+    tile = "CASE WHEN id < 2000 THEN -1 WHEN id < 20000 THEN id div 200 ELSE id div 70 END AS tile"
+    spot = ("id AS micros", "0D AS latitude", "0D AS longitude")
+    points = spark.range(30_000).selectExpr(tile, "id % 2 = 0 AS is_probe", "'t' AS target_id", *spot)
+    assigned = _assign_tasks(points, 100)
+    assert assigned.select("micros").distinct().count() == 30_000
+    assert max(row["count"] for row in assigned.groupBy("task").count().collect()) <= 250
+
+
+def test_long_strides_of_many_probes_take_little_memory():
+    count, misses = 200_000, 30
+    probes, targets = np.zeros((count, 3)), np.zeros((misses + 2, 3))
+    probes[::2, 0], targets[:misses, 0], targets[-1, 0] = 10, 5, 10
+    limits = (np.full(count, value) for value in (0, len(targets), -1, 1.0))
+    walk = _Walk(probes, targets, np.arange(len(targets)), *limits)
+    tracemalloc.start()
+    walk.finish()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert walk.best.tolist() == [misses + 1, misses] * (count // 2)
+    assert peak < 100 * count
