@@ -69,7 +69,7 @@ class CurrentEvents(StreamJob):
         raw = raw_confirmed(details.where(is_from(self.files)), self.settings)
         events = confirmed_events(staged_confirmed(raw), self.ratings).select(F.struct("*").alias("event"))
         reports = report_arrivals(feed).select(F.struct(*self.WAITING.names).alias("report"))
-        return each_batch(events.unionByName(reports, allowMissingColumns=True), self.store)
+        return each_batch(events.unionByName(reports, allowMissingColumns=True), self.store, self.path)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if is_stored(self.table, batch_id):

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stormledger.session import is_local
+from stormledger.sources.files import Folder
 from stormledger.sources.inputs import INPUT_SCHEMAS
-from stormledger.streaming.tables import cached
 
 BATCH_BYTES = 16 << 30
 
@@ -65,11 +65,17 @@ class StreamJob(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
 
 
-def each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """``foreachBatch`` for a function that uses its batch more than once."""
+def each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None], path: str) -> DataStreamWriter:
+    """``foreachBatch`` for a function that uses its batch more than once.
 
-    def store_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            store(batch, batch_id)
+    The batch is computed once and kept as Parquet under ``path`` until it is stored. Each use then reads only its
+    columns, in splits of bounded size. A cached partition is many times its source's size and is fetched whole.
+    """
+    folder = Folder(stream.sparkSession, path)
+
+    def store_staged(batch: DataFrame, batch_id: int) -> None:
+        with folder.drafts() as drafts:
+            batch.write.parquet(staged := folder / f"{drafts}/batch")
+            store(batch.sparkSession.read.schema(batch.schema).parquet(staged), batch_id)
 
-    return stream.writeStream.foreachBatch(store_cached)
+    return stream.writeStream.foreachBatch(store_staged)

@@ -186,6 +186,17 @@ def test_a_batch_is_bounded_by_bytes(spark, tmp_path, feed):
     assert job.reports.table.notes()["batch"] == 2 and tuples(job.read(), "copies") == [(3,)]
 
 
+def test_one_field_of_a_batch_is_read_without_its_wide_rows(spark, tmp_path, capsys, confirmed, feed):
+    known = read_inputs(spark, write_inputs(tmp_path, storm_details=[detail()]), "bulk_files", "intensity_ratings")
+    job = CurrentEvents(spark, str(tmp_path / "job"), *known, DEFAULTS)
+    confirmed.land(detail())
+    with patch.object(job, "store", lambda batch, _: batch.select("event.state").explain("formatted")):
+        job.catch_up(confirmed.stream, feed.stream)
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<event:struct<state:string>>" in plan and "InMemoryTableScan" not in plan
+    assert not list((tmp_path / "job").rglob("*.parquet"))
+
+
 def test_a_second_backfill_takes_in_new_rows_and_refuses_changed_history(spark, tmp_path):
     def remarks(name, rows):
         data_dir = write_inputs(tmp_path / name, storm_reports=rows)
