event_revision_history: shuffle each event once

Symptom: Building the history shuffled about ten times the bytes it read.
Evidence: On 0.05 GB, whole rows were shuffled by event and revision to drop repeats (235 MB), then again by event to find the versions (263 MB).
Fix: One aggregate per event keeps the last row of each revision, and versions are read from it. Repeats still collapse before the shuffle, and only the file list is broadcast. If a year has over 16 revisions, the second shuffle stays so that task memory does not rise; that case takes more CPU than before.
Effect: at 1 GB of input CPU 620 -> 511 s, shuffle 5.20 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 2633 -> 1944 s, shuffle 31.25 -> 12.93 GB, spill 7.79 -> 0.99 GB, read 3.56 -> 3.56 GB, longest task 44 -> 28 s, peak JVM execution memory of a task 1040 -> 1007 MB; with hot keys, at 1 GB of input CPU 608 -> 475 s, shuffle 5.17 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -8,11 +8,23 @@ from pyspark.sql import functions as F
 from stormledger.sources.scratch import materialize
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str, **totals: Column) -> DataFrame:
-    """Each key's row with the greatest ``order``. ``totals`` add or replace columns with aggregates."""
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: str, among: Sequence[Column] = (), **totals: Column
+) -> DataFrame:
+    """Each key's row with the greatest ``order``. ``totals`` add or replace columns with aggregates.
+
+    ``among`` lists a few conditions, to find a key's latest row for each of them in the same shuffle. The rows'
+    other columns then come as arrays with an element per condition, null where no row of the key satisfies it.
+    """
     others = [name for name in rows.columns if name not in keys and name not in totals]
     aggregates = [total.alias(name) for name, total in totals.items()]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_latest"), *aggregates)
+    if among:
+        # Column by column, so that Spark leaves those that nobody uses out of the shuffle.
+        orders = [F.when(condition, F.col(order)) for condition in among]
+        chosen = F.struct(*(F.array(*(F.max_by(name, each) for each in orders)).alias(name) for name in others))
+    else:
+        chosen = F.max_by(F.struct(*others), order)
+    latest = rows.groupBy(*keys).agg(chosen.alias("_latest"), *aggregates)
     return latest.select(*keys, "_latest.*", *totals)
 
 

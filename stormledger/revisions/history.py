@@ -15,6 +15,10 @@ VALUE_FIELDS = tuple(field for field in CONFIRMED_FIELDS if field != "event_id")
 
 HISTORY = struct(file_year=INT, event_id=STRING, version=INT, **texts("valid_from", "valid_to", *VALUE_FIELDS))
 
+# A partly aggregated event has a 16-byte slot for every revision, filled or not. Beyond this many, the slots would
+# take about as much memory as its fields, so its rows are brought together by a second shuffle before they get any.
+MOST_REVISIONS_IN_ONE_SHUFFLE = 16
+
 
 def revision_sequence(listing: DataFrame) -> DataFrame:
     """Each listed file once, with its ``age`` (0 for a year's newest) and the ``next_revision`` after it."""
@@ -69,25 +73,33 @@ def version_history(listing: DataFrame, details: DataFrame) -> DataFrame:
     """One row per unbroken run of revisions in which an event was the same, in the columns of ``HISTORY``.
 
     ``valid_to`` is the first revision after the run, or null. An event that leaves and returns starts a new
-    version. Repeats are dropped first, so a window holds at most one row per revision of one year.
+    version. All revisions of an event meet in one aggregate, and its repeats are dropped before the shuffle.
     """
+    # The calendar bounds the number of files, and so both broadcasts, however many rows the files hold.
     files = revision_sequence(listing)
-    standing = latest_per_key(
-        identified_rows(details).join(files, "file_name").drop("file_name"), ["file_year", "event_id", "age"], "row_id"
-    )
-    in_order = Window.partitionBy("file_year", "event_id").orderBy(F.desc("age"))
-
+    years = files.groupBy("file_year").agg(F.sort_array(F.collect_list("revision"), asc=False).alias("revisions"))
+    oldest = files.agg(F.max("age")).first()[0] or 0
+    key = ["file_year", "event_id"]
+    rows = identified_rows(details).join(F.broadcast(files), "file_name").select(*key, "age", "row_id", "fields")
+    if oldest >= MOST_REVISIONS_IN_ONE_SHUFFLE:
+        rows = latest_per_key(rows, [*key, "age"], "row_id").repartition(*key)
+    ages = [F.col("age") == age for age in range(oldest + 1)]
+    events = latest_per_key(rows, key, "row_id", among=ages).join(F.broadcast(years), "file_year")
+
+    # ``fields`` and ``revisions`` are now arrays indexed by age.
     def breaks_at(step: int) -> Column:
-        """Whether the revision ``step`` later lacks the event or has other values for it."""
-        neighbour = F.lead(F.struct("age", "fields"), step).over(in_order)
-        return ~neighbour.eqNullSafe(F.struct((F.col("age") - step).alias("age"), "fields"))
+        """The ages, oldest first, that hold the event while the revision ``step`` later lacks it or differs."""
+        held = F.filter(F.sequence(F.size("revisions") - 1, F.lit(0)), lambda age: F.get("fields", age).isNotNull())
+        return F.filter(held, lambda age: ~F.get("fields", age).eqNullSafe(F.get("fields", age - step)))
+
+    def run(first: Column, last: Column) -> Column:
+        return F.struct(
+            F.get("revisions", first).alias("valid_from"),
+            F.get("revisions", last - 1).alias("valid_to"),
+            F.get("fields", first).alias("fields"),
+        )
 
-    run_end = F.when(F.col("is_last"), F.col("next_revision")).otherwise(F.lead("next_revision").over(in_order))
-    return (
-        standing.withColumns({"is_first": breaks_at(-1), "is_last": breaks_at(1)})
-        .where("is_first OR is_last")
-        .withColumn("valid_to", run_end)
-        .where("is_first")
-        .withColumn("version", F.row_number().over(in_order))
-        .selectExpr("file_year", "event_id", "version", "revision AS valid_from", "valid_to", "fields.*")
+    runs = F.posexplode(F.zip_with(breaks_at(-1), breaks_at(1), run)).alias("position", "run")
+    return events.select(*key, runs).selectExpr(
+        *key, "position + 1 AS version", "run.valid_from", "run.valid_to", "run.fields.*"
     )

@@ -23,10 +23,24 @@ def plan_of(spark, tiny_dir, capsys):
     return explained
 
 
+@pytest.fixture
+def plans_stored_by(spark, tiny_dir, plan_of):
+    def explained(job):
+        with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+            JOBS[job](spark, tiny_dir)
+        return [plan_of(call.args[0]._df) for call in write.call_args_list]
+
+    return explained
+
+
 def steps(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def shuffles_of(plan, column):
+    return len(re.findall(rf"^\(\d+\) Exchange\nInput .*\b{column}#", plan, re.MULTILINE))
+
+
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [
@@ -76,6 +90,13 @@ def test_a_release_goes_from_its_input_to_its_documents_in_one_shuffle(spark, ti
     assert {"stored_events.parquet" in path for path in lines.inputFiles()} == {True}
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_the_history_shuffles_events_once_and_drops_repeats_first(plans_stored_by):
+    (plan,) = plans_stored_by("event_revision_history")
+    assert shuffles_of(plan, "event_id") == 1
+    assert plan.index("partial_max_by") < re.search(r"hashpartitioning\(file_year#\d+, event_id#", plan).start()
+
+
 def test_place_counts_are_reused_for_their_total(spark, tiny_dir, plan_of):
     places = JOBS["frequent_places"](spark, tiny_dir)
     places.collect()

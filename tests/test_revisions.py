@@ -1,11 +1,13 @@
 """An event that changes, leaves and returns across the releases of its year."""
 
+from itertools import groupby, product
+
 import pytest
 
-from stormledger.revisions.history import latest_changes, version_history
+from stormledger.revisions.history import MOST_REVISIONS_IN_ONE_SHUFFLE, VALUE_FIELDS, latest_changes, version_history
 from stormledger.revisions.merge import MergedEvents
 from tests.builders import detail, file_name, frame
-from tests.comparing import tuples
+from tests.comparing import assert_same_rows, tuples
 from tests.stopping import stopped_before_commit
 
 JAN, FEB, MAR, APR, MAY = (f"20210{month}01" for month in range(1, 6))
@@ -27,12 +29,67 @@ def listing(spark):
     return with_revisions
 
 
+@pytest.fixture
+def odd_details(spark):
+    """Rows made up for the tests: missing ids, blank fields, repeats, and files that aren't listed."""
+
+    def row(revision, event_id, **changes):
+        return detail(file_name=file_name(2020, revision), event_id=event_id, **changes)
+
+    copied = row(FEB, "copied", event_narrative="Twice.")
+    rows = [
+        *(row(revision, missing) for revision in (JAN, FEB) for missing in (None, "")),
+        row(JAN, "blank", **dict.fromkeys(VALUE_FIELDS, "")),
+        row(FEB, "blank", **dict.fromkeys(VALUE_FIELDS)),
+        row(JAN, "padded", event_narrative="Hail."),
+        row(FEB, "padded", event_narrative="Hail. "),
+        row(JAN, "repeated", event_narrative="Last."),
+        row(FEB, "repeated", event_narrative="Last.", row_id=-1),
+        row(FEB, "repeated", event_narrative="First.", row_id=-2),
+        row(JAN, "withdrawn"),
+        copied,
+        copied,
+        row(MAR, "unlisted"),
+        detail(file_name=None),
+    ]
+    return frame(spark, "storm_details", rows)
+
+
 def test_a_return_starts_a_new_version(listing, details):
     history = version_history(listing(JAN, FEB, MAR, APR, MAY), details).where("file_year = 2020")
     expected = [(1, JAN, MAR, "EF1"), (2, APR, MAY, "EF1"), (3, MAY, None, "EF2")]
     assert tuples(history, "version", "valid_from", "valid_to", "tor_f_scale") == expected
 
 
+@pytest.mark.parametrize("empty_releases", [0, MOST_REVISIONS_IN_ONE_SHUFFLE])
+def test_every_course_that_an_event_can_take(spark, listing, empty_releases):
+    earlier = [str(20201201 + day) for day in range(empty_releases)]
+    revisions = (JAN, FEB, MAR, APR, MAY)
+    rows, expected = [], []
+    for course in map("".join, product("AB-", repeat=len(revisions))):
+        states = list(zip(revisions, course, strict=True))
+        held = [(file_name(2020, revision), state) for revision, state in states if state != "-"]
+        rows += [detail(file_name=name, event_id=course, state=state) for name, state in held]
+        starts = [next(run) for _, run in groupby(states, key=lambda pair: pair[1])]
+        ends = [*(revision for revision, _ in starts[1:]), None]
+        runs = [(start, end, state) for (start, state), end in zip(starts, ends, strict=True) if state != "-"]
+        expected += [(course, version, *run) for version, run in enumerate(runs, 1)]
+    history = version_history(listing(*earlier, *revisions), frame(spark, "storm_details", rows))
+    assert_same_rows(tuples(history, "event_id", "version", "valid_from", "valid_to", "state"), expected)
+
+
+def test_the_history_of_odd_rows(listing, odd_details):
+    history = version_history(listing(JAN, FEB, FEB), odd_details)
+    assert tuples(history, "event_id", "version", "valid_from", "valid_to", "event_narrative") == [
+        ("blank", 1, JAN, None, None),
+        ("copied", 1, FEB, None, "Twice."),
+        ("padded", 1, JAN, FEB, "Hail."),
+        ("padded", 2, FEB, None, "Hail. "),
+        ("repeated", 1, JAN, None, "Last."),
+        ("withdrawn", 1, JAN, FEB, None),
+    ]
+
+
 @pytest.mark.parametrize(
     ("revisions", "expected"),
     [
