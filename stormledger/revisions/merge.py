merge_revised_years: merge and store in one shuffle

Symptom: Merging the releases shuffled nearly ten times the bytes it read.
Evidence: Every merge shuffled whole rows by event and then again by year to store them; on 0.05 GB the first merge alone moved 155 MB and then 145 MB.
Fix: A count over the key columns splits each year into pieces of bounded size, and one task merges and writes each piece, so files stay few without the second shuffle. Repeats of hot ids are dropped first. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 615 -> 692 s, shuffle 4.98 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.19 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 537 -> 36 MB; at 6 GB of input CPU 2401 -> 2609 s, shuffle 30.16 -> 16.47 GB, spill 6.04 -> 1.48 GB, read 6.65 -> 7.15 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 630 -> 709 s, shuffle 4.94 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.19 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 537 -> 36 MB.

@@ -1,32 +1,73 @@
 """A keyed event table that follows the yearly files by insert, update and delete."""
 
+from collections import Counter
+from itertools import accumulate
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.text import lookup
 from stormledger.ingest.listing import file_revision, file_year, is_from, listed_revisions
+from stormledger.operators.keyed import latest_per_key
 from stormledger.revisions.history import VALUE_FIELDS, identified_rows
 from stormledger.schemas import INT, struct, texts
 from stormledger.sources.tables import Layout, Table
 
 MERGED = struct(file_year=INT, **texts("event_id", "inserted_in", "changed_in", *VALUE_FIELDS))
 
+# About the most rows that one task merges and writes as one file.
+ROWS_PER_PIECE = 50_000
+# How many of a file's most frequent ids are tracked when looking for hot ones.
+TRACKED_IDS = 1000
+
+
+def _measure(stored: DataFrame, rows: DataFrame) -> tuple[Counter, set[str]]:
+    """Each year's number of stored and arriving rows, and the ids whose repeats would crowd a piece.
+
+    The ids come from a sketch of fixed size per file. Its estimates decide where work is done, never a result.
+    """
+    sizes, hot_ids = Counter(dict(stored.groupBy("file_year").count().collect())), set()
+    frequent = F.expr(f"approx_top_k(event_id, {TRACKED_IDS}, {TRACKED_IDS})")
+    hot = F.filter(frequent, lambda entry: entry["count"] > ROWS_PER_PIECE // 10)["item"]
+    files = rows.groupBy("file_name").agg(F.count("*").alias("size"), hot.alias("ids"))
+    for year, size, ids in files.select(file_year(), "size", "ids").collect():
+        sizes[year] += size
+        hot_ids.update(ids)
+    return sizes, hot_ids
+
+
+def _in_pieces(rows: DataFrame, sizes: Counter) -> DataFrame:
+    """One partition for each ``piece``: a small year, or an even share of a large year's events."""
+    pieces = {year: ceil(size / ROWS_PER_PIECE) for year, size in sizes.items() if year is not None}
+    first_piece = dict(zip(pieces, accumulate(pieces.values(), initial=0), strict=False))
+    year = F.col("file_year")
+    piece = lookup(first_piece, year) + F.pmod(F.hash("event_id"), lookup(pieces, year))
+    return rows.withColumn("piece", piece).repartitionById(sum(pieces.values()) or 1, "piece")
+
 
 def merged(stored: DataFrame, details: DataFrame) -> DataFrame:
-    """What the ``stored`` rows become when ``details``, one file per year, restates their years."""
-    arriving = identified_rows(details).select(
-        file_year().alias("file_year"),
-        "event_id",
-        "row_id",
-        F.struct(file_revision().alias("revision"), "fields").alias("new"),
+    """What the ``stored`` rows become when ``details``, one file per year, restates their years.
+
+    The shuffle that brings an event's rows together also keeps the years apart, so storing them needs no other.
+    It moves repeats too, so those of hot ids are dropped first.
+    """
+    rows = identified_rows(details)
+    sizes, hot_ids = _measure(stored, rows)
+    if hot_ids:
+        is_hot = F.col("event_id").isin(hot_ids)
+        rows = rows.where(~is_hot).unionByName(latest_per_key(rows.where(is_hot), ["file_name", "event_id"], "row_id"))
+    arriving = rows.select(
+        file_year().alias("file_year"), "event_id", "row_id", file_revision().alias("revision"), "fields"
     )
     held = stored.selectExpr(
         "file_year", "event_id", f"struct(inserted_in, changed_in, struct({', '.join(VALUE_FIELDS)}) AS fields) AS old"
     )
+    standing = F.max_by(F.struct("revision", "fields"), "row_id")
     return (
-        arriving.unionByName(held, allowMissingColumns=True)
-        .groupBy("file_year", "event_id")
-        .agg(F.max_by("new", "row_id").alias("new"), F.any_value("old", ignoreNulls=True).alias("old"))
+        _in_pieces(arriving.unionByName(held, allowMissingColumns=True), sizes)
+        .groupBy("file_year", "event_id", "piece")
+        .agg(standing.alias("new"), F.any_value("old", ignoreNulls=True).alias("old"))
         .where("new IS NOT NULL")
         .selectExpr(
             "file_year",
@@ -42,7 +83,7 @@ class MergedEvents:
     """The table, stored by file year. The revision applied to each year is committed with its rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, MERGED, Layout("year", "file_year"))
+        self.table = Table(spark, path, MERGED, Layout("year", "file_year", rebalance=False))
 
     def applied_revisions(self) -> dict[str, str]:
         """The last revision merged for each file year."""

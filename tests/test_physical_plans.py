@@ -97,6 +97,11 @@ def test_the_history_shuffles_events_once_and_drops_repeats_first(plans_stored_b
     assert plan.index("partial_max_by") < re.search(r"hashpartitioning\(file_year#\d+, event_id#", plan).start()
 
 
+def test_each_merge_shuffles_and_sorts_its_rows_once(plans_stored_by):
+    plans = plans_stored_by("merge_revised_years")
+    assert {(steps(plan, "Exchange"), steps(plan, "Sort")) for plan in plans} == {(1, 1)}
+
+
 def test_place_counts_are_reused_for_their_total(spark, tiny_dir, plan_of):
     places = JOBS["frequent_places"](spark, tiny_dir)
     places.collect()

@@ -1,11 +1,13 @@
 """An event that changes, leaves and returns across the releases of its year."""
 
+import re
 from itertools import groupby, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from stormledger.revisions.history import MOST_REVISIONS_IN_ONE_SHUFFLE, VALUE_FIELDS, latest_changes, version_history
-from stormledger.revisions.merge import MergedEvents
+from stormledger.revisions.merge import MergedEvents, merged
 from tests.builders import detail, file_name, frame
 from tests.comparing import assert_same_rows, tuples
 from tests.stopping import stopped_before_commit
@@ -55,6 +57,11 @@ def odd_details(spark):
     return frame(spark, "storm_details", rows)
 
 
+@pytest.fixture
+def small_pieces(monkeypatch):
+    monkeypatch.setattr("stormledger.revisions.merge.ROWS_PER_PIECE", 100)
+
+
 def test_a_return_starts_a_new_version(listing, details):
     history = version_history(listing(JAN, FEB, MAR, APR, MAY), details).where("file_year = 2020")
     expected = [(1, JAN, MAR, "EF1"), (2, APR, MAY, "EF1"), (3, MAY, None, "EF2")]
@@ -116,3 +123,47 @@ def test_merging_is_repeatable_and_leaves_other_years_alone(spark, tmp_path, lis
     assert tuples(events.table.read([2020]), "inserted_in", "changed_in", "tor_f_scale") == [(APR, MAY, "EF2")]
     assert events.table.read([2019]).inputFiles() == other_year
     assert events.merge_next(listing(JAN, MAY), details) == []
+
+
+def test_merging_odd_rows(spark, tmp_path, listing, odd_details):
+    events = MergedEvents(spark, str(tmp_path / "merged"))
+    events.catch_up(listing("20201201", JAN, FEB, FEB), odd_details)
+    assert tuples(events.table.read(), "event_id", "inserted_in", "changed_in", "event_narrative") == [
+        ("blank", JAN, JAN, None),
+        ("copied", FEB, FEB, "Twice."),
+        ("padded", JAN, FEB, "Hail. "),
+        ("repeated", JAN, JAN, "Last."),
+    ]
+    assert events.applied_revisions() == {"2019": JAN, "2020": FEB} and events.table.version() == 3
+
+
+@pytest.mark.usefixtures("many_tasks", "small_pieces")
+def test_a_small_year_gets_one_file_and_a_large_one_is_split_by_its_size(spark, tmp_path, listing):
+    def release(year, revision, size):
+        return [detail(file_name=file_name(year, revision), event_id=str(number)) for number in range(size)]
+
+    events = MergedEvents(spark, str(tmp_path / "merged"))
+    events.catch_up(listing(JAN), frame(spark, "storm_details", release(2019, JAN, 60) + release(2020, JAN, 400)))
+    assert [len(events.table.read([year]).inputFiles()) for year in (2019, 2020)] == [1, 4]
+    assert max(tuples(events.table.read().groupBy(F.input_file_name()).count(), "count")) < (150,)
+
+    shrunk = merged(events.table.read([2020]), frame(spark, "storm_details", release(2020, FEB, 50)))
+    assert shrunk.rdd.getNumPartitions() == 5
+    assert tuples(shrunk, "inserted_in", "changed_in") == [(JAN, JAN)] * 50
+
+
+@pytest.mark.usefixtures("small_pieces")
+def test_a_hot_id_loses_its_repeats_before_any_shuffle(spark, tmp_path, capsys, listing, details):
+    events = MergedEvents(spark, str(tmp_path / "merged"))
+    events.catch_up(listing(JAN), details)
+    ratings = [*[(2020, "7", "EF0")] * 300, (2020, "7", "EF1"), (2020, "8", "EF2"), (2019, "7", "EF3")]
+    rows = [detail(file_name=file_name(year, FEB), event_id=event, tor_f_scale=code) for year, event, code in ratings]
+    result = merged(events.table.read(), frame(spark, "storm_details", rows))
+
+    result.explain()
+    assert re.search(r"Exchange hashpartitioning\(file_name.*\n.*partial_max_by", capsys.readouterr().out)
+    assert tuples(result, "file_year", "event_id", "inserted_in", "changed_in", "tor_f_scale") == [
+        (2019, "7", JAN, FEB, "EF3"),
+        (2020, "7", JAN, JAN, "EF1"),
+        (2020, "8", FEB, FEB, "EF2"),
+    ]
